@@ -1,0 +1,183 @@
+"""Walks over parent links and clustering of linked rows, for chains of any length.
+
+Each algorithm needs a number of passes that is logarithmic in the longest chain, keeps a fixed
+number of rows per node or link, and copes with loops. Every pass is written to the shared folder,
+so a lost executor repeats only its own tasks of the current pass.
+"""
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from stewardry.functions.logic import holds
+from stewardry.operators.keyed import lookup, named, stack
+from stewardry.storage import materialize
+
+
+def _finish_pass(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Write a pass down, counting on the way the rows that meet each condition."""
+    counts = Observation()
+    measures = {name: F.count_if(condition) for name, condition in conditions.items()}
+    return materialize(rows.observe(counts, *named(**measures))), counts.get
+
+
+def find_roots(links: DataFrame) -> DataFrame:
+    """Follow ``(node, parent)`` links, one per node, to their ends; add ``root`` and ``depth``.
+
+    A root is a node whose parent is null or itself, or a parent that is no node. Both added
+    columns are null for a node whose chain runs into a loop.
+    """
+    is_root = ~holds(F.col("parent") != F.col("node"))
+    done = F.col("done")
+    current, counts = _finish_pass(
+        links.select(
+            "node",
+            "parent",
+            F.coalesce("parent", "node").alias("ancestor"),
+            (~is_root).cast("long").alias("steps"),
+            is_root.alias("done"),
+        ),
+        open=~done,
+    )
+    finished = []
+    while counts["open"]:
+        # Every open node leaps to its ancestor's ancestor, which doubles its reach.
+        leaps = stack(*finished, current).select(
+            F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "done").alias("leap")
+        )
+        finished.append(current.where(done))
+        advanced = lookup(current.where(~done), leaps, "ancestor").select(
+            "node",
+            "parent",
+            F.coalesce("leap.ancestor", "ancestor").alias("ancestor"),
+            (F.col("steps") + F.coalesce("leap.steps", F.lit(0))).alias("steps"),
+            F.coalesce("leap.done", F.lit(True)).alias("done"),
+        )
+        current, counts = _finish_pass(advanced, open=~done, arrived=done)
+        # Depths have no gaps: once a pass brings nobody to a root, the rest are caught in loops.
+        if not counts["arrived"]:
+            break
+    return stack(*finished, current).select(
+        "node",
+        "parent",
+        F.when(done, F.col("ancestor")).alias("root"),
+        F.when(done, F.col("steps")).alias("depth"),
+    )
+
+
+def roll_up(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per node, sum ``amounts`` over the node and everything whose parent links lead to it.
+
+    ``nodes`` has one row per ``node``, with its ``parent`` and non-null amounts. A null or unknown
+    parent ends a chain. Each node counts once in a sum, also where the links form a loop.
+    """
+    state = materialize(
+        nodes.select(
+            "node",
+            F.col("parent").alias("ancestor"),
+            F.col("node").alias("least_passed"),
+            F.struct(*amounts).alias("own"),
+            *amounts,
+        )
+    )
+    moving, reached = F.col("ancestor").isNotNull(), F.col("reached")
+    reached_before = None
+    while True:
+        state, counts = _finish_pass(
+            _double_reach(state, amounts),
+            moving=moving,
+            reached=reached,
+            relabelled=reached & F.col("relabelled"),
+        )
+        # When longer leaps reach as many nodes as shorter ones did, those nodes are the loops.
+        loops_known = counts["reached"] == reached_before and not counts["relabelled"]
+        if loops_known or not counts["moving"]:
+            break
+        reached_before = counts["reached"]
+
+    # Sums on a loop have gone around it many times. They are replaced by all that leads into it.
+    loop_totals = (
+        state.where(moving)
+        .groupBy("loop")
+        .agg(F.struct(*[F.sum(f"own.{name}").alias(name) for name in amounts]).alias("whole"))
+    )
+    placed = state.withColumn("loop", F.when(moving & reached, F.col("loop")))
+    return lookup(placed, loop_totals, "loop").select(
+        "node", *[F.coalesce(f"whole.{name}", name).alias(name) for name in amounts]
+    )
+
+
+def _double_reach(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Hand each node's sums to its ancestor, then let the node point twice as far.
+
+    ``least_passed`` is the least node on the way to the ancestor. On a loop it settles on the
+    loop's least node, which serves as the loop's name.
+    """
+    handed_up = (
+        state.where(F.col("ancestor").isNotNull())
+        .groupBy(F.col("ancestor").alias("node"))
+        .agg(F.struct(*[F.sum(name).alias(name) for name in amounts]).alias("below"))
+    )
+    leaps = state.select(
+        F.col("node").alias("ancestor"), F.struct("ancestor", "least_passed").alias("leap")
+    )
+    return lookup(state.join(handed_up, "node", "left"), leaps, "ancestor").select(
+        "node",
+        "own",
+        F.col("leap.ancestor").alias("ancestor"),
+        F.least("least_passed", "leap.least_passed").alias("least_passed"),
+        F.col("leap.least_passed").alias("loop"),
+        (F.col("leap.least_passed") < F.col("least_passed")).alias("relabelled"),
+        F.col("below").isNotNull().alias("reached"),
+        *[(F.col(name) + F.coalesce(f"below.{name}", F.lit(0))).alias(name) for name in amounts],
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give the nodes of undirected ``(node, other)`` edges a ``component`` shared by linked nodes.
+
+    The component is named after an arbitrary member. In each pass every node merges into the
+    neighbour with the least hash, which shrinks any graph by a constant factor on average
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node whose
+    only edge leads to itself is left out.
+    """
+    merges = []
+    for seed in count():
+        edges, counts = _finish_pass(_simple_edges(edges), edges=F.lit(True))
+        if merges and not counts["edges"]:
+            break
+        merges.append(_merge_targets(edges, seed))
+        for end in ("node", "other"):
+            targets = merges[-1].toDF(end, "component")
+            edges = lookup(edges, targets, end).drop(end).withColumnRenamed("component", end)
+
+    # Going from the last and smallest pass back to the first touches each pass's nodes once.
+    components = merges.pop()
+    for merge in reversed(merges):
+        components = lookup(merge, components.toDF("component", "final"), "component").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return components
+
+
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    return (
+        edges.where(F.col("node") != F.col("other"))
+        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        .distinct()
+    )
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, the one with the least hash among itself and its neighbours."""
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
+    offers = edges.select(
+        F.least(ranked("node"), ranked("other")).alias("offer"),
+        F.explode(F.array("node", "other")).alias("end"),
+    )
+    return offers.groupBy(F.col("end").alias("node")).agg(F.min("offer")["id"].alias("component"))

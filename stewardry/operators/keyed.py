@@ -1,0 +1,98 @@
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stewardry.functions.logic import holds
+
+Keys = str | Sequence[str]
+
+
+def as_list(keys: Keys) -> list[str]:
+    """One column name or several, as a list."""
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def named(**columns: Column) -> list[Column]:
+    """The columns under the names of their keywords, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that must be computed only once per row, such as parsed JSON.
+
+    Spark copies a plain column's expression into every filter on it. It does not do that with
+    the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
+def latest(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
+    """Per key, the row that is greatest by ``order``, where null is least.
+
+    Each task keeps one candidate per key, so a hot key costs one row per task in the shuffle.
+    """
+    keys = as_list(keys)
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    winner = F.max_by(others, F.struct(*as_list(order)))
+    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
+
+    Adaptive execution broadcasts ``table`` if it measures it as small, and otherwise splits the
+    hot partitions of ``rows``. But it splits only a join whose two sides arrive by shuffles of
+    their own and whose partitioning no later step relies on. A ``table`` that was just grouped
+    by the same keys would defeat that, so the join gets one more key, derived from the first,
+    that no other step shares.
+    """
+    keys = as_list(keys)
+    own_key = F.hash(F.col(keys[0]).cast("string"))
+    left, right = rows.withColumn("_own_key", own_key), table.withColumn("_own_key", own_key)
+    joined = left.join(right, [*keys, "_own_key"], how)
+    added = [name for name in joined.columns if name not in left.columns]
+    return joined.select(*rows.columns, *added)
+
+
+def mark(rows: DataFrame, members: DataFrame, keys: Keys, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the row's key occurs in ``members``."""
+    marks = members.select(*as_list(keys)).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, marks, keys).withColumn(flag, holds(flag))
+
+
+def only_in(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
+    """The rows whose key occurs in ``members``."""
+    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_semi")
+
+
+def not_in(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
+    """The rows whose key is null or does not occur in ``members``."""
+    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_anti")
+
+
+def membership(keys: Keys, **sets: DataFrame) -> DataFrame:
+    """One row per key found in any of ``sets``, with a boolean column for each of them.
+
+    This answers any mix of intersections and differences with one pre-aggregated shuffle.
+    Repeated rows do not matter, and null keys are equal to each other.
+    """
+    keys = as_list(keys)
+    tagged = [rows.select(*keys, F.lit(True).alias(name)) for name, rows in sets.items()]
+    return stack(*tagged).groupBy(*keys).agg(*[holds(F.max(name)).alias(name) for name in sets])
+
+
+def by_survey_and_total(per_survey: DataFrame, total: DataFrame) -> DataFrame:
+    """A report's rows per survey and its one total row, told apart by the column ``level``."""
+    return stack(
+        per_survey.select(F.lit("survey").alias("level"), "*"),
+        total.select(F.lit("total").alias("level"), "*"),
+    )

@@ -1,0 +1,116 @@
+"""Order-dependent steps over groups of any size.
+
+A window partitioned by the group would hand a whole hot group to one task. Here the rows are
+first cut into slices of about equal size along (group, order), so a hot group spans many slices.
+Each slice is worked on alone, and a small table carries the running value from slice to slice.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stewardry.operators.keyed import Keys, as_list, stack
+from stewardry.storage import materialize
+
+
+def _running(
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[Column | str],
+    aggregate: Callable[[Column], Column],
+    value: Column,
+) -> DataFrame:
+    """Add ``aggregate(value)`` over the group's rows up to each row, in two parts.
+
+    ``_within`` covers the row's own slice and ``_carried`` the slices before it, or is null.
+    ``aggregate`` must be able to combine its own results, as sum, min and max can.
+    """
+    # Range boundaries are sampled, so the slices are written down before they are used twice.
+    ranged = rows.repartitionByRange(*group, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    piece = F.struct("_slice", *group).alias("_piece")
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*group, "_slice")
+        .agg(aggregate(value).alias("_total"))
+        .select(piece, aggregate(F.col("_total")).over(earlier).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    so_far = (
+        Window.partitionBy(*group, "_slice")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Only a slice's first group can have begun earlier, so `carried` has under one row per slice.
+    return (
+        sliced.select("*", piece, aggregate(value).over(so_far).alias("_within"))
+        .join(F.broadcast(carried), "_piece", "left")
+        .drop("_piece", "_slice")
+    )
+
+
+def number_rows(rows: DataFrame, group: Keys, order: Keys, name: str) -> DataFrame:
+    """Add the column ``name``, which counts each group's rows from 1 in the given order.
+
+    ``order`` should be unique within a group: equal rows cannot be spread over slices.
+    """
+    counted = _running(rows, as_list(group), as_list(order), F.sum, F.lit(1))
+    number = F.col("_within") + F.coalesce("_carried", F.lit(0))
+    return counted.select(*rows.columns, number.alias(name))
+
+
+def cut_batches(rows: DataFrame, group: Keys, value: str, size: int) -> DataFrame:
+    """Sort each group's values and cut them into arrays of ``size``; only the last is smaller.
+
+    Returns the group columns, ``batch_no`` from 1, and ``batch``.
+    """
+    require_batch_size(size)
+    group = as_list(group)
+    numbered = number_rows(rows.select(*group, value), group, value, "_number")
+    batch_no = F.expr(f"(_number - 1) div {size:d} + 1").alias("batch_no")
+    batch = F.sort_array(F.collect_list(value)).alias("batch")
+    return numbered.groupBy(*group, batch_no).agg(batch)
+
+
+def require_batch_size(size: int) -> None:
+    """Refuse a batch size that could hold nothing."""
+    if size < 1:
+        raise ValueError(f"the batch size must be at least 1, not {size}")
+
+
+def as_of_join(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Keys,
+    row_time: str,
+    event_time: str,
+    *,
+    forward: bool = False,
+) -> DataFrame:
+    """Add to each row the columns of its key's latest event at or before the row's time.
+
+    With ``forward`` it is the earliest event at or after that time. The added columns are null
+    if there is no such event; null keys and times match nothing. Rows and events are merged in
+    time order, so no pairs are formed, however many of both a key has.
+    """
+    keys = as_list(keys)
+    details = [name for name in events.columns if name not in (*keys, event_time)]
+    timeline = stack(
+        events.dropna(subset=[*keys, event_time])
+        .distinct()
+        .select(
+            *keys, F.col(event_time).alias("_time"), F.struct(event_time, *details).alias("_event")
+        ),
+        rows.select("*", F.col(row_time).alias("_time"), F.xxhash64(*rows.columns).alias("_tie")),
+    )
+    # An event's `_tie` is null, which puts it ahead of the rows that share its time.
+    time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
+    aggregate, nearer = (F.min, F.least) if forward else (F.max, F.greatest)
+    return (
+        _running(timeline, keys, [time, F.asc_nulls_first("_tie")], aggregate, F.col("_event"))
+        .where(F.col("_tie").isNotNull())
+        .withColumn("_event", nearer("_within", "_carried"))
+        .select(*rows.columns, "_event.*")
+    )

@@ -1,0 +1,106 @@
+"""Publishing several tables at once.
+
+Parquet tables cannot be changed in place, so a change writes new folders and then one manifest
+that names them. Readers go by the newest manifest and see all of a change or none of it::
+
+    <root>/tables/<draft>/<table>/part-*.parquet
+    <root>/_snapshots/<version>.json
+
+A folder without manifests is version 0, in which each table is ``<root>/<table>.parquet``.
+"""
+
+import json
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stewardry import storage
+from stewardry.concurrency import together
+from stewardry.errors import PublishConflict
+from stewardry.schemas import TABLES
+
+_MANIFESTS = "_snapshots"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a set of tables. What it points to never changes."""
+
+    spark: SparkSession = field(repr=False, compare=False)
+    root: str
+    version: int
+    folders: Mapping[str, Sequence[str]]
+    notes: Mapping[str, Any]
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of ``table`` in this version."""
+        return self.spark.read.parquet(*self.folders[table])
+
+
+def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
+    """The given version of the tables under ``root``; by default the newest."""
+    root = storage.absolute(spark, root)
+    if version is None:
+        version = _newest_version(spark, root)
+    if version == 0:
+        return Snapshot(spark, root, 0, {name: [f"{root}/{name}.parquet"] for name in TABLES}, {})
+    manifest = json.loads(storage.read_text(spark, _manifest_path(root, version)))
+    return Snapshot(spark, root, version, manifest["tables"], manifest["notes"])
+
+
+class Draft:
+    """The next version under ``root``, which no reader sees until it is committed.
+
+    Tables that the draft does not write stay as they are in ``base``, without being copied.
+    """
+
+    def __init__(self, base: Snapshot, root: str | None = None) -> None:
+        self._spark = base.spark
+        self._root = base.root if root is None else storage.absolute(base.spark, root)
+        in_place = self._root == base.root
+        self._version = 1 + (base.version if in_place else _newest_version(base.spark, self._root))
+        self._folders = dict(base.folders)
+        self._name = storage.unique_name()
+
+    def write(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Make ``table`` consist of ``rows``, after the earlier folders in ``keep``."""
+        folder = f"{self._root}/tables/{self._name}/{table}"
+        rows.write.parquet(folder)
+        self._folders[table] = [*keep, folder]
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        together(self._spark, [partial(self.write, name, rows) for name, rows in tables.items()])
+
+    def commit(self, notes: Mapping[str, Any] | None = None) -> Snapshot:
+        """Publish the draft together with ``notes``, unless somebody else published meanwhile."""
+        manifest = {"tables": self._folders, "notes": notes or {}}
+        path = _manifest_path(self._root, self._version)
+        try:
+            storage.create_text(self._spark, path, json.dumps(manifest, indent=2))
+        except FileExistsError as error:
+            raise PublishConflict(f"another writer has already published {path}") from error
+        return Snapshot(self._spark, self._root, self._version, self._folders, manifest["notes"])
+
+
+def write_snapshot(
+    tables: Mapping[str, DataFrame], base: Snapshot, root: str | None = None
+) -> Snapshot:
+    """Publish ``base`` with ``tables`` replaced, under ``root`` or else next to ``base``."""
+    draft = Draft(base, root)
+    draft.write_all(tables)
+    return draft.commit()
+
+
+def _manifest_path(root: str, version: int) -> str:
+    return f"{root}/{_MANIFESTS}/{version:010d}.json"
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    names = storage.list_names(spark, f"{root}/{_MANIFESTS}")
+    found = [re.fullmatch(r"(\d+)\.json", name) for name in names]
+    return max((int(match[1]) for match in found if match), default=0)
