@@ -15,6 +15,12 @@ READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
+# Options with which Spark reads back exactly what it wrote.
+EXACT_OPTIONS = {
+    **READ_OPTIONS,
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 _STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 

@@ -16,9 +16,22 @@ def _searchable(pattern: str) -> Column:
     return F.lit(_ADDRESS_START + pattern if pattern == EMAIL_PATTERN else pattern)
 
 
+def _words_with_at_sign(text: Column) -> Column:
+    """``text`` without most of the words that hold no ``@`` and therefore no address."""
+
+    def edges(piece: Column) -> Column:
+        first, last = F.substring_index(piece, " ", 1), F.substring_index(piece, " ", -1)
+        return F.when(piece.contains(" "), F.concat_ws(" ", first, last)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "@"), edges), "@")
+
+
 def matches(text: Column, pattern: str = EMAIL_PATTERN) -> Column:
     """All non-overlapping matches of ``pattern`` in text order; none for a null text."""
-    may_match = text.contains("@") if pattern == EMAIL_PATTERN else text.isNotNull()
+    may_match = text.isNotNull()
+    if pattern == EMAIL_PATTERN:
+        # Cutting at the at signs is several times faster than running the pattern over prose.
+        may_match, text = text.contains("@"), _words_with_at_sign(text)
     found = F.regexp_extract_all(text, _searchable(pattern), 0)
     return F.when(may_match, found).otherwise(F.array())
 

@@ -148,7 +148,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, counts = _finish_pass(_simple_edges(edges), edges=F.lit(True))
         if merges and not counts["edges"]:
             break
-        merges.append(_merge_targets(edges, seed))
+        merges.append(materialize(_merge_targets(edges, seed)))
         for end in ("node", "other"):
             targets = merges[-1].toDF(end, "component")
             edges = lookup(edges, targets, end).drop(end).withColumnRenamed("component", end)

@@ -12,6 +12,7 @@ from stewardry.operators.graph import connected_components
 from stewardry.operators.keyed import lookup, stack
 from stewardry.operators.rewrites import Rewrite, update
 from stewardry.sources.tables import TableSet
+from stewardry.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ _MIGRATED_KINDS = (
     "response_template",
     "appearance_preset",
 )
+ROLE_HOLDER_NAMES = NameColumn("identity_roles", "unique_identifier")
 MIGRATED = (
-    NameColumn("identity_roles", "unique_identifier"),
+    ROLE_HOLDER_NAMES,
     NameColumn("responses", "unique_identifier"),
     NameColumn("identity_links", "identifier"),
     NameColumn("content_objects", "created_by", kinds=_MIGRATED_KINDS),
@@ -161,7 +163,7 @@ def import_candidates(tables: TableSet) -> DataFrame:
 
 
 def account_clusters(credentials: DataFrame) -> DataFrame:
-    """Per account, a ``component`` shared through plain names, addresses and phone numbers."""
+    """Per account, the cluster that shared plain names, addresses and phone numbers put it in."""
     keyed = credentials.select("*", identity_key("unique_identifier")).where(is_filled("identity_key"))
     values = F.array(strip_domain("identity_key"), address_key("email"), "phone_sms")
     traits = keyed.select(F.col("identity_key").alias("node"), F.posexplode(values).alias("sort", "value"))
@@ -173,12 +175,20 @@ def account_clusters(credentials: DataFrame) -> DataFrame:
         .where(F.col("other") != F.col("last"))
     )
     edges = lookup(traits, hubs, ["value", "sort"], "inner").select("node", "other")
-    components = connected_components(edges).withColumnRenamed("node", "identity_key")
+    linked = materialize(connected_components(edges))
+    clusters = linked.groupBy("component").agg(
+        F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
+    )
+    placed = lookup(linked, clusters, "component").withColumnRenamed("node", "identity_key")
     return (
         keyed.select("identity_key")
         .distinct()
-        .join(components, "identity_key", "left")
-        .withColumn("component", F.coalesce("component", "identity_key"))
+        .join(placed, "identity_key", "left")
+        .select(
+            "identity_key",
+            F.coalesce("cluster_key", "identity_key").alias("cluster_key"),
+            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import holds
+from stewardry.operators.skew import find_hot_keys, is_small
 
 Keys = str | Sequence[str]
 
@@ -46,37 +47,62 @@ def latest(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", *, probe: bool = True
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
 
-    Adaptive execution broadcasts ``table`` if it measures it as small, and otherwise splits the
-    hot partitions of ``rows``. But it splits only a join whose two sides arrive by shuffles of
-    their own and whose partitioning no later step relies on. A ``table`` that was just grouped
-    by the same keys would defeat that, so the join gets one more key, derived from the first,
-    that no other step shares.
+    If either side is small, this is a plain join. Otherwise the hot keys of ``rows`` are spread
+    over many tasks. Finding them takes a pass over ``rows``; turn ``probe`` off where that would
+    repeat costly work, which leaves them to adaptive execution's splitting of skewed partitions.
     """
     keys = as_list(keys)
-    own_key = F.hash(F.col(keys[0]).cast("string"))
-    left, right = rows.withColumn("_own_key", own_key), table.withColumn("_own_key", own_key)
-    joined = left.join(right, [*keys, "_own_key"], how)
-    added = [name for name in joined.columns if name not in left.columns]
+    if is_small(rows) or is_small(table):
+        joined = rows.join(table, keys, how)
+    else:
+        joined = _join_in_lanes(rows, table, keys, how, probe)
+    added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 
 
-def mark(rows: DataFrame, members: DataFrame, keys: Keys, flag: str) -> DataFrame:
+def _join_in_lanes(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: bool
+) -> DataFrame:
+    """Join on the keys and a ``_lane``, of which a hot key has many and any other key one.
+
+    Even one lane has its use. Adaptive execution splits only a join whose sides arrive by shuffles
+    of their own, which a ``table`` that was just grouped by the plain keys would not.
+    """
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    left, right = rows.withColumn("_lane", fingerprint), table.withColumn("_lane", fingerprint)
+    if probe and (hot := find_hot_keys(rows, fingerprint)):
+        lanes = F.when(hot.include("_lane"), hot.most_draws).otherwise(1)
+        # A row's partition separates even exact copies, and is the same when a task is repeated.
+        left = left.withColumn("_lane", F.col("_lane").bitwiseXOR(F.spark_partition_id() % lanes))
+        right = (
+            right.withColumn("_offset", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            .withColumn("_lane", F.col("_lane").bitwiseXOR(F.col("_offset")))
+            .drop("_offset")
+        )
+    return left.join(right, ["_lane", *keys], how).drop("_lane")
+
+
+def mark(
+    rows: DataFrame, members: DataFrame, keys: Keys, flag: str, *, probe: bool = True
+) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``members``."""
     marks = members.select(*as_list(keys)).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marks, keys).withColumn(flag, holds(flag))
+    return lookup(rows, marks, keys, probe=probe).withColumn(flag, holds(flag))
 
 
-def only_in(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
+def only_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = True) -> DataFrame:
     """The rows whose key occurs in ``members``."""
-    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_semi")
+    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_semi", probe=probe)
 
 
-def not_in(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
+def not_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = True) -> DataFrame:
     """The rows whose key is null or does not occur in ``members``."""
-    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_anti")
+    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_anti", probe=probe)
 
 
 def membership(keys: Keys, **sets: DataFrame) -> DataFrame:

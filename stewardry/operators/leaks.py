@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.logic import is_filled
 from stewardry.functions.text import EMAIL_PATTERN, distinct_addresses, gaps, matches, phrase_pattern
-from stewardry.operators.keyed import latest, named, stack, with_costly
+from stewardry.operators.keyed import latest, named, with_costly
 from stewardry.operators.ordered import as_of_join, number_rows
 from stewardry.operators.requests import edit_url
 from stewardry.storage import materialize

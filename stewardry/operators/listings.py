@@ -25,9 +25,15 @@ def listed_surveys(replies: DataFrame) -> DataFrame:
     return identified_items(replies, "surveys").select(F.col("id").alias("survey_id")).distinct()
 
 
-def child_items(replies: DataFrame, resource: str) -> DataFrame:
-    """The responses or invitations of the surveys that are still listed."""
-    return only_in(reply_items(replies, resource), listed_surveys(replies), "survey_id")
+def child_pages(replies: DataFrame) -> DataFrame:
+    """The replies about surveys that are still listed."""
+    return only_in(replies.where(F.col("survey_id").isNotNull()), listed_surveys(replies), "survey_id")
+
+
+def listed_responses(replies: DataFrame) -> DataFrame:
+    """``survey_id``, ``response_id`` and ``last_edit`` of each copy of a listed survey's response."""
+    items = identified_items(child_pages(replies), "responses")
+    return items.select("survey_id", F.col("id").alias("response_id"), "last_edit")
 
 
 def items_of_type(items: DataFrame, item_type: str = "Survey") -> DataFrame:
@@ -46,9 +52,10 @@ def listed_content(replies: DataFrame) -> DataFrame:
 
     survey, dashboard = F.col("survey_id").alias("parent_id"), F.lit("Dashboard").alias("report_type")
     live, unused = F.lit(False).alias("deleted"), F.lit(False).alias("in_use")
+    invitations = reply_items(child_pages(replies), "invitations")
     styles = reply_items(replies, "unused_styles")
     return stack(
-        as_content(child_items(replies, "invitations"), "invitation", survey, "last_sent"),
+        as_content(invitations, "invitation", survey, "last_sent"),
         as_content(reply_items(replies, "dashboards"), "report", dashboard, "modified_date"),
         as_content(reply_items(replies, "surveys"), "survey", live, "created_date"),
         as_content(styles, "style", unused, "created_date", "is_editable", "name"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.logic import any_of, holds, is_filled
 from stewardry.functions.names import identity_key
-from stewardry.operators.keyed import latest, lookup, named, not_in, stack
+from stewardry.operators.keyed import latest, lookup, named, stack
 from stewardry.operators.listings import CONTACT_DETAILS, identified_items
 from stewardry.operators.rewrites import update
 
@@ -28,7 +28,7 @@ def _upsert(
     updates = holds(F.col("pulled").isNotNull() & is_newer)
     judged = matched.withColumn("action", F.when(updates, "updated").otherwise("kept"))
     merged = update(judged, updates, **{name: F.col("pulled")[name] for name in columns})
-    inserted = not_in(pulled, stored, key).select(
+    inserted = pulled.join(stored.select(key).distinct(), key, "left_anti").select(
         key, *columns, *named(**on_insert, action=F.lit("inserted"))
     )
     return stack(merged.drop("pulled"), inserted)

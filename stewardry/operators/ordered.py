@@ -1,64 +1,95 @@
 """Order-dependent steps over groups of any size.
 
-A window partitioned by the group would hand a whole hot group to one task. Here the rows are
-first cut into slices of about equal size along (group, order), so a hot group spans many slices.
-Each slice is worked on alone, and a small table carries the running value from slice to slice.
+A window partitioned by the group would hand a whole hot group to one task. Here a hot group is
+cut into slices at sampled points of its order. Each slice gets a window of its own, and a small
+table carries the running value from slice to slice. Other groups are a single slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from stewardry.operators.keyed import Keys, as_list, stack
-from stewardry.storage import materialize
-
-
-def _running(
-    rows: DataFrame,
-    group: list[str],
-    order: Sequence[Column | str],
-    aggregate: Callable[[Column], Column],
-    value: Column,
-) -> DataFrame:
-    """Add ``aggregate(value)`` over the group's rows up to each row, in two parts.
-
-    ``_within`` covers the row's own slice and ``_carried`` the slices before it, or is null.
-    ``aggregate`` must be able to combine its own results, as sum, min and max can.
-    """
-    # Range boundaries are sampled, so the slices are written down before they are used twice.
-    ranged = rows.repartitionByRange(*group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-    piece = F.struct("_slice", *group).alias("_piece")
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*group, "_slice")
-        .agg(aggregate(value).alias("_total"))
-        .select(piece, aggregate(F.col("_total")).over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Only a slice's first group can have begun earlier, so `carried` has under one row per slice.
-    return (
-        sliced.select("*", piece, aggregate(value).over(so_far).alias("_within"))
-        .join(F.broadcast(carried), "_piece", "left")
-        .drop("_piece", "_slice")
-    )
+from pyspark.sql.types import ArrayType
+
+from stewardry.functions.json_text import EXACT_OPTIONS
+from stewardry.functions.logic import let
+from stewardry.operators.keyed import Keys, as_list, named, stack
+from stewardry.operators.skew import find_hot_keys
+
+
+class _Slices:
+    """A division of the hot groups in some rows along their order."""
+
+    def __init__(self, rows: DataFrame, group: list[str], order: list[str]) -> None:
+        self._group, self._order = group, order
+        self._fingerprint = F.xxhash64(*group).alias("_fingerprint")
+        self._place = F.struct(self._fingerprint, *order)
+        self._place_type = rows.select(self._place).schema[0].dataType
+        self.hot = find_hot_keys(rows, self._fingerprint, F.to_json(self._place, EXACT_OPTIONS))
+
+    def running(
+        self,
+        rows: DataFrame,
+        value: Column,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        *,
+        descending: bool = False,
+    ) -> DataFrame:
+        """Add ``_running``: the ``aggregate`` of ``value`` over the group's rows up to each row.
+
+        ``combine`` is the same operation on two values, as ``greatest`` is for ``max``.
+        """
+        direction = F.desc if descending else F.asc
+
+        def up_to(end: int, partition: list[str], order: list[str], column: Column) -> Column:
+            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, end))
+
+        if not self.hot:
+            return rows.withColumn("_running", up_to(0, self._group, self._order, value))
+
+        is_hot, piece = self.hot.include("_fingerprint"), [*self._group, "_slice"]
+        sliced = rows.select("*", self._fingerprint).withColumn(
+            "_slice", F.when(is_hot, let(self._place, self._cuts_passed))
+        )
+        # This has one row per cut and hot group at most, and the sample bounds both.
+        carried = (
+            sliced.where(is_hot)
+            .groupBy(*piece)
+            .agg(aggregate(value).alias("_total"))
+            .select(named(_piece=F.struct(*piece), _before=up_to(-1, self._group, ["_slice"], F.col("_total"))))
+        )
+        within, before = F.col("_within"), F.col("_before")
+        running = F.when(before.isNull(), within).otherwise(combine(before, within))
+        return (
+            sliced.select("*", *named(_piece=F.struct(*piece), _within=up_to(0, piece, self._order, value)))
+            .join(F.broadcast(carried), "_piece", "left")
+            .select(*rows.columns, running.alias("_running"))
+        )
+
+    def _cuts_passed(self, place: Column) -> Column:
+        """How many of the sampled places lie at or before ``place``, by binary search."""
+        drawn = F.lit("[" + ",".join(draw.detail for draw in self.hot.draws) + "]")
+        cuts = F.sort_array(F.from_json(drawn, ArrayType(self._place_type), EXACT_OPTIONS))
+        strides = [2**power for power in reversed(range(len(self.hot.draws).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(cuts, further) <= place, further).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def number_rows(rows: DataFrame, group: Keys, order: Keys, name: str) -> DataFrame:
     """Add the column ``name``, which counts each group's rows from 1 in the given order.
 
-    ``order`` should be unique within a group: equal rows cannot be spread over slices.
+    ``order`` should be unique within a group, since equal rows cannot be spread over slices.
+    ``rows`` is read up to three times, so materialize it first if it is costly.
     """
-    counted = _running(rows, as_list(group), as_list(order), F.sum, F.lit(1))
-    number = F.col("_within") + F.coalesce("_carried", F.lit(0))
-    return counted.select(*rows.columns, number.alias(name))
+    slices = _Slices(rows, as_list(group), as_list(order))
+    counted = slices.running(rows, F.lit(1), F.sum, lambda before, within: before + within)
+    return counted.withColumnRenamed("_running", name)
 
 
 def cut_batches(rows: DataFrame, group: Keys, value: str, size: int) -> DataFrame:
@@ -97,20 +128,21 @@ def as_of_join(
     """
     keys = as_list(keys)
     details = [name for name in events.columns if name not in (*keys, event_time)]
-    timeline = stack(
-        events.dropna(subset=[*keys, event_time])
-        .distinct()
-        .select(
-            *keys, F.col(event_time).alias("_time"), F.struct(event_time, *details).alias("_event")
-        ),
-        rows.select("*", F.col(row_time).alias("_time"), F.xxhash64(*rows.columns).alias("_tie")),
-    )
-    # An event's `_tie` is null, which puts it ahead of the rows that share its time.
-    time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
-    aggregate, nearer = (F.min, F.least) if forward else (F.max, F.greatest)
+    events = events.dropna(subset=[*keys, event_time])
+
+    def timeline(occurrences: DataFrame) -> DataFrame:
+        # `_turn` has an event met before the rows of the same time; `_tie` lets those be divided.
+        event = named(_time=F.col(event_time), _turn=F.lit(forward), _event=F.struct(event_time, *details))
+        row = named(_time=F.col(row_time), _turn=F.lit(not forward), _tie=F.xxhash64(*rows.columns))
+        return stack(occurrences.select(*keys, *event), rows.select("*", *row))
+
+    slices = _Slices(timeline(events), keys, ["_time", "_turn", "_tie"])
+    if slices.hot.has_hot_copies:
+        events = events.distinct()
+    aggregate, combine = (F.min, F.least) if forward else (F.max, F.greatest)
     return (
-        _running(timeline, keys, [time, F.asc_nulls_first("_tie")], aggregate, F.col("_event"))
+        slices.running(timeline(events), F.col("_event"), aggregate, combine, descending=forward)
         .where(F.col("_tie").isNotNull())
-        .withColumn("_event", nearer("_within", "_carried"))
+        .withColumn("_event", F.when(F.col(row_time).isNotNull(), F.col("_running")))
         .select(*rows.columns, "_event.*")
     )

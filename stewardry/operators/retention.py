@@ -9,7 +9,7 @@ from stewardry.functions.dates import is_before, time_literal
 from stewardry.functions.json_text import json_object
 from stewardry.functions.logic import holds, is_live
 from stewardry.operators import requests
-from stewardry.operators.keyed import lookup, mark, stack
+from stewardry.operators.keyed import mark, stack
 from stewardry.operators.ordered import cut_batches
 from stewardry.operators.rewrites import (
     Rewrite,
@@ -40,8 +40,17 @@ def with_answer_count(responses: DataFrame, answers: DataFrame, name: str) -> Da
     return responses.join(counts, "response_id", "left").fillna({name: 0})
 
 
-def expire_responses(tables: TableSet, cutoff: datetime, now: datetime) -> Rewrite:
-    """Soft-delete the expired responses and their answers; the summary has a row per response."""
+def expired_ids(responses: DataFrame, cutoff: datetime) -> DataFrame:
+    """The ``response_id`` of each expired response."""
+    return expired_responses(responses, cutoff).select("response_id")
+
+
+def expire_responses(tables: TableSet, ids: DataFrame, cutoff: datetime, now: datetime) -> Rewrite:
+    """Soft-delete the expired responses and their answers; the summary has a row per response.
+
+    ``ids`` is the result of :func:`expired_ids`. If it was written down first, Spark knows its
+    size and can spare the answers their shuffle whenever few responses expire.
+    """
     responses, answers = tables["responses"], tables["response_answers"]
     expired, live_before = F.col("expired"), F.col("live_before")
     after = soft_delete(responses.withColumn("expired", holds(is_expired(cutoff))), expired, now)
@@ -54,25 +63,29 @@ def expire_responses(tables: TableSet, cutoff: datetime, now: datetime) -> Rewri
         F.when(expired, live_before).otherwise(0).alias("answers_flagged"),
         F.when(expired, 0).otherwise(live_before).alias("live_answers"),
     )
-    flagged = cascade_soft_delete(answers, expired_responses(responses, cutoff), "response_id")
+    flagged = cascade_soft_delete(answers, ids, "response_id")
     return Rewrite(summary, {"responses": after.drop("expired"), "response_answers": flagged})
 
 
-def restore_responses(tables: TableSet, stamp: datetime) -> Rewrite:
-    """Undo the soft deletions that carry ``stamp``; the summary has a row per restored response."""
-    responses, answers = tables["responses"], tables["response_answers"]
-    deleted = F.col("deleted")
-    stamped = deleted & (F.col("deleted_date") == time_literal(stamp))
-    restored = responses.where(stamped).select("response_id", "survey_id", "last_edit")
-    marked = mark(answers, restored, "response_id", "_restored")
-    answers_after = update(marked, F.col("_restored") & deleted, deleted=F.lit(False))
-    return Rewrite(
-        with_answer_count(restored, answers.where(deleted), "answers_restored"),
-        {
-            "responses": update(responses, stamped, deleted=F.lit(False), deleted_date=F.lit(None)),
-            "response_answers": answers_after.drop("_restored"),
-        },
-    )
+def _is_stamped(stamp: datetime) -> Column:
+    return F.col("deleted") & (F.col("deleted_date") == time_literal(stamp))
+
+
+def deleted_at(tables: TableSet, stamp: datetime) -> DataFrame:
+    """The responses that were soft-deleted with ``stamp``, and how many deleted answers each has."""
+    responses = tables["responses"].where(_is_stamped(stamp))
+    answers = tables["response_answers"].where(F.col("deleted"))
+    listed = responses.select("response_id", "survey_id", "last_edit")
+    return with_answer_count(listed, answers, "answers_restored")
+
+
+def restore_responses(tables: TableSet, ids: DataFrame, stamp: datetime) -> dict[str, DataFrame]:
+    """Both tables with the deletions of ``stamp`` undone; ``ids`` comes from :func:`deleted_at`."""
+    live = F.lit(False)
+    responses = update(tables["responses"], _is_stamped(stamp), deleted=live, deleted_date=F.lit(None))
+    marked = mark(tables["response_answers"], ids, "response_id", "_restored")
+    answers = update(marked, F.col("_restored") & F.col("deleted"), deleted=live)
+    return {"responses": responses, "response_answers": answers.drop("_restored")}
 
 
 def due_removals(tables: TableSet, deleted_before: datetime) -> DataFrame:
@@ -98,7 +111,7 @@ def due_removals(tables: TableSet, deleted_before: datetime) -> DataFrame:
         )
 
     return stack(
-        removals(lookup(surveys, per_survey, "survey_id"), "survey", F.lit("due")),
+        removals(surveys.join(per_survey, "survey_id", "left"), "survey", F.lit("due")),
         removals(responses, "response", F.when(is_due, "due").otherwise("parent")),
     )
 
@@ -118,16 +131,16 @@ def apply_removals(tables: TableSet, removals: DataFrame) -> dict[str, DataFrame
 
 
 def delete_batches(expired: DataFrame, max_ids: int | None = None) -> DataFrame:
-    """Bulk-delete calls for the distinct responses of each survey, with their ids ascending.
+    """Bulk-delete calls for the responses of each survey, with their ids ascending.
 
-    With ``max_ids`` a survey of any size is cut into calls of that many ids. Without it a survey
-    gets one call, whose body must fit in one row.
+    With ``max_ids``, distinct responses of any number are cut into calls of that many ids. Without
+    it a survey gets one call, whose body must fit in one row, and repeats are dropped.
     """
     ids = expired.select("survey_id", "response_id").dropna()
     if max_ids is None:
         batches = _whole_surveys(ids)
     else:
-        batches = cut_batches(ids.distinct(), "survey_id", "response_id", max_ids)
+        batches = cut_batches(ids, "survey_id", "response_id", max_ids)
     body = json_object(survey_id=F.col("survey_id").cast("string"), response_ids=F.col("batch"))
     return batches.select(
         "survey_id",

@@ -100,7 +100,7 @@ def demotable_contacts(contacts: DataFrame, protected: Sequence[str]) -> DataFra
 
 def inactive_contacts(contacts: DataFrame, actors: DataFrame, protected: Sequence[str]) -> DataFrame:
     """The demotable contacts who are not among ``actors``, whatever roles they hold."""
-    return not_in(demotable_contacts(contacts, protected), actors, "identity_key")
+    return demotable_contacts(contacts, protected).join(actors, "identity_key", "left_anti")
 
 
 def role_updates(contacts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -240,7 +240,8 @@ def rebuild_roles(identity_roles: DataFrame, protected: DataFrame, grants: DataF
 
     It holds the grants, the rows of protected people and the rows that name nobody.
     """
-    pairs = mark(compare_roles(identity_roles, grants), protected, "identity_key", "protected")
+    pairs = compare_roles(identity_roles, grants)
+    pairs = mark(pairs, protected, "identity_key", "protected", probe=False)
     stays = F.col("granted") | F.col("protected") | F.col("identity_key").isNull()
     is_new = (~F.col("held")).alias("is_new")
     return pairs.where(stays).select(*identity_roles.columns, "identity_key", is_new)

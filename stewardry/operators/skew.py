@@ -1,0 +1,64 @@
+"""Finding, from a sample of bounded size, the keys that would overload a task.
+
+What is found only decides how rows are spread over tasks. It never changes a result.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+# One row in ROWS_PER_DRAW is drawn, and fewer once that would exceed MAX_DRAWS.
+ROWS_PER_DRAW = 2_000
+MAX_DRAWS = 10_000
+# A key that is drawn this often is hot.
+HOT_DRAWS = 4
+
+_COLLECTING_TASKS = 8
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate puts ``rows`` within the session's broadcast threshold."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The drawn rows, as ``(fingerprint, detail)``, of the keys that turned out hot."""
+
+    draws: Sequence[Row] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.draws)
+
+    @property
+    def most_draws(self) -> int:
+        """How often the hottest key was drawn."""
+        return max(Counter(draw.fingerprint for draw in self.draws).values())
+
+    @property
+    def has_hot_copies(self) -> bool:
+        """Whether some rows are hot even when their detail is added to their key."""
+        return any(times >= HOT_DRAWS for times in Counter(self.draws).values())
+
+    def include(self, fingerprint: str) -> Column:
+        """Whether the column ``fingerprint`` belongs to a hot key."""
+        listed = ", ".join(map(str, sorted({draw.fingerprint for draw in self.draws})))
+        return F.expr(f"{fingerprint} IN ({listed})")
+
+
+def find_hot_keys(rows: DataFrame, fingerprint: Column, detail: Column | None = None) -> HotKeys:
+    """Sample ``rows`` in one pass. ``fingerprint`` is a hash of the key; ``detail`` is kept too."""
+    draws = (
+        rows.sample(1 / ROWS_PER_DRAW, seed=0)
+        .select(fingerprint.alias("fingerprint"), F.lit(detail).alias("detail"))
+        .repartition(_COLLECTING_TASKS)
+        .orderBy(F.rand(0))
+        .limit(MAX_DRAWS)
+        .collect()
+    )
+    times = Counter(draw.fingerprint for draw in draws)
+    return HotKeys([draw for draw in draws if times[draw.fingerprint] >= HOT_DRAWS])

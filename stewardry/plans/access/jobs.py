@@ -101,10 +101,10 @@ def replace_roles(
     inactive = roles.inactive_contacts(activity.accounts(tables["credentials"]), actors, protected)
     with Run(spark, "replace_roles", output_dir, preview=preview) as run:
         demoted = run.record("demotions", inactive)
-        after = roles.replace_roles(tables, demoted, remaining_roles)
-        run.publish({"identity_roles": after}, tables.snapshot)
+        replaced = roles.replace_roles(tables, demoted, remaining_roles)
+        after = run.publish({"identity_roles": replaced}, tables.snapshot)["identity_roles"]
     pairs = after.select(identity_key("unique_identifier"), "role_id").distinct()
-    return mark(pairs, demoted, "identity_key", "demoted")
+    return mark(pairs, demoted, "identity_key", "demoted", probe=False)
 
 
 def role_reassignment(

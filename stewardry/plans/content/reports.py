@@ -130,7 +130,7 @@ def stranded_content(
     )
     available = holds(F.col("has_account") & is_after("last_login", login_cutoff))
     return (
-        lookup(keepers, people, "identity_key")
+        lookup(keepers, people, "identity_key", probe=False)
         .groupBy("object_id")
         .agg(
             F.max("kind").alias("kind"),

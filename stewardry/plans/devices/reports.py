@@ -28,7 +28,7 @@ def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals = counts.groupBy("survey_id").agg(F.sum("response_count").alias("total"))
     share = F.col("response_count") / F.col("total")
-    return lookup(counts, totals, "survey_id").withColumn("share", share).drop("total")
+    return lookup(counts, totals, "survey_id", probe=False).withColumn("share", share).drop("total")
 
 
 def frequent_user_agents(spark: SparkSession, data_dir: str, *, min_percent: float = 1.0) -> DataFrame:

@@ -11,6 +11,7 @@ from stewardry.operators.identity import (
     LEFT_BEHIND,
     MIGRATED,
     MIGRATED_TABLES,
+    ROLE_HOLDER_NAMES,
     NameColumn,
     plain_key,
 )
@@ -46,22 +47,18 @@ def migration_role_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     Each person is compared with the roles of the merged name, not with each of its other people.
     """
     tables = load_tables(spark, data_dir, *ROLE_TABLES, "credentials")
-    held = roles.held_roles(tables).select(
-        "identity_key", F.struct("role_id", roles.is_admin_role().alias("is_admin_role")).alias("role")
-    )
+    role = F.struct("role_id", roles.is_admin_role().alias("is_admin_role"))
+    held = roles.held_roles(tables).select("identity_key", role.alias("role"))
+    everyone = identity.names_in(tables, [ROLE_HOLDER_NAMES, ACCOUNT_NAMES])
     people = (
-        stack(held, identity.names_in(tables, [ACCOUNT_NAMES]).select("identity_key"))
+        stack(held, everyone.select("identity_key"))
         .groupBy("identity_key")
         .agg(F.collect_set("role").alias("own"))
         .select("*", plain_key())
     )
-    merged = (
-        people.select("plain_key", F.explode("own").alias("role"))
-        .groupBy("plain_key", "role")
-        .agg(F.count("*").alias("donors"))
-    )
+    merged = held.distinct().groupBy(plain_key(), "role").agg(F.count("*").alias("donors"))
     return (
-        lookup(people, merged, "plain_key", "inner")
+        lookup(people, merged, "plain_key", "inner", probe=False)
         .where(~F.array_contains("own", F.col("role")))
         .select("identity_key", "role.role_id", "plain_key", "donors", "role.is_admin_role")
     )
@@ -85,7 +82,7 @@ def orphan_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the user names that hold roles, links, content or responses but have no account."""
     tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
     counted = {
-        "role_rows": NameColumn("identity_roles", "unique_identifier"),
+        "role_rows": ROLE_HOLDER_NAMES,
         "link_rows": NameColumn("identity_links", "identifier"),
         "content_rows": NameColumn("content_objects", "created_by"),
         "response_rows": NameColumn("responses", "unique_identifier"),
@@ -115,11 +112,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Accounts belong together if any chain of shared plain names, addresses or phone numbers joins
     them. A cluster is named after its smallest key.
     """
-    accounts = identity.account_clusters(load_table(spark, data_dir, "credentials"))
-    clusters = accounts.groupBy("component").agg(
-        F.min("identity_key").alias("cluster_key"), F.count("*").alias("cluster_size")
-    )
-    return lookup(accounts, clusters, "component", "inner").drop("component")
+    return identity.account_clusters(load_table(spark, data_dir, "credentials"))
 
 
 def provisioning_chains(spark: SparkSession, data_dir: str) -> DataFrame:

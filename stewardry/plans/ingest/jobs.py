@@ -10,7 +10,7 @@ from stewardry.operators.keyed import stack
 from stewardry.plans.ingest.loaders import load_export_files
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_documents
-from stewardry.sources.replies import parse_replies
+from stewardry.sources.replies import parse_replies, reply_items
 from stewardry.sources.tables import load_table, load_tables
 
 # The date by which each kind of a survey's children ages.
@@ -23,7 +23,7 @@ def reply_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | No
     They are written to the run's ``replies`` folder, by ``verdict`` and resource. Returns each
     quarantined reply's ``reason``, and whether a retry of the same call ``recovered`` from it.
     """
-    replies = parse_replies(load_table(spark, data_dir, "api_replies").dropDuplicates(["reply_id", "resource"]))
+    replies = parse_replies(load_table(spark, data_dir, "api_replies").distinct())
     verdict = F.when(F.col("entries").isNull(), "quarantined").otherwise("passed")
     with Run(spark, "reply_quarantine", output_dir) as run:
         judged = replies.withColumn("verdict", verdict).drop("entries")
@@ -39,11 +39,12 @@ def child_page_load(
     The run's ``items`` folder gets one table per resource. Redelivered pages count once, while
     items that the server listed twice stay.
     """
-    api_replies = load_table(spark, data_dir, "api_replies").dropDuplicates(["reply_id", "resource"])
+    api_replies = load_table(spark, data_dir, "api_replies").distinct()
     with Run(spark, "child_page_load", output_dir) as run:
         replies = run.read_replies(api_replies, "surveys", *CHILD_DATES, strict=strict)
+        pages = listings.child_pages(replies)
         items = [
-            listings.child_items(replies, resource).select(
+            reply_items(pages, resource).select(
                 "reply_id",
                 "item_pos",
                 "resource",

@@ -16,6 +16,7 @@ from stewardry.operators.keyed import latest, lookup, stack
 from stewardry.operators.ordered import as_of_join, cut_batches
 from stewardry.sources.replies import parse_replies, usable
 from stewardry.sources.tables import load_table, load_tables
+from stewardry.storage import materialize
 
 
 def recipient_batches(
@@ -33,7 +34,8 @@ def group_recipient_lists(
     groups = of_kind(tables["content_objects"], "group").select(F.col("object_id").alias("group_id"))
     members = group_members(tables["identity_links"], groups).select("group_id", "identity_key").distinct()
     addresses = account_addresses(tables["credentials"]).dropna().distinct()
-    recipients = lookup(members, addresses, "identity_key", "inner").select("group_id", "email").distinct()
+    reachable = lookup(members, addresses, "identity_key", "inner", probe=False)
+    recipients = materialize(reachable.select("group_id", "email").distinct())
     return cut_batches(recipients, "group_id", "email", batch_size).select(
         "group_id", "batch_no", F.size("batch").alias("recipient_count"), F.col("batch").alias("emails")
     )
@@ -94,10 +96,9 @@ def invitation_response_rate(
         of_kind(tables["identity_links"], "invitation_recipient")
         .where(F.col("identifier").isNotNull())
         .select("object_id", identity_key("identifier"))
-        .distinct()
     )
     responses = tables["responses"].where(is_live()).select("survey_id", identity_key("unique_identifier"), "started")
-    invited = lookup(recipients, sent, "object_id", "inner")
+    invited = materialize(lookup(recipients, sent, "object_id", "inner").distinct())
     first = as_of_join(invited, responses, ["survey_id", "identity_key"], "last_sent", "started", forward=True)
     in_time = F.col("started") - F.col("last_sent") < F.lit(timedelta(hours=link_hours))
     counts = first.groupBy("object_id").agg(

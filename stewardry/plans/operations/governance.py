@@ -84,7 +84,8 @@ def _stages(
     run_time: datetime,
 ) -> list[Stage]:
     def expire(tables: TableSet) -> Rewrite:
-        return retention.expire_responses(tables, response_cutoff, run_time)
+        expired = run.record("expired", retention.expired_ids(tables["responses"], response_cutoff))
+        return retention.expire_responses(tables, expired, response_cutoff, run_time)
 
     def purge(tables: TableSet) -> Rewrite:
         return content.purge_content(tables["content_objects"], content_cutoff, run_time)

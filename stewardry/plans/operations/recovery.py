@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stewardry import policy
 from stewardry.operators import activity, listings, retention, roles
-from stewardry.operators.keyed import lookup, stack
+from stewardry.operators.keyed import stack
+from stewardry.operators.rewrites import soft_delete
+from stewardry.plans.retention.jobs import response_retention
 from stewardry.plans.run import Run
 from stewardry.sinks.outbox import read_outbox
 from stewardry.sinks.snapshots import Draft
@@ -36,18 +38,16 @@ def snapshot_restart(
         def published() -> Tables:
             return load_tables(spark, run.output_dir, *_RETAINED)
 
-        def retain(tables: Tables) -> Tables:
-            run.publish(retention.expire_responses(tables, cutoff, run_time).tables, tables.snapshot)
-            return published()
-
         run.publish(source, source.snapshot)
         copy = published()
-        half_done = retention.expire_responses(copy, cutoff, run_time).tables["responses"]
+        half_done = soft_delete(copy["responses"], retention.is_expired(cutoff), run_time)
         Draft(copy.snapshot).write("responses", half_done)
-
         moments = {"after_stop": published()}
-        moments["after_restart"] = retain(moments["after_stop"])
-        moments["after_rerun"] = retain(moments["after_restart"])
+
+        for moment in ("after_restart", "after_rerun"):
+            folder = run.output_dir
+            response_retention(spark, folder, cutoff=cutoff, run_time=run_time, output_dir=folder)
+            moments[moment] = published()
     return stack(
         *[
             rows.agg(
@@ -79,7 +79,7 @@ def outbox_resume(
     tables = load_tables(spark, data_dir, "api_replies", *activity.WORK_TABLES)
     with Run(spark, "outbox_resume", output_dir) as run:
         replies = run.read_replies(tables["api_replies"], "surveys", "responses", "contacts")
-        responses = listings.child_items(replies, "responses").withColumnRenamed("id", "response_id")
+        responses = listings.listed_responses(replies)
         expired = retention.expired_responses(responses, response_cutoff, live_only=False)
         actors = activity.actors_since(tables, activity_cutoff)
         inactive = roles.inactive_contacts(listings.listed_contacts(replies), actors, protected)
@@ -93,7 +93,8 @@ def outbox_resume(
         acknowledged = ("bulk_delete", "role_update")
         planned = read_outbox(spark, f"{run.output_dir}/outbox").where(F.col("resource").isin(*acknowledged))
         receipts = listings.receipts(tables["api_replies"], *acknowledged)
-        outcomes = lookup(planned, receipts, ["entity_key", "resource"]).fillna({"attempts": 0, "succeeded": False})
+        outcomes = planned.join(receipts, ["resource", "entity_key"], "left")
+        outcomes = outcomes.fillna({"attempts": 0, "succeeded": False})
         pending = run.record("pending", outcomes.where(~F.col("succeeded")))
         run.enqueue(pending, outbox="retry")
     return pending.select("resource", "entity_key", "path", "attempts", F.col("http_status").alias("last_status"))

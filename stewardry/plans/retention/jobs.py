@@ -28,10 +28,12 @@ def response_retention(
     afterwards, with the numbers of answers that this run flagged and left live.
     """
     tables = load_tables(spark, data_dir, "responses", "response_answers")
-    rewrite = retention.expire_responses(tables, cutoff, run_time)
     with Run(spark, "response_retention", output_dir, preview=preview) as run:
-        run.report(responses_changed=retention.expired_responses(tables["responses"], cutoff).count())
-        run.publish(rewrite.tables, tables.snapshot)
+        expired = run.record("expired", retention.expired_ids(tables["responses"], cutoff))
+        changed = expired.count()
+        run.report(responses_changed=changed)
+        rewrite = retention.expire_responses(tables, expired, cutoff, run_time)
+        run.publish(rewrite.tables if changed else {}, tables.snapshot)
     return rewrite.summary
 
 
@@ -55,9 +57,8 @@ def response_bulk_delete(
     with Run(spark, "response_bulk_delete", output_dir, preview=preview) as run:
         replies = run.read_replies(api_replies, "surveys", "responses", strict=strict)
         responses = run.reuse(
-            listings.child_items(replies, "responses")
-            .where(F.col("id").isNotNull())
-            .groupBy("survey_id", F.col("id").alias("response_id"))
+            listings.listed_responses(replies)
+            .groupBy("survey_id", "response_id")
             .agg(F.min("last_edit").alias("last_edit"))
         )
         total, old = responses.agg(F.count("*"), F.count_if(is_before("last_edit", cutoff))).first()
@@ -126,7 +127,7 @@ def retention_undo(
     Returns the restored responses.
     """
     tables = load_tables(spark, data_dir, "responses", "response_answers")
-    rewrite = retention.restore_responses(tables, stamp)
     with Run(spark, "retention_undo", output_dir, preview=preview) as run:
-        run.publish(rewrite.tables, tables.snapshot)
-    return rewrite.summary
+        restored = run.record("restored", retention.deleted_at(tables, stamp))
+        run.publish(retention.restore_responses(tables, restored, stamp), tables.snapshot)
+    return restored

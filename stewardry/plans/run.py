@@ -10,7 +10,7 @@ An output folder is laid out like this, and is itself a data folder for the next
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any, Self
 
@@ -22,6 +22,7 @@ from stewardry.operators.listings import require_whole_pull
 from stewardry.sinks.outbox import write_outbox
 from stewardry.sinks.snapshots import Snapshot, write_snapshot
 from stewardry.sources.replies import parse_replies, unusable
+from stewardry.sources.tables import TableSet
 
 log = logging.getLogger("stewardry")
 
@@ -80,10 +81,13 @@ class Run:
         if not self.preview:
             write(rows, self.folder(name))
 
-    def publish(self, tables: Mapping[str, DataFrame], base: Snapshot) -> None:
-        """Publish the input ``base`` with ``tables`` replaced, all of them or none."""
-        if not self.preview:
-            self.report(snapshot=write_snapshot(tables, base, self.output_dir).version)
+    def publish(self, tables: TableSet, base: Snapshot) -> TableSet:
+        """Publish the input ``base`` with ``tables`` replaced, all or none; return them as stored."""
+        if self.preview:
+            return tables
+        snapshot = write_snapshot(tables, base, self.output_dir)
+        self.report(snapshot=snapshot.version)
+        return {name: snapshot.read(name, rows.schema) for name, rows in tables.items()}
 
     def enqueue(self, requests: DataFrame, outbox: str = "outbox") -> None:
         """Add ``requests`` to the output folder's outbox, unless they are there already."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import storage
-from stewardry.functions.json_text import READ_OPTIONS
+from stewardry.functions.json_text import EXACT_OPTIONS
 from stewardry.operators.keyed import stack
 
 ID_LISTS = {"admins": True, "non_admins": False}
@@ -19,11 +19,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-JSON_OPTIONS = {
-    **READ_OPTIONS,
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 def write_id_lists(names: DataFrame, folder: str) -> None:
@@ -50,8 +45,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def write_records(rows: DataFrame, folder: str) -> DataFrame:
     """Write one JSON record per line, and return the records as read from there."""
-    rows.write.options(**JSON_OPTIONS).json(folder)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS)
+    rows.write.options(**EXACT_OPTIONS).json(folder)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**EXACT_OPTIONS)
     return reader.json(folder, mode="FAILFAST")
 
 

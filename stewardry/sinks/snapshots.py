@@ -17,6 +17,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stewardry import storage
 from stewardry.concurrency import together
@@ -36,9 +37,10 @@ class Snapshot:
     folders: Mapping[str, Sequence[str]]
     notes: Mapping[str, Any]
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` in this version."""
-        return self.spark.read.parquet(*self.folders[table])
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of ``table`` in this version. A known ``schema`` saves a look at the files."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*self.folders[table])
 
 
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:

@@ -15,8 +15,10 @@ LOGGED_PAGE = record(reply_id=ID, body=TEXT)
 
 
 def _whole_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias(name))
+    """Each file as one UTF-8 text. Spark's listing leaves files of zero bytes out."""
+    # This source opens a file many times faster than the text source does in its whole-text mode.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.col("path").alias("file"), F.col("content").cast("string").alias(name))
 
 
 def _id_in_path(key: str) -> Column:

@@ -60,6 +60,7 @@ def _merge_warning_totals(rows: DataFrame) -> DataFrame:
 
 LISTED_RESPONSES = StoredTable("listed_responses", _merge_listed_responses)
 QUARANTINE = StoredTable("quarantine")
+JUDGED_ANSWERS = StoredTable("answers")
 CAPTURED_ANSWERS = StoredTable("captured_answers", _merge_overlay)
 LAST_LOGINS = StoredTable("last_logins", _merge_last_logins)
 DAILY_LOGINS = StoredTable("daily_logins", _merge_daily_logins)
@@ -130,7 +131,7 @@ def stream_answer_cascade(
 ) -> DataFrame:
     """Flag arriving answers whose response is deleted or expired, so that none escapes retention.
 
-    Every answer is appended to the ``answers`` folder with its ``outcome``: ``orphan``,
+    Every answer is appended to the stored table ``answers`` with its ``outcome``: ``orphan``,
     ``already_deleted``, ``flagged`` or ``live``.
     """
     gone = holds(F.col("deleted") | is_before("last_edit", cutoff))
@@ -142,9 +143,13 @@ def stream_answer_cascade(
         .when(F.col("gone"), "flagged")
         .otherwise("live")
     )
-    judged = lookup(feed.rows, responses, "response_id").withColumn("outcome", outcome).drop("gone")
-    flagged = update(judged, F.col("outcome") == "flagged", deleted=F.lit(True))
-    return feed.append(flagged, "answers").select("answer_id", "response_id", "outcome", "deleted")
+
+    def absorb(batch: DataFrame, store: Store) -> None:
+        judged = lookup(batch, responses, "response_id").withColumn("outcome", outcome).drop("gone")
+        store.upsert(JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True)))
+
+    answers = feed.fold(feed.rows, absorb).read(JUDGED_ANSWERS)
+    return answers.select("answer_id", "response_id", "outcome", "deleted")
 
 
 def stream_qualified_admins(

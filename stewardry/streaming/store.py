@@ -17,27 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.concurrency import together
-from stewardry.operators.keyed import not_in, only_in
 from stewardry.sinks.snapshots import Draft, open_snapshot
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def _by_day(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("day")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table and the ``merge`` that reduces its rows to one per key; by default rows pile up.
+    """A table and the ``merge`` that reduces its rows to one per key.
 
-    ``merge`` must keep the columns, and must not care how rows were split or ordered.
+    ``merge`` must keep the columns, and must not care how rows were split or ordered. A table
+    without one is only appended to, and its folders are never combined.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] = _unchanged
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Store:
@@ -56,7 +52,8 @@ class Store:
     def read(self, table: StoredTable) -> DataFrame:
         """The table as of the last batch."""
         rows = self._snapshot.read(table.name)
-        return rows if len(self._snapshot.folders[table.name]) == 1 else table.merge(rows)
+        is_merged = table.merge is None or len(self._snapshot.folders[table.name]) == 1
+        return rows if is_merged else table.merge(rows)
 
     def apply(self, batch_id: int, make_changes: Callable[[], None]) -> None:
         """Publish the changes of one batch, unless it is a replay of one that is already in."""
@@ -93,16 +90,19 @@ class Store:
             days = fresh.agg(F.collect_set("day")).first()[0]
             nearby = self._snapshot.read(ledger).where(F.col("day").isin(days))
             # Narrowing the ledger first lets a small batch be broadcast instead of shuffling it.
-            fresh = self.reuse(not_in(fresh, only_in(nearby, fresh, keys), keys))
+            known = nearby.join(fresh, keys, "left_semi")
+            fresh = self.reuse(fresh.join(known, keys, "left_anti"))
         self.upsert(StoredTable(ledger, _by_day), fresh.select(*keys))
         return fresh
 
     def _write(self, draft: Draft, table: StoredTable, rows: DataFrame) -> None:
         kept = list(self._snapshot.folders.get(table.name, []))
-        combined, version = [], self._snapshot.version + 1
-        while kept and version % 2 == 0:
-            combined.append(kept.pop())
-            version //= 2
-        if combined:
-            rows = rows.unionByName(rows.sparkSession.read.parquet(*combined))
-        draft.write(table.name, table.merge(rows), keep=kept)
+        if table.merge:
+            combined, version = [], self._snapshot.version + 1
+            while kept and version % 2 == 0:
+                combined.append(kept.pop())
+                version //= 2
+            if combined:
+                rows = rows.unionByName(rows.sparkSession.read.parquet(*combined))
+            rows = table.merge(rows)
+        draft.write(table.name, rows, keep=kept)

@@ -28,6 +28,12 @@ ROLE_IDS = {
     "Translator": 8,
 }
 
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 at = datetime.fromisoformat
 
 
@@ -151,3 +157,8 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
