@@ -52,7 +52,7 @@ def with_shared_terms(query: str) -> str:
 
 
 def expected_sql(job: Job) -> str | None:
-    """DuckDB SQL for what ``job`` returns with its default settings; None if it has no fixed result."""
+    """DuckDB SQL for what ``job`` returns by default; None if it has no fixed result."""
     package = sys.modules[job.__module__].__package__
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None

@@ -56,7 +56,9 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
 
 def _value(arguments: argparse.Namespace, setting: inspect.Parameter) -> Any:
     if is_dataclass(kind := setting.annotation):
-        return kind(**{name: getattr(arguments, name) for name in inspect.signature(kind).parameters})
+        return kind(
+            **{name: getattr(arguments, name) for name in inspect.signature(kind).parameters}
+        )
     return getattr(arguments, setting.name)
 
 

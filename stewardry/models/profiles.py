@@ -21,15 +21,15 @@ def work_profiles(actions: DataFrame, kinds: Sequence[str], min_actions: int) ->
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add a k-means ``cluster`` and the ``distance`` from each profile to its cluster's mean."""
     profiles = materialize(profiles.sortWithinPartitions("identity_key"))
-    sample = profiles.first()
-    if sample is None:
+    different = profiles.select("profile").distinct().take(2)
+    if len(different) < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
     assigned = model.transform(points).drop("features")
     # The fitted centres stop within a tolerance of the means, so the means are taken afresh.
-    mean = F.array(*[F.avg(F.col("profile")[place]) for place in range(len(sample.profile))])
+    mean = F.array(*[F.avg(F.col("profile")[place]) for place in range(len(different[0].profile))])
     means = assigned.groupBy("cluster").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, centre: F.pow(share - centre, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -36,7 +36,7 @@ def _habits(moment: datetime) -> Column:
 
 
 def return_probabilities(logins: DataFrame, history_end: datetime, horizon: timedelta) -> DataFrame:
-    """Per ``identity_key`` that logged in before ``history_end``: ``last_seen`` and ``probability``."""
+    """Per ``identity_key`` seen before ``history_end``: ``last_seen`` and ``probability``."""
     rehearsal = history_end - horizon
     people = materialize(
         logins.where(is_before("last_login", history_end))
@@ -63,6 +63,9 @@ def return_probabilities(logins: DataFrame, history_end: datetime, horizon: time
 
     learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, tol=1e-5)
     model = learner.fit(examples.withColumn("features", array_to_vector("habits_then")))
-    terms = [F.col("habits_now")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
+    terms = [
+        F.col("habits_now")[place] * float(weight)
+        for place, weight in enumerate(model.coefficients)
+    ]
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return people.select("identity_key", "last_seen", probability.alias("probability"))

@@ -41,7 +41,9 @@ class Credit:
     def entry(self) -> Column:
         """What was done, by whom and when."""
         date = F.col(self.date) if self.date else F.lit(None).cast("timestamp_ntz")
-        return F.struct(named(action=F.lit(self.action), user_name=F.col(self.actor), acted_at=date))
+        return F.struct(
+            named(action=F.lit(self.action), user_name=F.col(self.actor), acted_at=date)
+        )
 
 
 def _creating(*kinds: str) -> Credit:
@@ -80,7 +82,9 @@ def audit_credits(credit_style_editors: bool) -> Sequence[Credit]:
     return DATED_WORK if credit_style_editors else AUDITED_WORK
 
 
-def actions(tables: TableSet, credits: Sequence[Credit], since: datetime | None = None) -> DataFrame:
+def actions(
+    tables: TableSet, credits: Sequence[Credit], since: datetime | None = None
+) -> DataFrame:
     """One row per credited action, from a single filtered scan of each table.
 
     The columns are ``object_id``, ``kind``, ``action``, ``user_name``, ``acted_at`` and

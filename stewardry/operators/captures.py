@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import holds, is_filled
-from stewardry.operators.keyed import latest, lookup, stack
+from stewardry.operators.keyed import latest, lookup, named, stack
+from stewardry.operators.ordered import with_batch_no
 
 QUESTION_KEYS = ("response_id", "question")
 CAPTURE_ORDER = ("captured_at", "capture_id")
@@ -17,7 +18,9 @@ MAX_LISTED_QUESTIONS = 100
 def winning_captures(captures: DataFrame) -> DataFrame:
     """Per response and question, the newest capture that holds a value."""
     counting = captures.where(is_filled("captured")).dropna(subset=QUESTION_KEYS)
-    return latest(counting.select(*QUESTION_KEYS, *CAPTURE_ORDER, "captured"), QUESTION_KEYS, CAPTURE_ORDER)
+    return latest(
+        counting.select(*QUESTION_KEYS, *CAPTURE_ORDER, "captured"), QUESTION_KEYS, CAPTURE_ORDER
+    )
 
 
 def _overlaid(matched: DataFrame) -> DataFrame:
@@ -51,6 +54,24 @@ def overlay_captured(answers: DataFrame, winners: DataFrame) -> DataFrame:
     return _overlaid(stack(matched, answers.where(~holds(candidate))))
 
 
+def nest_answers(responses: DataFrame, answers: DataFrame, max_answers: int | None) -> DataFrame:
+    """Each response with its ``answers`` by ascending id, whole or in several ``part`` rows."""
+    parts = {}
+    if max_answers is not None:
+        answers = with_batch_no(answers, "response_id", "answer_id", max_answers)
+        parts = {"part": F.col("batch_no")}
+    in_order = F.sort_array(F.collect_list(F.struct("answer_id", "question", "answer")))
+    nested = answers.groupBy("response_id", *named(**parts)).agg(
+        F.transform(in_order, lambda answer: answer.dropFields("answer_id")).alias("answers")
+    )
+    return (
+        responses.select("response_id", "survey_id", "unique_identifier", "last_edit")
+        .join(nested, "response_id", "left")
+        .withColumn("answers", F.coalesce("answers", F.array()))
+        .fillna(dict.fromkeys(parts, 1))
+    )
+
+
 def user_agents(captures: DataFrame) -> DataFrame:
     """The captures that hold a user agent."""
     return captures.where((F.col("question") == USER_AGENT) & is_filled("captured"))

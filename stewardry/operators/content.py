@@ -67,7 +67,9 @@ def expires(cutoff: datetime, kinds: Sequence[str] = KINDS) -> Column:
 
 def expired_content(content: DataFrame, cutoff: datetime, kinds: Sequence[str]) -> DataFrame:
     """The rows that the rules of ``kinds`` delete."""
-    return content.where(expires(cutoff, kinds))
+    # Kinds and dates are also tested apart from the guards, which Parquet could not filter on.
+    has_old_date = any_of(is_before(rule.date_column, cutoff) for rule in rules_for(kinds))
+    return of_kind(content, *kinds).where(has_old_date & expires(cutoff, kinds))
 
 
 def _by_rule(value: Callable[[RetentionRule], Column | str | int]) -> Column:
@@ -101,7 +103,9 @@ def purge_content(
 ) -> Rewrite:
     """Apply the rules to the content table; the summary has every input row's ``action``."""
     deletion = _by_rule(lambda rule: f"{rule.delete_mode}_delete")
-    judged = content.withColumn("_action", F.when(expires(cutoff, kinds), deletion).otherwise("keep"))
+    judged = content.withColumn(
+        "_action", F.when(expires(cutoff, kinds), deletion).otherwise("keep")
+    )
     action = F.col("_action")
     after = soft_delete(judged, action == "soft_delete", now)
     return Rewrite(

@@ -8,7 +8,7 @@ so a lost executor repeats only its own tasks of the current pass.
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import holds
@@ -17,10 +17,10 @@ from stewardry.storage import materialize
 
 
 def _finish_pass(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Write a pass down, counting on the way the rows that meet each condition."""
-    counts = Observation()
-    measures = {name: F.count_if(condition) for name, condition in conditions.items()}
-    return materialize(rows.observe(counts, *named(**measures))), counts.get
+    """Write a pass down, and count the rows that meet each condition."""
+    written = materialize(rows)
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    return written, written.agg(*named(**counts)).first().asDict()
 
 
 def find_roots(links: DataFrame) -> DataFrame:

@@ -164,9 +164,13 @@ def import_candidates(tables: TableSet) -> DataFrame:
 
 def account_clusters(credentials: DataFrame) -> DataFrame:
     """Per account, the cluster that shared plain names, addresses and phone numbers put it in."""
-    keyed = credentials.select("*", identity_key("unique_identifier")).where(is_filled("identity_key"))
+    keyed = credentials.select("*", identity_key("unique_identifier")).where(
+        is_filled("identity_key")
+    )
     values = F.array(strip_domain("identity_key"), address_key("email"), "phone_sms")
-    traits = keyed.select(F.col("identity_key").alias("node"), F.posexplode(values).alias("sort", "value"))
+    traits = keyed.select(
+        F.col("identity_key").alias("node"), F.posexplode(values).alias("sort", "value")
+    )
     traits = traits.where(is_filled("value"))
     # The accounts that share a value are tied to one of them, not to each other.
     hubs = (

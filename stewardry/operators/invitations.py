@@ -80,10 +80,16 @@ def campaign_requests(campaigns: DataFrame, send_at: datetime) -> DataFrame:
         ("POST", requests.INVITATIONS, settings),
         ("PUT", requests.INVITATION_MESSAGE, message),
         ("POST", requests.INVITATION_RECIPIENTS, recipients_body(F.col("recipients"))),
-        ("POST", requests.INVITATION_SCHEDULE, json_object(scheduled_date=F.lit(api_time(send_at)))),
+        (
+            "POST",
+            requests.INVITATION_SCHEDULE,
+            json_object(scheduled_date=F.lit(api_time(send_at))),
+        ),
     ]
     steps = [
-        F.struct(named(step=F.lit(step), method=F.lit(method), path=requests.path_of(route), body=body))
+        F.struct(
+            named(step=F.lit(step), method=F.lit(method), path=requests.path_of(route), body=body)
+        )
         for step, (method, route, body) in enumerate(calls, start=1)
     ]
     return campaigns.fillna(CAMPAIGN_DEFAULTS).select("campaign_key", F.inline(F.array(*steps)))
@@ -92,7 +98,9 @@ def campaign_requests(campaigns: DataFrame, send_at: datetime) -> DataFrame:
 def invitation_outbox_rows(calls: DataFrame) -> DataFrame:
     """Outbox rows for the result of :func:`campaign_requests`."""
     entity, method, path, body = map(F.col, ("campaign_key", "method", "path", "body"))
-    return calls.select(requests.request("invitation", entity, method, path, body, step=F.col("step")))
+    return calls.select(
+        requests.request("invitation", entity, method, path, body, step=F.col("step"))
+    )
 
 
 def recipient_results(replies: DataFrame) -> DataFrame:

@@ -53,11 +53,12 @@ def lookup(
     """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
 
     If either side is small, this is a plain join. Otherwise the hot keys of ``rows`` are spread
-    over many tasks. Finding them takes a pass over ``rows``; turn ``probe`` off where that would
-    repeat costly work, which leaves them to adaptive execution's splitting of skewed partitions.
+    over many tasks. Finding them takes a pass over ``rows``. Where that would repeat a grouping,
+    turn ``probe`` off and leave them to adaptive execution. It judges partitions by compressed
+    size, which reveals many distinct rows under one key, though not many copies of one row.
     """
     keys = as_list(keys)
-    if is_small(rows) or is_small(table):
+    if is_small(table) or is_small(rows):
         joined = rows.join(table, keys, how)
     else:
         joined = _join_in_lanes(rows, table, keys, how, probe)

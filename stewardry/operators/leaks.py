@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import is_filled
-from stewardry.functions.text import EMAIL_PATTERN, distinct_addresses, gaps, matches, phrase_pattern
+from stewardry.functions.text import (
+    EMAIL_PATTERN,
+    distinct_addresses,
+    gaps,
+    matches,
+    phrase_pattern,
+)
 from stewardry.operators.keyed import latest, named, with_costly
 from stewardry.operators.ordered import as_of_join, number_rows
 from stewardry.operators.requests import edit_url
@@ -25,12 +31,14 @@ def latest_findings(exports: DataFrame, language: str, **findings: Column) -> Da
 
     Every version is examined where it is read, so only findings are shuffled and never content.
     """
-    examined = in_language(exports, language).select("survey_id", *_EXPORT_ORDER, *named(**findings))
+    examined = in_language(exports, language).select(
+        "survey_id", *_EXPORT_ORDER, *named(**findings)
+    )
     return latest(examined, "survey_id", _EXPORT_ORDER).drop("exported_at")
 
 
 def latest_emails(exports: DataFrame, language: str) -> DataFrame:
-    """Per survey, the ``emails`` in its latest export: in text order, with case and repeats kept."""
+    """Per survey, the ``emails`` in its latest export, in text order and with repeats."""
     return latest_findings(exports, language, emails=matches(F.col("content")))
 
 
@@ -40,11 +48,17 @@ def find_emails(exports: DataFrame, pattern: str = EMAIL_PATTERN) -> DataFrame:
     ``pattern`` is a Java regular expression that does not match the empty text.
     """
     content = F.col("content")
-    scanned = with_costly(exports.select("export_id", "survey_id", content), email=matches(content, pattern))
+    scanned = with_costly(
+        exports.select("export_id", "survey_id", content), email=matches(content, pattern)
+    )
     skipped = F.transform(gaps(content, pattern), lambda gap: F.length(gap)).alias("skipped")
     found = (
         scanned.where(F.size("email") > 0)
-        .select("export_id", "survey_id", F.posexplode(F.arrays_zip("email", skipped)).alias("index", "hit"))
+        .select(
+            "export_id",
+            "survey_id",
+            F.posexplode(F.arrays_zip("email", skipped)).alias("index", "hit"),
+        )
         .select("export_id", "survey_id", "index", "hit.*")
         .where(F.col("email").isNotNull())
     )

@@ -27,11 +27,13 @@ def listed_surveys(replies: DataFrame) -> DataFrame:
 
 def child_pages(replies: DataFrame) -> DataFrame:
     """The replies about surveys that are still listed."""
-    return only_in(replies.where(F.col("survey_id").isNotNull()), listed_surveys(replies), "survey_id")
+    return only_in(
+        replies.where(F.col("survey_id").isNotNull()), listed_surveys(replies), "survey_id"
+    )
 
 
 def listed_responses(replies: DataFrame) -> DataFrame:
-    """``survey_id``, ``response_id`` and ``last_edit`` of each copy of a listed survey's response."""
+    """``survey_id``, ``response_id`` and ``last_edit`` per item of a listed survey's pages."""
     items = identified_items(child_pages(replies), "responses")
     return items.select("survey_id", F.col("id").alias("response_id"), "last_edit")
 
@@ -50,7 +52,9 @@ def listed_content(replies: DataFrame) -> DataFrame:
     def as_content(items: DataFrame, kind: str, *columns) -> DataFrame:
         return items.select(F.col("id").alias("object_id"), F.lit(kind).alias("kind"), *columns)
 
-    survey, dashboard = F.col("survey_id").alias("parent_id"), F.lit("Dashboard").alias("report_type")
+    survey, dashboard = (
+        F.col("survey_id").alias("parent_id"), F.lit("Dashboard").alias("report_type")
+    )
     live, unused = F.lit(False).alias("deleted"), F.lit(False).alias("in_use")
     invitations = reply_items(child_pages(replies), "invitations")
     styles = reply_items(replies, "unused_styles")
@@ -65,7 +69,9 @@ def listed_content(replies: DataFrame) -> DataFrame:
 def listed_contacts(replies: DataFrame) -> DataFrame:
     """Per ``identity_key``, the ``contact_id`` and details that the contact list gave last."""
     items = identified_items(replies, "contacts").select(
-        identity_key("id"), F.col("id").alias("contact_id"), *CONTACT_DETAILS, "reply_id", "item_pos"
+        identity_key("id"), F.col("id").alias(
+            "contact_id"
+        ), *CONTACT_DETAILS, "reply_id", "item_pos"
     )
     return latest(items, "identity_key", ["reply_id", "item_pos"]).drop("reply_id", "item_pos")
 
@@ -104,8 +110,12 @@ def receipts(api_replies: DataFrame, *resources: str) -> DataFrame:
 
 def failed_calls(replies: DataFrame) -> DataFrame:
     """The unusable replies, with ``recovered``: whether the same call also has a usable one."""
-    is_identified = F.coalesce(*[F.col(name).cast("string") for name in _CALL_PARAMETERS]).isNotNull()
-    calls = replies.withColumn("call", F.when(is_identified, F.struct("resource", *_CALL_PARAMETERS)))
+    is_identified = F.coalesce(
+        *[F.col(name).cast("string") for name in _CALL_PARAMETERS]
+    ).isNotNull()
+    calls = replies.withColumn(
+        "call", F.when(is_identified, F.struct("resource", *_CALL_PARAMETERS))
+    )
     failed = F.col("reason").isNotNull()
     return mark(calls.where(failed), calls.where(~failed), "call", "recovered").drop("call")
 
@@ -118,7 +128,9 @@ def listing_progress(replies: DataFrame) -> DataFrame:
     asked = F.col("page_num").cast("long")
     answers = (page == asked) & F.col("entries").isNotNull()
     pages = (
-        paged.select("*", F.explode(F.array_distinct(F.array(asked, asked + 1, F.lit(1)))).alias("page"))
+        paged.select(
+            "*", F.explode(F.array_distinct(F.array(asked, asked + 1, F.lit(1)))).alias("page")
+        )
         .groupBy("resource", "listing_id", "page")
         .agg(
             F.bool_or(page == asked).alias("asked"),
@@ -150,7 +162,12 @@ def require_whole_pull(replies: DataFrame) -> None:
 
     That includes pages that left no trace, within a listing or at its end.
     """
-    lost = failed_calls(replies).where(~F.col("recovered")).drop("body", "entries", "recovered").first()
+    lost = (
+        failed_calls(replies)
+        .where(~F.col("recovered"))
+        .drop("body", "entries", "recovered")
+        .first()
+    )
     if lost:
         raise IncompleteInput(f"no usable reply makes up for this one: {lost.asDict()}")
     broken = listing_progress(replies).where(~F.col("complete")).first()

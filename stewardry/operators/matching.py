@@ -10,99 +10,131 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import each_named, holds, is_filled
-from stewardry.functions.names import address_key, identity_key, strip_domain
-from stewardry.operators.keyed import latest, lookup, only_in
+from stewardry.functions.names import address_key, name_key, strip_domain
+from stewardry.operators.content import of_kind
+from stewardry.operators.keyed import latest, lookup, only_in, stack
+from stewardry.sources.tables import TableSet
 from stewardry.storage import materialize
 
 # How much a match is worth if only one account has it.
 EVIDENCE = {
-    "same_mailbox": 1.0,
+    "invited_at_address": 1.0,
+    "same_mailbox": 0.95,
     "same_parts": 0.9,
     "one_slip": 0.8,
+    "same_phone": 0.7,
     "same_words": 0.6,
-    "same_short_form": 0.4,
-    "one_slip_in_words": 0.3,
+    "short_form": 0.4,
+    "same_surname": 0.1,
 }
 
 # Shorter texts lie too close to each other for a slip to mean anything.
 MIN_LENGTH_FOR_SLIPS = 6
 
-_ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
+_UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
+_SHARED = ["signature", "evidence"]
 
 
-def _slips(text: Column) -> Column:
-    """The text itself and each way of dropping one character from it."""
+def suggest_accounts(names: DataFrame, tables: TableSet, top: int) -> DataFrame:
+    """Per ``plain_key`` in ``names``, the ``top`` likeliest accounts with an address, ranked."""
+    wanted = materialize(_stray_signatures(names.select("plain_key"), tables))
+    matching = only_in(_account_signatures(tables["credentials"]), wanted, _SHARED)
+    offered = materialize(latest(matching, [*_SHARED, "account_key"], ["trust", "email"]))
 
-    def without(place: Column) -> Column:
-        return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+    preference = [F.desc("trust"), F.asc("account_key")]
+    weights = F.map_from_arrays(F.lit(list(EVIDENCE)), F.lit(list(EVIDENCE.values())))
+    score = weights[F.col("evidence")] / F.count("*")
+    scores = offered.groupBy(*_SHARED).agg(score.alias("score"))
+    shortlist = _best(offered, _SHARED, preference, top).drop("rank").join(scores, _SHARED)
 
-    variants = F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)
-    return F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, F.array_distinct(variants))
-
-
-def signatures(rows: DataFrame, name: str) -> DataFrame:
-    """One row per ``evidence`` and ``signature`` of the lower-case name or address in ``name``."""
-    mailbox, parts, words = F.col("_mailbox"), F.col("_parts"), F.col("_words")
-    folded = F.translate(mailbox, _ACCENTED, _PLAIN)
-    split = rows.withColumn("_mailbox", F.substring_index(name, "@", 1)).withColumns(
-        {
-            "_parts": F.regexp_extract_all(folded, F.lit(r"\p{L}+|[0-9]+"), 0),
-            "_words": F.regexp_extract_all(folded, F.lit(r"\p{L}+"), 0),
-        }
+    matches = lookup(wanted, shortlist, _SHARED, "inner")
+    pairs = latest(matches, ["plain_key", "account_key"], ["score", "trust", "evidence", "email"])
+    ranked = _best(pairs, ["plain_key"], [F.desc("score"), *preference], top)
+    return ranked.select("plain_key", "rank", "account_key", "email", "evidence", "score")
+
+
+def _best(rows: DataFrame, group: list[str], order: list[Column], top: int) -> DataFrame:
+    """Each group's first rows. Spark applies the limit in every task before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
+def _signed(**signatures: Column) -> Column:
+    return each_named(signatures).alias("evidence", "signature")
+
+
+def _stray_signatures(names: DataFrame, tables: TableSet) -> DataFrame:
+    """What the names look like, where they were invited, and the phones of their credentials."""
+
+    def plain_key(name: str) -> Column:
+        return strip_domain(name_key(name)).alias("plain_key")
+
+    invited = of_kind(tables["identity_links"], "invitation_recipient")
+    address, phone = address_key("detail"), F.col("phone_sms")
+    contact_details = stack(
+        invited.select(plain_key("identifier"), _signed(invited_at_address=address)),
+        tables["credentials"].select(plain_key("unique_identifier"), _signed(same_phone=phone)),
     )
-    joined = split.withColumns({"_text": F.array_join(parts, ""), "_letters": F.array_join(words, "")})
-    initial = F.when(F.size(words) > 1, F.left(F.get(words, 0), F.lit(1))).otherwise("")
-    by_evidence = {
-        "same_mailbox": F.array(mailbox),
-        "same_parts": F.array(F.array_join(F.sort_array(parts), " "), "_text"),
-        "one_slip": _slips(F.col("_text")),
-        "same_words": F.array(F.array_join(F.sort_array(words), " "), "_letters"),
-        "same_short_form": F.array(F.concat(initial, F.try_element_at(words, F.lit(-1)))),
-        "one_slip_in_words": _slips(F.col("_letters")),
-    }
-    return (
-        joined.select(*rows.columns, each_named(by_evidence).alias("evidence", "variants"))
-        .select(*rows.columns, "evidence", F.explode("variants").alias("signature"))
-        .where(is_filled("signature"))
+    names = materialize(names)
+    signatures = stack(
+        _name_signatures(names, "plain_key", mirrored=False),
+        only_in(contact_details, names, "plain_key"),
     )
+    return signatures.where(is_filled("signature")).distinct()
 
 
-def reachable_accounts(credentials: DataFrame) -> DataFrame:
-    """``account_key``, ``email`` and ``trust`` of each credential that has an address.
-
-    ``trust`` breaks ties: a verified address counts 2 and an active account 1.
-    """
-    trust = holds("is_email_verified").cast("int") * 2 + holds(F.col("status") == "Active").cast("int")
+def _account_signatures(credentials: DataFrame) -> DataFrame:
+    """The signatures of the accounts with an address. ``trust`` favours verified, active ones."""
+    verified, active = holds("is_email_verified"), holds(F.col("status") == "Active")
     accounts = credentials.select(
-        identity_key("unique_identifier").alias("account_key"),
+        name_key("unique_identifier").alias("account_key"),
         address_key("email").alias("email"),
-        trust.alias("trust"),
-    )
-    return accounts.where(is_filled("account_key") & is_filled("email"))
+        (verified.cast("int") * 2 + active.cast("int")).alias("trust"),
+        "phone_sms",
+    ).where(is_filled("account_key") & is_filled("email"))
+    aliases = F.array(strip_domain("account_key"), F.substring_index("email", "@", 1))
+    aliased = accounts.withColumn("alias", F.explode(F.array_distinct(aliases)))
+    details = _signed(invited_at_address=F.col("email"), same_phone=F.col("phone_sms"))
+    by_name = _name_signatures(aliased, "alias", mirrored=True)
+    return stack(by_name, accounts.select("*", details)).drop("alias", "phone_sms")
 
 
-def suggest_accounts(names: DataFrame, accounts: DataFrame, top: int) -> DataFrame:
-    """Per ``plain_key`` in ``names``, the ``top`` best of :func:`reachable_accounts`, ranked."""
-    shared = ["signature", "evidence"]
-    wanted = materialize(signatures(names.select("plain_key"), "plain_key"))
-    aliases = F.explode(F.array_distinct(F.array(strip_domain("account_key"), F.substring_index("email", "@", 1))))
-    offered = signatures(accounts.select("*", aliases.alias("alias")), "alias").drop("alias")
-    offered = materialize(latest(only_in(offered, wanted, shared), [*shared, "account_key"], ["trust", "email"]))
+def _name_signatures(rows: DataFrame, name: str, *, mirrored: bool) -> DataFrame:
+    """One row per ``evidence`` and ``signature`` of the lower-case name or address in ``name``.
 
-    preference = [F.desc("trust"), F.asc("account_key")]
-    sharers = offered.groupBy(*shared).agg(F.count("*").alias("sharers"))
-    weight = F.map_from_arrays(F.lit(list(EVIDENCE)), F.lit(list(EVIDENCE.values())))[F.col("evidence")]
-    shortlist = _best(offered, shared, preference, top).join(sharers, shared)
-    shortlist = shortlist.withColumn("score", weight / F.col("sharers")).drop("rank")
-
-    matches = lookup(wanted, shortlist, shared, "inner")
-    strongest = latest(matches, ["plain_key", "account_key"], ["score", "trust", "evidence", "email"])
-    return _best(strongest, ["plain_key"], [F.desc("score"), *preference], top).select(
-        "plain_key", "rank", "account_key", "email", "evidence", "score"
+    One side of a match is ``mirrored``, so that ``mweber`` meets ``maria.weber`` in either role,
+    but ``max.weber`` does not.
+    """
+    mailbox = F.substring_index(name, "@", 1)
+    folded = F.translate(mailbox, _ACCENTED, _UNACCENTED)
+    parts, words = F.col("_parts"), F.col("_words")
+    text, letters = F.col("_text"), F.col("_letters")
+    analysed = (
+        rows.withColumn("_parts", F.regexp_extract_all(folded, F.lit(r"\p{L}+|[0-9]+"), 0))
+        .withColumn("_words", F.filter(parts, lambda part: F.ascii(part) > ord("9")))
+        .withColumns({"_text": F.array_join(parts, ""), "_letters": F.array_join(words, "")})
     )
+    surname = F.when(F.size(words) > 1, F.element_at(words, -1))
+    forms = [F.concat(F.left(letters, F.lit(1)), surname), letters]
+    first, second = reversed(forms) if mirrored else forms
+    variants = {
+        "same_mailbox": F.array(mailbox),
+        "same_parts": F.array(F.array_join(F.sort_array(parts), " "), text),
+        "one_slip": _slips(text),
+        "same_words": F.array(F.array_join(F.sort_array(words), " "), letters),
+        "short_form": F.array(F.concat(F.lit("<"), first), F.concat(F.lit(">"), second)),
+        "same_surname": F.array(surname),
+    }
+    by_evidence = analysed.select(*rows.columns, each_named(variants).alias("evidence", "variants"))
+    return by_evidence.select(*rows.columns, "evidence", F.explode("variants").alias("signature"))
 
 
-def _best(rows: DataFrame, group: list[str], order: list[Column], top: int) -> DataFrame:
-    """Each group's first rows. Spark applies the limit in every task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= top)
+def _slips(text: Column) -> Column:
+    """The text itself and each way of dropping one character from it."""
+
+    def without(place: Column) -> Column:
+        return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+
+    variants = F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)
+    return F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, variants)

@@ -58,12 +58,19 @@ class _Slices:
             sliced.where(is_hot)
             .groupBy(*piece)
             .agg(aggregate(value).alias("_total"))
-            .select(named(_piece=F.struct(*piece), _before=up_to(-1, self._group, ["_slice"], F.col("_total"))))
+            .select(
+                named(
+                    _piece=F.struct(*piece),
+                    _before=up_to(-1, self._group, ["_slice"], F.col("_total")),
+                )
+            )
         )
         within, before = F.col("_within"), F.col("_before")
         running = F.when(before.isNull(), within).otherwise(combine(before, within))
         return (
-            sliced.select("*", *named(_piece=F.struct(*piece), _within=up_to(0, piece, self._order, value)))
+            sliced.select(
+                "*", *named(_piece=F.struct(*piece), _within=up_to(0, piece, self._order, value))
+            )
             .join(F.broadcast(carried), "_piece", "left")
             .select(*rows.columns, running.alias("_running"))
         )
@@ -92,17 +99,24 @@ def number_rows(rows: DataFrame, group: Keys, order: Keys, name: str) -> DataFra
     return counted.withColumnRenamed("_running", name)
 
 
+def with_batch_no(rows: DataFrame, group: Keys, order: Keys, size: int) -> DataFrame:
+    """Add ``batch_no``, which starts at 1 in each group and grows after every ``size`` rows."""
+    require_batch_size(size)
+    numbered = number_rows(rows, group, order, "batch_no")
+    return numbered.withColumn("batch_no", F.expr(f"(batch_no - 1) div {size:d} + 1"))
+
+
 def cut_batches(rows: DataFrame, group: Keys, value: str, size: int) -> DataFrame:
     """Sort each group's values and cut them into arrays of ``size``; only the last is smaller.
 
-    Returns the group columns, ``batch_no`` from 1, and ``batch``.
+    Returns the group columns, ``batch_no`` and ``batch``.
     """
-    require_batch_size(size)
     group = as_list(group)
-    numbered = number_rows(rows.select(*group, value), group, value, "_number")
-    batch_no = F.expr(f"(_number - 1) div {size:d} + 1").alias("batch_no")
-    batch = F.sort_array(F.collect_list(value)).alias("batch")
-    return numbered.groupBy(*group, batch_no).agg(batch)
+    return (
+        with_batch_no(rows.select(*group, value), group, value, size)
+        .groupBy(*group, "batch_no")
+        .agg(F.sort_array(F.collect_list(value)).alias("batch"))
+    )
 
 
 def require_batch_size(size: int) -> None:
@@ -132,7 +146,9 @@ def as_of_join(
 
     def timeline(occurrences: DataFrame) -> DataFrame:
         # `_turn` has an event met before the rows of the same time; `_tie` lets those be divided.
-        event = named(_time=F.col(event_time), _turn=F.lit(forward), _event=F.struct(event_time, *details))
+        event = named(
+            _time=F.col(event_time), _turn=F.lit(forward), _event=F.struct(event_time, *details)
+        )
         row = named(_time=F.col(row_time), _turn=F.lit(not forward), _tie=F.xxhash64(*rows.columns))
         return stack(occurrences.select(*keys, *event), rows.select("*", *row))
 

@@ -72,7 +72,7 @@ def _is_stamped(stamp: datetime) -> Column:
 
 
 def deleted_at(tables: TableSet, stamp: datetime) -> DataFrame:
-    """The responses that were soft-deleted with ``stamp``, and how many deleted answers each has."""
+    """The responses soft-deleted with ``stamp``, and how many deleted answers each has."""
     responses = tables["responses"].where(_is_stamped(stamp))
     answers = tables["response_answers"].where(F.col("deleted"))
     listed = responses.select("response_id", "survey_id", "last_edit")
@@ -82,7 +82,9 @@ def deleted_at(tables: TableSet, stamp: datetime) -> DataFrame:
 def restore_responses(tables: TableSet, ids: DataFrame, stamp: datetime) -> dict[str, DataFrame]:
     """Both tables with the deletions of ``stamp`` undone; ``ids`` comes from :func:`deleted_at`."""
     live = F.lit(False)
-    responses = update(tables["responses"], _is_stamped(stamp), deleted=live, deleted_date=F.lit(None))
+    responses = update(
+        tables["responses"], _is_stamped(stamp), deleted=live, deleted_date=F.lit(None)
+    )
     marked = mark(tables["response_answers"], ids, "response_id", "_restored")
     answers = update(marked, F.col("_restored") & F.col("deleted"), deleted=live)
     return {"responses": responses, "response_answers": answers.drop("_restored")}
@@ -100,7 +102,9 @@ def due_removals(tables: TableSet, deleted_before: datetime) -> DataFrame:
         is_due | F.col("survey_due")
     )
     responses = with_answer_count(doomed, tables["response_answers"], "answers_removed")
-    per_survey = responses.groupBy("survey_id").agg(F.sum("answers_removed").alias("answers_removed"))
+    per_survey = responses.groupBy("survey_id").agg(
+        F.sum("answers_removed").alias("answers_removed")
+    )
 
     def removals(rows: DataFrame, entity: str, reason: Column) -> DataFrame:
         return rows.select(
@@ -154,7 +158,9 @@ def delete_batches(expired: DataFrame, max_ids: int | None = None) -> DataFrame:
 def _whole_surveys(ids: DataFrame) -> DataFrame:
     """Deduplicate and sort in bounded runs, so that a survey's last task only lines the runs up."""
     run = F.shiftright("response_id", _ID_RUN_BITS).alias("run")
-    runs = ids.groupBy("survey_id", run).agg(F.sort_array(F.collect_set("response_id")).alias("ids"))
+    runs = ids.groupBy("survey_id", run).agg(
+        F.sort_array(F.collect_set("response_id")).alias("ids")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("run", "ids")))
     return runs.groupBy("survey_id").agg(
         F.lit(1).cast("long").alias("batch_no"), F.flatten(in_order["ids"]).alias("batch")

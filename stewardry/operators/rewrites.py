@@ -27,7 +27,7 @@ def update(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:
 
 
 def soft_delete(rows: DataFrame, condition: Column, now: datetime) -> DataFrame:
-    """Flag and stamp the live rows that meet ``condition``. Rows deleted earlier keep their stamp."""
+    """Flag and stamp the live rows that meet ``condition``. Deleted rows keep their stamp."""
     return update(rows, condition & is_live(), deleted=F.lit(True), deleted_date=time_literal(now))
 
 

@@ -46,7 +46,7 @@ def held_roles(tables: TableSet) -> DataFrame:
     """The role rows that have a name and a known role, with ``identity_key`` and ``role_key``."""
     held = tables["identity_roles"].where(F.col("unique_identifier").isNotNull())
     keyed = held.select("unique_identifier", identity_key("unique_identifier"), "role_id")
-    return keyed.join(keyed_roles(tables["app_roles"]), "role_id")
+    return lookup(keyed, keyed_roles(tables["app_roles"]), "role_id", "inner")
 
 
 def role_members(tables: TableSet, names: Sequence[str] = policy.ADMIN_ROLES) -> DataFrame:
@@ -80,7 +80,9 @@ def classify_admins(rows: DataFrame, tables: TableSet) -> DataFrame:
     return mark(rows, held_roles(tables).where(is_admin_role()), "identity_key", "is_admin")
 
 
-def recent_contacts_by_status(classified: DataFrame, logins: DataFrame, cutoff: datetime) -> DataFrame:
+def recent_contacts_by_status(
+    classified: DataFrame, logins: DataFrame, cutoff: datetime
+) -> DataFrame:
     """The recent login rows of the classified people, each with that person's ``is_admin``."""
     recent = recent_logins(logins, cutoff).select("*", identity_key("unique_identifier"))
     joined = lookup(recent, classified.select("identity_key", "is_admin"), "identity_key", "inner")
@@ -90,7 +92,9 @@ def recent_contacts_by_status(classified: DataFrame, logins: DataFrame, cutoff:
 def names_by_status(logins: DataFrame) -> DataFrame:
     """One ``user_name`` and ``is_admin`` per person in :func:`recent_contacts_by_status`."""
     people_seen = logins.groupBy(identity_key("unique_identifier"), "is_admin")
-    return people_seen.agg(F.min("unique_identifier").alias("user_name")).select("user_name", "is_admin")
+    return people_seen.agg(F.min("unique_identifier").alias("user_name")).select(
+        "user_name", "is_admin"
+    )
 
 
 def demotable_contacts(contacts: DataFrame, protected: Sequence[str]) -> DataFrame:
@@ -98,7 +102,9 @@ def demotable_contacts(contacts: DataFrame, protected: Sequence[str]) -> DataFra
     return contacts.where((F.col("identity_key") != "") & ~is_among("identity_key", protected))
 
 
-def inactive_contacts(contacts: DataFrame, actors: DataFrame, protected: Sequence[str]) -> DataFrame:
+def inactive_contacts(
+    contacts: DataFrame, actors: DataFrame, protected: Sequence[str]
+) -> DataFrame:
     """The demotable contacts who are not among ``actors``, whatever roles they hold."""
     return demotable_contacts(contacts, protected).join(actors, "identity_key", "left_anti")
 
@@ -106,7 +112,9 @@ def inactive_contacts(contacts: DataFrame, actors: DataFrame, protected: Sequenc
 def role_updates(contacts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the ``path`` and ``body`` of the call that leaves a contact with just these roles."""
     body = json.dumps(list(names), separators=(",", ":"), ensure_ascii=False)
-    return contacts.withColumns({"path": requests.path_of(requests.CONTACT_ROLES), "body": F.lit(body)})
+    return contacts.withColumns(
+        {"path": requests.path_of(requests.CONTACT_ROLES), "body": F.lit(body)}
+    )
 
 
 def role_update_requests(updates: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def _role_keys(names: Sequence[str]) -> Column:
 
 def _grant(grantees: DataFrame, app_roles: DataFrame, role_keys: Column) -> DataFrame:
     wanted = grantees.select("user_name", F.explode(role_keys).alias("role_key"))
-    granted = wanted.join(keyed_roles(app_roles), "role_key")
+    granted = lookup(wanted, keyed_roles(app_roles), "role_key", "inner")
     return granted.select(F.col("user_name").alias("unique_identifier"), "role_id")
 
 
@@ -138,7 +146,9 @@ def replace_roles(tables: TableSet, chosen: DataFrame, names: Sequence[str]) ->
     return stack(untouched, role_grants(chosen, tables["app_roles"], names))
 
 
-def target_standing(tables: TableSet, login_cutoff: datetime, protected: Sequence[str]) -> DataFrame:
+def target_standing(
+    tables: TableSet, login_cutoff: datetime, protected: Sequence[str]
+) -> DataFrame:
     """The people to whom a rebuild gives roles, and whether each ``qualifies`` as administrator.
 
     Whoever did admin-like work at any time and logged in after the cutoff qualifies, even without
@@ -154,7 +164,9 @@ def target_standing(tables: TableSet, login_cutoff: datetime, protected: Sequenc
     seen = stack(
         evidence(tables["credentials"], "unique_identifier", "account"),
         evidence(actions(tables, ANY_WORK), "user_name", "work"),
-        evidence(recent_logins(tables["login_activity"], login_cutoff), "unique_identifier", "login"),
+        evidence(
+            recent_logins(tables["login_activity"], login_cutoff), "unique_identifier", "login"
+        ),
     )
     return (
         seen.where(F.col("user_name").isNotNull())
@@ -194,7 +206,9 @@ def protected_identities(
 ) -> DataFrame:
     """The keys of the people from whom a rebuild takes no role."""
     spark = tables["identity_roles"].sparkSession
-    explicit = spark.range(0, 1, 1, 1).select(F.explode(_role_keys(protected)).alias("identity_key"))
+    explicit = spark.range(0, 1, 1, 1).select(
+        F.explode(_role_keys(protected)).alias("identity_key")
+    )
     if not keep_existing_admins:
         return explicit
     admins = held_roles(tables).where(is_admin_role()).select("identity_key")
@@ -264,7 +278,9 @@ def as_role_rewrite(rebuilt: DataFrame) -> Rewrite:
     return Rewrite(summary, {"identity_roles": rebuilt.drop("identity_key", "is_new")})
 
 
-def role_changes(identity_roles: DataFrame, grants: DataFrame, protected: Sequence[str]) -> DataFrame:
+def role_changes(
+    identity_roles: DataFrame, grants: DataFrame, protected: Sequence[str]
+) -> DataFrame:
     """Each ``grant`` and ``revoke`` that leaves unprotected people with exactly ``grants``."""
     changeable = F.col("identity_key").isNotNull() & ~is_among("identity_key", protected)
     change = F.when(F.col("granted"), "grant").otherwise("revoke").alias("change")

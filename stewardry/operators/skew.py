@@ -21,8 +21,8 @@ _COLLECTING_TASKS = 8
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within the session's broadcast threshold."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)

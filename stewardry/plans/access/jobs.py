@@ -45,7 +45,9 @@ def admin_status_report(
         unknown = F.col("is_admin").isNull()
         run.set_aside("failed_lookups", contacts.where(unknown).drop("is_admin"))
 
-        recent = roles.recent_contacts_by_status(contacts.where(~unknown), tables["login_activity"], login_cutoff)
+        recent = roles.recent_contacts_by_status(
+            contacts.where(~unknown), tables["login_activity"], login_cutoff
+        )
         recent = run.record("recent_logins", recent)
         run.export("lists", run.reuse(roles.names_by_status(recent)), write_id_lists)
     return recent
@@ -173,7 +175,9 @@ def role_group(
     tables = load_tables(spark, data_dir, *ROLE_TABLES, "api_replies")
     refused = groups.refused_members(tables["api_replies"])
     with Run(spark, "role_group", output_dir, preview=preview) as run:
-        candidates = run.record("candidates", groups.group_from_role(tables, role, group_name, refused))
+        candidates = run.record(
+            "candidates", groups.group_from_role(tables, role, group_name, refused)
+        )
         members = run.record("members", candidates.where(F.col("accepted")).drop("accepted"))
         size = members.count()
         run.report(members=size)

@@ -49,7 +49,9 @@ def role_change_preview(
     The lists show whom the rules would make what. ``role_reassignment`` additionally lets
     existing admins keep their roles, so not every demotion shown here takes place.
     """
-    return roles.role_cohorts(load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected)
+    return roles.role_cohorts(
+        load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected
+    )
 
 
 def role_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,11 @@ def role_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir, "api_replies", *ROLE_TABLES)
     reported = listings.reported_roles(parse_replies(tables["api_replies"], "contact_roles"))
-    stored = roles.held_roles(tables).groupBy("identity_key").agg(F.collect_set("role_key").alias("stored"))
+    stored = (
+        roles.held_roles(tables)
+        .groupBy("identity_key")
+        .agg(F.collect_set("role_key").alias("stored"))
+    )
     api, database = F.col("role_keys"), F.coalesce("stored", F.array())
     sides = {"api": F.array_except(api, database), "database": F.array_except(database, api)}
     return (

@@ -73,7 +73,9 @@ def inactive_contacts(
 ) -> DataFrame:
     """List the unprotected accounts that the activity audit does not credit after the cutoff."""
     tables = load_tables(spark, data_dir, *WORK_TABLES)
-    accounts, actors = activity.accounts(tables["credentials"]), activity.actors_since(tables, cutoff)
+    accounts, actors = activity.accounts(
+        tables["credentials"]
+    ), activity.actors_since(tables, cutoff)
     return roles.inactive_contacts(accounts, actors, protected)
 
 
@@ -117,7 +119,9 @@ def role_grants(
     protected: Sequence[str] = policy.PROTECTED_NAMES,
 ) -> DataFrame:
     """List the role rows that a rebuild hands out: four per administrator, two per respondent."""
-    return roles.target_grants(load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected)
+    return roles.target_grants(
+        load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected
+    )
 
 
 def rebuild_roles(

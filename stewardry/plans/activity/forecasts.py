@@ -28,10 +28,14 @@ def login_return_model(
     """
     logins = activity.keyed_logins(load_table(spark, data_dir, "login_activity"))
     horizon = timedelta(days=horizon_days)
-    later = logins.where(~is_before("last_login", history_end) & is_before("last_login", history_end + horizon))
+    later = logins.where(
+        ~is_before("last_login", history_end) & is_before("last_login", history_end + horizon)
+    )
     forecast = returning.return_probabilities(logins, history_end, horizon)
     with Run(spark, "login_return_model", output_dir) as run:
-        scored = run.record("forecast", mark(forecast, later, "identity_key", "returned", probe=False))
+        scored = run.record(
+            "forecast", mark(forecast, later, "identity_key", "returned", probe=False)
+        )
         run.report(**binary_quality(scored, "probability", "returned"))
     return scored.select("identity_key", "last_seen", "returned", "probability")
 

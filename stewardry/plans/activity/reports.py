@@ -36,7 +36,7 @@ def admin_activity_audit(
 
 
 def admin_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each person's creations and edits of any age by kind, with their first and last date."""
+    """Count each person's creations and edits by kind, with their first and last date."""
     work = activity.actions(load_tables(spark, data_dir, *WORK_TABLES), activity.ANY_WORK)
     return work.groupBy("identity_key", "kind").agg(
         F.count_if(F.col("action") == "create").alias("creations"),
@@ -59,7 +59,9 @@ def audit_attribution_gap(
     by_anyone = F.col("action") == activity.STYLE_EDITED_BY_ANYONE.action
     by_editor = (F.col("kind") == "style") & (F.col("action") == "modify")
     as_creator, as_editor = F.count_if(by_anyone), F.count_if(by_editor)
-    verdict = F.when(as_creator == F.count("*"), "wrongly_credited").when(as_editor == F.count("*"), "missed")
+    verdict = F.when(as_creator == F.count("*"), "wrongly_credited").when(
+        as_editor == F.count("*"), "missed"
+    )
     return (
         work.where(F.col("user_name").isNotNull())
         .groupBy("identity_key")

@@ -14,7 +14,9 @@ def actors_since(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = policy.ACTIVITY_CUTOFF
 ) -> DataFrame:
     """List who really did admin-like work after the cutoff: a style's edit goes to its editor."""
-    return activity.actors_since(load_tables(spark, data_dir, *WORK_TABLES), cutoff, activity.DATED_WORK)
+    return activity.actors_since(
+        load_tables(spark, data_dir, *WORK_TABLES), cutoff, activity.DATED_WORK
+    )
 
 
 def actors_ever(spark: SparkSession, data_dir: str) -> DataFrame:

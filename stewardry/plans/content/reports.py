@@ -60,7 +60,7 @@ def survey_purge_impact(
 def styles_freed_by_purge(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = policy.CONTENT_CUTOFF
 ) -> DataFrame:
-    """Find the old styles that only old surveys use, and which the next purge can therefore take."""
+    """Find the old styles that only old surveys use, which the next purge can take."""
     content = load_table(spark, data_dir, "content_objects")
     old = is_before("created_date", cutoff)
     users = (
@@ -100,7 +100,9 @@ def empty_folder_sweep(
     )
     live, expiring = map(F.col, amounts)
     state = F.when(live == 0, "empty").when(live == expiring, "emptied").otherwise("kept")
-    return roll_up(folders, amounts).select(F.col("node").alias("folder_id"), *amounts, state.alias("state"))
+    return roll_up(folders, amounts).select(
+        F.col("node").alias("folder_id"), *amounts, state.alias("state")
+    )
 
 
 def stranded_content(
@@ -111,18 +113,20 @@ def stranded_content(
     An object's keepers are its creator and those who may edit or manage it. It is stranded if
     none of them has an account and a login after the cutoff.
     """
-    tables = load_tables(spark, data_dir, "content_objects", "identity_links", "credentials", "login_activity")
+    tables = load_tables(
+        spark, data_dir, "content_objects", "identity_links", "credentials", "login_activity"
+    )
     objects = of_kind(tables["content_objects"], "survey", "report").where(is_live())
-    entitled = of_kind(tables["identity_links"], "access_entry").where(F.col("detail").isin(*KEEPER_RIGHTS))
-    keepers = (
-        stack(
-            objects.select("object_id", identity_key("created_by"), "kind"),
-            entitled.select("object_id", identity_key("identifier")),
-        )
-        .groupBy("object_id", "identity_key")
-        .agg(F.max("kind").alias("kind"))
+    entitled = of_kind(tables["identity_links"], "access_entry").where(
+        F.col("detail").isin(*KEEPER_RIGHTS)
+    )
+    keepers = stack(
+        objects.select("object_id", identity_key("created_by"), "kind"),
+        entitled.select("object_id", identity_key("identifier")),
+    )
+    accounts = tables["credentials"].select(
+        identity_key("unique_identifier"), F.lit(True).alias("has_account")
     )
-    accounts = tables["credentials"].select(identity_key("unique_identifier"), F.lit(True).alias("has_account"))
     people = (
         stack(accounts, keyed_logins(tables["login_activity"]))
         .groupBy("identity_key")
@@ -130,11 +134,11 @@ def stranded_content(
     )
     available = holds(F.col("has_account") & is_after("last_login", login_cutoff))
     return (
-        lookup(keepers, people, "identity_key", probe=False)
+        lookup(keepers, people, "identity_key")
         .groupBy("object_id")
         .agg(
             F.max("kind").alias("kind"),
-            F.count("identity_key").alias("keepers"),
+            F.count_distinct("identity_key").alias("keepers"),
             F.max("last_login").alias("last_keeper_login"),
             F.bool_or(available).alias("looked_after"),
         )

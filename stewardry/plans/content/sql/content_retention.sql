@@ -6,7 +6,8 @@ SELECT '/api/v1/surveys/' || survey_id || '/invitations/' || id AS path, 1 AS st
        'invitation' AS kind, id AS object_id, 'hard' AS delete_mode
 FROM old_items WHERE resource = 'invitations'
 UNION
-SELECT '/api/v1/reports/' || id, 2, 'report', id, 'hard' FROM old_items WHERE resource = 'dashboards'
+SELECT '/api/v1/reports/' || id, 2, 'report', id, 'hard' FROM old_items
+WHERE resource = 'dashboards'
 UNION
 SELECT '/api/v1/surveys/' || id, 3, 'survey', id, 'soft' FROM old_items WHERE resource = 'surveys'
 UNION

@@ -13,7 +13,9 @@ from stewardry.sources.tables import load_table
 
 def _expired(spark: SparkSession, data_dir: str, cutoff: datetime, kind: str) -> DataFrame:
     (rule,) = content.rules_for([kind])
-    expired = content.expired_content(load_table(spark, data_dir, "content_objects"), cutoff, [kind])
+    expired = content.expired_content(
+        load_table(spark, data_dir, "content_objects"), cutoff, [kind]
+    )
     return expired.select("object_id", "name", "parent_id", "created_by", rule.date_column)
 
 

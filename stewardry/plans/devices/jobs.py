@@ -1,10 +1,10 @@
 """Bringing the values that browsers captured into the answers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import is_live
-from stewardry.operators.captures import overlay_captured, winning_captures
+from stewardry.operators.captures import nest_answers, overlay_captured, winning_captures
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_records
 from stewardry.sources.tables import load_tables
@@ -26,30 +26,23 @@ def device_capture_overlay(
     return answers.select("answer_id", "answer", "changed")
 
 
-def response_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def response_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_answers: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Export each live response as one JSON record with its live answers, captures included.
 
-    Answers are listed by ascending id. Returns the records as read from the run's ``records``
-    folder.
+    Answers are listed by ascending id. A record must fit in one row; with ``max_answers``, a
+    longer response continues in further records, numbered by ``part``. Returns the records as
+    read from the run's ``records`` folder.
     """
     tables = load_tables(spark, data_dir, "responses", "response_answers", "device_captures")
-
-    def without_id(entry: Column) -> Column:
-        return entry.dropFields("answer_id")
-
-    in_order = F.sort_array(F.collect_list(F.struct("answer_id", "question", "answer")))
-    live = tables["response_answers"].where(is_live() & F.col("response_id").isNotNull())
-    answers = (
-        overlay_captured(live, winning_captures(tables["device_captures"]))
-        .groupBy("response_id")
-        .agg(F.transform(in_order, without_id).alias("answers"))
-    )
-    records = (
-        tables["responses"]
-        .where(is_live())
-        .select("response_id", "survey_id", "unique_identifier", "last_edit")
-        .join(answers, "response_id", "left")
-        .withColumn("answers", F.coalesce("answers", F.array()))
-    )
+    answers = tables["response_answers"].where(is_live() & F.col("response_id").isNotNull())
     with Run(spark, "response_export", output_dir) as run:
+        winners = run.record("captures", winning_captures(tables["device_captures"]))
+        responses = tables["responses"].where(is_live())
+        records = nest_answers(responses, overlay_captured(answers, winners), max_answers)
         return write_records(records, run.folder("records"))

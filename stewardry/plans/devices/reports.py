@@ -31,7 +31,9 @@ def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(counts, totals, "survey_id", probe=False).withColumn("share", share).drop("total")
 
 
-def frequent_user_agents(spark: SparkSession, data_dir: str, *, min_percent: float = 1.0) -> DataFrame:
+def frequent_user_agents(
+    spark: SparkSession, data_dir: str, *, min_percent: float = 1.0
+) -> DataFrame:
     """Find the user agents that make up at least ``min_percent`` of all captured ones.
 
     Redelivered captures have to be weeded out by id in any case. Counting after that shuffles one

@@ -18,6 +18,7 @@ from stewardry.operators.identity import (
 from stewardry.operators.keyed import lookup, mark, stack
 from stewardry.operators.roles import ROLE_TABLES
 from stewardry.sources.tables import load_table, load_tables
+from stewardry.storage import materialize
 
 
 def identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +51,19 @@ def migration_role_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     role = F.struct("role_id", roles.is_admin_role().alias("is_admin_role"))
     held = roles.held_roles(tables).select("identity_key", role.alias("role"))
     everyone = identity.names_in(tables, [ROLE_HOLDER_NAMES, ACCOUNT_NAMES])
-    people = (
+    people = materialize(
         stack(held, everyone.select("identity_key"))
         .groupBy("identity_key")
         .agg(F.collect_set("role").alias("own"))
         .select("*", plain_key())
     )
-    merged = held.distinct().groupBy(plain_key(), "role").agg(F.count("*").alias("donors"))
+    merged = (
+        people.select("plain_key", F.explode("own").alias("role"))
+        .groupBy("plain_key", "role")
+        .agg(F.count("*").alias("donors"))
+    )
     return (
-        lookup(people, merged, "plain_key", "inner", probe=False)
+        lookup(people, merged, "plain_key", "inner")
         .where(~F.array_contains("own", F.col("role")))
         .select("identity_key", "role.role_id", "plain_key", "donors", "role.is_admin_role")
     )
@@ -88,7 +93,9 @@ def orphan_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_rows": NameColumn("responses", "unique_identifier"),
         "account_rows": ACCOUNT_NAMES,
     }
-    counts = [F.count_if(F.col("place") == str(place)).alias(name) for name, place in counted.items()]
+    counts = [
+        F.count_if(F.col("place") == str(place)).alias(name) for name, place in counted.items()
+    ]
     names = identity.names_in(tables, list(counted.values())).groupBy("identity_key").agg(*counts)
     return names.where(F.col("account_rows") == 0).drop("account_rows")
 
@@ -96,14 +103,14 @@ def orphan_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_match_suggestions(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Suggest, for each migrated name without an address, the accounts most likely to be its owner.
 
-    A name is compared with the names and addresses of accounts, allowing for punctuation, word
-    order, numbers, initials and a slip of the finger. ``evidence`` names the best kind of match,
-    and ``score``, at most 1, falls with the number of accounts that match in the same way. Names
-    that resemble no account get no row.
+    An account matches if the name was invited at its address, shares its phone, or resembles its
+    name or address, allowing for punctuation, word order, numbers, initials and a slip of the
+    finger. ``evidence`` names the best kind of match, and ``score``, at most 1, falls with the
+    number of accounts that match in the same way. Names that match nothing get no row.
     """
     tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
     names = identity.import_candidates(tables).where(F.col("status") == "no_email")
-    return matching.suggest_accounts(names, matching.reachable_accounts(tables["credentials"]), top)
+    return matching.suggest_accounts(names, tables, top)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from stewardry.operators.identity import MIGRATED, MIGRATED_TABLES
 from stewardry.sources.tables import load_tables
 
 
-def strip_domains(spark: SparkSession, data_dir: str, *, table: str = "identity_links") -> DataFrame:
+def strip_domains(
+    spark: SparkSession, data_dir: str, *, table: str = "identity_links"
+) -> DataFrame:
     """Show one whole table as the migration would leave it."""
     if table not in MIGRATED_TABLES:
         raise ValueError(f"the migration rewrites only {', '.join(MIGRATED_TABLES)}")

@@ -17,7 +17,9 @@ from stewardry.sources.tables import load_table, load_tables
 CHILD_DATES = {"responses": "last_edit", "invitations": "last_sent"}
 
 
-def reply_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def reply_quarantine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Validate all landed replies, and sort them, once each, into passed and quarantined.
 
     They are written to the run's ``replies`` folder, by ``verdict`` and resource. Returns each
@@ -103,8 +105,12 @@ def archive_exports(
     latest export is empty gets no file.
     """
     exports = load_table(spark, data_dir, "survey_exports")
-    newest = leaks.latest_findings(exports, language, content=F.col("content")).where(is_filled("content"))
-    name = F.format_string("%d/survey_id=%d.json", F.pmod(F.hash("survey_id"), F.lit(shards)), "survey_id")
+    newest = leaks.latest_findings(
+        exports, language, content=F.col("content")
+    ).where(is_filled("content"))
+    name = F.format_string(
+        "%d/survey_id=%d.json", F.pmod(F.hash("survey_id"), F.lit(shards)), "survey_id"
+    )
     with Run(spark, "archive_exports", output_dir) as run:
         run.export("exports", newest.withColumn("name", name), write_documents)
     return load_export_files(spark, run.folder("exports"))

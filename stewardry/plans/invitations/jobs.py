@@ -12,7 +12,8 @@ from stewardry.models.quality import binary_quality
 from stewardry.operators import invitations
 from stewardry.plans.run import Run
 from stewardry.sources.replies import parse_replies
-from stewardry.sources.tables import load_table
+from stewardry.sources.tables import load_table, load_tables
+from stewardry.storage import materialize
 
 
 def invitation_campaigns(
@@ -69,6 +70,31 @@ def recipient_rejection_model(
         examples = run.reuse(invitations.judged_addresses(replies))
         run.export("model", rejection.train(examples.where(earlier)), rejection.save)
         model = rejection.load(spark, run.folder("model"))
-        scored = run.record("scores", rejection.score(examples.where(~earlier).drop("received_at"), model))
+        scored = run.record(
+            "scores", rejection.score(examples.where(~earlier).drop("received_at"), model)
+        )
         run.report(**binary_quality(scored, "risk", "rejected"))
     return scored
+
+
+def recipient_screening(
+    spark: SparkSession, data_dir: str, *, min_risk: float = 0.5, model_dir: str | None = None
+) -> DataFrame:
+    """List the addresses in each uploaded campaign that the server will probably reject.
+
+    Uses the model that ``recipient_rejection_model`` saved in ``model_dir``, or else learns one
+    from all verdicts so far. ``position`` is the address's place in its list, from 1.
+    """
+    tables = load_tables(spark, data_dir, "campaigns", "api_replies")
+    if model_dir:
+        model = rejection.load(spark, model_dir)
+    else:
+        replies = parse_replies(tables["api_replies"], "recipient_results")
+        model = materialize(rejection.train(invitations.judged_addresses(replies)))
+    recipients = (
+        tables["campaigns"]
+        .select("campaign_key", F.posexplode("recipients").alias("position", "email"))
+        .where(F.col("email").isNotNull())
+        .withColumn("position", F.col("position") + 1)
+    )
+    return rejection.score(recipients, model).where(F.col("risk") > min_risk)

@@ -31,13 +31,21 @@ def group_recipient_lists(
 ) -> DataFrame:
     """Gather the distinct addresses of each contact group's members into sorted batches."""
     tables = load_tables(spark, data_dir, "content_objects", "identity_links", "credentials")
-    groups = of_kind(tables["content_objects"], "group").select(F.col("object_id").alias("group_id"))
-    members = group_members(tables["identity_links"], groups).select("group_id", "identity_key").distinct()
+    groups = of_kind(tables["content_objects"], "group").select(
+        F.col("object_id").alias("group_id")
+    )
+    members = (
+        group_members(tables["identity_links"], groups)
+        .select("group_id", "identity_key")
+        .distinct()
+    )
     addresses = account_addresses(tables["credentials"]).dropna().distinct()
     reachable = lookup(members, addresses, "identity_key", "inner", probe=False)
     recipients = materialize(reachable.select("group_id", "email").distinct())
     return cut_batches(recipients, "group_id", "email", batch_size).select(
-        "group_id", "batch_no", F.size("batch").alias("recipient_count"), F.col("batch").alias("emails")
+        "group_id", "batch_no", F.size("batch")
+        .alias("recipient_count"), F.col("batch")
+        .alias("emails")
     )
 
 
@@ -50,9 +58,15 @@ def recipient_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir, "campaigns", "api_replies")
     campaigns = tables["campaigns"]
     replies = usable(parse_replies(tables["api_replies"], "recipient_results"), "recipient_results")
-    newest = latest(replies.select("campaign_key", "reply_id", "resource", "entries"), "campaign_key", "reply_id")
+    newest = latest(
+        replies.select("campaign_key", "reply_id", "resource", "entries"),
+        "campaign_key",
+        "reply_id",
+    )
     mentions = stack(
-        campaigns.select("campaign_key", F.explode("recipients").alias("email"), F.lit(True).alias("sent")),
+        campaigns.select(
+            "campaign_key", F.explode("recipients").alias("email"), F.lit(True).alias("sent")
+        ),
         invitations.recipient_results(newest).select("campaign_key", "email", "rejected"),
     )
     sent, rejected = F.col("sent"), F.col("rejected")
@@ -82,7 +96,7 @@ def recipient_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def invitation_response_rate(
     spark: SparkSession, data_dir: str, *, link_hours: int = policy.LINK_LIFETIME_HOURS
 ) -> DataFrame:
-    """Measure how many recipients of each sent invitation began the survey while the link was valid.
+    """Count the recipients of each sent invitation who began the survey in the link's lifetime.
 
     Only a recipient's first response after the sending decides between ``in_time`` and ``late``.
     """
@@ -97,9 +111,15 @@ def invitation_response_rate(
         .where(F.col("identifier").isNotNull())
         .select("object_id", identity_key("identifier"))
     )
-    responses = tables["responses"].where(is_live()).select("survey_id", identity_key("unique_identifier"), "started")
+    responses = (
+        tables["responses"]
+        .where(is_live())
+        .select("survey_id", identity_key("unique_identifier"), "started")
+    )
     invited = materialize(lookup(recipients, sent, "object_id", "inner").distinct())
-    first = as_of_join(invited, responses, ["survey_id", "identity_key"], "last_sent", "started", forward=True)
+    first = as_of_join(
+        invited, responses, ["survey_id", "identity_key"], "last_sent", "started", forward=True
+    )
     in_time = F.col("started") - F.col("last_sent") < F.lit(timedelta(hours=link_hours))
     counts = first.groupBy("object_id").agg(
         F.count("*").alias("recipients"),

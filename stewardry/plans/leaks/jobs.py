@@ -28,7 +28,11 @@ def email_leak_audit(
         replies = run.read_replies(tables["api_replies"], "survey_list")
         items = listings.items_of_type(listings.identified_items(replies, "survey_list"))
         surveys = items.select(F.col("id").alias("survey_id")).distinct()
-        scanned = surveys.join(leaks.latest_emails(tables["survey_exports"], language), "survey_id", "left")
+        scanned = surveys.join(
+            leaks.latest_emails(tables["survey_exports"], language), "survey_id", "left"
+        )
         audit = run.record("audit", leaks.email_summary(scanned, server))
-        run.set_aside("without_export", audit.where(F.col("export_id").isNull()).select("survey_id"))
+        run.set_aside(
+            "without_export", audit.where(F.col("export_id").isNull()).select("survey_id")
+        )
     return audit

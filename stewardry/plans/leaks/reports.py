@@ -42,7 +42,9 @@ def leaked_contact_exposure(
     spark: SparkSession, data_dir: str, *, language: str = policy.EXPORT_LANGUAGE
 ) -> DataFrame:
     """Show how many live surveys expose each address, and whether an account or admin owns it."""
-    tables = load_tables(spark, data_dir, "survey_exports", "content_objects", "credentials", *ROLE_TABLES)
+    tables = load_tables(
+        spark, data_dir, "survey_exports", "content_objects", "credentials", *ROLE_TABLES
+    )
     exposed = (
         leaks.latest_emails(tables["survey_exports"], language)
         .join(live_surveys(tables["content_objects"]), "survey_id", "left_semi")
@@ -53,7 +55,10 @@ def leaked_contact_exposure(
     owners = (
         roles.classify_admins(account_addresses(tables["credentials"]), tables)
         .groupBy("email")
-        .agg(F.count_distinct("identity_key").alias("owners"), F.bool_or("is_admin").alias("admin_owner"))
+        .agg(
+            F.count_distinct("identity_key").alias("owners"),
+            F.bool_or("is_admin").alias("admin_owner"),
+        )
     )
     return exposed.join(owners, "email", "left").fillna({"owners": 0, "admin_owner": False})
 
@@ -87,9 +92,8 @@ def decoded_email_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_only": F.array_except(raw, decoded),
         "decoded_only": F.array_except(decoded, raw),
     }
-    return scanned.select("export_id", "survey_id", each_named(sets).alias("found_in", "emails")).select(
-        "export_id", F.explode("emails").alias("email"), "survey_id", "found_in"
-    )
+    found = scanned.select("export_id", "survey_id", each_named(sets).alias("found_in", "emails"))
+    return found.select("export_id", F.explode("emails").alias("email"), "survey_id", "found_in")
 
 
 def answer_email_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ found AS (
     SELECT export_id, survey_id, lower(unnest(emails)) AS email, 'raw_only' AS side FROM well_formed
     UNION
     SELECT export_id, survey_id,
-           lower(unnest(regexp_extract_all(text, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'))),
+           lower(unnest(regexp_extract_all(
+               text, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'))),
            'decoded_only'
     FROM strings
 )

@@ -69,7 +69,9 @@ def governance_run(
             totals = _rehearse(stages(run_time), tables)
         else:
             snapshot = _begin_or_resume(tables.snapshot, run.output_dir, settings, run_time)
-            totals = _carry_out(stages(datetime.fromisoformat(snapshot.notes["run_time"])), snapshot)
+            totals = _carry_out(
+                stages(datetime.fromisoformat(snapshot.notes["run_time"])), snapshot
+            )
         run.report(**totals)
     rows = [(job, measure, total) for job in totals for measure, total in totals[job].items()]
     return small_table(spark, rows, "job string, measure string, total bigint")
@@ -138,7 +140,10 @@ def _carry_out(stages: Sequence[Stage], snapshot: Snapshot) -> Totals:
             continue
         rewrite, draft = stage.plan(tables), Draft(snapshot)
         totals, _ = together(
-            snapshot.spark, [partial(stage.totals, rewrite), partial(draft.write_all, rewrite.tables)]
+            snapshot.spark, [
+                partial(stage.totals, rewrite),
+                partial(draft.write_all, rewrite.tables),
+            ]
         )
         finished = {**snapshot.notes["finished"], stage.job: totals}
         snapshot = draft.commit({**snapshot.notes, "finished": finished})

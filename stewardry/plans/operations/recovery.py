@@ -86,15 +86,21 @@ def outbox_resume(
         run.enqueue(
             stack(
                 retention.bulk_delete_requests(retention.delete_batches(expired)),
-                roles.role_update_requests(roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)),
+                roles.role_update_requests(
+                    roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)
+                ),
             )
         )
 
         acknowledged = ("bulk_delete", "role_update")
-        planned = read_outbox(spark, f"{run.output_dir}/outbox").where(F.col("resource").isin(*acknowledged))
+        planned = read_outbox(spark, f"{run.output_dir}/outbox").where(
+            F.col("resource").isin(*acknowledged)
+        )
         receipts = listings.receipts(tables["api_replies"], *acknowledged)
         outcomes = planned.join(receipts, ["resource", "entity_key"], "left")
         outcomes = outcomes.fillna({"attempts": 0, "succeeded": False})
         pending = run.record("pending", outcomes.where(~F.col("succeeded")))
         run.enqueue(pending, outbox="retry")
-    return pending.select("resource", "entity_key", "path", "attempts", F.col("http_status").alias("last_status"))
+    return pending.select(
+        "resource", "entity_key", "path", "attempts", F.col("http_status").alias("last_status")
+    )

@@ -30,8 +30,10 @@ UNION ALL SELECT 'response_retention', 'expired', count(*) FROM expired_response
 UNION ALL
 SELECT 'response_retention', 'answers_flagged', count(*)
 FROM live_answers SEMI JOIN expired_responses USING (response_id)
-UNION ALL SELECT 'content_purge', 'hard_delete', count(*) FROM expired_content WHERE kind <> 'survey'
-UNION ALL SELECT 'content_purge', 'soft_delete', count(*) FROM expired_content WHERE kind = 'survey'
+UNION ALL
+SELECT 'content_purge', 'hard_delete', count(*) FROM expired_content WHERE kind <> 'survey'
+UNION ALL
+SELECT 'content_purge', 'soft_delete', count(*) FROM expired_content WHERE kind = 'survey'
 UNION ALL SELECT 'role_reassignment', 'pairs', count(*) FROM pairs
 UNION ALL
 SELECT 'role_reassignment', 'is_new', count(*) FROM (FROM pairs EXCEPT FROM migrated_roles)

@@ -30,7 +30,12 @@ def write_snapshot(
     with Run(spark, "write_snapshot", output_dir) as run:
         run.publish(source, source.snapshot)
     copies = load_tables(spark, run.output_dir, *tables).items()
-    return stack(*[rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in copies])
+    return stack(
+        *[
+            rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name, rows in copies
+        ]
+    )
 
 
 def write_outbox(
@@ -50,4 +55,6 @@ def write_outbox(
     with Run(spark, "write_outbox", output_dir) as run:
         run.set_aside("without_survey", plan.where(F.col("path").isNull()))
         run.enqueue(content.delete_requests(plan.where(F.col("path").isNotNull())))
-    return read_outbox(spark, f"{run.output_dir}/outbox").select("resource", "entity_key", "step", "method", "path")
+    return read_outbox(spark, f"{run.output_dir}/outbox").select(
+        "resource", "entity_key", "step", "method", "path"
+    )

@@ -62,12 +62,16 @@ def response_bulk_delete(
             .agg(F.min("last_edit").alias("last_edit"))
         )
         total, old = responses.agg(F.count("*"), F.count_if(is_before("last_edit", cutoff))).first()
-        run.report(surveys=listings.listed_surveys(replies).count(), responses=total, old_responses=old)
+        run.report(
+            surveys=listings.listed_surveys(replies).count(), responses=total, old_responses=old
+        )
 
         expired = retention.expired_responses(responses, cutoff, live_only=False)
         batches = run.record("deletions", retention.delete_batches(expired, max_ids))
         run.enqueue(retention.bulk_delete_requests(batches))
-    return batches.select("survey_id", "response_count", F.lit("POST").alias("method"), "path", "body")
+    return batches.select(
+        "survey_id", "response_count", F.lit("POST").alias("method"), "path", "body"
+    )
 
 
 def delete_batches(

@@ -37,7 +37,9 @@ def retention_counts(
             F.count("*").alias("all_responses"),
             F.count_if(is_before("last_edit", cutoff)).alias("old_responses"),
             F.count_if(is_expired(cutoff)).alias("expiring_responses"),
-            F.sum(F.when(is_expired(cutoff), F.col("answers")).otherwise(0)).alias("expiring_answers"),
+            F.sum(
+                F.when(is_expired(cutoff), F.col("answers")).otherwise(0)
+            ).alias("expiring_answers"),
         )
     )
     total = per_survey.agg(*[_sum(name) for name in per_survey.columns if name != "survey_id"])
@@ -63,18 +65,30 @@ def retention_cutoff_sweep(
     live = tables["responses"].where(is_live()).withColumn("since", reached_at)
 
     one = F.lit(1)
-    responses = with_answer_count(live, tables["response_answers"].where(is_live()), "expired_answers")
+    responses = with_answer_count(
+        live, tables["response_answers"].where(is_live()), "expired_answers"
+    )
     surveys = (
         live.where(F.col("survey_id").isNotNull())
         .groupBy("survey_id")
-        .agg(F.array(F.min("since"), F.when(F.count("since") == F.count("*"), F.max("since"))).alias("span"))
+        .agg(
+            F.array(
+                F.min("since"), F.when(F.count("since") == F.count("*"), F.max("since"))
+            ).alias("span")
+        )
         .select(F.posexplode("span").alias("is_end", "since"))
     )
-    respondents = live.where(F.col("unique_identifier").isNotNull()).groupBy(identity_key("unique_identifier"))
+    respondents = live.where(F.col("unique_identifier").isNotNull()).groupBy(
+        identity_key("unique_identifier")
+    )
     additions = stack(
         responses.select("since", one.alias("expired_responses"), "expired_answers"),
-        surveys.select("since", *named(surveys_affected=1 - F.col("is_end"), surveys_emptied=F.col("is_end"))),
-        respondents.agg(F.min("since").alias("since")).select("since", one.alias("respondents_affected")),
+        surveys.select(
+            "since", *named(surveys_affected=1 - F.col("is_end"), surveys_emptied=F.col("is_end"))
+        ),
+        respondents.agg(F.min("since").alias("since")).select(
+            "since", one.alias("respondents_affected")
+        ),
         # A row without counts, so that the cutoffs before the oldest response are listed too.
         spark.range(0, 1, 1, 1).select(first.alias("since")),
     )
@@ -94,12 +108,16 @@ def deletion_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parent_live, stamped = F.col("parent_live"), F.col("deleted_date").isNotNull()
 
     def audit(rows: DataFrame, parents: DataFrame, findings: dict[str, Column]) -> DataFrame:
-        checked = lookup(rows, parents.select("parent_id", is_live().alias("parent_live")), "parent_id")
+        checked = lookup(
+            rows, parents.select("parent_id", is_live().alias("parent_live")), "parent_id"
+        )
         return checked.select(each_label(findings).alias("finding"), "entity_id", "parent_id")
 
     return stack(
         audit(
-            tables["response_answers"].withColumnsRenamed({"answer_id": "entity_id", "response_id": "parent_id"}),
+            tables["response_answers"].withColumnsRenamed(
+                {"answer_id": "entity_id", "response_id": "parent_id"}
+            ),
             responses.withColumnRenamed("response_id", "parent_id"),
             {
                 "live_answer_of_deleted_response": is_live() & ~parent_live,
@@ -131,7 +149,9 @@ def approx_affected_respondents(
         F.count("*").alias("expiring_responses"),
         sketch_of_names(identity_key("unique_identifier")).alias("respondents"),
     )
-    total = per_survey.agg(_sum("expiring_responses"), F.hll_union_agg("respondents").alias("respondents"))
+    total = per_survey.agg(
+        _sum("expiring_responses"), F.hll_union_agg("respondents").alias("respondents")
+    )
     report = by_survey_and_total(per_survey, total)
     return report.withColumn("respondents", F.hll_sketch_estimate("respondents"))
 

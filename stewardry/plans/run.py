@@ -82,7 +82,7 @@ class Run:
             write(rows, self.folder(name))
 
     def publish(self, tables: TableSet, base: Snapshot) -> TableSet:
-        """Publish the input ``base`` with ``tables`` replaced, all or none; return them as stored."""
+        """Publish ``base`` with ``tables`` replaced, all or none; return them as stored."""
         if self.preview:
             return tables
         snapshot = write_snapshot(tables, base, self.output_dir)

@@ -151,7 +151,8 @@ reply_items AS (
                ELSE '$.created_date'
            END AS date_text,
            regexp_extract(
-               date_text, '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):?(\d\d)?)?$',
+               date_text,
+               '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):?(\d\d)?)?$',
                ['clock', 'sign', 'hours', 'minutes']
            ) AS date_parts,
            try_cast(date_parts['clock'] AS TIMESTAMP) - to_minutes(
@@ -215,7 +216,8 @@ campaign_calls AS (
     SELECT campaign_key, unnest([1, 2, 3, 4]) AS step,
            unnest(['POST', 'PUT', 'POST', 'POST']) AS method,
            '/api/v1/surveys/' || survey_id || '/invitations' || unnest([
-               '', '/{id}/message', '/{id}/panels/batch?skip_invalid_results=false', '/{id}/schedules'
+               '', '/{id}/message', '/{id}/panels/batch?skip_invalid_results=false',
+               '/{id}/schedules'
            ]) AS path,
            unnest([
                to_json({
@@ -231,7 +233,8 @@ campaign_calls AS (
                    'from_email': message.from_email, 'from_name': message.from_name,
                    'subject': message.subject, 'body': message.body, 'invitation_type': 'Email'
                }),
-               to_json([{'value': address, 'type': 'Email'} FOR address IN coalesce(recipients, [])]),
+               to_json([{'value': address, 'type': 'Email'}
+                        FOR address IN coalesce(recipients, [])]),
                to_json({'scheduled_date': '2024-06-01T00:00:00.000Z'})
            ])::VARCHAR AS body
     FROM campaigns

@@ -1,5 +1,13 @@
 """Plain files for people and for other programs: lists, CSV, JSON records and whole documents."""
 
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +40,9 @@ def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`write_id_lists` wrote."""
     return stack(
         *[
-            spark.read.text(f"{folder}/{list_name}", lineSep="\n").withColumn("is_admin", F.lit(is_admin))
+            spark.read.text(f"{folder}/{list_name}", lineSep="\n").withColumn(
+                "is_admin", F.lit(is_admin)
+            )
             for list_name, is_admin in ID_LISTS.items()
         ]
     ).withColumnRenamed("value", "user_name")
@@ -59,16 +69,10 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     spark = documents.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
-    location = storage.absolute(spark, folder)
-
-    def write_files(batches):
-        import posixpath
-        import uuid
-        from urllib.parse import quote
-
-        import pyarrow
-        from pyarrow.fs import FileSystem
+    location = re.sub(r"^s3[an]:", "s3:", storage.absolute(spark, folder))
 
+    # This function uses nothing from the library, so executors need not have it installed.
+    def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         files, root = FileSystem.from_uri(quote(location, safe=":/@"))
         files.create_dir(root)
         made = {root}

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,7 +52,11 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     if version == 0:
         return Snapshot(spark, root, 0, {name: [f"{root}/{name}.parquet"] for name in TABLES}, {})
     manifest = json.loads(storage.read_text(spark, _manifest_path(root, version)))
-    return Snapshot(spark, root, version, manifest["tables"], manifest["notes"])
+    folders = {
+        table: [folder if urlparse(folder).scheme else f"{root}/{folder}" for folder in listed]
+        for table, listed in manifest["tables"].items()
+    }
+    return Snapshot(spark, root, version, folders, manifest["notes"])
 
 
 class Draft:
@@ -80,7 +85,12 @@ class Draft:
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Publish the draft together with ``notes``, unless somebody else published meanwhile."""
-        manifest = {"tables": self._folders, "notes": notes or {}}
+        # Folders under the root are named relative to it, so that the root can be copied or moved.
+        relative = {
+            table: [folder.removeprefix(f"{self._root}/") for folder in folders]
+            for table, folders in self._folders.items()
+        }
+        manifest = {"tables": relative, "notes": notes or {}}
         path = _manifest_path(self._root, self._version)
         try:
             storage.create_text(self._spark, path, json.dumps(manifest, indent=2))

@@ -88,5 +88,5 @@ def scan_child_pages(
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file as one ``content`` text, with the survey that ``survey_id=<id>`` in its path names."""
+    """Each file as one ``content`` text, with the ``survey_id=<id>`` from its path."""
     return _whole_files(spark, folder, "content").select(_id_in_path("survey_id"), "content")

@@ -88,7 +88,9 @@ def flatten_items(pages: DataFrame, item_schema: StructType) -> DataFrame:
 
     Times are converted to UTC. A field that is missing or unreadable is null.
     """
-    on_the_wire = record(**{f.name: TEXT if f.dataType == TIME else f.dataType for f in item_schema})
+    on_the_wire = record(
+        **{f.name: TEXT if f.dataType == TIME else f.dataType for f in item_schema}
+    )
     typed = F.transform("entries", lambda entry: F.from_json(entry, on_the_wire, READ_OPTIONS))
     item = F.col("item")
     fields = [

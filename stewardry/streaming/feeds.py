@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stewardry import storage
+from stewardry.errors import PublishConflict
 from stewardry.schemas import TABLES
 from stewardry.streaming.store import Store
 
@@ -26,14 +27,21 @@ class Pace:
 class Feed:
     """The files of ``<data_dir>/<table>.parquet`` as they land, for one job.
 
-    The job's progress is kept in its output folder, so starting it again with the same folder
-    resumes where it stopped.
+    The job's tables and progress are kept in ``<output_dir>/<job>``, so starting it again with the
+    same folder resumes where it stopped.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, job: str, output_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        job: str,
+        output_dir: str | None,
+        pace: Pace,
     ) -> None:
-        self.output_dir = str(output_dir or storage.new_folder(spark, job))
+        self._folder = f"{output_dir}/{job}" if output_dir else storage.new_folder(spark, job)
+        self._progress = f"{self._folder}/_progress"
         self._spark = spark
         self._pace = pace
         # The braces make a pattern, which matches the table whether it is a folder or one file.
@@ -46,13 +54,17 @@ class Feed:
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the stream ``rows`` exactly once to a Parquet folder, and return what it holds."""
-        folder = f"{self.output_dir}/{name}"
+        folder = f"{self._folder}/{name}"
         self._run(rows.writeStream.format("parquet").option("path", folder))
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def fold(self, rows: DataFrame, absorb: Callable[[DataFrame, Store], None]) -> Store:
         """Have ``absorb`` change the stored tables for each batch of ``rows``, exactly once."""
-        store = Store(self._spark, self.output_dir)
+        store = Store(self._spark, self._folder)
+        if store.last_batch is not None and not storage.exists(self._spark, self._progress):
+            raise PublishConflict(
+                f"{self._folder} has tables but no record of the files behind them"
+            )
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             store.apply(batch_id, lambda: absorb(batch, store))
@@ -68,7 +80,7 @@ class Feed:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self._pace.every_seconds} seconds")
-        query = writer.option("checkpointLocation", f"{self.output_dir}/_progress").start()
+        query = writer.option("checkpointLocation", self._progress).start()
         try:
             query.awaitTermination()
         finally:

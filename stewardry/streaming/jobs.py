@@ -44,7 +44,9 @@ def _merge_overlay(rows: DataFrame) -> DataFrame:
 
 def _merge_last_logins(rows: DataFrame) -> DataFrame:
     return rows.groupBy("identity_key").agg(
-        F.max("last_login").alias("last_login"), F.max_by("qualifies", "last_login").alias("qualifies")
+        F.max("last_login")
+        .alias("last_login"), F.max_by("qualifies", "last_login")
+        .alias("qualifies")
     )
 
 
@@ -116,7 +118,10 @@ def stream_capture_overlay(
 
     def absorb(batch: DataFrame, store: Store) -> None:
         overlaid = captures.captured_answers(answers, store.reuse(captures.winning_captures(batch)))
-        store.upsert(CAPTURED_ANSWERS, overlaid.select("answer_id", "answer", "capture_id", "changed", "captured_at"))
+        store.upsert(
+            CAPTURED_ANSWERS,
+            overlaid.select("answer_id", "answer", "capture_id", "changed", "captured_at"),
+        )
 
     return feed.fold(feed.rows, absorb).read(CAPTURED_ANSWERS).drop("captured_at")
 
@@ -146,7 +151,9 @@ def stream_answer_cascade(
 
     def absorb(batch: DataFrame, store: Store) -> None:
         judged = lookup(batch, responses, "response_id").withColumn("outcome", outcome).drop("gone")
-        store.upsert(JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True)))
+        store.upsert(
+            JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True))
+        )
 
     answers = feed.fold(feed.rows, absorb).read(JUDGED_ANSWERS)
     return answers.select("answer_id", "response_id", "outcome", "deleted")
@@ -161,7 +168,7 @@ def stream_qualified_admins(
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep each person's last login current, and with it whether a rebuild would make them admin."""
+    """Keep each person's last login current, and with it whether they qualify as admin."""
     work = activity.actions(load_tables(spark, data_dir, *activity.WORK_TABLES), activity.ANY_WORK)
     actors = work.where(~is_among("identity_key", protected))
     feed = Feed(spark, data_dir, "login_activity", "stream_qualified_admins", output_dir, pace)
@@ -186,9 +193,13 @@ def stream_daily_logins(
 
     def absorb(batch: DataFrame, store: Store) -> None:
         dated = activity.keyed_logins(batch).withColumn("day", F.col("last_login").cast("date"))
-        logins = store.first_seen("seen_logins", dated, ["identity_key", "last_login"]).drop("last_login")
+        logins = store.first_seen(
+            "seen_logins", dated, ["identity_key", "last_login"]
+        ).drop("last_login")
         visits = store.first_seen("seen_visits", logins, ["identity_key"])
-        news = stack(logins.withColumn("logins", F.lit(1)), visits.withColumn("identities", F.lit(1)))
+        news = stack(
+            logins.withColumn("logins", F.lit(1)), visits.withColumn("identities", F.lit(1))
+        )
         counts = roles.classify_admins(news, tables).withColumnRenamed("day", "login_day")
         store.upsert(DAILY_LOGINS, counts.drop("identity_key").fillna(0))
 
@@ -215,23 +226,32 @@ def stream_email_alerts(
         "export_id",
         F.pmod(F.hash("export_id"), F.lit(ALERT_LANES)).alias("lane"),
     )
-    alerts = found.dropDuplicates(["survey_id", "email", "lane"]).dropDuplicates(["survey_id", "email"])
+    alerts = found.dropDuplicates(["survey_id", "email", "lane"]).dropDuplicates(
+        ["survey_id", "email"]
+    )
     return feed.append(alerts.drop("lane").withColumn("edit_url", edit_url(server)), "alerts")
 
 
 def stream_recipient_warnings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep running totals, per campaign, of the server's verdicts and of those that were not Valid."""
+    """Keep each campaign's totals of recipients that the server judged and did not accept."""
     feed = Feed(spark, data_dir, "api_replies", "stream_recipient_warnings", output_dir, pace)
 
     def absorb(batch: DataFrame, store: Store) -> None:
         replies = usable(_new_replies(batch, store, "recipient_results"), "recipient_results")
-        per_reply = replies.select("campaign_key", F.lit(1).alias("replies"), F.col("received_at").alias("last_reply"))
+        per_reply = replies.select(
+            "campaign_key", F.lit(1).alias("replies"), F.col("received_at").alias("last_reply")
+        )
         per_entry = invitations.recipient_results(replies).select(
-            "campaign_key", F.lit(1).alias("entries"), F.col("rejected").cast("int").alias("warnings")
+            "campaign_key", F.lit(1)
+            .alias("entries"), F.col("rejected")
+            .cast("int")
+            .alias("warnings")
         )
         store.upsert(WARNING_TOTALS, stack(per_reply, per_entry).fillna(0))
 
-    verdicts = feed.rows.where((F.col("resource") == "recipient_results") & F.col("campaign_key").isNotNull())
+    verdicts = feed.rows.where(
+        (F.col("resource") == "recipient_results") & F.col("campaign_key").isNotNull()
+    )
     return feed.fold(verdicts, absorb).read(WARNING_TOTALS)

@@ -18,11 +18,24 @@ ODD_NAMES = [
 NAMES = ODD_NAMES + [
     f"{prefix}{stem}{number}{suffix}"
     for number in range(24)
-    for prefix, stem, suffix in [("", "user", ""), ("", "USER", " "), ("CORP\\", "user", ""), ("LAB\\EU\\", "User", "")]
+    for prefix, stem, suffix in [
+        ("", "user", ""),
+        ("", "USER", " "),
+        ("CORP\\", "user", ""),
+        ("LAB\\EU\\", "User", ""),
+    ]
     if prefix or number % 4
 ]
 ADDRESSES = [
-    *("desk@example.org", " Desk@Example.org ", "", " ", "broken", 'quo"te\\@example.org', "tab\t@x.org"),
+    *(
+        "desk@example.org",
+        " Desk@Example.org ",
+        "",
+        " ",
+        "broken",
+        'quo"te\\@example.org',
+        "tab\t@x.org",
+    ),
     *("ü😀@example.org", "￮@example.org", "😀@example.org"),
     *[f"user{number}@example.org" for number in range(400)],
 ]
@@ -32,23 +45,79 @@ EDGES = [
     *(at("2024-01-08"), at("2023-03-12T02:30"), at("2023-11-05T01:30"), at("2021-01-01")),
 ]
 TEXT_PIECES = [
-    *("a@x.org", "A@X.org", "b.c+d@Mail.Example.COM", "x@y.z", "@@Name", "one@a.org2@b.org", "😀", "é"),
-    *("\n", "\t", " ", " ", " ", '"', "\\", ".", "Confidential", "CONFIDENTIALconfidential", "(draft)"),
+    *(
+        "a@x.org",
+        "A@X.org",
+        "b.c+d@Mail.Example.COM",
+        "x@y.z",
+        "@@Name",
+        "one@a.org2@b.org",
+        "😀",
+        "é",
+    ),
+    *(
+        "\n",
+        "\t",
+        " ",
+        " ",
+        " ",
+        '"',
+        "\\",
+        ".",
+        "Confidential",
+        "CONFIDENTIALconfidential",
+        "(draft)",
+    ),
     *("internal use only", "internal  use only", "CONFİDENTIAL", "q" * 3000),
 ]
 AGENTS = [
-    *("Fox/1 (Linux; x64)", "fox/1 (linux; x64)", "Fox/2 ( Phone 3 ) MOBILE", "Fox/3 (; a) (b)", "Fox/4 (open"),
+    *(
+        "Fox/1 (Linux; x64)",
+        "fox/1 (linux; x64)",
+        "Fox/2 ( Phone 3 ) MOBILE",
+        "Fox/3 (; a) (b)",
+        "Fox/4 (open",
+    ),
     *("no brackets", "Fox/5 ((twice) mobile", "", " "),
 ]
 QUESTIONS = ["userAgent", "useragent", "userAgent ", "screen", "comment", ""]
 KINDS = [
-    *("survey", "survey", "invitation", "invitation", "report", "style", "style", "group", "folder", "folder"),
-    *("panel", "content_folder", "content_item", "response_template", "appearance_preset", "Survey"),
+    *(
+        "survey",
+        "survey",
+        "invitation",
+        "invitation",
+        "report",
+        "style",
+        "style",
+        "group",
+        "folder",
+        "folder",
+    ),
+    *(
+        "panel",
+        "content_folder",
+        "content_item",
+        "response_template",
+        "appearance_preset",
+        "Survey",
+    ),
 ]
 LINK_KINDS = ["group_member", "invitation_recipient", "access_entry", "user_panel", "custom_field"]
 ROLE_SPELLINGS = [*ROLE_IDS, "survey EDITOR ", "respondent", "Unknown"]
 # Deliberately corrupted bodies.
-BAD_BODIES = ["", " ", "<html>", "null", "7", '{"items":null}', '{"items":{}}', '{"error":1}', "[]", '{"items":[]}']
+BAD_BODIES = [
+    "",
+    " ",
+    "<html>",
+    "null",
+    "7",
+    '{"items":null}',
+    '{"items":{}}',
+    '{"error":1}',
+    "[]",
+    '{"items":[]}',
+]
 
 
 class _Dice(Random):
@@ -64,8 +133,12 @@ class _Dice(Random):
 
     def time(self, share=0.12) -> datetime | None:
         if self.random() < 0.5:
-            return self.maybe(self.choice(EDGES) + timedelta(microseconds=self.choice([-1, 0, 0, 1])), share)
-        return self.maybe(policy.RUN_TIME - timedelta(seconds=int(self.random() ** 3 * 1.3e8)), share)
+            return self.maybe(
+                self.choice(EDGES) + timedelta(microseconds=self.choice([-1, 0, 0, 1])), share
+            )
+        return self.maybe(
+            policy.RUN_TIME - timedelta(seconds=int(self.random() ** 3 * 1.3e8)), share
+        )
 
     def text(self) -> str:
         return "".join(self.choices(TEXT_PIECES, k=self.randrange(8)))
@@ -93,21 +166,44 @@ def messy_tables(seed: int) -> dict[str, list]:
     stored_ids = response_ids[:650] + response_ids[-3:]
     return {
         "credentials": dice.with_repeats([_credential(dice) for _ in range(170)]),
-        "identity_roles": dice.with_repeats([(dice.pick(NAMES), dice.pick([6, *range(1, 11)])) for _ in range(250)]),
+        "identity_roles": dice.with_repeats(
+            [(dice.pick(NAMES), dice.pick([6, *range(1, 11)])) for _ in range(250)]
+        ),
         "login_activity": dice.with_repeats([(dice.pick(NAMES), dice.time()) for _ in range(500)]),
         "content_objects": [_content(dice, *entry, ids) for entry in kinds.items()],
         "identity_links": dice.with_repeats([_link(dice, ids) for _ in range(900)]),
         "responses": [
-            (key, dice.pick(ids["survey"]), dice.pick(NAMES), dice.time(), dice.time(), dice.flag(), dice.time())
+            (
+                key,
+                dice.pick(ids["survey"]),
+                dice.pick(NAMES),
+                dice.time(),
+                dice.time(),
+                dice.flag(),
+                dice.time(),
+            )
             for key in stored_ids
         ],
         "response_answers": [_answer(dice, key, response_ids) for key in range(1500)],
         "device_captures": dice.with_repeats(
-            [(key, dice.pick(response_ids), dice.pick(QUESTIONS), dice.pick(AGENTS), dice.time(0)) for key in range(900)]
+            [
+                (
+                    key,
+                    dice.pick(response_ids),
+                    dice.pick(QUESTIONS),
+                    dice.pick(AGENTS),
+                    dice.time(0),
+                )
+                for key in range(900)
+            ]
         ),
-        "survey_exports": [_export(dice, key, ids["survey"]) for key in dice.sample(range(300), 300)],
+        "survey_exports": [
+            _export(dice, key, ids["survey"]) for key in dice.sample(range(300), 300)
+        ],
         "campaigns": [_campaign(dice, key) for key in range(30)],
-        "api_replies": dice.with_repeats([_reply(dice, key, ids["survey"], response_ids) for key in range(900)]),
+        "api_replies": dice.with_repeats(
+            [_reply(dice, key, ids["survey"], response_ids) for key in range(900)]
+        ),
     }
 
 
@@ -116,14 +212,25 @@ def _credential(dice: _Dice) -> tuple:
     status = dice.pick(["Active", "Locked"])
     email = dice.maybe(dice.choice(ADDRESSES), 0.3)
     creator = dice.maybe(dice.choice(NAMES))
-    return (dice.pick(NAMES), email, phone, status, dice.flag(), creator, dice.time(), dice.pick(NAMES, 0.7))
+    return (
+        dice.pick(NAMES),
+        email,
+        phone,
+        status,
+        dice.flag(),
+        creator,
+        dice.time(),
+        dice.pick(NAMES, 0.7),
+    )
 
 
 def _content(dice: _Dice, object_id: int, kind: str, ids: dict[str, list[int]]) -> dict:
     return {
         "object_id": object_id,
         "kind": kind,
-        "name": dice.pick(ROLE_SPELLINGS if kind == "group" else ["Blue", "Default", "DEFAULT", "Default "]),
+        "name": dice.pick(
+            ROLE_SPELLINGS if kind == "group" else ["Blue", "Default", "DEFAULT", "Default "]
+        ),
         "parent_id": dice.pick(ids["folder" if kind in ("survey", "folder") else "survey"]),
         "created_by": dice.pick(NAMES),
         "created_date": dice.time(),
@@ -148,24 +255,60 @@ def _link(dice: _Dice, ids: dict[str, list[int]]) -> tuple:
 
 def _answer(dice: _Dice, answer_id: int, response_ids: list[int]) -> tuple:
     answer = dice.pick([dice.text(), *AGENTS])
-    return (answer_id, dice.pick(response_ids), dice.pick([1, 2]), dice.pick(QUESTIONS), answer, dice.flag())
+    return (
+        answer_id,
+        dice.pick(response_ids),
+        dice.pick([1, 2]),
+        dice.pick(QUESTIONS),
+        answer,
+        dice.flag(),
+    )
 
 
 def _export(dice: _Dice, export_id: int, surveys: list[int]) -> tuple:
     document = {dice.text(): [dice.text(), {"depth": [dice.text(), 1.5, None]}]}
     content = json.dumps(document, ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
     content = dice.pick(
-        [content, content, content.replace("@", "\\u0040", 1), content[:-9], f" {content}\r\n", content + "]", ""]
+        [
+            content,
+            content,
+            content.replace("@", "\\u0040", 1),
+            content[:-9],
+            f" {content}\r\n",
+            content + "]",
+            "",
+        ]
+    )
+    return (
+        export_id,
+        dice.pick(surveys, 0),
+        dice.pick(["en-US", "en-US", "en-us", "de-DE"], 0),
+        dice.time(0),
+        content,
     )
-    return (export_id, dice.pick(surveys, 0), dice.pick(["en-US", "en-US", "en-us", "de-DE"], 0), dice.time(0), content)
 
 
 def _campaign(dice: _Dice, campaign_key: int) -> tuple:
-    message = {part: dice.maybe(dice.text()) for part in ("from_email", "from_name", "subject", "body")}
+    message = {
+        part: dice.maybe(dice.text()) for part in ("from_email", "from_name", "subject", "body")
+    }
     recipients = [dice.pick(ADDRESSES[:30]) for _ in range(dice.choice([0, 1, 7, 100, 101, 250]))]
     return (
-        *(campaign_key, dice.pick([7, 8]), dice.maybe(dice.text()), dice.pick(NAMES), dice.flag(), dice.flag()),
-        *(dice.pick([0, 24]), dice.pick([5, 2**40]), dice.pick([9]), dice.maybe(message), dice.maybe(recipients)),
+        *(
+            campaign_key,
+            dice.pick([7, 8]),
+            dice.maybe(dice.text()),
+            dice.pick(NAMES),
+            dice.flag(),
+            dice.flag(),
+        ),
+        *(
+            dice.pick([0, 24]),
+            dice.pick([5, 2**40]),
+            dice.pick([9]),
+            dice.maybe(message),
+            dice.maybe(recipients),
+        ),
     )
 
 
@@ -180,23 +323,37 @@ def _reply(dice: _Dice, reply_id: int, surveys: list[int], response_ids: list[in
             "is_editable": dice.pick([True, False]),
         },
         "invitations": lambda: {"id": dice.pick(range(50)), "last_sent": dice.date_text()},
-        "responses": lambda: {"id": dice.pick(response_ids[600:]), "survey_id": 1, "last_edit": dice.date_text()},
+        "responses": lambda: {
+            "id": dice.pick(response_ids[600:]),
+            "survey_id": 1,
+            "last_edit": dice.date_text(),
+        },
         "contacts": lambda: {
             "id": dice.pick(NAMES),
             "email": dice.pick(ADDRESSES),
             "is_email_verified": dice.flag(),
             "unknown": {"items": [1]},
         },
-        "survey_list": lambda: {"id": dice.pick([*surveys, 5000]), "list_item_type": dice.pick(["Survey", "SURVEY", "Folder"])},
+        "survey_list": lambda: {
+            "id": dice.pick([*surveys, 5000]),
+            "list_item_type": dice.pick(["Survey", "SURVEY", "Folder"]),
+        },
         "contact_roles": lambda: dice.choice(ROLE_SPELLINGS),
-        "recipient_results": lambda: {"email": dice.pick(ADDRESSES[:40]), "status": dice.pick(["Valid", "valid", "Invalid"])},
+        "recipient_results": lambda: {
+            "email": dice.pick(ADDRESSES[:40]),
+            "status": dice.pick(["Valid", "valid", "Invalid"]),
+        },
     }
-    resource = dice.choice([*makers, "responses", "contact_roles", "bulk_delete", "role_update", "group_member"])
+    resource = dice.choice(
+        [*makers, "responses", "contact_roles", "bulk_delete", "role_update", "group_member"]
+    )
     body = None
     if resource in makers:
         entries = [dice.maybe(makers[resource](), 0.05) for _ in range(dice.randrange(6))]
         is_array = resource in ("contact_roles", "recipient_results")
-        body = json.dumps(entries if is_array else {"items": entries}, indent=dice.choice([None, 1]))
+        body = json.dumps(
+            entries if is_array else {"items": entries}, indent=dice.choice([None, 1])
+        )
         if dice.random() < 0.25:
             body = dice.pick([body[:-1], body + " x", body * 2, *BAD_BODIES])
     return {
@@ -204,9 +361,17 @@ def _reply(dice: _Dice, reply_id: int, surveys: list[int], response_ids: list[in
         "resource": resource,
         "listing_id": dice.pick(range(30)),
         "page_num": dice.pick([1, 1, 2, 2, 3, 0, -1, 2**31 - 1]),
-        "survey_id": dice.pick(surveys) if resource in ("responses", "invitations", "bulk_delete") else None,
+        "survey_id": dice.pick(surveys) if resource in (
+            "responses",
+            "invitations",
+            "bulk_delete",
+        ) else None,
         "campaign_key": dice.pick(range(35)) if resource == "recipient_results" else None,
-        "contact_id": dice.pick(NAMES) if resource in ("contact_roles", "role_update", "group_member") else None,
+        "contact_id": dice.pick(NAMES) if resource in (
+            "contact_roles",
+            "role_update",
+            "group_member",
+        ) else None,
         "http_status": dice.pick([200] * 12 + [204, 299, 300, 500], 0.04),
         "received_at": dice.time(0),
         "body": body,

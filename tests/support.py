@@ -127,7 +127,8 @@ def assert_equals_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     assert [*map(_kind, found.schema.types)] == [*map(_kind, expected.schema.types)]
     found_rows, expected_rows = Counter(_tuples(found)), Counter(_tuples(expected))
     surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
-    assert not surplus and not missing, f"surplus {surplus[:3]!s:.900}, missing {missing[:3]!s:.900}"
+    assert not surplus, f"surplus {surplus[:3]!s:.900}, missing {missing[:3]!s:.900}"
+    assert not missing, f"missing {missing[:3]!s:.900}"
 
 
 def run_output(output_dir: str, name: str) -> Path:
@@ -146,6 +147,11 @@ def json_lines(folder: Path | str) -> list[dict]:
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
+def queued(output_dir: str, *fields: str) -> list[tuple]:
+    """Some fields of the requests in a folder's outbox, sorted."""
+    return sorted(tuple(row[name] for name in fields) for row in json_lines(f"{output_dir}/outbox"))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for the length of a block."""
@@ -161,4 +167,6 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )

@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_affected_respondents",
     "login_return_model",
     "recipient_rejection_model",
+    "recipient_screening",
     "response_age_quantiles",
     "role_mining",
     "stream_email_alerts",

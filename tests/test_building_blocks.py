@@ -37,8 +37,13 @@ def hot_rows(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(table, how):
     dice = Random(1)
-    rows = table([(dice.choice([None, 1, 1, dice.randrange(40)]), "same") for _ in range(600)], "key long, x string")
-    known = table([(None, 0), (1, 1), (1, 2), *[(key, key) for key in range(2, 20)]], "key int, y int")
+    rows = table(
+        [(dice.choice([None, 1, 1, dice.randrange(40)]), "same") for _ in range(600)],
+        "key long, x string",
+    )
+    known = table(
+        [(None, 0), (1, 1), (1, 2), *[(key, key) for key in range(2, 20)]], "key int, y int"
+    )
     assert bag(keyed.lookup(rows, known, "key", how)) == bag(rows.join(known, "key", how))
 
 
@@ -49,7 +54,7 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(hot_rows):
     assert largest_share(keyed.lookup(copies, totals, "key", "inner")) < 1 / 8
 
 
-def test_without_a_probe_adaptive_execution_can_still_split_the_join(spark, hot_rows):
+def test_without_a_probe_adaptive_execution_splits_a_key_with_many_distinct_rows(spark, hot_rows):
     totals = hot_rows.groupBy("key").count()
     eager = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -58,7 +63,9 @@ def test_without_a_probe_adaptive_execution_can_still_split_the_join(spark, hot_
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, eager):
-        joined = keyed.lookup(hot_rows, totals, "key", probe=False).groupBy("key").sum("count")
+        joined = (
+            keyed.lookup(hot_rows, totals, "key", probe=False).groupBy("key").sum("count", "id")
+        )
         joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
@@ -69,14 +76,23 @@ def test_the_sample_of_hot_keys_is_bounded(hot_rows, monkeypatch):
 
 
 def test_latest_prefers_any_value_to_null_and_keeps_null_payloads(table):
-    rows = table([("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), (None, 5, 5, "z")], "k string, t int, n int, v string")
+    rows = table(
+        [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), (None, 5, 5, "z")],
+        "k string, t int, n int, v string",
+    )
     assert bag(keyed.latest(rows, "k", ["t", "n"])) == bag([("a", 1, 2, None), (None, 5, 5, "z")])
 
 
 def test_batches_are_consecutive_runs_in_code_point_order(table):
     dice = Random(2)
-    groups = {name: {"".join(dice.choices('aZé"\\😀￮', k=6)) for _ in range(size)} for name, size in [("hot", 700), (None, 90), ("one", 1)]}
-    rows = table([(name, value) for name, members in groups.items() for value in members], "g string, v string")
+    groups = {
+        name: {"".join(dice.choices('aZé"\\😀￮', k=6)) for _ in range(size)}
+        for name, size in [("hot", 700), (None, 90), ("one", 1)]
+    }
+    rows = table(
+        [(name, value) for name, members in groups.items() for value in members],
+        "g string, v string",
+    )
     expected = [
         (name, start // 7 + 1, sorted(members)[start : start + 7])
         for name, members in groups.items()
@@ -97,7 +113,13 @@ def test_as_of_join_finds_the_nearest_event(table, forward):
     dice = Random(3)
 
     def moments(number):
-        return [(dice.choice(["hot", "hot", "a", "b", None]), dice.choice([None, 50, dice.randrange(900)])) for _ in range(number)]
+        return [
+            (
+                dice.choice(["hot", "hot", "a", "b", None]),
+                dice.choice([None, 50, dice.randrange(900)]),
+            )
+            for _ in range(number)
+        ]
 
     rows = [(*moment, number) for number, moment in enumerate([*moments(500), ("alone", 1)])]
     events = moments(400)
@@ -107,9 +129,18 @@ def test_as_of_join_finds_the_nearest_event(table, forward):
         if moment is None:
             nearest = []
         else:
-            nearest = times[bisect_left(times, moment) :][:1] if forward else times[: bisect_right(times, moment)][-1:]
+            nearest = times[bisect_left(times, moment) :][:1] if forward else times[
+                : bisect_right(times, moment)
+            ][-1:]
         expected.append((key, moment, number, *(nearest or [None])))
-    joined = ordered.as_of_join(table(rows, "k string, t int, n int"), table(events, "k string, e int"), "k", "t", "e", forward=forward)
+    joined = ordered.as_of_join(
+        table(rows, "k string, t int, n int"),
+        table(events, "k string, e int"),
+        "k",
+        "t",
+        "e",
+        forward=forward,
+    )
     assert bag(joined) == bag(expected)
 
 
@@ -123,14 +154,20 @@ def test_an_as_of_join_divides_a_key_whose_rows_all_share_one_time(hot_rows):
 def tangled_parents():
     """A long chain, a hub, loops of several lengths with tails, and random links, ids shuffled."""
     dice = Random(4)
-    parents = {0: None, **{node: node - 1 for node in range(1, 70)}, **dict.fromkeys(range(70, 170), 3)}
+    parents = {
+        0: None,
+        **{node: node - 1 for node in range(1, 70)},
+        **dict.fromkeys(range(70, 170), 3),
+    }
     for length in (1, 2, 3, 8, 37):
         first = len(parents)
         parents |= {first + step: first + (step + 1) % length for step in range(length)}
         parents |= {node: node - 1 for node in range(first + length, first + length + 5)}
     parents |= {node: dice.choice([None, dice.randrange(450)]) for node in range(len(parents), 400)}
     label = dice.sample(range(450), 450)
-    return {label[node]: None if parent is None else label[parent] for node, parent in parents.items()}
+    return {
+        label[node]: None if parent is None else label[parent] for node, parent in parents.items()
+    }
 
 
 def walk(parents, node):
@@ -148,7 +185,9 @@ def test_roots_are_found_at_any_depth_and_loops_have_none(table):
         way = walk(parents, node)
         ends = parents.get(way[-1]) in (None, way[-1])
         expected.append((node, parent, *((way[-1], len(way) - 1) if ends else (None, None))))
-    assert bag(graph.find_roots(table(list(parents.items()), "node long, parent long"))) == bag(expected)
+    assert bag(
+        graph.find_roots(table(list(parents.items()), "node long, parent long"))
+    ) == bag(expected)
 
 
 def test_a_roll_up_counts_each_node_once_in_everything_that_it_reaches(table):
@@ -156,7 +195,9 @@ def test_a_roll_up_counts_each_node_once_in_everything_that_it_reaches(table):
     for node in parents:
         for ancestor in walk(parents, node):
             sums[ancestor] += node
-    nodes = table([(*link, link[0]) for link in parents.items()], "node long, parent long, weight long")
+    nodes = table(
+        [(*link, link[0]) for link in parents.items()], "node long, parent long, weight long"
+    )
     assert bag(graph.roll_up(nodes, ["weight"])) == bag((node, sums[node]) for node in parents)
 
 
@@ -170,7 +211,11 @@ def test_components_equal_those_of_repeated_merging(table):
     expected = []
     for edge in edges:
         touched = [members for members in expected if members & set(edge)]
-        expected = [members for members in expected if members not in touched] + [set(edge).union(*touched)]
+        expected = [members for members in expected if members not in touched] + [
+            set(edge).union(*touched)
+        ]
     components = graph.connected_components(table(edges * 2, "node long, other long"))
-    found = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("members"))
+    found = components.groupBy("component").agg(
+        F.sort_array(F.collect_list("node")).alias("members")
+    )
     assert bag(found, "members") == bag([sorted(members)] for members in expected)

@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
 from itertools import product
 from random import Random
 
@@ -13,9 +12,9 @@ from stewardry.models.quality import binary_quality
 from stewardry.operators.activity import WORK_KINDS
 from stewardry.plans.activity.forecasts import login_return_model, role_mining
 from stewardry.plans.activity.reports import approx_active_identities
-from stewardry.plans.invitations.jobs import recipient_rejection_model
+from stewardry.plans.invitations.jobs import recipient_rejection_model, recipient_screening
 from stewardry.plans.retention.reports import approx_affected_respondents, response_age_quantiles
-from tests.support import ask, at, bag, figures, reply, sample_dir, values
+from tests.support import ask, at, bag, figures, reply, run_output, sample_dir, values
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -28,7 +27,9 @@ def assert_close_counts(found, exact):
     estimates = {tuple(row[:-1]): row[-1] for row in found.collect()}
     assert estimates.keys() == {row[:-1] for row in exact}
     for *key, true_count in exact:
-        assert abs(estimates[tuple(key)] - true_count) <= (max(2, 0.05 * true_count) if true_count else 0)
+        assert abs(estimates[tuple(key)] - true_count) <= (
+            max(2, 0.05 * true_count) if true_count else 0
+        )
 
 
 def test_affected_respondents_are_estimated_closely(spark, folder):
@@ -73,7 +74,9 @@ def test_totals_exist_even_without_responses(spark, data):
 
 def test_the_area_under_the_curve_counts_ordered_pairs(spark):
     dice = Random(1)
-    rows = [(score, dice.random() < score) for score in [dice.randrange(11) / 10 for _ in range(200)]]
+    rows = [
+        (score, dice.random() < score) for score in [dice.randrange(11) / 10 for _ in range(200)]
+    ]
     hits, misses = ([score for score, outcome in rows if outcome == side] for side in (True, False))
     area = np.mean([(hit > miss) + (hit == miss) / 2 for hit, miss in product(hits, misses)])
     quality = binary_quality(spark.createDataFrame(rows, "p double, y boolean"), "p", "y")
@@ -96,8 +99,13 @@ def test_the_return_forecast_ranks_well_and_is_calibrated(spark, out, scale):
 
 def test_later_logins_do_not_leak_into_the_forecast(spark, data, messy_dir):
     history = ask(messy_dir, "FROM login_activity WHERE last_login < DATE '2024-03-01'")
-    with_future, without = (login_return_model(spark, place) for place in (messy_dir, data(login_activity=history[::-1])))
-    assert bag(with_future, "identity_key", "probability") == bag(without, "identity_key", "probability")
+    with_future, without = (
+        login_return_model(spark, place)
+        for place in (messy_dir, data(login_activity=history[::-1]))
+    )
+    assert bag(with_future, "identity_key", "probability") == bag(
+        without, "identity_key", "probability"
+    )
 
 
 def test_a_history_too_short_to_learn_from_gives_even_odds(spark, data):
@@ -111,16 +119,46 @@ def test_rejections_are_predicted_on_later_replies(spark, out, scale):
     exact = """
         SELECT reply_id, entry_pos, email, rejected FROM verdicts
         WHERE email IS NOT NULL AND received_at >= DATE '2024-01-01'"""
-    assert bag(scored.where("risk BETWEEN 0 AND 1").drop("risk")) == bag(ask(sample_dir(scale), exact))
+    assert bag(scored.where("risk BETWEEN 0 AND 1").drop("risk")) == bag(
+        ask(sample_dir(scale), exact)
+    )
     assert figures(out)["area_under_roc"] >= 0.75
 
 
+# Made-up addresses, of which the server has always rejected those of one domain.
+PAST_VERDICTS = reply(
+    1,
+    "recipient_results",
+    [
+        {"email": f"{number}@{domain}.example", "status": status}
+        for number in range(20)
+        for domain, status in [("good", "Valid"), ("bad", "Invalid")]
+    ],
+    received_at=at("2023-01-01"),
+)
+
+
+def test_a_list_is_screened_alike_by_a_fresh_and_a_saved_model(spark, data, out):
+    campaigns = [{"campaign_key": 1, "recipients": ["x@good.example", None, " X@bad.example"]}]
+    folder = data(api_replies=[PAST_VERDICTS], campaigns=campaigns)
+    fresh = recipient_screening(spark, folder)
+    assert bag(fresh.drop("risk")) == bag([(1, 3, " X@bad.example")])
+    recipient_rejection_model(spark, folder, output_dir=out)
+    model_dir = str(run_output(out, "model"))
+    saved = recipient_screening(spark, data(campaigns=campaigns), model_dir=model_dir)
+    assert bag(saved) == bag(fresh)
+
+
 def test_a_risk_depends_on_the_address_and_not_on_its_verdict(spark, data):
-    # Made-up addresses, of which the server has always rejected those of one domain.
-    past = [{"email": f"{number}@{domain}.example", "status": status} for number in range(20) for domain, status in [("good", "Valid"), ("bad", "Invalid")]]
-    later = [{"email": f"new@{domain}.example", "status": status} for domain in ("good", "unseen", "bad") for status in ("Valid", "Invalid")]
-    folder = data(api_replies=[reply(1, "recipient_results", past, received_at=at("2023-01-01")), reply(2, "recipient_results", later)])
-    risks = [row.risk for row in recipient_rejection_model(spark, folder).orderBy("entry_pos").collect()]
+    later = [
+        {"email": f"new@{domain}.example", "status": status}
+        for domain in ("good", "unseen", "bad")
+        for status in ("Valid", "Invalid")
+    ]
+    folder = data(api_replies=[PAST_VERDICTS, reply(2, "recipient_results", later)])
+    risks = [
+        row.risk for row in recipient_rejection_model(spark, folder).orderBy("entry_pos").collect()
+    ]
     assert risks[::2] == risks[1::2]
     assert risks[0] < risks[2] < risks[4]
 
@@ -131,7 +169,9 @@ def test_mined_roles_explain_most_of_the_differences_between_people(spark, scale
     for name, kind in ask(sample_dir(scale), "SELECT identity_key, kind FROM any_work"):
         counts[name][WORK_KINDS.index(kind)] += 1
     mined = role_mining(spark, sample_dir(scale)).toPandas()
-    assert dict(zip(mined.identity_key, mined.actions)) == {name: work.sum() for name, work in counts.items() if work.sum() >= 5}
+    assert dict(zip(mined.identity_key, mined.actions)) == {
+        name: work.sum() for name, work in counts.items() if work.sum() >= 5
+    }
 
     profiles = np.array([counts[name] / counts[name].sum() for name in mined.identity_key])
     means = np.array([profiles[mined.cluster == cluster].mean(axis=0) for cluster in mined.cluster])
@@ -141,5 +181,7 @@ def test_mined_roles_explain_most_of_the_differences_between_people(spark, scale
 
 
 def test_fewer_people_than_clusters_are_no_error(spark, data):
-    mined = role_mining(spark, data(credentials=[{"created_by": "ann"}] * 5 + [{"created_by": "bob"}] * 4))
+    mined = role_mining(
+        spark, data(credentials=[{"created_by": "ann"}] * 5 + [{"created_by": "bob"}] * 4)
+    )
     assert values(mined, "identity_key") == ["ann"] and values(mined, "distance") == [0.0]

@@ -53,7 +53,15 @@ def test_dates_are_read_as_utc_in_any_session(spark, zone):
         "2023-06-24T02:00:00+02:00": at("2023-06-24"),
         "2023-06-23T18:30:00.000001-0530": at("2023-06-24T00:00:00.000001"),
     }
-    unreadable = ["2020", "2020-01-01", "2022-13-45T00:00:00", "2023-01-01T00:00:00\n", "now", "", None]
+    unreadable = [
+        "2020",
+        "2020-01-01",
+        "2022-13-45T00:00:00",
+        "2023-01-01T00:00:00\n",
+        "now",
+        "",
+        None,
+    ]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         parsed = evaluate(spark, dates.parse_utc, [*cases, *unreadable])
     assert parsed == [*cases.values(), *[None] * len(unreadable)]
@@ -83,7 +91,9 @@ def test_phrases_are_literal_and_ignore_only_ascii_case(spark):
     def pieces(column):
         return F.size(text.gaps(column, text.phrase_pattern("é(k.\\E")))
 
-    assert evaluate(spark, pieces, ["é(K.\\e", "É(k.\\E", "é(kx\\E", "é(\u212a.\\E"]) == [2, 1, 1, 1]
+    assert evaluate(
+        spark, pieces, ["é(K.\\e", "É(k.\\E", "é(kx\\E", "é(\u212a.\\E"]
+    ) == [2, 1, 1, 1]
 
 
 def _parse(candidate):
@@ -100,8 +110,32 @@ def _parse(candidate):
 
 def _damaged(dice):
     """Deliberately corrupted JSON: well-formed texts with a few pieces put in or taken out."""
-    intact = ['{"items":[{"id":1,"name":"a\\n"},null,"b",[2]],"more":{"items":3}}', '[{"a":[]},"x",1.5]', "[]", '{"items":[]}']
-    pieces = ["", "", "", " ", "\n", ",", "]", "}", "[", "{", '"', "'", "\\", ":", "1", "NaN", ",1]", '{"items":[]}']
+    intact = [
+        '{"items":[{"id":1,"name":"a\\n"},null,"b",[2]],"more":{"items":3}}',
+        '[{"a":[]},"x",1.5]',
+        "[]",
+        '{"items":[]}',
+    ]
+    pieces = [
+        "",
+        "",
+        "",
+        " ",
+        "\n",
+        ",",
+        "]",
+        "}",
+        "[",
+        "{",
+        '"',
+        "'",
+        "\\",
+        ":",
+        "1",
+        "NaN",
+        ",1]",
+        '{"items":[]}',
+    ]
     damaged = dice.choice(intact)
     for _ in range(dice.randrange(3)):
         place = dice.choice([0, len(damaged), dice.randrange(len(damaged) + 1)])
@@ -111,7 +145,19 @@ def _damaged(dice):
 
 @in_batches
 @given(st.randoms(use_true_random=True).map(lambda dice: [_damaged(dice) for _ in range(3000)]))
-@example(["", " ", "null", "1 2", "{'items':[]}", "[01]", '["\t"]', '{"items":[],"items":[1]}', "\ufeff[]"])
+@example(
+    [
+        "",
+        " ",
+        "null",
+        "1 2",
+        "{'items':[]}",
+        "[01]",
+        '["\t"]',
+        '{"items":[],"items":[1]}',
+        "\ufeff[]",
+    ]
+)
 def test_json_is_read_as_strictly_as_the_standard_demands(spark, texts):
     def verdicts(column):
         entries = [json_text.array_entries(column), json_text.page_entries(column)]
@@ -127,5 +173,9 @@ def test_json_is_read_as_strictly_as_the_standard_demands(spark, texts):
 
 def test_decoding_reaches_keys_and_values_of_any_depth_and_length(spark):
     long_text = '\\"\n' * 50_000
-    document = json.dumps({'k"ey': [{"deep": "é😀"}, 1, None, long_text]}).replace("deep", "a\\u0040b")
-    assert evaluate(spark, json_text.decoded_strings, [document]) == [['k"ey', "a@b", "é😀", long_text]]
+    document = json.dumps(
+        {'k"ey': [{"deep": "é😀"}, 1, None, long_text]}
+    ).replace("deep", "a\\u0040b")
+    assert evaluate(spark, json_text.decoded_strings, [document]) == [
+        ['k"ey', "a@b", "é😀", long_text]
+    ]

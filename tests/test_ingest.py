@@ -17,7 +17,7 @@ from stewardry.sources.database import Database, scan_table
 from stewardry.sources.files import scan_child_pages, scan_pages
 from stewardry.sources.replies import ITEMS
 from stewardry.sources.tables import load_table
-from tests.support import ask, at, bag, figures, run_output, settings, values
+from tests.support import ask, at, bag, figures, run_output, sample_dir, settings, values
 
 
 def test_a_schema_check_names_every_problem(spark):
@@ -35,7 +35,10 @@ def test_a_schema_check_names_every_problem(spark):
 
 def test_zoned_times_are_taken_in_utc_and_other_columns_pass(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        logins = spark.sql("SELECT NULL AS unique_identifier, TIMESTAMP '2024-01-01 00:00:00Z' AS last_login, 7 AS extra")
+        logins = spark.sql(
+            "SELECT NULL AS unique_identifier,"
+            " TIMESTAMP '2024-01-01 00:00:00Z' AS last_login, 7 AS extra"
+        )
         assert bag(conform(logins, "login_activity")) == bag([(None, at("2024-01-01"), 7)])
 
 
@@ -53,7 +56,9 @@ def test_undeclared_columns_survive_a_rewrite(spark, messy_dir, tmp_path, out):
 @pytest.fixture
 def database(spark):
     """Fills an embedded database, which opens no port, and gives its address."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
     def fill(**tables):
@@ -67,28 +72,45 @@ def database(spark):
 @pytest.mark.parametrize("connections", [1, 3, 16])
 def test_an_extract_is_exact_however_it_is_divided(spark, database, messy_dir, connections):
     responses = load_table(spark, messy_dir, "responses")
-    url = database(stored=responses.toDF(*[name.upper() for name in responses.columns]))
+    url = database(
+        stored=responses.toDF(*[name.title().replace("_", "") for name in responses.columns])
+    )
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert bag(extract_table(spark, url, source="stored", connections=connections)) == bag(responses)
+        assert bag(
+            extract_table(spark, url, source="stored", connections=connections)
+        ) == bag(responses)
 
 
 def test_extracts_into_one_folder_add_up_and_keep_null_keys(spark, database, messy_dir, out):
-    tables = {name: load_table(spark, messy_dir, name) for name in ("identity_roles", "login_activity")}
+    tables = {
+        name: load_table(spark, messy_dir, name) for name in ("identity_roles", "login_activity")
+    }
     url = database(**tables)
     for name in tables:
-        extract_table(spark, url, source=f"(SELECT * FROM {name}) anything", table=name, output_dir=out)
+        extract_table(
+            spark, url, source=f"(SELECT * FROM {name}) anything", table=name, output_dir=out
+        )
     for name, rows in tables.items():
         assert bag(load_table(spark, out, name)) == bag(rows)
 
 
 def test_far_apart_keys_still_give_even_ranges(spark, database, data):
     keys = [-(2**63), *range(2000), *range(2**50, 2**50 + 2000), 2**63 - 1]
-    url = database(responses=load_table(spark, data(responses=[(key,) for key in keys]), "responses"))
+    url = database(
+        responses=load_table(spark, data(responses=[(key,) for key in keys]), "responses")
+    )
     rows = scan_table(spark, Database(url), "responses", "responses", connections=8)
     sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == len(keys) and len(sizes) == 8 and max(sizes) < len(keys) / 6
 
 
+def test_a_table_without_ids_is_divided_by_time(spark, database):
+    logins = load_table(spark, sample_dir("sf0.001"), "login_activity")
+    rows = scan_table(spark, Database(database(logins=logins)), "logins", "login_activity")
+    assert rows.select(F.spark_partition_id()).distinct().count() == 8
+    assert bag(rows) == bag(logins)
+
+
 def test_an_extract_checks_the_columns_before_it_writes(spark, database, data, out):
     url = database(responses=load_table(spark, data(), "responses").drop("deleted"))
     with pytest.raises(SchemaMismatch, match="deleted is missing"):
@@ -125,7 +147,9 @@ def test_a_page_that_was_cut_off_fails_a_strict_read_and_otherwise_gives_nothing
 
 
 def test_contact_logs_count_a_page_once_and_quarantine_what_is_damaged(spark, tmp_path, out):
-    good = json.dumps({"reply_id": 1, "body": json.dumps({"items": [{"id": "CORP\\Ann ", "x": 1}, 7]})})
+    good = json.dumps(
+        {"reply_id": 1, "body": json.dumps({"items": [{"id": "CORP\\Ann ", "x": 1}, 7]})}
+    )
     # Deliberately corrupted: a page that is no JSON, and a log line that was cut off.
     lines = [good, good, json.dumps({"reply_id": 2, "body": "<html>"}), good[:30]]
     folder = land(tmp_path / "logs", {"pull.json": "\n".join(lines)})
@@ -133,17 +157,24 @@ def test_contact_logs_count_a_page_once_and_quarantine_what_is_damaged(spark, tm
         load_contact_pages(spark, folder, strict=True, output_dir=out)
     assert not Path(out).exists()
     contacts = load_contact_pages(spark, folder, output_dir=out)
-    assert bag(contacts, "reply_id", "item_pos", "contact_id") == bag([(1, 1, "CORP\\Ann "), (1, 2, None)])
+    assert bag(contacts, "reply_id", "item_pos", "contact_id") == bag(
+        [(1, 1, "CORP\\Ann "), (1, 2, None)]
+    )
     assert figures(out)["quarantine"] == 2
 
 
 def test_documents_keep_every_character_on_their_way_through_files(spark, tmp_path):
     texts = {1: "\ufeff line\r\n\nend\n", -2: "\n", 3: "😀\x00" * 50_000}
     folder = tmp_path / "odd folder 100%"
-    documents = spark.createDataFrame([(f"a/survey_id={key}.json", text) for key, text in texts.items()], "name string, content string")
+    documents = spark.createDataFrame(
+        [(f"a/survey_id={key}.json", text) for key, text in texts.items()],
+        "name string, content string",
+    )
     assert write_documents(documents, str(folder)) == 3
     assert (folder / "a/survey_id=1.json").read_bytes() == texts[1].encode()
-    assert bag(load_export_files(spark, str(folder))) == bag((key, text, len(text.encode())) for key, text in texts.items())
+    assert bag(load_export_files(spark, str(folder))) == bag(
+        (key, text, len(text.encode())) for key, text in texts.items()
+    )
     with pytest.raises(FileExistsError):
         write_documents(documents, str(folder))
 
@@ -158,7 +189,9 @@ def test_every_reply_is_filed_once_with_its_body(spark, messy_dir, out):
         assert bag(filed, "reply_id", "resource", "body") == bag(ask(messy_dir, expected))
 
 
-@pytest.mark.parametrize(("job", "table"), [(response_page_upsert, "responses"), (contact_page_upsert, "credentials")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(response_page_upsert, "responses"), (contact_page_upsert, "credentials")]
+)
 def test_a_merge_is_published_and_merging_again_changes_nothing(spark, messy_dir, out, job, table):
     first = job(spark, messy_dir, output_dir=out)
     assert set(values(first, "action")) == {"kept", "updated", "inserted"}

@@ -33,17 +33,32 @@ def test_matches_are_placed_by_code_points(spark, messy_dir, pattern):
 
 def test_the_audit_links_leaks_and_goes_on_past_a_missing_export(spark, data, out):
     folder = data(
-        api_replies=[page(1, "survey_list", *[{"id": key, "list_item_type": "survey"} for key in (1, 2, 3)])],
-        survey_exports=[export(1, "a@x.org, A@x.org."), export(2, "old@x.org", 2), export(3, None, 2)],
+        api_replies=[
+            page(1, "survey_list", *[{"id": key, "list_item_type": "survey"} for key in (1, 2, 3)])
+        ],
+        survey_exports=[
+            export(1, "a@x.org, A@x.org."),
+            export(2, "old@x.org", 2),
+            export(3, None, 2),
+        ],
     )
-    assert bag(email_leak_audit(spark, folder, server="https://example.org/", output_dir=out)) == bag(
-        [(1, 1, 2, ["a@x.org", "A@x.org"], "https://example.org/admin/surveys/1"), (2, 3, 0, [], None), (3, None, 0, [], None)]
+    audit = email_leak_audit(spark, folder, server="https://example.org/", output_dir=out)
+    assert bag(audit) == bag(
+        [
+            (1, 1, 2, ["a@x.org", "A@x.org"], "https://example.org/admin/surveys/1"),
+            (2, 3, 0, [], None),
+            (3, None, 0, [], None),
+        ]
     )
     assert figures(out)["without_export"] == 1
 
 
 def test_decoding_reveals_escaped_addresses_and_mends_garbled_ones(spark, data):
-    folder = data(survey_exports=[export(1, r'{"k@x.org": ["Hi\nbob@x.org", "eve\u0040x.org", "not", "@x.org"]}')])
+    folder = data(
+        survey_exports=[
+            export(1, r'{"k@x.org": ["Hi\nbob@x.org", "eve\u0040x.org", "not", "@x.org"]}')
+        ]
+    )
     assert dict(decoded_email_scan(spark, folder).select("email", "found_in").collect()) == {
         "k@x.org": "both",
         "nbob@x.org": "raw_only",
@@ -53,14 +68,28 @@ def test_decoding_reveals_escaped_addresses_and_mends_garbled_ones(spark, data):
 
 
 def test_search_terms_are_a_parameter_and_do_not_overlap(spark, data):
-    found = survey_text_search(spark, data(survey_exports=[export(1, "😀aAAaa a.c abc")]), terms=["aa", "A.c", "aa", "z"])
+    found = survey_text_search(
+        spark, data(survey_exports=[export(1, "😀aAAaa a.c abc")]), terms=["aa", "A.c", "aa", "z"]
+    )
     assert bag(found, "term", "hits", "first_pos") == bag([("aa", 2, 2), ("A.c", 1, 8)])
 
 
 def test_a_campaign_becomes_four_ordered_requests(spark, data, out):
-    folder = data(campaigns=[{"campaign_key": 1, "survey_id": 30, "allow_opt_out": False, "recipients": ['é"\n/', None]}, {"campaign_key": 2}])
+    folder = data(
+        campaigns=[
+            {
+                "campaign_key": 1,
+                "survey_id": 30,
+                "allow_opt_out": False,
+                "recipients": ['é"\n/', None],
+            },
+            {"campaign_key": 2},
+        ]
+    )
     invitation_campaigns(spark, folder, run_time=at("2024-06-01T01:02:03.456"), output_dir=out)
-    create, message, recipients, schedule = sorted(json_lines(f"{out}/outbox"), key=lambda row: row["step"])
+    create, message, recipients, schedule = sorted(
+        json_lines(f"{out}/outbox"), key=lambda row: row["step"]
+    )
     assert (create["method"], create["path"]) == ("POST", "/api/v1/surveys/30/invitations")
     assert create["body"] == (
         '{"name":null,"invitation_type":"Email","created_by":"","status":"","allow_opt_out":false,'
@@ -68,7 +97,9 @@ def test_a_campaign_becomes_four_ordered_requests(spark, data, out):
         '"company_profile_id":1000,"message_source_invitation_id":null}'
     )
     assert (message["method"], message["path"]) == ("PUT", create["path"] + "/{id}/message")
-    assert recipients["body"] == r'[{"value":"é\"\n/","type":"Email"},{"value":null,"type":"Email"}]'
+    assert recipients[
+        "body"
+    ] == r'[{"value":"é\"\n/","type":"Email"},{"value":null,"type":"Email"}]'
     assert schedule["body"] == '{"scheduled_date":"2024-06-01T01:02:03.456Z"}'
     assert figures(out)["without_survey"] == 1
 
@@ -80,7 +111,9 @@ def test_a_campaigns_batches_give_its_list_back(spark, messy_dir, size):
         batch = [entry["value"] for entry in json.loads(row.body)]
         assert 0 < len(batch) == row.recipient_count <= size
         joined.setdefault(row.campaign_key, []).extend(batch)
-    assert bag(joined.items()) == bag(ask(messy_dir, "SELECT campaign_key, recipients FROM campaigns WHERE len(recipients) > 0"))
+    assert bag(joined.items()) == bag(
+        ask(messy_dir, "SELECT campaign_key, recipients FROM campaigns WHERE len(recipients) > 0")
+    )
 
 
 def test_a_batch_must_hold_something(spark, data):
@@ -89,8 +122,15 @@ def test_a_batch_must_hold_something(spark, data):
 
 
 def test_only_exactly_valid_recipients_raise_no_warning(spark, data, out):
-    verdicts = [{"email": "a@x.org", "status": "Valid"}, {"email": "100%@x.org", "status": "valid"}, {}]
-    folder = data(api_replies=[reply(1, "recipient_results", verdicts)] * 2 + [reply(2, "recipient_results", json.dumps(verdicts)[:-1])])
+    verdicts = [
+        {"email": "a@x.org", "status": "Valid"},
+        {"email": "100%@x.org", "status": "valid"},
+        {},
+    ]
+    folder = data(
+        api_replies=[reply(1, "recipient_results", verdicts)] * 2
+        + [reply(2, "recipient_results", json.dumps(verdicts)[:-1])]
+    )
     assert bag(invalid_recipients(spark, folder, output_dir=out), "entry_pos", "warning") == bag(
         [(2, "Warning: 100%@x.org was not valid."), (3, "Warning:  was not valid.")]
     )
@@ -100,10 +140,21 @@ def test_only_exactly_valid_recipients_raise_no_warning(spark, data, out):
 @pytest.mark.parametrize("listed_questions", [100, 0])
 def test_only_a_filled_capture_replaces_an_answer(spark, data, out, monkeypatch, listed_questions):
     monkeypatch.setattr(captures, "MAX_LISTED_QUESTIONS", listed_questions)
-    cases = [(None, "UA", "UA", True), ("ua", "UA", "UA", True), ("UA", "UA", "UA", False), ("x", " ", " ", True), ("x", "", "x", False), ("x", None, "x", False)]
+    cases = [
+        (None, "UA", "UA", True),
+        ("ua", "UA", "UA", True),
+        ("UA", "UA", "UA", False),
+        ("x", " ", " ", True),
+        ("x", "", "x", False),
+        ("x", None, "x", False),
+    ]
     folder = data(
-        response_answers=[(key, key, 1, "q", case[0]) for key, case in enumerate(cases)] + [(9, 0, 1, None, "y")],
-        device_captures=[(key, key, "q", case[1], at("2024-01-01")) for key, case in enumerate(cases)],
+        response_answers=[
+            (key, key, 1, "q", case[0]) for key, case in enumerate(cases)
+        ] + [(9, 0, 1, None, "y")],
+        device_captures=[
+            (key, key, "q", case[1], at("2024-01-01")) for key, case in enumerate(cases)
+        ],
     )
     expected = [(key, *case[2:]) for key, case in enumerate(cases)] + [(9, "y", False)]
     assert bag(device_capture_overlay(spark, folder, output_dir=out)) == bag(expected)
@@ -116,7 +167,11 @@ def test_only_a_filled_capture_replaces_an_answer(spark, data, out, monkeypatch,
 def test_exported_records_spell_out_nulls_and_keep_microseconds(spark, data, out):
     folder = data(
         responses=[{"response_id": 1, "last_edit": at("2024-01-01T00:00:00.000001")}],
-        response_answers=[(6, 1, None, "a", None), (5, 1, None, "b", ""), (7, 1, None, "c", "gone", True)],
+        response_answers=[
+            (6, 1, None, "a", None),
+            (5, 1, None, "b", ""),
+            (7, 1, None, "c", "gone", True),
+        ],
     )
     response_export(spark, folder, output_dir=out)
     assert json_lines(run_output(out, "records")) == [
@@ -128,3 +183,13 @@ def test_exported_records_spell_out_nulls_and_keep_microseconds(spark, data, out
             "answers": [{"question": "b", "answer": ""}, {"question": "a", "answer": None}],
         }
     ]
+
+
+def test_the_parts_of_a_long_response_add_up_to_its_whole_record(
+    spark, large_data_plans, messy_dir
+):
+    joined = {}
+    for row in response_export(spark, messy_dir, max_answers=9).orderBy("part").collect():
+        assert len(joined.setdefault(row.response_id, [])) == 9 * (row.part - 1)
+        joined[row.response_id] += row.answers
+    assert bag(joined.items()) == bag(response_export(spark, messy_dir), "response_id", "answers")

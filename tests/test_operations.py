@@ -1,6 +1,7 @@
 """Publishing, restarts, previews and the command line."""
 
 import inspect
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,7 +42,9 @@ def contents(spark, folder, *names):
 
 
 def test_a_stop_between_two_tables_publishes_neither(spark, data, monkeypatch):
-    folder = data(responses=[{"response_id": 1, "last_edit": at("2020-01-01")}], response_answers=[(1, 1)])
+    folder = data(
+        responses=[{"response_id": 1, "last_edit": at("2020-01-01")}], response_answers=[(1, 1)]
+    )
     before = contents(spark, folder, "responses", "response_answers")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_before_writing(patch, "response_answers")
@@ -64,6 +67,15 @@ def test_of_two_changes_to_the_same_version_only_the_first_is_published(spark, d
     assert bag(load_table(spark, base.root, "app_roles"), "role_id") == bag([(1,)])
 
 
+def test_a_copied_output_folder_reads_its_own_tables(spark, data, out, tmp_path):
+    base = open_snapshot(spark, data())
+    write_snapshot({"app_roles": base.read("app_roles")}, base, out)
+    copy = shutil.copytree(out, tmp_path / "copy")
+    tables = load_tables(spark, str(copy), "app_roles", "responses")
+    assert all("/copy/" in name for name in tables["app_roles"].inputFiles())
+    assert tables["responses"].inputFiles() == base.read("responses").inputFiles()
+
+
 def test_a_rerun_completes_an_outbox_without_repeating_a_request(spark, messy_dir, out):
     planned = delete_batches(spark, messy_dir, batch_size=5, output_dir=out).count()
     part = max(Path(out).glob("outbox/*/part-*.json"), key=lambda path: path.stat().st_size)
@@ -92,21 +104,32 @@ def unbroken(spark, messy_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("table", "occasion", "writes_left"),
-    [("identity_links", 1, 8), ("response_answers", 1, 4), ("content_objects", 2, 2), ("identity_roles", 2, 1)],
+    [
+        ("identity_links", 1, 8),
+        ("response_answers", 1, 4),
+        ("content_objects", 2, 2),
+        ("identity_roles", 2, 1),
+    ],
 )
-def test_a_restarted_run_ends_like_an_unbroken_one(spark, messy_dir, out, monkeypatch, unbroken, table, occasion, writes_left):
+def test_a_restarted_run_ends_like_an_unbroken_one(
+    spark, messy_dir, out, monkeypatch, unbroken, table, occasion, writes_left
+):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_before_writing(patch, table, occasion)
         governance_run(spark, messy_dir, output_dir=out)
     written = stop_before_writing(monkeypatch, None)
-    assert bag(governance_run(spark, messy_dir, output_dir=out, run_time=at("2030-01-01"))) == unbroken.totals
+    assert bag(
+        governance_run(spark, messy_dir, output_dir=out, run_time=at("2030-01-01"))
+    ) == unbroken.totals
     assert len(written) == writes_left
     assert contents(spark, out, *INPUTS) == unbroken.tables
 
 
 def test_a_run_is_not_resumed_with_other_cutoffs(spark, messy_dir, unbroken):
     with pytest.raises(PublishConflict, match="settings"):
-        governance_run(spark, messy_dir, output_dir=unbroken.folder, response_cutoff=at("2020-01-01"))
+        governance_run(
+            spark, messy_dir, output_dir=unbroken.folder, response_cutoff=at("2020-01-01")
+        )
 
 
 def test_the_whole_run_equals_its_jobs_in_a_row(spark, messy_dir, out, unbroken):
@@ -125,7 +148,9 @@ def test_the_run_checks_even_its_last_input_before_it_writes(spark, data, out):
     assert not Path(out).exists()
 
 
-PREVIEWS = {name: job for name, job in all_jobs().items() if "preview" in inspect.signature(job).parameters}
+PREVIEWS = {
+    name: job for name, job in all_jobs().items() if "preview" in inspect.signature(job).parameters
+}
 
 
 @pytest.mark.parametrize("name", PREVIEWS)
@@ -155,8 +180,20 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_the_command_line_passes_settings_and_saves_the_result(spark, data, out, tmp_path):
     old = {"kind": "survey", "created_date": at("2024-01-01"), "last_sent": at("2024-01-01")}
-    folder = data(content_objects=[{**old, "object_id": 1}, {**old, "object_id": 2, "kind": "invitation"}])
-    options = ["--cutoff", "2024-02-01", "--kinds", "survey", "style", "--output-dir", out, "--save", f"{tmp_path}/result"]
+    folder = data(
+        content_objects=[{**old, "object_id": 1}, {**old, "object_id": 2, "kind": "invitation"}]
+    )
+    options = [
+        "--cutoff",
+        "2024-02-01",
+        "--kinds",
+        "survey",
+        "style",
+        "--output-dir",
+        out,
+        "--save",
+        f"{tmp_path}/result",
+    ]
     assert cli.main(["content_purge", folder, *options]) == 0
     survey, invitation = spark.read.parquet(f"{tmp_path}/result").orderBy("object_id").collect()
     assert (survey.action, invitation.action) == ("soft_delete", "keep")

@@ -41,12 +41,24 @@ def test_the_audit_reads_each_table_once_and_shuffles_once(spark):
     assert (nodes(text, "Scan parquet"), nodes(text, "Exchange")) == (2, 1)
 
 
-@pytest.mark.parametrize("job", ["soft_delete", "strip_domains", "content_purge", "recipient_batches", "campaign_requests", "decoded_email_scan"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "soft_delete",
+        "strip_domains",
+        "content_purge",
+        "recipient_batches",
+        "campaign_requests",
+        "decoded_email_scan",
+    ],
+)
 def test_row_by_row_work_needs_no_shuffle(spark, job):
     assert nodes(plan(spark, job), "Exchange") == 0
 
 
-@pytest.mark.parametrize("job", ["retention_counts", "survey_purge_impact", "deletion_integrity_audit"])
+@pytest.mark.parametrize(
+    "job", ["retention_counts", "survey_purge_impact", "deletion_integrity_audit"]
+)
 def test_counting_answers_does_not_read_their_text(spark, job):
     assert not re.search(r"ReadSchema: .*\banswer:", plan(spark, job))
 

@@ -15,7 +15,7 @@ from stewardry.plans.retention.jobs import (
 )
 from stewardry.plans.retention.reports import retention_cutoff_sweep
 from stewardry.sources.tables import load_table
-from tests.support import at, bag, figures, json_lines, page, reply, values
+from tests.support import at, bag, figures, json_lines, page, queued, reply, values
 
 OLD, NEW, NOW = at("2020-01-01"), at("2024-02-01"), at("2024-06-01")
 
@@ -44,8 +44,14 @@ def responses_dir(data):
 
 def test_retention_flags_expired_responses_and_only_their_answers(spark, responses_dir, out):
     response_retention(spark, responses_dir, output_dir=out)
-    assert bag(load_table(spark, out, "responses"), "response_id", "deleted", "deleted_date") == bag(
-        [*[(key, True, NOW) for key in (1, 2, 6, 7)], (3, False, None), (4, True, at("2021-02-01")), (5, None, None)]
+    responses = load_table(spark, out, "responses")
+    assert bag(responses, "response_id", "deleted", "deleted_date") == bag(
+        [
+            *[(key, True, NOW) for key in (1, 2, 6, 7)],
+            (3, False, None),
+            (4, True, at("2021-02-01")),
+            (5, None, None),
+        ]
     )
     assert bag(load_table(spark, out, "response_answers"), "answer", "deleted") == bag(
         [("a", True), ("b", True), ("c", None), ("d", False), ("e", False)]
@@ -58,11 +64,15 @@ def test_a_second_retention_run_changes_nothing(spark, messy_dir, out):
     first = [bag(load_table(spark, out, name)) for name in ("responses", "response_answers")]
     again = response_retention(spark, out, output_dir=out, run_time=at("2025-01-01"))
     assert again.where("expired OR answers_flagged > 0").isEmpty()
-    assert [bag(load_table(spark, out, name)) for name in ("responses", "response_answers")] == first
+    assert [
+        bag(load_table(spark, out, name)) for name in ("responses", "response_answers")
+    ] == first
 
 
 def test_a_cutoff_with_a_zone_means_the_same_instant(spark, responses_dir):
-    result = response_retention(spark, responses_dir, cutoff=at("2023-01-01T00:30+01:00"), preview=True)
+    result = response_retention(
+        spark, responses_dir, cutoff=at("2023-01-01T00:30+01:00"), preview=True
+    )
     assert values(result.where("expired"), "response_id") == [2, 6, 7]
 
 
@@ -70,14 +80,28 @@ def test_undo_restores_one_run_and_leaves_earlier_deletions(spark, responses_dir
     response_retention(spark, responses_dir, output_dir=out)
     restored = retention_undo(spark, out, stamp=NOW, output_dir=out)
     assert bag(restored, "response_id", "answers_restored") == bag([(1, 2), (2, 0), (6, 0), (7, 0)])
-    assert values(load_table(spark, out, "responses").where("deleted OR deleted_date IS NOT NULL"), "response_id") == [4]
-    assert values(load_table(spark, out, "response_answers"), "deleted") == [None, False, False, False, False]
+    assert values(
+        load_table(spark, out, "responses").where("deleted OR deleted_date IS NOT NULL"),
+        "response_id",
+    ) == [4]
+    assert values(load_table(spark, out, "response_answers"), "deleted") == [
+        None,
+        False,
+        False,
+        False,
+        False,
+    ]
     assert retention_undo(spark, out, stamp=NOW, preview=True).isEmpty()
 
 
 def test_the_purge_waits_for_the_grace_period_and_takes_children_along(spark, data, out):
     def survey(object_id, deleted_date):
-        return {"object_id": object_id, "kind": "survey", "deleted": True, "deleted_date": deleted_date}
+        return {
+            "object_id": object_id,
+            "kind": "survey",
+            "deleted": True,
+            "deleted_date": deleted_date,
+        }
 
     folder = data(
         content_objects=[survey(10, OLD), survey(20, at("2024-05-22")), survey(30, None)],
@@ -85,7 +109,9 @@ def test_the_purge_waits_for_the_grace_period_and_takes_children_along(spark, da
         response_answers=[(100, 1), (101, 2), (102, 3), (103, None)],
     )
     removed = soft_delete_purge(spark, folder, grace_days=10, output_dir=out)
-    assert bag(removed) == bag([("survey", 10, "due", 1), ("response", 1, "parent", 1), ("response", 3, "due", 1)])
+    assert bag(removed) == bag(
+        [("survey", 10, "due", 1), ("response", 1, "parent", 1), ("response", 3, "due", 1)]
+    )
     assert values(load_table(spark, out, "content_objects"), "object_id") == [20, 30]
     assert values(load_table(spark, out, "responses"), "response_id") == [2, 10]
     assert values(load_table(spark, out, "response_answers"), "answer_id") == [101, 103]
@@ -94,16 +120,27 @@ def test_the_purge_waits_for_the_grace_period_and_takes_children_along(spark, da
 
 def test_batches_are_queued_and_responses_without_a_survey_reported(spark, responses_dir, out):
     delete_batches(spark, responses_dir, batch_size=1, output_dir=out)
-    assert sorted((row["method"], row["path"], row["body"]) for row in json_lines(f"{out}/outbox")) == [
-        ("POST", f"/api/v1/surveys/{survey}/responses/bulk-delete", f'{{"survey_id":"{survey}","response_ids":[{key}]}}')
+    assert queued(out, "method", "path", "body") == [
+        (
+            "POST",
+            f"/api/v1/surveys/{survey}/responses/bulk-delete",
+            f'{{"survey_id":"{survey}","response_ids":[{key}]}}',
+        )
         for survey, key in [(10, 1), (10, 2), (20, 6)]
     ]
     assert figures(out)["without_survey"] == 1
 
 
 def test_the_sweep_lists_every_month_asked_for(spark, responses_dir):
-    sweep = retention_cutoff_sweep(spark, responses_dir, first_month=at("2019-12-15").date(), last_month=at("2020-02-01").date())
-    assert bag(sweep.selectExpr("month(cutoff)", "expired_responses")) == bag([(12, 0), (1, 0), (2, 3)])
+    sweep = retention_cutoff_sweep(
+        spark,
+        responses_dir,
+        first_month=at("2019-12-15").date(),
+        last_month=at("2020-02-01").date(),
+    )
+    assert bag(sweep.selectExpr("month(cutoff)", "expired_responses")) == bag(
+        [(12, 0), (1, 0), (2, 3)]
+    )
 
 
 def listed(key, last_edit="2020-01-01T00:00:00Z"):
@@ -114,18 +151,37 @@ WHOLE_PULL = [
     page(1, "surveys", {"id": 7}, listing_id=1, page_num=1),
     page(2, "surveys", listing_id=1, page_num=2),
     reply(3, "responses", None, 500, survey_id=7, listing_id=2, page_num=1),
-    page(4, "responses", listed(9000), listed(2), listed(2, "2024-01-01T00:00:00"), listed(3, "never"), survey_id=7, listing_id=2, page_num=1),
+    page(
+        4,
+        "responses",
+        listed(9000),
+        listed(2),
+        listed(2, "2024-01-01T00:00:00"),
+        listed(3, "never"),
+        survey_id=7,
+        listing_id=2,
+        page_num=1,
+    ),
     page(5, "responses", survey_id=7, listing_id=2, page_num=2),
 ]
 
 
 def test_a_strict_bulk_delete_accepts_a_failure_that_was_retried(spark, data, out):
     response_bulk_delete(spark, data(api_replies=WHOLE_PULL * 2), strict=True, output_dir=out)
-    assert [row["body"] for row in json_lines(f"{out}/outbox")] == ['{"survey_id":"7","response_ids":[2,9000]}']
-    assert figures(out).items() >= {"surveys": 1, "responses": 3, "old_responses": 2, "quarantine": 1}.items()
+    assert [row["body"] for row in json_lines(f"{out}/outbox")] == [
+        '{"survey_id":"7","response_ids":[2,9000]}'
+    ]
+    assert figures(out).items() >= {
+        "surveys": 1,
+        "responses": 3,
+        "old_responses": 2,
+        "quarantine": 1,
+    }.items()
 
 
-@pytest.mark.parametrize("lost", [{4}, {3, 4}, {5}], ids=["failed page", "absent page", "not closed"])
+@pytest.mark.parametrize(
+    "lost", [{4}, {3, 4}, {5}], ids=["failed page", "absent page", "not closed"]
+)
 def test_a_strict_bulk_delete_stops_before_any_write(spark, data, out, lost):
     folder = data(api_replies=[row for row in WHOLE_PULL if row["reply_id"] not in lost])
     with pytest.raises(IncompleteInput):
@@ -135,7 +191,9 @@ def test_a_strict_bulk_delete_stops_before_any_write(spark, data, out, lost):
 
 def test_a_bulk_delete_can_be_cut_into_bounded_calls(spark, data):
     calls = response_bulk_delete(spark, data(api_replies=WHOLE_PULL * 2), max_ids=1, preview=True)
-    assert values(calls, "body") == [f'{{"survey_id":"7","response_ids":[{key}]}}' for key in (2, 9000)]
+    assert values(calls, "body") == [
+        f'{{"survey_id":"7","response_ids":[{key}]}}' for key in (2, 9000)
+    ]
 
 
 def test_only_the_confirmed_kinds_are_queued_in_their_order(spark, data, out):
@@ -149,7 +207,7 @@ def test_only_the_confirmed_kinds_are_queued_in_their_order(spark, data, out):
         ]
     )
     content_retention(spark, folder, kinds=["survey", "invitation", "style"], output_dir=out)
-    assert sorted((row["step"], row["method"], row["path"]) for row in json_lines(f"{out}/outbox")) == [
+    assert queued(out, "step", "method", "path") == [
         (1, "DELETE", "/api/v1/surveys/7/invitations/8"),
         (3, "DELETE", "/api/v1/surveys/7"),
     ]
@@ -179,7 +237,9 @@ def test_the_content_purge_spares_whatever_is_in_doubt(spark, data, out):
         {**style, "in_use": None},
         {**style, "is_editable": None},
     ]
-    folder = data(content_objects=[{"object_id": key, **row} for key, row in enumerate(spared + doomed)])
+    folder = data(
+        content_objects=[{"object_id": key, **row} for key, row in enumerate(spared + doomed)]
+    )
     content_purge(spark, folder, output_dir=out)
     remaining = load_table(spark, out, "content_objects")
     assert values(remaining, "object_id") == list(range(len(spared)))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stewardry.catalog import expected_sql
+from stewardry.errors import PublishConflict
 from stewardry.sinks.snapshots import Draft, open_snapshot
 from stewardry.streaming import jobs
 from stewardry.streaming.feeds import Pace
@@ -43,9 +44,9 @@ class Landing:
             pq.write_table(self._waiting.pop(), self._target / f"{len(self._waiting)}.parquet")
 
 
-def forget_last_batch(output_dir: str) -> None:
+def forget_last_batch(output_dir: str, job) -> None:
     """Leave the progress as a crash would that struck right after a batch was stored."""
-    commits = Path(output_dir, "_progress", "commits")
+    commits = Path(output_dir, job.__name__, "_progress", "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in commits.iterdir():
         if path.name.lstrip(".").split(".")[0] == str(last):
@@ -53,7 +54,9 @@ def forget_last_batch(output_dir: str) -> None:
 
 
 @pytest.mark.parametrize("job", FEEDS)
-def test_a_stream_survives_crashes_before_and_after_storing_a_batch(spark, messy_dir, tmp_path, out, monkeypatch, job):
+def test_a_stream_survives_crashes_before_and_after_storing_a_batch(
+    spark, messy_dir, tmp_path, out, monkeypatch, job
+):
     landing = Landing(messy_dir, FEEDS[job], tmp_path / "landing")
 
     def run():
@@ -62,33 +65,51 @@ def test_a_stream_survives_crashes_before_and_after_storing_a_batch(spark, messy
     assert run().isEmpty()
     landing.deliver(2)
     run()
-    forget_last_batch(out)
+    forget_last_batch(out, job)
     landing.deliver(2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(Draft, "commit")
         run()
     assert_equals_sql(run(), messy_dir, expected_sql(job))
-    assert open_snapshot(spark, out).notes["batch_id"] == 3
+    assert open_snapshot(spark, f"{out}/{job.__name__}").notes["batch_id"] == 3
+
+
+def test_tables_without_their_progress_are_not_silently_continued(spark, messy_dir, tmp_path, out):
+    jobs.stream_qualified_admins(spark, messy_dir, output_dir=out)
+    copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(PublishConflict):
+        jobs.stream_qualified_admins(spark, messy_dir, output_dir=str(copy))
 
 
 def test_unusable_pages_are_quarantined_once(spark, messy_dir, tmp_path, out):
     landing = Landing(messy_dir, "api_replies", tmp_path / "landing")
     landing.deliver(4)
-    jobs.stream_response_pages(spark, landing.data_dir, output_dir=out, pace=Pace(files_per_batch=2))
-    expected = ask(messy_dir, "SELECT reply_id, body FROM parsed_replies WHERE resource = 'responses' AND NOT usable")
-    assert bag(Store(spark, out).read(jobs.QUARANTINE), "reply_id", "body") == bag(expected)
+    jobs.stream_response_pages(
+        spark, landing.data_dir, output_dir=out, pace=Pace(files_per_batch=2)
+    )
+    expected = ask(
+        messy_dir,
+        "SELECT reply_id, body FROM parsed_replies WHERE resource = 'responses' AND NOT usable",
+    )
+    assert bag(
+        Store(spark, f"{out}/stream_response_pages").read(jobs.QUARANTINE), "reply_id", "body"
+    ) == bag(expected)
 
 
-def test_an_alert_is_raised_once_and_names_an_export_that_has_the_address(spark, messy_dir, tmp_path, out):
+def test_an_alert_is_raised_once_and_names_an_export_that_has_the_address(
+    spark, messy_dir, tmp_path, out
+):
     landing = Landing(messy_dir, "survey_exports", tmp_path / "landing")
 
     def run():
-        return bag(jobs.stream_email_alerts(spark, landing.data_dir, output_dir=out, pace=FILE_BY_FILE))
+        return bag(
+            jobs.stream_email_alerts(spark, landing.data_dir, output_dir=out, pace=FILE_BY_FILE)
+        )
 
     assert not run()
     landing.deliver(2)
     early = run()
-    forget_last_batch(out)
+    forget_last_batch(out, jobs.stream_email_alerts)
     landing.deliver(2)
     alerts = run()
     sightings = ask(
