@@ -11,7 +11,7 @@ from stewardry.functions.dates import is_after
 from stewardry.functions.logic import any_of
 from stewardry.functions.names import identity_key
 from stewardry.operators.keyed import named, stack
-from stewardry.sources.tables import TableSet
+from stewardry.schemas import TableSet
 
 
 @dataclass(frozen=True)

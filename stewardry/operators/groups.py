@@ -8,11 +8,11 @@ from stewardry.functions.logic import holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.operators import requests
 from stewardry.operators.content import of_kind
-from stewardry.operators.keyed import mark, not_in, only_in, stack
+from stewardry.operators.keyed import mark, not_in, one_row, only_in, stack
 from stewardry.operators.listings import receipts
 from stewardry.operators.roles import held_roles, keyed_roles, role_members
+from stewardry.schemas import TableSet
 from stewardry.sources.replies import is_success
-from stewardry.sources.tables import TableSet
 
 
 def refused_members(api_replies: DataFrame) -> DataFrame:
@@ -40,15 +40,14 @@ def group_requests(spark: SparkSession, group_name: str, members: DataFrame | st
     ``members`` is either a short list of ``member_id`` rows or the folder of a long list's body.
     """
 
-    def call(step: int, method: str, route: str, **body) -> list[Column]:
+    def call(step: int, method: str, route: str, **body: Column | str) -> list[Column]:
         path = requests.path_of(route)
         return requests.request("contact_group", F.lit(group_name), method, path, step=step, **body)
 
-    one_row = spark.range(0, 1, 1, 1)
     description = json_object(name=F.lit(group_name), description=F.lit(""))
-    create = one_row.select(call(1, "POST", requests.GROUPS, body=description))
+    create = one_row(spark).select(call(1, "POST", requests.GROUPS, body=description))
     if isinstance(members, str):
-        fill = one_row.select(call(2, "PUT", requests.GROUP_MEMBERS, body_folder=members))
+        fill = one_row(spark).select(call(2, "PUT", requests.GROUP_MEMBERS, body_folder=members))
     else:
         names = compact_json(F.sort_array(F.collect_list("member_id")))
         fill = members.select(call(2, "PUT", requests.GROUP_MEMBERS, body=names))

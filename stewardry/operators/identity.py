@@ -11,7 +11,7 @@ from stewardry.functions.names import address_key, has_domain, identity_key, nam
 from stewardry.operators.graph import connected_components
 from stewardry.operators.keyed import lookup, stack
 from stewardry.operators.rewrites import Rewrite, update
-from stewardry.sources.tables import TableSet
+from stewardry.schemas import TableSet
 from stewardry.storage import materialize
 
 
@@ -164,13 +164,9 @@ def import_candidates(tables: TableSet) -> DataFrame:
 
 def account_clusters(credentials: DataFrame) -> DataFrame:
     """Per account, the cluster that shared plain names, addresses and phone numbers put it in."""
-    keyed = credentials.select("*", identity_key("unique_identifier")).where(
-        is_filled("identity_key")
-    )
-    values = F.array(strip_domain("identity_key"), address_key("email"), "phone_sms")
-    traits = keyed.select(
-        F.col("identity_key").alias("node"), F.posexplode(values).alias("sort", "value")
-    )
+    keyed = credentials.withColumn("node", name_key("unique_identifier")).where(is_filled("node"))
+    values = F.array(strip_domain("node"), address_key("email"), "phone_sms")
+    traits = keyed.select("node", F.posexplode(values).alias("sort", "value"))
     traits = traits.where(is_filled("value"))
     # The accounts that share a value are tied to one of them, not to each other.
     hubs = (
@@ -183,14 +179,13 @@ def account_clusters(credentials: DataFrame) -> DataFrame:
     clusters = linked.groupBy("component").agg(
         F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
     )
-    placed = lookup(linked, clusters, "component").withColumnRenamed("node", "identity_key")
     return (
-        keyed.select("identity_key")
+        keyed.select("node")
         .distinct()
-        .join(placed, "identity_key", "left")
+        .join(lookup(linked, clusters, "component"), "node", "left")
         .select(
-            "identity_key",
-            F.coalesce("cluster_key", "identity_key").alias("cluster_key"),
+            F.col("node").alias("identity_key"),
+            F.coalesce("cluster_key", "node").alias("cluster_key"),
             F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
         )
     )

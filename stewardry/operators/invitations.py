@@ -76,31 +76,26 @@ def campaign_requests(campaigns: DataFrame, send_at: datetime) -> DataFrame:
         **{part: F.col("message")[part] for part in ("from_email", "from_name", "subject", "body")},
         invitation_type=channel,
     )
-    calls = [
-        ("POST", requests.INVITATIONS, settings),
-        ("PUT", requests.INVITATION_MESSAGE, message),
-        ("POST", requests.INVITATION_RECIPIENTS, recipients_body(F.col("recipients"))),
-        (
-            "POST",
-            requests.INVITATION_SCHEDULE,
-            json_object(scheduled_date=F.lit(api_time(send_at))),
-        ),
-    ]
-    steps = [
-        F.struct(
-            named(step=F.lit(step), method=F.lit(method), path=requests.path_of(route), body=body)
-        )
-        for step, (method, route, body) in enumerate(calls, start=1)
-    ]
-    return campaigns.fillna(CAMPAIGN_DEFAULTS).select("campaign_key", F.inline(F.array(*steps)))
+    schedule = json_object(scheduled_date=F.lit(api_time(send_at)))
 
+    def call(step: int, method: str, route: str, body: Column) -> Column:
+        path = requests.path_of(route)
+        return F.struct(named(step=F.lit(step), method=F.lit(method), path=path, body=body))
 
-def invitation_outbox_rows(calls: DataFrame) -> DataFrame:
-    """Outbox rows for the result of :func:`campaign_requests`."""
-    entity, method, path, body = map(F.col, ("campaign_key", "method", "path", "body"))
-    return calls.select(
-        requests.request("invitation", entity, method, path, body, step=F.col("step"))
+    calls = F.array(
+        call(1, "POST", requests.INVITATIONS, settings),
+        call(2, "PUT", requests.INVITATION_MESSAGE, message),
+        call(3, "POST", requests.INVITATION_RECIPIENTS, recipients_body(F.col("recipients"))),
+        call(4, "POST", requests.INVITATION_SCHEDULE, schedule),
     )
+    return campaigns.fillna(CAMPAIGN_DEFAULTS).select("campaign_key", F.inline(calls))
+
+
+def invitation_outbox_rows(calls: DataFrame) -> DataFrame:
+    """Outbox rows for :func:`campaign_requests`. A later run does not schedule a campaign again."""
+    call = map(F.col, ("campaign_key", "method", "path", "body"))
+    row = requests.request("invitation", *call, step=F.col("step"), once_per_entity=True)
+    return calls.select(row)
 
 
 def recipient_results(replies: DataFrame) -> DataFrame:

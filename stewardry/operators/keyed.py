@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.logic import holds
@@ -22,6 +22,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row, from which to select values that are given rather than read."""
+    return spark.range(1, numPartitions=1)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

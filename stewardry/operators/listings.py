@@ -1,10 +1,10 @@
 """What the parsed replies of an API pull say, and whether the pull is whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteInput
-from stewardry.functions.logic import holds
+from stewardry.functions.logic import any_of, holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.operators.keyed import latest, mark, only_in, stack
 from stewardry.sources.replies import is_success, reply_items, usable
@@ -27,9 +27,8 @@ def listed_surveys(replies: DataFrame) -> DataFrame:
 
 def child_pages(replies: DataFrame) -> DataFrame:
     """The replies about surveys that are still listed."""
-    return only_in(
-        replies.where(F.col("survey_id").isNotNull()), listed_surveys(replies), "survey_id"
-    )
+    about_a_survey = replies.where(F.col("survey_id").isNotNull())
+    return only_in(about_a_survey, listed_surveys(replies), "survey_id")
 
 
 def listed_responses(replies: DataFrame) -> DataFrame:
@@ -49,12 +48,11 @@ def listed_content(replies: DataFrame) -> DataFrame:
     What the server filtered on before answering is filled in, so the same rules judge both.
     """
 
-    def as_content(items: DataFrame, kind: str, *columns) -> DataFrame:
+    def as_content(items: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
         return items.select(F.col("id").alias("object_id"), F.lit(kind).alias("kind"), *columns)
 
-    survey, dashboard = (
-        F.col("survey_id").alias("parent_id"), F.lit("Dashboard").alias("report_type")
-    )
+    survey = F.col("survey_id").alias("parent_id")
+    dashboard = F.lit("Dashboard").alias("report_type")
     live, unused = F.lit(False).alias("deleted"), F.lit(False).alias("in_use")
     invitations = reply_items(child_pages(replies), "invitations")
     styles = reply_items(replies, "unused_styles")
@@ -68,12 +66,10 @@ def listed_content(replies: DataFrame) -> DataFrame:
 
 def listed_contacts(replies: DataFrame) -> DataFrame:
     """Per ``identity_key``, the ``contact_id`` and details that the contact list gave last."""
-    items = identified_items(replies, "contacts").select(
-        identity_key("id"), F.col("id").alias(
-            "contact_id"
-        ), *CONTACT_DETAILS, "reply_id", "item_pos"
-    )
-    return latest(items, "identity_key", ["reply_id", "item_pos"]).drop("reply_id", "item_pos")
+    items = identified_items(replies, "contacts")
+    name, order = F.col("id").alias("contact_id"), ["reply_id", "item_pos"]
+    contacts = items.select(identity_key("id"), name, *CONTACT_DETAILS, *order)
+    return latest(contacts, "identity_key", order).drop(*order)
 
 
 def reported_roles(replies: DataFrame) -> DataFrame:
@@ -110,12 +106,9 @@ def receipts(api_replies: DataFrame, *resources: str) -> DataFrame:
 
 def failed_calls(replies: DataFrame) -> DataFrame:
     """The unusable replies, with ``recovered``: whether the same call also has a usable one."""
-    is_identified = F.coalesce(
-        *[F.col(name).cast("string") for name in _CALL_PARAMETERS]
-    ).isNotNull()
-    calls = replies.withColumn(
-        "call", F.when(is_identified, F.struct("resource", *_CALL_PARAMETERS))
-    )
+    is_identified = any_of(F.col(name).isNotNull() for name in _CALL_PARAMETERS)
+    call = F.when(is_identified, F.struct("resource", *_CALL_PARAMETERS))
+    calls = replies.withColumn("call", call)
     failed = F.col("reason").isNotNull()
     return mark(calls.where(failed), calls.where(~failed), "call", "recovered").drop("call")
 
@@ -127,10 +120,9 @@ def listing_progress(replies: DataFrame) -> DataFrame:
     # The first gap is page 1 or follows a page that was asked for, so each reply names those too.
     asked = F.col("page_num").cast("long")
     answers = (page == asked) & F.col("entries").isNotNull()
+    named_pages = F.array_distinct(F.array(asked, asked + 1, F.lit(1)))
     pages = (
-        paged.select(
-            "*", F.explode(F.array_distinct(F.array(asked, asked + 1, F.lit(1)))).alias("page")
-        )
+        paged.withColumn("page", F.explode(named_pages))
         .groupBy("resource", "listing_id", "page")
         .agg(
             F.bool_or(page == asked).alias("asked"),
@@ -162,12 +154,8 @@ def require_whole_pull(replies: DataFrame) -> None:
 
     That includes pages that left no trace, within a listing or at its end.
     """
-    lost = (
-        failed_calls(replies)
-        .where(~F.col("recovered"))
-        .drop("body", "entries", "recovered")
-        .first()
-    )
+    unrecovered = failed_calls(replies).where(~F.col("recovered"))
+    lost = unrecovered.select("reply_id", "resource", "reason").first()
     if lost:
         raise IncompleteInput(f"no usable reply makes up for this one: {lost.asDict()}")
     broken = listing_progress(replies).where(~F.col("complete")).first()

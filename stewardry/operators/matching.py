@@ -13,7 +13,7 @@ from stewardry.functions.logic import each_named, holds, is_filled
 from stewardry.functions.names import address_key, name_key, strip_domain
 from stewardry.operators.content import of_kind
 from stewardry.operators.keyed import latest, lookup, only_in, stack
-from stewardry.sources.tables import TableSet
+from stewardry.schemas import TableSet
 from stewardry.storage import materialize
 
 # How much a match is worth if only one account has it.

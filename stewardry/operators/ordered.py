@@ -50,27 +50,21 @@ class _Slices:
             return rows.withColumn("_running", up_to(0, self._group, self._order, value))
 
         is_hot, piece = self.hot.include("_fingerprint"), [*self._group, "_slice"]
-        sliced = rows.select("*", self._fingerprint).withColumn(
-            "_slice", F.when(is_hot, let(self._place, self._cuts_passed))
-        )
-        # This has one row per cut and hot group at most, and the sample bounds both.
+        slice_number = F.when(is_hot, let(self._place, self._cuts_passed))
+        sliced = rows.select("*", self._fingerprint).withColumn("_slice", slice_number)
+        # A struct matches null groups too.
+        piece_key = F.struct(*piece).alias("_piece")
         carried = (
             sliced.where(is_hot)
             .groupBy(*piece)
             .agg(aggregate(value).alias("_total"))
-            .select(
-                named(
-                    _piece=F.struct(*piece),
-                    _before=up_to(-1, self._group, ["_slice"], F.col("_total")),
-                )
-            )
+            .select(piece_key, up_to(-1, self._group, ["_slice"], F.col("_total")).alias("_before"))
         )
         within, before = F.col("_within"), F.col("_before")
         running = F.when(before.isNull(), within).otherwise(combine(before, within))
+        # `carried` has at most one row per cut and one per hot group: under twice MAX_DRAWS.
         return (
-            sliced.select(
-                "*", *named(_piece=F.struct(*piece), _within=up_to(0, piece, self._order, value))
-            )
+            sliced.select("*", piece_key, up_to(0, piece, self._order, value).alias("_within"))
             .join(F.broadcast(carried), "_piece", "left")
             .select(*rows.columns, running.alias("_running"))
         )
@@ -145,7 +139,7 @@ def as_of_join(
     events = events.dropna(subset=[*keys, event_time])
 
     def timeline(occurrences: DataFrame) -> DataFrame:
-        # `_turn` has an event met before the rows of the same time; `_tie` lets those be divided.
+        # At equal times, `_turn` puts events ahead of rows, and `_tie` lets rows be divided.
         event = named(
             _time=F.col(event_time), _turn=F.lit(forward), _event=F.struct(event_time, *details)
         )

@@ -5,6 +5,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stewardry.functions.json_text import compact_json
 from stewardry.operators.keyed import named
 
 # Routes of the API. A name in braces is a column; a doubled brace stays in the path, for the
@@ -50,17 +51,21 @@ def request(
     *,
     step: Column | int = 1,
     body_folder: str | None = None,
+    once_per_entity: bool = False,
 ) -> list[Column]:
     """The columns of an outbox row. A sender delivers the rows in ascending ``step``.
 
-    ``body_folder`` stands in for a body that is too large for one row.
+    ``body_folder`` stands in for a body that is too large for one row. An outbox takes each
+    ``request_id`` once. That is a hash of the whole request, or with ``once_per_entity`` of all
+    but its body, for calls that must not be repeated even if a rerun words them differently.
     """
-    return named(
+    call = named(
         resource=F.lit(resource),
         entity_key=entity.cast("string"),
         step=F.lit(step),
         method=F.lit(method),
         path=path,
-        body=F.lit(body).cast("string"),
-        body_folder=F.lit(body_folder).cast("string"),
     )
+    content = named(body=F.lit(body).cast("string"), body_folder=F.lit(body_folder).cast("string"))
+    identity = F.struct(call if once_per_entity else call + content)
+    return [F.sha2(compact_json(identity), 256).alias("request_id"), *call, *content]

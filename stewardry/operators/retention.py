@@ -18,7 +18,7 @@ from stewardry.operators.rewrites import (
     soft_delete,
     update,
 )
-from stewardry.sources.tables import TableSet
+from stewardry.schemas import TableSet
 
 # Ids are gathered in runs of at most 2**12 neighbours before a survey's runs are put together.
 _ID_RUN_BITS = 12

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from stewardry import policy
 from stewardry.errors import UnknownRole
-from stewardry.functions.logic import each_label, holds
+from stewardry.functions.logic import each_label
 from stewardry.functions.names import identity_key, is_among, keys_of, name_key
 from stewardry.operators import requests
 from stewardry.operators.activity import ANY_WORK, WORK_TABLES, actions, people, recent_logins
-from stewardry.operators.keyed import lookup, mark, not_in, stack
+from stewardry.operators.keyed import lookup, mark, not_in, one_row, stack
 from stewardry.operators.rewrites import Rewrite
-from stewardry.sources.tables import TableSet
+from stewardry.schemas import TableSet
 
 ROLE_TABLES = ("identity_roles", "app_roles")
 REBUILD_TABLES = (*ROLE_TABLES, *WORK_TABLES, "login_activity")
@@ -91,9 +91,10 @@ def recent_contacts_by_status(
 
 def names_by_status(logins: DataFrame) -> DataFrame:
     """One ``user_name`` and ``is_admin`` per person in :func:`recent_contacts_by_status`."""
-    people_seen = logins.groupBy(identity_key("unique_identifier"), "is_admin")
-    return people_seen.agg(F.min("unique_identifier").alias("user_name")).select(
-        "user_name", "is_admin"
+    return (
+        logins.groupBy(identity_key("unique_identifier"), "is_admin")
+        .agg(F.min("unique_identifier").alias("user_name"))
+        .select("user_name", "is_admin")
     )
 
 
@@ -161,20 +162,18 @@ def target_standing(
     def has(source: str) -> Column:
         return F.bool_or(F.col("source") == source)
 
+    logins = recent_logins(tables["login_activity"], login_cutoff)
     seen = stack(
         evidence(tables["credentials"], "unique_identifier", "account"),
         evidence(actions(tables, ANY_WORK), "user_name", "work"),
-        evidence(
-            recent_logins(tables["login_activity"], login_cutoff), "unique_identifier", "login"
-        ),
+        evidence(logins, "unique_identifier", "login"),
     )
+    account_spelling = F.min(F.when(F.col("source") == "account", F.col("user_name")))
     return (
         seen.where(F.col("user_name").isNotNull())
         .groupBy(identity_key("user_name"))
         .agg(
-            F.coalesce(
-                F.min(F.when(F.col("source") == "account", F.col("user_name"))), F.min("user_name")
-            ).alias("user_name"),
+            F.coalesce(account_spelling, F.min("user_name")).alias("user_name"),
             has("account").alias("has_account"),
             (has("work") & has("login")).alias("qualifies"),
         )
@@ -206,9 +205,7 @@ def protected_identities(
 ) -> DataFrame:
     """The keys of the people from whom a rebuild takes no role."""
     spark = tables["identity_roles"].sparkSession
-    explicit = spark.range(0, 1, 1, 1).select(
-        F.explode(_role_keys(protected)).alias("identity_key")
-    )
+    explicit = one_row(spark).select(F.explode(_role_keys(protected)).alias("identity_key"))
     if not keep_existing_admins:
         return explicit
     admins = held_roles(tables).where(is_admin_role()).select("identity_key")
@@ -295,7 +292,7 @@ def apply_role_changes(identity_roles: DataFrame, changes: DataFrame) -> DataFra
     """The role table after the result of :func:`role_changes`."""
     # A struct compares null role ids as equal, so they can be revoked too.
     pair = F.struct(identity_key("unique_identifier"), "role_id")
-    is_grant = holds(F.col("change") == "grant")
+    is_grant = F.col("change") == "grant"
     revoked = changes.where(~is_grant).withColumn("_pair", pair)
     kept = not_in(identity_roles.withColumn("_pair", pair), revoked, "_pair").drop("_pair")
     return stack(kept, changes.where(is_grant).select("unique_identifier", "role_id"))

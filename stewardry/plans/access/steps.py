@@ -73,10 +73,8 @@ def inactive_contacts(
 ) -> DataFrame:
     """List the unprotected accounts that the activity audit does not credit after the cutoff."""
     tables = load_tables(spark, data_dir, *WORK_TABLES)
-    accounts, actors = activity.accounts(
-        tables["credentials"]
-    ), activity.actors_since(tables, cutoff)
-    return roles.inactive_contacts(accounts, actors, protected)
+    actors = activity.actors_since(tables, cutoff)
+    return roles.inactive_contacts(activity.accounts(tables["credentials"]), actors, protected)
 
 
 def protected_identities(

@@ -58,10 +58,8 @@ def audit_attribution_gap(
     work = activity.actions(load_tables(spark, data_dir, *WORK_TABLES), credits, cutoff)
     by_anyone = F.col("action") == activity.STYLE_EDITED_BY_ANYONE.action
     by_editor = (F.col("kind") == "style") & (F.col("action") == "modify")
-    as_creator, as_editor = F.count_if(by_anyone), F.count_if(by_editor)
-    verdict = F.when(as_creator == F.count("*"), "wrongly_credited").when(
-        as_editor == F.count("*"), "missed"
-    )
+    only_creator, only_editor = F.bool_and(by_anyone), F.bool_and(by_editor)
+    verdict = F.when(only_creator, "wrongly_credited").when(only_editor, "missed")
     return (
         work.where(F.col("user_name").isNotNull())
         .groupBy("identity_key")

@@ -105,12 +105,10 @@ def archive_exports(
     latest export is empty gets no file.
     """
     exports = load_table(spark, data_dir, "survey_exports")
-    newest = leaks.latest_findings(
-        exports, language, content=F.col("content")
-    ).where(is_filled("content"))
-    name = F.format_string(
-        "%d/survey_id=%d.json", F.pmod(F.hash("survey_id"), F.lit(shards)), "survey_id"
-    )
+    newest = leaks.latest_findings(exports, language, content=F.col("content"))
+    shard = F.pmod(F.hash("survey_id"), F.lit(shards))
+    name = F.format_string("%d/survey_id=%d.json", shard, "survey_id")
+    documents = newest.where(is_filled("content")).withColumn("name", name)
     with Run(spark, "archive_exports", output_dir) as run:
-        run.export("exports", newest.withColumn("name", name), write_documents)
+        run.export("exports", documents, write_documents)
     return load_export_files(spark, run.folder("exports"))

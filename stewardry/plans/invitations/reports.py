@@ -43,9 +43,10 @@ def group_recipient_lists(
     reachable = lookup(members, addresses, "identity_key", "inner", probe=False)
     recipients = materialize(reachable.select("group_id", "email").distinct())
     return cut_batches(recipients, "group_id", "email", batch_size).select(
-        "group_id", "batch_no", F.size("batch")
-        .alias("recipient_count"), F.col("batch")
-        .alias("emails")
+        "group_id",
+        "batch_no",
+        F.size("batch").alias("recipient_count"),
+        F.col("batch").alias("emails"),
     )
 
 
@@ -58,11 +59,8 @@ def recipient_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir, "campaigns", "api_replies")
     campaigns = tables["campaigns"]
     replies = usable(parse_replies(tables["api_replies"], "recipient_results"), "recipient_results")
-    newest = latest(
-        replies.select("campaign_key", "reply_id", "resource", "entries"),
-        "campaign_key",
-        "reply_id",
-    )
+    replies = replies.select("campaign_key", "reply_id", "resource", "entries")
+    newest = latest(replies, "campaign_key", "reply_id")
     mentions = stack(
         campaigns.select(
             "campaign_key", F.explode("recipients").alias("email"), F.lit(True).alias("sent")

@@ -13,10 +13,12 @@ from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
 from stewardry.functions.dates import as_utc
 from stewardry.operators import content, identity, retention, roles
+from stewardry.operators.keyed import named, one_row
 from stewardry.operators.rewrites import Rewrite
 from stewardry.plans.run import Run
+from stewardry.schemas import TableSet
 from stewardry.sinks.snapshots import Draft, Snapshot, open_snapshot
-from stewardry.sources.tables import Tables, TableSet, load_tables, small_table
+from stewardry.sources.tables import Tables, load_tables
 
 INPUTS = (*roles.REBUILD_TABLES, "identity_links", "responses", "response_answers")
 
@@ -69,12 +71,15 @@ def governance_run(
             totals = _rehearse(stages(run_time), tables)
         else:
             snapshot = _begin_or_resume(tables.snapshot, run.output_dir, settings, run_time)
-            totals = _carry_out(
-                stages(datetime.fromisoformat(snapshot.notes["run_time"])), snapshot
-            )
+            first_run_time = datetime.fromisoformat(snapshot.notes["run_time"])
+            totals = _carry_out(stages(first_run_time), snapshot)
         run.report(**totals)
-    rows = [(job, measure, total) for job in totals for measure, total in totals[job].items()]
-    return small_table(spark, rows, "job string, measure string, total bigint")
+    rows = [
+        F.struct(named(job=F.lit(job), measure=F.lit(measure), total=F.lit(total).cast("long")))
+        for job, measures in totals.items()
+        for measure, total in measures.items()
+    ]
+    return one_row(spark).select(F.inline(F.array(*rows)))
 
 
 def _stages(
@@ -139,12 +144,8 @@ def _carry_out(stages: Sequence[Stage], snapshot: Snapshot) -> Totals:
         if stage.job in snapshot.notes["finished"]:
             continue
         rewrite, draft = stage.plan(tables), Draft(snapshot)
-        totals, _ = together(
-            snapshot.spark, [
-                partial(stage.totals, rewrite),
-                partial(draft.write_all, rewrite.tables),
-            ]
-        )
+        count, write = partial(stage.totals, rewrite), partial(draft.write_all, rewrite.tables)
+        totals, _ = together(snapshot.spark, [count, write])
         finished = {**snapshot.notes["finished"], stage.job: totals}
         snapshot = draft.commit({**snapshot.notes, "finished": finished})
         tables = {**tables, **Tables(snapshot, *rewrite.tables)}

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stewardry import policy
 from stewardry.functions.dates import as_utc, is_before
-from stewardry.functions.logic import each_label, is_live
+from stewardry.functions.logic import any_of, each_label, is_live
 from stewardry.functions.names import identity_key
 from stewardry.functions.sketches import sketch_of_names
 from stewardry.operators.content import of_kind
-from stewardry.operators.keyed import by_survey_and_total, lookup, named, stack
+from stewardry.operators.keyed import by_survey_and_total, lookup, named, one_row, stack
 from stewardry.operators.retention import expired_responses, is_expired, with_answer_count
 from stewardry.sources.tables import load_table, load_tables
 
@@ -29,6 +29,7 @@ def retention_counts(
     """Count, per survey and in total, the responses that exist, are old and would be deleted."""
     tables = load_tables(spark, data_dir, "responses", "response_answers")
     live_answers = tables["response_answers"].where(is_live())
+    expiring_answers = F.when(is_expired(cutoff), F.col("answers")).otherwise(0)
     per_survey = (
         with_answer_count(tables["responses"], live_answers, "answers")
         .groupBy("survey_id")
@@ -37,9 +38,7 @@ def retention_counts(
             F.count("*").alias("all_responses"),
             F.count_if(is_before("last_edit", cutoff)).alias("old_responses"),
             F.count_if(is_expired(cutoff)).alias("expiring_responses"),
-            F.sum(
-                F.when(is_expired(cutoff), F.col("answers")).otherwise(0)
-            ).alias("expiring_answers"),
+            F.sum(expiring_answers).alias("expiring_answers"),
         )
     )
     total = per_survey.agg(*[_sum(name) for name in per_survey.columns if name != "survey_id"])
@@ -62,40 +61,39 @@ def retention_cutoff_sweep(
     first, last = F.trunc(F.lit(first_month), "month"), F.trunc(F.lit(last_month), "month")
     next_month = F.add_months(F.trunc(F.col("last_edit").cast("date"), "month"), 1)
     reached_at = F.when(next_month.isNotNull(), F.greatest(next_month, first))
-    live = tables["responses"].where(is_live()).withColumn("since", reached_at)
-
-    one = F.lit(1)
-    responses = with_answer_count(
-        live, tables["response_answers"].where(is_live()), "expired_answers"
+    responses = tables["responses"].where(is_live()).withColumn("since", reached_at)
+    losses = stack(
+        _first_losses(responses, tables["response_answers"].where(is_live())),
+        # A row without counts, so that the cutoffs before the oldest response are listed too.
+        one_row(spark).select(first.alias("since")),
     )
-    surveys = (
-        live.where(F.col("survey_id").isNotNull())
+    sums = [_sum(name) for name in losses.columns if name != "since"]
+    per_month = losses.where(F.col("since") <= last).groupBy("since").agg(*sums)
+    later_cutoffs = F.sequence("since", last, F.make_ym_interval(months=F.lit(1)))
+    return per_month.withColumn("cutoff", F.explode(later_cutoffs)).groupBy("cutoff").agg(*sums)
+
+
+def _first_losses(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """What each response, survey and respondent adds to the sweep's counts, and ``since`` when."""
+    one, first_hit = F.lit(1), F.min("since").alias("since")
+    per_response = with_answer_count(responses, answers, "expired_answers")
+    all_expire = F.count("since") == F.count("*")
+    per_survey = (
+        responses.where(F.col("survey_id").isNotNull())
         .groupBy("survey_id")
-        .agg(
-            F.array(
-                F.min("since"), F.when(F.count("since") == F.count("*"), F.max("since"))
-            ).alias("span")
-        )
-        .select(F.posexplode("span").alias("is_end", "since"))
+        .agg(first_hit, F.when(all_expire, F.max("since")).alias("emptied_since"))
     )
-    respondents = live.where(F.col("unique_identifier").isNotNull()).groupBy(
-        identity_key("unique_identifier")
+    per_respondent = (
+        responses.where(F.col("unique_identifier").isNotNull())
+        .groupBy(identity_key("unique_identifier"))
+        .agg(first_hit)
     )
-    additions = stack(
-        responses.select("since", one.alias("expired_responses"), "expired_answers"),
-        surveys.select(
-            "since", *named(surveys_affected=1 - F.col("is_end"), surveys_emptied=F.col("is_end"))
-        ),
-        respondents.agg(F.min("since").alias("since")).select(
-            "since", one.alias("respondents_affected")
-        ),
-        # A row without counts, so that the cutoffs before the oldest response are listed too.
-        spark.range(0, 1, 1, 1).select(first.alias("since")),
+    return stack(
+        per_response.select("since", one.alias("expired_responses"), "expired_answers"),
+        per_survey.select("since", one.alias("surveys_affected")),
+        per_survey.select(F.col("emptied_since").alias("since"), one.alias("surveys_emptied")),
+        per_respondent.select("since", one.alias("respondents_affected")),
     )
-    sums = [_sum(name) for name in additions.columns if name != "since"]
-    later_cutoffs = F.explode(F.sequence("since", last, F.make_ym_interval(months=one)))
-    per_month = additions.where(F.col("since") <= last).groupBy("since").agg(*sums)
-    return per_month.withColumn("cutoff", later_cutoffs).groupBy("cutoff").agg(*sums)
 
 
 def deletion_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,36 +102,35 @@ def deletion_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``entity_id`` is the answer or response at fault, and ``parent_id`` what it claims to belong to.
     """
     tables = load_tables(spark, data_dir, "content_objects", "responses", "response_answers")
-    responses, surveys = tables["responses"], of_kind(tables["content_objects"], "survey")
-    parent_live, stamped = F.col("parent_live"), F.col("deleted_date").isNotNull()
+    answers, responses = tables["response_answers"], tables["responses"]
+    surveys = of_kind(tables["content_objects"], "survey").withColumnRenamed(
+        "object_id", "survey_id"
+    )
+    live, parent_live, stamped = is_live(), F.col("parent_live"), F.col("deleted_date").isNotNull()
+    answer_faults = {
+        "live_answer_of_deleted_response": live & ~parent_live,
+        "answer_without_response": parent_live.isNull(),
+    }
+    response_faults = {
+        "live_response_of_deleted_survey": live & ~parent_live,
+        "response_without_survey": parent_live.isNull(),
+        "deleted_without_stamp": ~live & ~stamped,
+        "stamped_but_live": live & stamped,
+    }
+    return stack(
+        _findings(answers, "answer_id", responses, "response_id", answer_faults),
+        _findings(responses, "response_id", surveys, "survey_id", response_faults),
+    )
 
-    def audit(rows: DataFrame, parents: DataFrame, findings: dict[str, Column]) -> DataFrame:
-        checked = lookup(
-            rows, parents.select("parent_id", is_live().alias("parent_live")), "parent_id"
-        )
-        return checked.select(each_label(findings).alias("finding"), "entity_id", "parent_id")
 
-    return stack(
-        audit(
-            tables["response_answers"].withColumnsRenamed(
-                {"answer_id": "entity_id", "response_id": "parent_id"}
-            ),
-            responses.withColumnRenamed("response_id", "parent_id"),
-            {
-                "live_answer_of_deleted_response": is_live() & ~parent_live,
-                "answer_without_response": parent_live.isNull(),
-            },
-        ),
-        audit(
-            responses.withColumnsRenamed({"response_id": "entity_id", "survey_id": "parent_id"}),
-            surveys.select(F.col("object_id").alias("parent_id"), "deleted"),
-            {
-                "live_response_of_deleted_survey": is_live() & ~parent_live,
-                "response_without_survey": parent_live.isNull(),
-                "deleted_without_stamp": ~is_live() & ~stamped,
-                "stamped_but_live": is_live() & stamped,
-            },
-        ),
+def _findings(
+    rows: DataFrame, key: str, parents: DataFrame, parent_key: str, faults: dict[str, Column]
+) -> DataFrame:
+    """One row per fault of each row. Faults see ``parent_live``, which is null for an orphan."""
+    states = parents.select(parent_key, is_live().alias("parent_live"))
+    faulty = lookup(rows, states, parent_key).where(any_of(faults.values()))
+    return faulty.select(
+        named(finding=each_label(faults), entity_id=F.col(key), parent_id=F.col(parent_key))
     )
 
 

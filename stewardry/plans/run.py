@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from stewardry import storage
 from stewardry.operators.listings import require_whole_pull
+from stewardry.schemas import TableSet
 from stewardry.sinks.outbox import write_outbox
 from stewardry.sinks.snapshots import Snapshot, write_snapshot
 from stewardry.sources.replies import parse_replies, unusable
-from stewardry.sources.tables import TableSet
 
 log = logging.getLogger("stewardry")
 

@@ -1,6 +1,6 @@
 """Declared schemas of the platform's tables, and the check that inputs must pass."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from stewardry.errors import SchemaMismatch
 from stewardry.functions.dates import utc_wall_time
 
+# Tables by their declared names.
+TableSet = Mapping[str, DataFrame]
+
 TEXT = T.StringType()
 ID = T.LongType()
 NUMBER = T.IntegerType()

@@ -38,14 +38,11 @@ def write_id_lists(names: DataFrame, folder: str) -> None:
 
 def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`write_id_lists` wrote."""
-    return stack(
-        *[
-            spark.read.text(f"{folder}/{list_name}", lineSep="\n").withColumn(
-                "is_admin", F.lit(is_admin)
-            )
-            for list_name, is_admin in ID_LISTS.items()
-        ]
-    ).withColumnRenamed("value", "user_name")
+    lists = [
+        spark.read.text(f"{folder}/{name}", lineSep="\n").withColumn("is_admin", F.lit(is_admin))
+        for name, is_admin in ID_LISTS.items()
+    ]
+    return stack(*lists).withColumnRenamed("value", "user_name")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -12,6 +12,7 @@ from stewardry.operators.keyed import stack
 from stewardry.schemas import NUMBER, TEXT, record
 
 REQUEST = record(
+    request_id=TEXT,
     resource=TEXT,
     entity_key=TEXT,
     step=NUMBER,
@@ -20,18 +21,14 @@ REQUEST = record(
     body=TEXT,
     body_folder=TEXT,
 )
-STORED_REQUEST = record(request_id=TEXT, **{field.name: field.dataType for field in REQUEST})
 
 
 def write_outbox(requests: DataFrame, folder: str) -> None:
     """Add those of the distinct ``requests`` that the outbox does not hold yet.
 
-    ``request_id`` is a hash of the whole request, so a job that is run again after a stop fills
-    in what is missing and repeats nothing.
+    A job that is run again after a stop thus fills in what is missing and repeats nothing.
     """
-    spark = requests.sparkSession
-    request_id = F.sha2(compact_json(F.struct(*REQUEST.names)), 256)
-    new = requests.select(request_id.alias("request_id"), *REQUEST.names)
+    spark, new = requests.sparkSession, requests.select(*REQUEST.names)
     if storage.exists(spark, folder):
         new = new.join(read_outbox(spark, folder).select("request_id"), "request_id", "left_anti")
     new.write.json(f"{folder}/{storage.unique_name()}")
@@ -39,7 +36,7 @@ def write_outbox(requests: DataFrame, folder: str) -> None:
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """All requests in an outbox. A damaged line is an error."""
-    reader = spark.read.schema(STORED_REQUEST).options(**READ_OPTIONS)
+    reader = spark.read.schema(REQUEST).options(**READ_OPTIONS)
     return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
 
 

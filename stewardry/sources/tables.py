@@ -1,17 +1,13 @@
 """The platform's tables, read from a data folder and checked against their declared schemas."""
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stewardry.concurrency import together
 from stewardry.schemas import conform
 from stewardry.sinks.snapshots import Snapshot, open_snapshot
 
-TableSet = Mapping[str, DataFrame]
-
 
 class Tables(dict[str, DataFrame]):
     """Checked tables by name, all from the same ``snapshot``."""
@@ -37,9 +33,3 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open and check a single table of a data folder."""
     return load_tables(spark, data_dir, name)[name]
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A handful of figures as a DataFrame of literals, which needs no Python worker to be read."""
-    literals = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))

@@ -44,9 +44,8 @@ def _merge_overlay(rows: DataFrame) -> DataFrame:
 
 def _merge_last_logins(rows: DataFrame) -> DataFrame:
     return rows.groupBy("identity_key").agg(
-        F.max("last_login")
-        .alias("last_login"), F.max_by("qualifies", "last_login")
-        .alias("qualifies")
+        F.max("last_login").alias("last_login"),
+        F.max_by("qualifies", "last_login").alias("qualifies"),
     )
 
 
@@ -193,15 +192,14 @@ def stream_daily_logins(
 
     def absorb(batch: DataFrame, store: Store) -> None:
         dated = activity.keyed_logins(batch).withColumn("day", F.col("last_login").cast("date"))
-        logins = store.first_seen(
-            "seen_logins", dated, ["identity_key", "last_login"]
-        ).drop("last_login")
-        visits = store.first_seen("seen_visits", logins, ["identity_key"])
-        news = stack(
-            logins.withColumn("logins", F.lit(1)), visits.withColumn("identities", F.lit(1))
+        logins = store.first_seen("seen_logins", dated, ["identity_key", "last_login"])
+        visits = store.first_seen("seen_visits", logins.drop("last_login"), ["identity_key"])
+        one = F.lit(1)
+        news = stack(logins.withColumn("logins", one), visits.withColumn("identities", one))
+        counts = roles.classify_admins(news, tables).select(
+            F.col("day").alias("login_day"), "is_admin", "logins", "identities"
         )
-        counts = roles.classify_admins(news, tables).withColumnRenamed("day", "login_day")
-        store.upsert(DAILY_LOGINS, counts.drop("identity_key").fillna(0))
+        store.upsert(DAILY_LOGINS, counts.fillna(0))
 
     return feed.fold(feed.rows, absorb).read(DAILY_LOGINS)
 
@@ -226,9 +224,8 @@ def stream_email_alerts(
         "export_id",
         F.pmod(F.hash("export_id"), F.lit(ALERT_LANES)).alias("lane"),
     )
-    alerts = found.dropDuplicates(["survey_id", "email", "lane"]).dropDuplicates(
-        ["survey_id", "email"]
-    )
+    alert_key = ["survey_id", "email"]
+    alerts = found.dropDuplicates([*alert_key, "lane"]).dropDuplicates(alert_key)
     return feed.append(alerts.drop("lane").withColumn("edit_url", edit_url(server)), "alerts")
 
 
@@ -244,10 +241,9 @@ def stream_recipient_warnings(
             "campaign_key", F.lit(1).alias("replies"), F.col("received_at").alias("last_reply")
         )
         per_entry = invitations.recipient_results(replies).select(
-            "campaign_key", F.lit(1)
-            .alias("entries"), F.col("rejected")
-            .cast("int")
-            .alias("warnings")
+            "campaign_key",
+            F.lit(1).alias("entries"),
+            F.col("rejected").cast("int").alias("warnings"),
         )
         store.upsert(WARNING_TOTALS, stack(per_reply, per_entry).fillna(0))
 

@@ -1,4 +1,4 @@
-"""Random tables that keep only the promises about keys. All names and addresses are made up.
+"""Random tables in which only the ids can be relied on. Names and addresses are made up.
 
 Values come from small pools, so rows collide in every way that matters: any optional column may
 be null, rows repeat, times tie or sit on a cutoff, and one value fills a third of each key column.
@@ -11,10 +11,15 @@ from random import Random
 from stewardry import policy
 from tests.support import ROLE_IDS, at
 
-ODD_NAMES = [
-    *("admin", "Admin ", "CORP\\admin", "", "  ", "CORP\\", "LAB\\ ", "\\eve", " lead", "o'neil"),
-    *('say "hi", ok', "50%", "a/b", "Émile", "éMILE ", "CORP\\Жд", "x" * 300, "😀", "￮", "A\\😀"),
-]
+
+def _pool(values: str) -> list[str]:
+    return values.split("|")
+
+
+ODD_NAMES = _pool(
+    r"admin|Admin |CORP\admin||  |CORP\|LAB\ |\eve| lead|o'neil|"
+    rf'say "hi", ok|50%|a/b|Émile|éMILE |CORP\Жд|{"x" * 300}|😀|￮|A\😀'
+)
 NAMES = ODD_NAMES + [
     f"{prefix}{stem}{number}{suffix}"
     for number in range(24)
@@ -26,98 +31,36 @@ NAMES = ODD_NAMES + [
     ]
     if prefix or number % 4
 ]
-ADDRESSES = [
-    *(
-        "desk@example.org",
-        " Desk@Example.org ",
-        "",
-        " ",
-        "broken",
-        'quo"te\\@example.org',
-        "tab\t@x.org",
-    ),
-    *("ü😀@example.org", "￮@example.org", "😀@example.org"),
-    *[f"user{number}@example.org" for number in range(400)],
-]
+ADDRESSES = _pool(
+    'desk@example.org| Desk@Example.org || |broken|quo"te\\@example.org|tab\t@x.org|'
+    "ü😀@example.org|￮@example.org|😀@example.org"
+) + [f"user{number}@example.org" for number in range(400)]
+# The default cutoffs, a day and a week after one of them, and both changes of daylight saving.
 EDGES = [
-    *(policy.RESPONSE_CUTOFF, policy.CONTENT_CUTOFF, policy.ACTIVITY_CUTOFF, policy.LOGIN_CUTOFF),
-    *(policy.ADMIN_LOGIN_CUTOFF, at("2024-05-02"), at("2024-05-15T03:00"), at("2024-01-02")),
-    *(at("2024-01-08"), at("2023-03-12T02:30"), at("2023-11-05T01:30"), at("2021-01-01")),
-]
-TEXT_PIECES = [
-    *(
-        "a@x.org",
-        "A@X.org",
-        "b.c+d@Mail.Example.COM",
-        "x@y.z",
-        "@@Name",
-        "one@a.org2@b.org",
-        "😀",
-        "é",
-    ),
-    *(
-        "\n",
-        "\t",
-        " ",
-        " ",
-        " ",
-        '"',
-        "\\",
-        ".",
-        "Confidential",
-        "CONFIDENTIALconfidential",
-        "(draft)",
-    ),
-    *("internal use only", "internal  use only", "CONFİDENTIAL", "q" * 3000),
-]
-AGENTS = [
-    *(
-        "Fox/1 (Linux; x64)",
-        "fox/1 (linux; x64)",
-        "Fox/2 ( Phone 3 ) MOBILE",
-        "Fox/3 (; a) (b)",
-        "Fox/4 (open",
-    ),
-    *("no brackets", "Fox/5 ((twice) mobile", "", " "),
-]
-QUESTIONS = ["userAgent", "useragent", "userAgent ", "screen", "comment", ""]
-KINDS = [
-    *(
-        "survey",
-        "survey",
-        "invitation",
-        "invitation",
-        "report",
-        "style",
-        "style",
-        "group",
-        "folder",
-        "folder",
-    ),
-    *(
-        "panel",
-        "content_folder",
-        "content_item",
-        "response_template",
-        "appearance_preset",
-        "Survey",
-    ),
+    at(moment)
+    for moment in _pool(
+        "2023-01-01|2023-06-24|2024-01-01|2023-12-16|2024-05-23|2024-05-02|2024-05-15T03:00|"
+        "2024-01-02|2024-01-08|2023-03-12T02:30|2023-11-05T01:30|2021-01-01"
+    )
 ]
-LINK_KINDS = ["group_member", "invitation_recipient", "access_entry", "user_panel", "custom_field"]
+TEXT_PIECES = _pool(
+    'a@x.org|A@X.org|b.c+d@Mail.Example.COM|x@y.z|@@Name|one@a.org2@b.org|😀|é|\n|\t| | | |"|\\|.|'
+    "Confidential|CONFIDENTIALconfidential|(draft)|internal use only|internal  use only|"
+    f"CONFİDENTIAL|{'q' * 3000}"
+)
+AGENTS = _pool(
+    "Fox/1 (Linux; x64)|fox/1 (linux; x64)|Fox/2 ( Phone 3 ) MOBILE|Fox/3 (; a) (b)|Fox/4 (open|"
+    "no brackets|Fox/5 ((twice) mobile|| "
+)
+QUESTIONS = _pool("userAgent|useragent|userAgent |screen|comment|")
+KINDS = _pool(
+    "survey|survey|invitation|invitation|report|style|style|group|folder|folder|panel|"
+    "content_folder|content_item|response_template|appearance_preset|Survey"
+)
+LINK_KINDS = _pool("group_member|invitation_recipient|access_entry|user_panel|custom_field")
 ROLE_SPELLINGS = [*ROLE_IDS, "survey EDITOR ", "respondent", "Unknown"]
 # Deliberately corrupted bodies.
-BAD_BODIES = [
-    "",
-    " ",
-    "<html>",
-    "null",
-    "7",
-    '{"items":null}',
-    '{"items":{}}',
-    '{"error":1}',
-    "[]",
-    '{"items":[]}',
-]
+BAD_BODIES = _pool('| |<html>|null|7|{"items":null}|{"items":{}}|{"error":1}|[]|{"items":[]}')
 
 
 class _Dice(Random):
@@ -294,21 +237,17 @@ def _campaign(dice: _Dice, campaign_key: int) -> tuple:
     }
     recipients = [dice.pick(ADDRESSES[:30]) for _ in range(dice.choice([0, 1, 7, 100, 101, 250]))]
     return (
-        *(
-            campaign_key,
-            dice.pick([7, 8]),
-            dice.maybe(dice.text()),
-            dice.pick(NAMES),
-            dice.flag(),
-            dice.flag(),
-        ),
-        *(
-            dice.pick([0, 24]),
-            dice.pick([5, 2**40]),
-            dice.pick([9]),
-            dice.maybe(message),
-            dice.maybe(recipients),
-        ),
+        campaign_key,
+        dice.pick([7, 8]),
+        dice.maybe(dice.text()),
+        dice.pick(NAMES),
+        dice.flag(),
+        dice.flag(),
+        dice.pick([0, 24]),
+        dice.pick([5, 2**40]),
+        dice.pick([9]),
+        dice.maybe(message),
+        dice.maybe(recipients),
     )
 
 
@@ -356,22 +295,16 @@ def _reply(dice: _Dice, reply_id: int, surveys: list[int], response_ids: list[in
         )
         if dice.random() < 0.25:
             body = dice.pick([body[:-1], body + " x", body * 2, *BAD_BODIES])
+    about_survey = resource in ("responses", "invitations", "bulk_delete")
+    about_contact = resource in ("contact_roles", "role_update", "group_member")
     return {
         "reply_id": reply_id,
         "resource": resource,
         "listing_id": dice.pick(range(30)),
         "page_num": dice.pick([1, 1, 2, 2, 3, 0, -1, 2**31 - 1]),
-        "survey_id": dice.pick(surveys) if resource in (
-            "responses",
-            "invitations",
-            "bulk_delete",
-        ) else None,
+        "survey_id": dice.pick(surveys) if about_survey else None,
         "campaign_key": dice.pick(range(35)) if resource == "recipient_results" else None,
-        "contact_id": dice.pick(NAMES) if resource in (
-            "contact_roles",
-            "role_update",
-            "group_member",
-        ) else None,
+        "contact_id": dice.pick(NAMES) if about_contact else None,
         "http_status": dice.pick([200] * 12 + [204, 299, 300, 500], 0.04),
         "received_at": dice.time(0),
         "body": body,

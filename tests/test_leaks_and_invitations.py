@@ -13,7 +13,7 @@ from stewardry.plans.invitations.reports import recipient_batches
 from stewardry.plans.leaks.jobs import email_leak_audit
 from stewardry.plans.leaks.reports import decoded_email_scan, find_emails, survey_text_search
 from stewardry.sources.tables import load_table
-from tests.support import ask, at, bag, figures, json_lines, page, reply, run_output
+from tests.support import ask, at, bag, figures, json_lines, page, queued, reply, run_output
 
 
 def export(export_id, content, survey_id=1):
@@ -104,6 +104,13 @@ def test_a_campaign_becomes_four_ordered_requests(spark, data, out):
     assert figures(out)["without_survey"] == 1
 
 
+def test_a_later_rerun_does_not_send_a_campaign_twice(spark, data, out):
+    folder = data(campaigns=[(1, 30)])
+    for run_time in (at("2024-06-01"), at("2024-06-02")):
+        invitation_campaigns(spark, folder, run_time=run_time, output_dir=out)
+    assert queued(out, "step") == [(1,), (2,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("size", [1, 7, 2**31 - 1])
 def test_a_campaigns_batches_give_its_list_back(spark, messy_dir, size):
     joined = {}
