@@ -10,13 +10,31 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from stewardry import storage
 from stewardry.catalog import Job, all_jobs, purpose
-from stewardry.errors import StewardryError
+from stewardry.errors import InvalidSetting, StewardryError
 from stewardry.session import build_session
-from stewardry.storage import scratch_scope, write_and_read
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
+# Help for the settings that many jobs share. A job's own description explains its others.
+_MEANINGS = {
+    "cutoff": "the time before which data is old, or after which work is recent",
+    "login_cutoff": "the time after which a login is recent",
+    "run_time": "the time with which changes are stamped",
+    "protected": "user names whose roles stay as they are",
+    "remaining_roles": "the roles that demoted people are left with",
+    "credit_style_editors": "credit the edit of a style to its editor, not its creator",
+    "kinds": "the kinds of content to delete",
+    "language": "the language code of the exports to read",
+    "server": "the platform's address, for links",
+    "strict": "stop before any write if a page is missing or unusable",
+    "output_dir": "where to write; give the same folder again to resume",
+    "preview": "show what would happen and write nothing",
+    "files_per_batch": "the most files that one batch takes in",
+    "every_seconds": "keep running, and look for new files this often",
+}
+
 
 class _Pairs(argparse.Action):
     """Gathers ``KEY=VALUE`` arguments into a dictionary."""
@@ -42,16 +60,17 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     if kind is bool:
         how: dict[str, Any] = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
-        how = {"nargs": "*", "type": get_args(kind)[0]}
+        how = {"nargs": "+", "type": get_args(kind)[0]}
     elif get_origin(kind) is Mapping:
-        how = {"nargs": "*", "action": _Pairs, "metavar": "KEY=VALUE"}
+        how = {"nargs": "+", "action": _Pairs, "metavar": "KEY=VALUE"}
     else:
         how = {"type": _PARSERS.get(kind, kind)}
-    shown = "%(default)s"
+    shown = " ".join(map(repr, default)) if isinstance(default, tuple) else default
     if setting.name == "run_time":
         default, shown = datetime.now(UTC), "now"
+    meaning = _MEANINGS.get(setting.name, "") + (f" (default: {shown})" if shown else "")
     flag = "--" + setting.name.replace("_", "-")
-    parser.add_argument(flag, default=default, help=f"default: {shown}", **how)
+    parser.add_argument(flag, default=default, help=meaning.replace("%", "%%"), **how)
 
 
 def _value(arguments: argparse.Namespace, setting: inspect.Parameter) -> Any:
@@ -86,20 +105,31 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("stewardry").setLevel(logging.INFO)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     job = arguments.job
     settings = {setting.name: _value(arguments, setting) for setting in _settings(job)}
-    spark = build_session(f"stewardry {job.__name__}")
+    if "output_dir" in settings and not (settings["output_dir"] or settings.get("preview")):
+        parser.error(f"{job.__name__} writes, so it needs --output-dir")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stewardry").setLevel(logging.INFO)
     try:
-        with scratch_scope(spark):
-            result = job(spark, arguments.location, **settings)
-            if arguments.save:
-                result = write_and_read(result, arguments.save)
-            if arguments.show:
-                result.show(arguments.show, truncate=80)
+        _run(job, arguments, settings)
     except StewardryError as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 130
     return 0
+
+
+def _run(job: Job, arguments: argparse.Namespace, settings: Mapping[str, Any]) -> None:
+    spark = build_session(f"stewardry {job.__name__}")
+    if arguments.save and storage.exists(spark, arguments.save):
+        raise InvalidSetting(f"--save needs a new folder, but {arguments.save} exists")
+    with storage.scratch_scope(spark):
+        result = job(spark, arguments.location, **settings)
+        if arguments.save:
+            result = storage.write_and_read(result, arguments.save)
+        if arguments.show:
+            result.show(arguments.show, truncate=80)

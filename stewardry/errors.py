@@ -5,6 +5,14 @@ class StewardryError(Exception):
     """Base class of the errors raised by this library."""
 
 
+class InvalidSetting(StewardryError, ValueError):
+    """A job was given a setting that makes no sense."""
+
+
+class MissingTable(StewardryError):
+    """A data folder lacks a table that the job reads."""
+
+
 class SchemaMismatch(StewardryError):
     """An input lacks a declared column, or holds it with an incompatible type."""
 

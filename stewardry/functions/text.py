@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stewardry.errors import InvalidSetting
+
 # What the leak scans take for an email address.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
@@ -54,5 +56,5 @@ def is_address(text: Column) -> Column:
 def phrase_pattern(phrase: str) -> str:
     """A pattern for ``phrase`` as literal text that ignores the case of ASCII letters only."""
     if not phrase:
-        raise ValueError("a search term must not be empty")
+        raise InvalidSetting("a search term must not be empty")
     return r"(?i)\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E"

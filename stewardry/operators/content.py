@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.errors import InvalidSetting
 from stewardry.functions.dates import is_before
 from stewardry.functions.logic import any_of, is_live
 from stewardry.operators import requests
@@ -56,7 +57,7 @@ KINDS = tuple(rule.kind for rule in RULES)
 def rules_for(kinds: Sequence[str]) -> list[RetentionRule]:
     """The rules of the given kinds. A misspelt kind is an error rather than a silent skip."""
     if unknown := set(kinds) - set(KINDS):
-        raise ValueError(f"no retention rule for {sorted(unknown)}; choose among {KINDS}")
+        raise InvalidSetting(f"no retention rule for {sorted(unknown)}; choose among {KINDS}")
     return [rule for rule in RULES if rule.kind in kinds]
 
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.functions.logic import is_filled
+from stewardry.errors import InvalidSetting
+from stewardry.functions.json_text import decoded_strings, is_well_formed
+from stewardry.functions.logic import each_named, is_filled
 from stewardry.functions.text import (
     EMAIL_PATTERN,
     distinct_addresses,
@@ -16,14 +18,15 @@ from stewardry.functions.text import (
 from stewardry.operators.keyed import latest, named, with_costly
 from stewardry.operators.ordered import as_of_join, number_rows
 from stewardry.operators.requests import edit_url
+from stewardry.operators.skew import use_idle_cores
 from stewardry.storage import materialize
 
 _EXPORT_ORDER = ("exported_at", "export_id")
 
 
 def in_language(exports: DataFrame, language: str) -> DataFrame:
-    """The exports with exactly this language code."""
-    return exports.where(F.col("language_code") == language)
+    """The exports with exactly this language code, ready to be scanned."""
+    return use_idle_cores(exports.where(F.col("language_code") == language))
 
 
 def latest_findings(exports: DataFrame, language: str, **findings: Column) -> DataFrame:
@@ -48,9 +51,7 @@ def find_emails(exports: DataFrame, pattern: str = EMAIL_PATTERN) -> DataFrame:
     ``pattern`` is a Java regular expression that does not match the empty text.
     """
     content = F.col("content")
-    scanned = with_costly(
-        exports.select("export_id", "survey_id", content), email=matches(content, pattern)
-    )
+    scanned = with_costly(use_idle_cores(exports), email=matches(content, pattern))
     skipped = F.transform(gaps(content, pattern), lambda gap: F.length(gap)).alias("skipped")
     found = (
         scanned.where(F.size("email") > 0)
@@ -85,10 +86,29 @@ def email_summary(scanned: DataFrame, server: str) -> DataFrame:
     )
 
 
+def compare_decoded(exports: DataFrame) -> DataFrame:
+    """The addresses of each well-formed export, and whether its raw or decoded text has them."""
+    content, raw, decoded = F.col("content"), F.col("raw"), F.col("decoded")
+    candidates = exports.where(content.contains("@") | content.contains("\\u0040"))
+    checked = with_costly(use_idle_cores(candidates), well_formed=is_well_formed(content))
+    scanned = with_costly(
+        checked.where(F.col("well_formed")),
+        raw=distinct_addresses(content),
+        decoded=distinct_addresses(F.array_join(decoded_strings(content), " ")),
+    )
+    sets = {
+        "both": F.array_intersect(raw, decoded),
+        "raw_only": F.array_except(raw, decoded),
+        "decoded_only": F.array_except(decoded, raw),
+    }
+    found = scanned.select("export_id", "survey_id", each_named(sets).alias("found_in", "emails"))
+    return found.select("export_id", F.explode("emails").alias("email"), "survey_id", "found_in")
+
+
 def search_latest(exports: DataFrame, terms: Sequence[str], language: str) -> DataFrame:
     """How often and where first each term occurs in each survey's latest export."""
     if isinstance(terms, str) or not terms:
-        raise ValueError("give a list of at least one search term")
+        raise InvalidSetting("give a list of at least one search term")
     terms = list(dict.fromkeys(terms))
 
     def tally(term: Column, pieces: Column) -> Column:

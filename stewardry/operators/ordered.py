@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from stewardry.errors import InvalidSetting
 from stewardry.functions.json_text import EXACT_OPTIONS
 from stewardry.functions.logic import let
 from stewardry.operators.keyed import Keys, as_list, named, stack
@@ -116,7 +117,7 @@ def cut_batches(rows: DataFrame, group: Keys, value: str, size: int) -> DataFram
 def require_batch_size(size: int) -> None:
     """Refuse a batch size that could hold nothing."""
     if size < 1:
-        raise ValueError(f"the batch size must be at least 1, not {size}")
+        raise InvalidSetting(f"the batch size must be at least 1, not {size}")
 
 
 def as_of_join(

@@ -1,4 +1,4 @@
-"""Finding, from a sample of bounded size, the keys that would overload a task.
+"""Finding out how large an input is, and which of its keys would overload a task.
 
 What is found only decides how rows are spread over tasks. It never changes a result.
 """
@@ -13,16 +13,38 @@ from pyspark.sql import functions as F
 # One row in ROWS_PER_DRAW is drawn, and fewer once that would exceed MAX_DRAWS.
 ROWS_PER_DRAW = 2_000
 MAX_DRAWS = 10_000
-# A key that is drawn this often is hot.
+# A key is hot if it is drawn this often, and would fill this much of an average task by itself.
 HOT_DRAWS = 4
+HOT_SHARE_OF_TASK = 0.5
 
 _COLLECTING_TASKS = 8
 
+# For costly per-row work, the stored bytes that are worth a task, and that fill one.
+_MIN_TASK_BYTES = 512 * 2**10
+_FULL_TASK_BYTES = 128 * 2**20
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def use_idle_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few compact files over more tasks, ahead of parsing or scanning them.
+
+    Input that has enough files or bytes to occupy the cluster is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if size < cores * _FULL_TASK_BYTES and 0 < 2 * len(rows.inputFiles()) <= tasks:
+        return rows.repartition(tasks)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -61,4 +83,6 @@ def find_hot_keys(rows: DataFrame, fingerprint: Column, detail: Column | None =
         .collect()
     )
     times = Counter(draw.fingerprint for draw in draws)
-    return HotKeys([draw for draw in draws if times[draw.fingerprint] >= HOT_DRAWS])
+    draws_per_task = len(draws) / rows.sparkSession._jconf.numShufflePartitions()
+    enough = max(HOT_DRAWS, HOT_SHARE_OF_TASK * draws_per_task)
+    return HotKeys([draw for draw in draws if times[draw.fingerprint] >= enough])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardry.errors import InvalidSetting
 from stewardry.operators import identity
 from stewardry.operators.identity import MIGRATED, MIGRATED_TABLES
 from stewardry.sources.tables import load_tables
@@ -12,7 +13,7 @@ def strip_domains(
 ) -> DataFrame:
     """Show one whole table as the migration would leave it."""
     if table not in MIGRATED_TABLES:
-        raise ValueError(f"the migration rewrites only {', '.join(MIGRATED_TABLES)}")
+        raise InvalidSetting(f"the migration rewrites only {', '.join(MIGRATED_TABLES)}")
     places = [place for place in MIGRATED if place.table == table]
     return identity.strip_domains(load_tables(spark, data_dir, table), places).tables[table]
 

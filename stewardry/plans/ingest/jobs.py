@@ -25,7 +25,7 @@ def reply_quarantine(
     They are written to the run's ``replies`` folder, by ``verdict`` and resource. Returns each
     quarantined reply's ``reason``, and whether a retry of the same call ``recovered`` from it.
     """
-    replies = parse_replies(load_table(spark, data_dir, "api_replies").distinct())
+    replies = parse_replies(load_table(spark, data_dir, "api_replies"), once=True)
     verdict = F.when(F.col("entries").isNull(), "quarantined").otherwise("passed")
     with Run(spark, "reply_quarantine", output_dir) as run:
         judged = replies.withColumn("verdict", verdict).drop("entries")
@@ -41,9 +41,9 @@ def child_page_load(
     The run's ``items`` folder gets one table per resource. Redelivered pages count once, while
     items that the server listed twice stay.
     """
-    api_replies = load_table(spark, data_dir, "api_replies").distinct()
+    api_replies = load_table(spark, data_dir, "api_replies")
     with Run(spark, "child_page_load", output_dir) as run:
-        replies = run.read_replies(api_replies, "surveys", *CHILD_DATES, strict=strict)
+        replies = run.read_replies(api_replies, "surveys", *CHILD_DATES, once=True, strict=strict)
         pages = listings.child_pages(replies)
         items = [
             reply_items(pages, resource).select(

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
-from stewardry.functions.json_text import decoded_strings, is_well_formed
-from stewardry.functions.logic import each_named, is_live
-from stewardry.functions.text import EMAIL_PATTERN, distinct_addresses, matches
+from stewardry.functions.logic import is_live
+from stewardry.functions.text import EMAIL_PATTERN, matches
 from stewardry.operators import leaks, roles
 from stewardry.operators.content import live_surveys
 from stewardry.operators.identity import account_addresses
-from stewardry.operators.keyed import with_costly
 from stewardry.operators.roles import ROLE_TABLES
 from stewardry.sources.tables import load_table, load_tables
 
@@ -79,21 +77,7 @@ def decoded_email_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The raw scan misses an address whose ``@`` is escaped (``decoded_only``), and garbles one that
     follows an escaped line break (``raw_only``).
     """
-    exports = load_table(spark, data_dir, "survey_exports")
-    content, raw, decoded = F.col("content"), F.col("raw"), F.col("decoded")
-    may_leak = content.contains("@") | content.contains("\\u0040")
-    scanned = with_costly(
-        exports.where(may_leak & is_well_formed(content)),
-        raw=distinct_addresses(content),
-        decoded=distinct_addresses(F.array_join(decoded_strings(content), " ")),
-    )
-    sets = {
-        "both": F.array_intersect(raw, decoded),
-        "raw_only": F.array_except(raw, decoded),
-        "decoded_only": F.array_except(decoded, raw),
-    }
-    found = scanned.select("export_id", "survey_id", each_named(sets).alias("found_in", "emails"))
-    return found.select("export_id", F.explode("emails").alias("email"), "survey_id", "found_in")
+    return leaks.compare_decoded(load_table(spark, data_dir, "survey_exports"))
 
 
 def answer_email_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,13 +104,13 @@ class Run:
         self.set_aside("quarantine", unusable(pages).distinct())
 
     def read_replies(
-        self, api_replies: DataFrame, *resources: str, strict: bool = False
+        self, api_replies: DataFrame, *resources: str, once: bool = False, strict: bool = False
     ) -> DataFrame:
         """Parse the replies of ``resources`` once for this run, and quarantine the unusable ones.
 
         With ``strict``, a page without any usable reply stops the run before it writes.
         """
-        parsed = parse_replies(api_replies, *resources)
+        parsed = parse_replies(api_replies, *resources, once=once)
         body_if_unusable = F.when(F.col("entries").isNull(), F.col("body"))
         replies = self.reuse(parsed.withColumn("body", body_if_unusable))
         if strict:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stewardry.functions.dates import parse_utc
 from stewardry.functions.json_text import READ_OPTIONS, array_entries, is_well_formed, page_entries
 from stewardry.operators.keyed import with_costly
+from stewardry.operators.skew import use_idle_cores
 from stewardry.schemas import FLAG, ID, TEXT, TIME, record
 
 # The fields that are read from the items of each resource. Others are ignored.
@@ -32,11 +33,11 @@ ARRAY_RESOURCES = ("contact_roles", "recipient_results")
 RECEIPT_RESOURCES = ("bulk_delete", "role_update", "group_member")
 
 
-def parse_replies(api_replies: DataFrame, *resources: str) -> DataFrame:
+def parse_replies(api_replies: DataFrame, *resources: str, once: bool = False) -> DataFrame:
     """The replies of ``resources``, or of all but the receipts, with ``entries`` and ``reason``.
 
     ``entries`` holds the items of a usable reply as text. ``reason`` says why any other reply is
-    unusable. Exactly one of the two is null.
+    unusable. Exactly one of the two is null. ``once`` drops redeliveries, for a shuffle.
     """
     resource, status, body = F.col("resource"), F.col("http_status"), F.col("body")
     wanted = resource.isin(*resources) if resources else ~resource.isin(*RECEIPT_RESOURCES)
@@ -47,13 +48,15 @@ def parse_replies(api_replies: DataFrame, *resources: str) -> DataFrame:
         .when(status != 200, "http_error")
         .otherwise(body_fault(body))
     )
-    return with_costly(api_replies.where(wanted), entries=entries).withColumn("reason", reason)
+    replies = api_replies.where(wanted)
+    replies = replies.distinct() if once else use_idle_cores(replies)
+    return with_costly(replies, entries=entries).withColumn("reason", reason)
 
 
 def parse_pages(api_replies: DataFrame) -> DataFrame:
     """All replies with ``entries``, which is null unless the reply is a usable page of a list."""
     entries = F.when(F.col("http_status") == 200, page_entries(F.col("body")))
-    return with_costly(api_replies, entries=entries)
+    return with_costly(use_idle_cores(api_replies), entries=entries)
 
 
 def _entries(body: Column, resources: Sequence[str]) -> Column:

@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardry import storage
 from stewardry.concurrency import together
-from stewardry.schemas import conform
+from stewardry.errors import MissingTable
+from stewardry.schemas import TABLES, conform
 from stewardry.sinks.snapshots import Snapshot, open_snapshot
 
 
@@ -19,6 +21,11 @@ class Tables(dict[str, DataFrame]):
 
 
 def _checked(snapshot: Snapshot, name: str) -> DataFrame:
+    if name not in TABLES:
+        raise MissingTable(f"{name} is none of the platform's tables: {', '.join(TABLES)}")
+    for folder in snapshot.folders[name]:
+        if not storage.exists(snapshot.spark, folder):
+            raise MissingTable(f"the table {name} is not at {folder}")
     return conform(snapshot.read(name), name)
 
 

@@ -1,5 +1,6 @@
 """Tables read as streams, and the running of a streaming job."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -82,6 +83,9 @@ class Feed:
             writer = writer.trigger(processingTime=f"{self._pace.every_seconds} seconds")
         query = writer.option("checkpointLocation", self._progress).start()
         try:
+            # Waiting on the Python side lets an interrupt end an endless stream in good order.
+            while self._pace.every_seconds is not None and query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         finally:
             query.stop()

@@ -47,5 +47,6 @@ def messy_dir(tmp_path_factory):
 def large_data_plans(spark, monkeypatch):
     """Makes small tables take the ways that large ones do: no broadcasts, and hot keys spread."""
     monkeypatch.setattr(skew, "ROWS_PER_DRAW", 5)
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 0)
     with settings(spark, LIKE_A_CLUSTER):
         yield

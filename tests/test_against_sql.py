@@ -62,6 +62,7 @@ def outcomes(request, spark, messy_dir, tmp_path_factory):
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(skew, "ROWS_PER_DRAW", 10)
+        patch.setattr(skew, "HOT_SHARE_OF_TASK", 0)
         yield {
             (tables, name): pool.submit(check, sessions[tables], JOBS[name], folders[tables])
             for tables, name in selected

@@ -201,9 +201,26 @@ def test_the_command_line_passes_settings_and_saves_the_result(spark, data, out,
     assert figures(out)["snapshot"] == 1
 
 
-def test_the_command_line_reports_a_refusal_without_a_traceback(spark, data, capsys):
-    assert cli.main(["replace_roles", data(), "--remaining-roles", "Emperor"]) == 1
-    assert "no role named emperor" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("replace_roles {data} --preview --remaining-roles Emperor", "no role named emperor"),
+        ("content_purge {data} --preview --kinds surveys", "no retention rule"),
+        ("access_review {data}/elsewhere", "the table credentials is not at"),
+        ("content_purge {data} --output-dir {out} --save {data}", "needs a new folder"),
+    ],
+)
+def test_the_command_line_refuses_without_a_traceback(spark, data, out, capsys, command, complaint):
+    assert cli.main(command.format(data=data(), out=out).split()) == 1
+    assert complaint in capsys.readouterr().err
+    assert not Path(out).exists()
+
+
+@pytest.mark.parametrize("options", [[], ["--preview", "--protected"]])
+def test_the_command_line_needs_a_destination_and_takes_no_empty_list(options):
+    with pytest.raises(SystemExit) as stop:
+        cli.main(["least_privilege", "anywhere", *options])
+    assert stop.value.code == 2
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -73,3 +73,12 @@ def test_a_page_and_its_items_are_parsed_once_each(spark):
     replies = parse_replies(load_table(spark, sample_dir("sf0.001"), "api_replies"), "responses")
     items = listings.identified_items(replies, "responses").where("last_edit IS NOT NULL")
     assert plan_of(items.select("id", "last_edit")).count("from_json(") == 2
+
+
+def test_only_input_of_few_files_is_dealt_over_the_cores(spark, tmp_path):
+    one_file = load_table(spark, sample_dir("sf0.1"), "api_replies")
+    one_file.repartition(64).write.parquet(str(tmp_path / "many"))
+    many_files = spark.read.parquet(str(tmp_path / "many"))
+    assert nodes(plan_of(parse_replies(many_files)), "Exchange") == 0
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert nodes(plan_of(parse_replies(one_file)), "Exchange") == has_idle_cores
