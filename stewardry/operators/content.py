@@ -66,7 +66,9 @@ def expires(cutoff: datetime, kinds: Sequence[str] = KINDS) -> Column:
     return any_of(rule.expires(cutoff) for rule in rules_for(kinds))
 
 
-def expired_content(content: DataFrame, cutoff: datetime, kinds: Sequence[str]) -> DataFrame:
+def expired_content(
+    content: DataFrame, cutoff: datetime, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """The rows that the rules of ``kinds`` delete."""
     # Kinds and dates are also tested apart from the guards, which Parquet could not filter on.
     has_old_date = any_of(is_before(rule.date_column, cutoff) for rule in rules_for(kinds))

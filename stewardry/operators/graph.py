@@ -145,8 +145,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        edges, counts = _finish_pass(_simple_edges(edges), edges=F.lit(True))
-        if merges and not counts["edges"]:
+        edges = materialize(_simple_edges(edges))
+        if merges and edges.isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, seed)))
         for end in ("node", "other"):

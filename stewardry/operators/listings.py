@@ -9,6 +9,7 @@ from stewardry.functions.names import identity_key, name_key
 from stewardry.operators.keyed import latest, mark, only_in, stack
 from stewardry.sources.replies import is_success, reply_items, usable
 
+CONTENT_RESOURCES = ("surveys", "invitations", "dashboards", "unused_styles")
 CONTACT_DETAILS = ("email", "phone_sms", "status", "is_email_verified")
 
 # Together with the resource, these tell which call a reply answers.

@@ -13,6 +13,7 @@ from stewardry.functions.logic import each_named, holds, is_filled
 from stewardry.functions.names import address_key, name_key, strip_domain
 from stewardry.operators.content import of_kind
 from stewardry.operators.keyed import latest, lookup, only_in, stack
+from stewardry.operators.skew import use_idle_cores
 from stewardry.schemas import TableSet
 from stewardry.storage import materialize
 
@@ -94,7 +95,7 @@ def _account_signatures(credentials: DataFrame) -> DataFrame:
         "phone_sms",
     ).where(is_filled("account_key") & is_filled("email"))
     aliases = F.array(strip_domain("account_key"), F.substring_index("email", "@", 1))
-    aliased = accounts.withColumn("alias", F.explode(F.array_distinct(aliases)))
+    aliased = use_idle_cores(accounts).withColumn("alias", F.explode(F.array_distinct(aliases)))
     details = _signed(invited_at_address=F.col("email"), same_phone=F.col("phone_sms"))
     by_name = _name_signatures(aliased, "alias", mirrored=True)
     return stack(by_name, accounts.select("*", details)).drop("alias", "phone_sms")

@@ -30,9 +30,7 @@ def content_retention(
     api_replies = load_table(spark, data_dir, "api_replies")
     none_found = {rule.kind: 0 for rule in content.rules_for(kinds)}
     with Run(spark, "content_retention", output_dir, preview=preview) as run:
-        replies = run.read_replies(
-            api_replies, "surveys", "invitations", "dashboards", "unused_styles", strict=strict
-        )
+        replies = run.read_replies(api_replies, *listings.CONTENT_RESOURCES, strict=strict)
         plan = content.content_purge_plan(listings.listed_content(replies), cutoff, kinds)
         plan = run.record("deletions", plan.distinct())
         run.report(items=none_found | dict(plan.groupBy("kind").count().collect()))

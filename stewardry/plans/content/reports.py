@@ -10,10 +10,12 @@ from stewardry.functions.dates import is_after, is_before
 from stewardry.functions.logic import holds, is_live
 from stewardry.functions.names import identity_key
 from stewardry.operators.activity import keyed_logins
-from stewardry.operators.content import is_custom_style, live_surveys, of_kind
+from stewardry.operators.content import expired_content, is_custom_style, live_surveys, of_kind
 from stewardry.operators.graph import roll_up
-from stewardry.operators.keyed import lookup, stack
+from stewardry.operators.keyed import lookup, membership, stack
+from stewardry.operators.listings import CONTENT_RESOURCES, listed_content
 from stewardry.operators.retention import with_answer_count
+from stewardry.sources.replies import parse_replies
 from stewardry.sources.tables import load_table, load_tables
 
 # The access levels that let somebody look after an object.
@@ -57,6 +59,25 @@ def survey_purge_impact(
     )
 
 
+def content_plan_drift(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = policy.CONTENT_CUTOFF
+) -> DataFrame:
+    """List the content that is due for deletion only by the API's pages, or only by the table.
+
+    ``only_in`` is ``api`` or ``database``. Many rows mean that one of them is stale or has gaps,
+    so that ``content_retention`` and ``content_purge`` would not delete the same things.
+    """
+    tables = load_tables(spark, data_dir, "api_replies", "content_objects")
+    listed = listed_content(parse_replies(tables["api_replies"], *CONTENT_RESOURCES))
+    due = membership(
+        ["object_id", "kind"],
+        api=expired_content(listed, cutoff),
+        database=expired_content(tables["content_objects"], cutoff),
+    )
+    only_in = F.when(F.col("api"), "api").otherwise("database").alias("only_in")
+    return due.where(F.col("api") != F.col("database")).select("object_id", "kind", only_in)
+
+
 def styles_freed_by_purge(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = policy.CONTENT_CUTOFF
 ) -> DataFrame:

@@ -1,16 +1 @@
-WITH old_items AS (
-    SELECT * FROM (FROM reply_items WHERE resource <> 'invitations' UNION ALL FROM child_items)
-    WHERE id IS NOT NULL AND item_date < TIMESTAMP '2023-06-24'
-)
-SELECT '/api/v1/surveys/' || survey_id || '/invitations/' || id AS path, 1 AS step,
-       'invitation' AS kind, id AS object_id, 'hard' AS delete_mode
-FROM old_items WHERE resource = 'invitations'
-UNION
-SELECT '/api/v1/reports/' || id, 2, 'report', id, 'hard' FROM old_items
-WHERE resource = 'dashboards'
-UNION
-SELECT '/api/v1/surveys/' || id, 3, 'survey', id, 'soft' FROM old_items WHERE resource = 'surveys'
-UNION
-SELECT '/api/v1/style-templates/' || id, 4, 'style', id, 'hard' FROM old_items
-WHERE resource = 'unused_styles' AND (item ->> '$.is_editable') = 'true'
-  AND lower(item ->> '$.name') IS DISTINCT FROM 'default'
+SELECT * FROM listed_deletions

@@ -30,7 +30,9 @@ def reply_quarantine(
     with Run(spark, "reply_quarantine", output_dir) as run:
         judged = replies.withColumn("verdict", verdict).drop("entries")
         judged = run.record("replies", judged, partition_by=["verdict", "resource"])
-    return listings.failed_calls(judged).select("reply_id", "resource", "reason", "recovered")
+    # A folder name cannot tell an empty resource from a null one, and none is null.
+    failed = listings.failed_calls(judged.fillna({"resource": ""}))
+    return failed.select("reply_id", "resource", "reason", "recovered")
 
 
 def child_page_load(

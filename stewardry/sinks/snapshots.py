@@ -108,6 +108,25 @@ def write_snapshot(
     return draft.commit()
 
 
+def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -> list[str]:
+    """The table folders under ``root`` that none of its newest versions uses.
+
+    Purged rows live on in these until someone erases them. Ask only while no job writes to
+    ``root``, and mind that a snapshot under another root may still refer to an older version.
+    """
+    newest = open_snapshot(spark, root)
+    older = range(max(1, newest.version - keep_versions + 1), newest.version)
+    kept = [newest, *(open_snapshot(spark, root, version) for version in older)]
+    in_use = {folder for each in kept for folders in each.folders.values() for folder in folders}
+    tables = f"{newest.root}/tables"
+    written = {
+        f"{tables}/{draft}/{table}"
+        for draft in storage.list_names(spark, tables)
+        for table in storage.list_names(spark, f"{tables}/{draft}")
+    }
+    return sorted(written - in_use)
+
+
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/{_MANIFESTS}/{version:010d}.json"
 

@@ -14,7 +14,7 @@ from stewardry.errors import NoSharedFolder, PublishConflict, SchemaMismatch
 from stewardry.plans.operations.governance import INPUTS, governance_run
 from stewardry.plans.operations.recovery import outbox_resume
 from stewardry.plans.retention.jobs import delete_batches, response_retention
-from stewardry.sinks.snapshots import Draft, open_snapshot, write_snapshot
+from stewardry.sinks.snapshots import Draft, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
 from tests.support import assert_equals_sql, at, bag, figures, json_lines
 
@@ -76,6 +76,17 @@ def test_a_copied_output_folder_reads_its_own_tables(spark, data, out, tmp_path)
     assert tables["responses"].inputFiles() == base.read("responses").inputFiles()
 
 
+def test_superseded_folders_are_those_of_older_versions_and_abandoned_drafts(spark, data):
+    base = open_snapshot(spark, data())
+    roles = base.read("app_roles")
+    first = write_snapshot({"app_roles": roles, "responses": base.read("responses")}, base)
+    second = write_snapshot({"app_roles": roles}, first)
+    assert superseded_folders(spark, base.root) == first.folders["app_roles"]
+    assert superseded_folders(spark, base.root, keep_versions=2) == []
+    Draft(second).write("app_roles", roles)
+    assert len(superseded_folders(spark, base.root, keep_versions=9)) == 1
+
+
 def test_a_rerun_completes_an_outbox_without_repeating_a_request(spark, messy_dir, out):
     planned = delete_batches(spark, messy_dir, batch_size=5, output_dir=out).count()
     part = max(Path(out).glob("outbox/*/part-*.json"), key=lambda path: path.stat().st_size)
