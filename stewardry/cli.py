@@ -65,6 +65,8 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         how = {"nargs": "+", "action": _Pairs, "metavar": "KEY=VALUE"}
     else:
         how = {"type": _PARSERS.get(kind, kind)}
+    if default is inspect.Parameter.empty:
+        how["required"], default = True, None
     shown = " ".join(map(repr, default)) if isinstance(default, tuple) else default
     if setting.name == "run_time":
         default, shown = datetime.now(UTC), "now"

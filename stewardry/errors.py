@@ -21,6 +21,10 @@ class IncompleteInput(StewardryError):
     """A strict job found a page for which no usable reply was landed."""
 
 
+class IncompleteOutput(StewardryError):
+    """What arrived in another system is not what was sent."""
+
+
 class UnknownRole(StewardryError):
     """A job was asked to hand out a role that the platform does not have."""
 

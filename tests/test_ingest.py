@@ -5,11 +5,17 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteInput, SchemaMismatch
 from stewardry.plans.ingest.jobs import contact_page_upsert, reply_quarantine, response_page_upsert
-from stewardry.plans.ingest.loaders import extract_table, load_contact_pages, load_export_files
+from stewardry.plans.ingest.loaders import (
+    extract_table,
+    load_contact_pages,
+    load_export_files,
+    stage_table,
+)
 from stewardry.plans.retention.jobs import response_retention
 from stewardry.schemas import TABLES, conform
 from stewardry.sinks.files import write_documents
@@ -118,6 +124,16 @@ def test_an_extract_checks_the_columns_before_it_writes(spark, database, data, o
     assert not Path(out).exists()
 
 
+def test_a_staged_table_comes_back_unchanged_and_replaces_nothing(spark, database, messy_dir):
+    staging = {"table": "content_objects", "url": database(), "target": "staging"}
+    rows = load_table(spark, messy_dir, "content_objects")
+    assert bag(stage_table(spark, messy_dir, **staging)) == bag([("staging", rows.count())])
+    with pytest.raises(AnalysisException, match="already exists"):
+        stage_table(spark, messy_dir, **staging)
+    returned = extract_table(spark, database(), source="staging", table="content_objects")
+    assert bag(returned) == bag(rows)
+
+
 def land(folder, files):
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
