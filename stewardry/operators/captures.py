@@ -31,11 +31,18 @@ def _overlaid(matched: DataFrame) -> DataFrame:
 
 
 def _may_be_captured(winners: DataFrame) -> Column:
-    """A cheap test that lets most answers skip the join: browsers fill only a few questions."""
-    questions = winners.select("question").distinct().take(MAX_LISTED_QUESTIONS + 1)
+    """A test that Parquet can apply and that lets most answers skip the join.
+
+    Browsers fill only a few questions, and one batch of captures concerns mostly recent responses.
+    """
+    span = named(first=F.min("response_id"), last=F.max("response_id"))
+    questions = winners.groupBy("question").agg(*span).take(MAX_LISTED_QUESTIONS + 1)
     if len(questions) > MAX_LISTED_QUESTIONS:
         return F.lit(True)
-    return F.col("question").isin([row.question for row in questions])
+    first = min((row.first for row in questions), default=0)
+    last = max((row.last for row in questions), default=0)
+    is_listed = F.col("question").isin([row.question for row in questions])
+    return is_listed & F.col("response_id").between(first, last)
 
 
 def captured_answers(answers: DataFrame, winners: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stewardry import storage
-from stewardry.errors import PublishConflict
-from stewardry.schemas import TABLES
+from stewardry.errors import MissingTable, PublishConflict
+from stewardry.schemas import TABLES, conform
 from stewardry.streaming.store import Store
 
 
@@ -25,6 +26,18 @@ class Pace:
     every_seconds: int | None = None
 
 
+def _check_landed(spark: SparkSession, path: str, table: str) -> None:
+    """A stream would wait forever on a wrong path, and read a missing column as null."""
+    if not storage.exists(spark, path):
+        raise MissingTable(f"the table {table} is not at {path}")
+    try:
+        conform(spark.read.parquet(path), table)
+    except AnalysisException as error:
+        nothing_landed_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_landed_yet:
+            raise
+
+
 class Feed:
     """The files of ``<data_dir>/<table>.parquet`` as they land, for one job.
 
@@ -45,6 +58,7 @@ class Feed:
         self._progress = f"{self._folder}/_progress"
         self._spark = spark
         self._pace = pace
+        _check_landed(spark, f"{data_dir}/{table}.parquet", table)
         # The braces make a pattern, which matches the table whether it is a folder or one file.
         # No file is skipped for its age, because late deliveries may keep their old time.
         self.rows: DataFrame = (

@@ -1,7 +1,8 @@
 """Jobs that keep a result current while their input lands.
 
 Each can be stopped at any moment and started again with the same ``output_dir``. Neither that,
-nor the order of arrival, nor the division into batches changes what it ends up with.
+nor the order of arrival, nor the division into batches changes what it ends up with. What a job
+needs from the tables that do not stream is worked out once, when it starts.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from stewardry.operators.requests import edit_url
 from stewardry.operators.rewrites import update
 from stewardry.sources.replies import parse_replies, unusable, usable
 from stewardry.sources.tables import load_table, load_tables
+from stewardry.storage import materialize
 from stewardry.streaming.feeds import Feed, Pace
 from stewardry.streaming.store import Store, StoredTable
 
@@ -139,7 +141,8 @@ def stream_answer_cascade(
     ``already_deleted``, ``flagged`` or ``live``.
     """
     gone = holds(F.col("deleted") | is_before("last_edit", cutoff))
-    responses = load_table(spark, data_dir, "responses").select("response_id", gone.alias("gone"))
+    responses = load_table(spark, data_dir, "responses")
+    parents = materialize(responses.select("response_id", gone.alias("gone")))
     feed = Feed(spark, data_dir, "response_answers", "stream_answer_cascade", output_dir, pace)
     outcome = (
         F.when(F.col("gone").isNull(), "orphan")
@@ -149,7 +152,7 @@ def stream_answer_cascade(
     )
 
     def absorb(batch: DataFrame, store: Store) -> None:
-        judged = lookup(batch, responses, "response_id").withColumn("outcome", outcome).drop("gone")
+        judged = lookup(batch, parents, "response_id").withColumn("outcome", outcome).drop("gone")
         store.upsert(
             JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True))
         )
@@ -169,7 +172,8 @@ def stream_qualified_admins(
 ) -> DataFrame:
     """Keep each person's last login current, and with it whether they qualify as admin."""
     work = activity.actions(load_tables(spark, data_dir, *activity.WORK_TABLES), activity.ANY_WORK)
-    actors = work.where(~is_among("identity_key", protected))
+    unprotected = work.where(~is_among("identity_key", protected))
+    actors = materialize(unprotected.select("identity_key").distinct())
     feed = Feed(spark, data_dir, "login_activity", "stream_qualified_admins", output_dir, pace)
 
     def absorb(batch: DataFrame, store: Store) -> None:
@@ -187,7 +191,7 @@ def stream_daily_logins(
 
     A login that is recorded twice counts once, and a late one counts on its own day.
     """
-    tables = load_tables(spark, data_dir, *roles.ROLE_TABLES)
+    admins = materialize(roles.role_members(load_tables(spark, data_dir, *roles.ROLE_TABLES)))
     feed = Feed(spark, data_dir, "login_activity", "stream_daily_logins", output_dir, pace)
 
     def absorb(batch: DataFrame, store: Store) -> None:
@@ -196,7 +200,7 @@ def stream_daily_logins(
         visits = store.first_seen("seen_visits", logins.drop("last_login"), ["identity_key"])
         one = F.lit(1)
         news = stack(logins.withColumn("logins", one), visits.withColumn("identities", one))
-        counts = roles.classify_admins(news, tables).select(
+        counts = mark(news, admins, "identity_key", "is_admin").select(
             F.col("day").alias("login_day"), "is_admin", "logins", "identities"
         )
         store.upsert(DAILY_LOGINS, counts.fillna(0))

@@ -181,6 +181,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.new_folder(named, "scratch").startswith("hdfs:///shared/stewardry/scratch/")
 
 
+def test_a_single_machine_falls_back_on_one_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert storage.shared_folder(session) == storage.shared_folder(session)
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     earlier = storage.materialize(spark.range(3))
     with storage.scratch_scope(spark):

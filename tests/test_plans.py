@@ -82,3 +82,10 @@ def test_only_input_of_few_files_is_dealt_over_the_cores(spark, tmp_path):
     assert nodes(plan_of(parse_replies(many_files)), "Exchange") == 0
     has_idle_cores = spark.sparkContext.defaultParallelism > 1
     assert nodes(plan_of(parse_replies(one_file)), "Exchange") == has_idle_cores
+
+
+def test_a_shortlist_is_cut_in_every_task_before_the_shuffle(spark):
+    limits = re.findall(
+        r"Arguments: .*row_number\(\), 3, (\w+)", plan(spark, "account_match_suggestions")
+    )
+    assert limits.count("Partial") == limits.count("Final") == 2

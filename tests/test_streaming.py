@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stewardry.catalog import expected_sql
-from stewardry.errors import PublishConflict
+from stewardry.errors import MissingTable, PublishConflict, SchemaMismatch
 from stewardry.sinks.snapshots import Draft, open_snapshot
 from stewardry.streaming import jobs
 from stewardry.streaming.feeds import Pace
@@ -81,6 +81,14 @@ def test_tables_without_their_progress_are_not_silently_continued(spark, messy_d
         jobs.stream_qualified_admins(spark, messy_dir, output_dir=str(copy))
 
 
+def test_a_stream_refuses_a_missing_or_mismatched_table(spark, data, tmp_path):
+    with pytest.raises(MissingTable):
+        jobs.stream_email_alerts(spark, str(tmp_path))
+    shutil.copy(f"{data()}/app_roles.parquet", tmp_path / "survey_exports.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.stream_email_alerts(spark, str(tmp_path))
+
+
 def test_unusable_pages_are_quarantined_once(spark, messy_dir, tmp_path, out):
     landing = Landing(messy_dir, "api_replies", tmp_path / "landing")
     landing.deliver(4)
