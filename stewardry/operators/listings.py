@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.errors import IncompleteInput
 from stewardry.functions.logic import any_of, holds
 from stewardry.functions.names import identity_key, name_key
-from stewardry.operators.keyed import latest, mark, only_in, stack
+from stewardry.operators.keyed import latest, lookup, mark, only_in, stack
 from stewardry.sources.replies import is_success, reply_items, usable
 
 CONTENT_RESOURCES = ("surveys", "invitations", "dashboards", "unused_styles")
@@ -105,6 +105,24 @@ def receipts(api_replies: DataFrame, *resources: str) -> DataFrame:
     )
 
 
+def open_requests(outbox: DataFrame, api_replies: DataFrame) -> DataFrame:
+    """The bulk deletions and role changes that no receipt confirms, with their ``attempts``.
+
+    A receipt names a survey or contact, not a request. Where one has several requests, the
+    receipts confirm none of them, and all stay open; both calls can safely be repeated.
+    """
+    acknowledged, entity = ("bulk_delete", "role_update"), ["entity_key", "resource"]
+    planned = outbox.where(F.col("resource").isin(*acknowledged))
+    unconfirmed = (
+        planned.groupBy(*entity)
+        .agg(F.count("*").alias("requests"))
+        .join(receipts(api_replies, *acknowledged), entity, "left")
+        .where(~holds("succeeded") | (F.col("requests") > 1))
+        .select(*entity, "attempts", F.col("http_status").alias("last_status"))
+    )
+    return lookup(planned, unconfirmed.fillna({"attempts": 0}), entity, "inner")
+
+
 def failed_calls(replies: DataFrame) -> DataFrame:
     """The unusable replies, with ``recovered``: whether the same call also has a usable one."""
     is_identified = any_of(F.col(name).isNotNull() for name in _CALL_PARAMETERS)

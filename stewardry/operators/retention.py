@@ -18,8 +18,12 @@ from stewardry.operators.rewrites import (
     soft_delete,
     update,
 )
+from stewardry.operators.skew import has_group_over
 from stewardry.schemas import TableSet
 
+# A body with this many ids has a few hundred megabytes, which is as much as a row should hold.
+MAX_IDS_PER_CALL = 20_000_000
+
 # Ids are gathered in runs of at most 2**12 neighbours before a survey's runs are put together.
 _ID_RUN_BITS = 12
 
@@ -138,13 +142,15 @@ def delete_batches(expired: DataFrame, max_ids: int | None = None) -> DataFrame:
     """Bulk-delete calls for the responses of each survey, with their ids ascending.
 
     With ``max_ids``, distinct responses of any number are cut into calls of that many ids. Without
-    it a survey gets one call, whose body must fit in one row, and repeats are dropped.
+    it repeats are dropped, and a survey gets one call unless that would exceed MAX_IDS_PER_CALL.
     """
     ids = expired.select("survey_id", "response_id").dropna()
-    if max_ids is None:
-        batches = _whole_surveys(ids)
-    else:
+    if max_ids is not None:
         batches = cut_batches(ids, "survey_id", "response_id", max_ids)
+    elif has_group_over(ids, "survey_id", MAX_IDS_PER_CALL):
+        batches = cut_batches(ids.distinct(), "survey_id", "response_id", MAX_IDS_PER_CALL)
+    else:
+        batches = _whole_surveys(ids)
     body = json_object(survey_id=F.col("survey_id").cast("string"), response_ids=F.col("batch"))
     return batches.select(
         "survey_id",

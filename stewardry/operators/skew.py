@@ -1,6 +1,6 @@
 """Finding out how large an input is, and which of its keys would overload a task.
 
-What is found only decides how rows are spread over tasks. It never changes a result.
+A sample only ever decides how rows are spread over tasks. It never changes a result.
 """
 
 from collections import Counter
@@ -33,6 +33,13 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def has_group_over(rows: DataFrame, key: str, limit: int) -> bool:
+    """Whether some key has more rows than the ``limit``, of millions, that one row can hold."""
+    if is_small(rows):
+        return False
+    return not rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
+
+
 def use_idle_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few compact files over more tasks, ahead of parsing or scanning them.
 

@@ -16,30 +16,35 @@ from stewardry.operators.identity import (
     plain_key,
 )
 from stewardry.operators.keyed import lookup, mark, stack
+from stewardry.operators.ordered import cut_batches
 from stewardry.operators.roles import ROLE_TABLES
 from stewardry.sources.tables import load_table, load_tables
 from stewardry.storage import materialize
 
 
-def identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_collisions(
+    spark: SparkSession, data_dir: str, *, max_keys: int = 10_000_000
+) -> DataFrame:
     """Find the different user names that the migration would merge into one.
 
-    ``hits_plain_account`` warns that the merged name is somebody's account already.
+    ``hits_plain_account`` warns that the merged name is somebody's account already. A list of
+    more than ``max_keys`` names continues in further rows.
     """
     tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
     is_plain_account = (F.col("place") == str(ACCOUNT_NAMES)) & ~has_domain("identity_key")
-    return (
+    names = materialize(
         identity.names_in(tables, (*MIGRATED, ACCOUNT_NAMES))
         .groupBy("identity_key")
-        .agg(F.bool_or(is_plain_account).alias("is_plain_account"))
-        .groupBy(plain_key())
-        .agg(
-            F.sort_array(F.collect_list("identity_key")).alias("old_keys"),
-            F.count("*").cast("int").alias("key_count"),
-            F.bool_or("is_plain_account").alias("hits_plain_account"),
-        )
-        .where(F.col("key_count") > 1)
+        .agg(plain_key(), F.bool_or(is_plain_account).alias("is_plain_account"))
+    )
+    merges = names.groupBy("plain_key").agg(
+        F.count("*").cast("int").alias("key_count"),
+        F.bool_or("is_plain_account").alias("hits_plain_account"),
     )
+    colliding = lookup(names, merges.where(F.col("key_count") > 1), "plain_key", "inner")
+    lists = cut_batches(colliding, merges.columns, "identity_key", max_keys)
+    old_keys = F.col("batch").alias("old_keys")
+    return lists.select("plain_key", old_keys, "key_count", "hits_plain_account")
 
 
 def migration_role_gains(spark: SparkSession, data_dir: str) -> DataFrame:

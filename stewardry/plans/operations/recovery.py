@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry import policy
+from stewardry import policy, storage
+from stewardry.errors import InvalidSetting
 from stewardry.operators import activity, listings, retention, roles
 from stewardry.operators.keyed import stack
 from stewardry.operators.rewrites import soft_delete
@@ -33,6 +34,8 @@ def snapshot_restart(
     restarted, then run once more. Returns the counts that a reader finds at each of those moments.
     """
     source = load_tables(spark, data_dir, *_RETAINED)
+    if output_dir and storage.absolute(spark, output_dir) == source.snapshot.root:
+        raise InvalidSetting("a rehearsal must not publish into the data folder itself")
     with Run(spark, "snapshot_restart", output_dir) as run:
 
         def published() -> Tables:
@@ -66,6 +69,7 @@ def outbox_resume(
     spark: SparkSession,
     data_dir: str,
     *,
+    outbox_dir: str | None = None,
     response_cutoff: datetime = policy.LISTED_RESPONSE_CUTOFF,
     activity_cutoff: datetime = policy.ACTIVITY_CUTOFF,
     protected: Sequence[str] = policy.PROTECTED_NAMES,
@@ -73,34 +77,25 @@ def outbox_resume(
 ) -> DataFrame:
     """Work out from the receipts which bulk deletions and demotions must be sent again.
 
-    The outbox is completed with the requests of ``response_bulk_delete`` and ``least_privilege``.
+    ``outbox_dir`` is the outbox whose delivery broke off. Without it, the requests of both
+    ``response_bulk_delete`` and ``least_privilege`` are planned anew, into the output's outbox.
     Those without a successful receipt are returned and added, once, to the ``retry`` outbox.
     """
     tables = load_tables(spark, data_dir, "api_replies", *activity.WORK_TABLES)
     with Run(spark, "outbox_resume", output_dir) as run:
-        replies = run.read_replies(tables["api_replies"], "surveys", "responses", "contacts")
-        responses = listings.listed_responses(replies)
-        expired = retention.expired_responses(responses, response_cutoff, live_only=False)
-        actors = activity.actors_since(tables, activity_cutoff)
-        inactive = roles.inactive_contacts(listings.listed_contacts(replies), actors, protected)
-        run.enqueue(
-            stack(
-                retention.bulk_delete_requests(retention.delete_batches(expired)),
-                roles.role_update_requests(
-                    roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)
-                ),
-            )
-        )
+        if outbox_dir is None:
+            replies = run.read_replies(tables["api_replies"], "surveys", "responses", "contacts")
+            listed = listings.listed_responses(replies)
+            expired = retention.expired_responses(listed, response_cutoff, live_only=False)
+            deletions = retention.delete_batches(run.record("expired", expired))
+            actors = activity.actors_since(tables, activity_cutoff)
+            inactive = roles.inactive_contacts(listings.listed_contacts(replies), actors, protected)
+            demotions = roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)
+            requests = retention.bulk_delete_requests(deletions)
+            run.enqueue(stack(requests, roles.role_update_requests(demotions)))
+            outbox_dir = f"{run.output_dir}/outbox"
 
-        acknowledged = ("bulk_delete", "role_update")
-        planned = read_outbox(spark, f"{run.output_dir}/outbox").where(
-            F.col("resource").isin(*acknowledged)
-        )
-        receipts = listings.receipts(tables["api_replies"], *acknowledged)
-        outcomes = planned.join(receipts, ["resource", "entity_key"], "left")
-        outcomes = outcomes.fillna({"attempts": 0, "succeeded": False})
-        pending = run.record("pending", outcomes.where(~F.col("succeeded")))
+        unconfirmed = listings.open_requests(read_outbox(spark, outbox_dir), tables["api_replies"])
+        pending = run.record("pending", unconfirmed)
         run.enqueue(pending, outbox="retry")
-    return pending.select(
-        "resource", "entity_key", "path", "attempts", F.col("http_status").alias("last_status")
-    )
+    return pending.select("resource", "entity_key", "path", "attempts", "last_status")

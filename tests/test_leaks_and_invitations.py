@@ -200,3 +200,12 @@ def test_the_parts_of_a_long_response_add_up_to_its_whole_record(
         assert len(joined.setdefault(row.response_id, [])) == 9 * (row.part - 1)
         joined[row.response_id] += row.answers
     assert bag(joined.items()) == bag(response_export(spark, messy_dir), "response_id", "answers")
+
+
+def test_a_response_too_large_for_one_row_is_cut_unasked(
+    spark, large_data_plans, data, monkeypatch
+):
+    monkeypatch.setattr("stewardry.plans.devices.jobs.MAX_ANSWERS_PER_RECORD", 2)
+    folder = data(responses=[(1,), (2,)], response_answers=[(key, 1) for key in range(3)])
+    records = response_export(spark, folder).selectExpr("response_id", "part", "size(answers)")
+    assert bag(records) == bag([(1, 1, 2), (1, 2, 1), (2, 1, 0)])

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrameWriter
 
 from stewardry import cli, storage
 from stewardry.catalog import all_jobs, expected_sql
-from stewardry.errors import NoSharedFolder, PublishConflict, SchemaMismatch
+from stewardry.errors import InvalidSetting, NoSharedFolder, PublishConflict, SchemaMismatch
 from stewardry.plans.operations.governance import INPUTS, governance_run
-from stewardry.plans.operations.recovery import outbox_resume
+from stewardry.plans.operations.recovery import outbox_resume, snapshot_restart
 from stewardry.plans.retention.jobs import delete_batches, response_retention
 from stewardry.sinks.snapshots import Draft, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
-from tests.support import assert_equals_sql, at, bag, figures, json_lines
+from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, reply
 
 
 class Stop(Exception):
@@ -106,6 +106,28 @@ def test_open_requests_reach_the_retry_folder_once(spark, messy_dir, out):
     assert all(row in json_lines(f"{out}/outbox") for row in retries)
 
 
+def test_one_receipt_does_not_confirm_a_survey_of_several_batches(spark, data, out):
+    surveys = {1: 10, 2: 10, 3: 20}
+    folder = data(
+        responses=[(key, survey, None, None, at("2020-01-01")) for key, survey in surveys.items()],
+        api_replies=[
+            reply(1, "bulk_delete", survey_id=10),
+            reply(2, "bulk_delete", survey_id=20),
+            page(3, "contacts", {"id": "idle"}),
+        ],
+    )
+    delete_batches(spark, folder, batch_size=1, output_dir=out)
+    pending = outbox_resume(spark, folder, outbox_dir=f"{out}/outbox", output_dir=out)
+    assert bag(pending, "entity_key", "attempts") == bag([("10", 1)] * 2)
+    assert len(json_lines(f"{out}/outbox")) == 3
+
+
+def test_a_rehearsal_keeps_away_from_the_real_tables(spark, data):
+    folder = data()
+    with pytest.raises(InvalidSetting):
+        snapshot_restart(spark, folder, output_dir=f"{folder}/")
+
+
 @pytest.fixture(scope="module")
 def unbroken(spark, messy_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("unbroken"))

@@ -196,6 +196,12 @@ def test_a_bulk_delete_can_be_cut_into_bounded_calls(spark, data):
     ]
 
 
+def test_a_survey_too_large_for_one_row_is_cut_unasked(spark, large_data_plans, data, monkeypatch):
+    monkeypatch.setattr("stewardry.operators.retention.MAX_IDS_PER_CALL", 1)
+    calls = response_bulk_delete(spark, data(api_replies=WHOLE_PULL), preview=True)
+    assert values(calls, "response_count") == [1, 1]
+
+
 def test_only_the_confirmed_kinds_are_queued_in_their_order(spark, data, out):
     long_ago = "2020-01-01T00:00:00"
     folder = data(
