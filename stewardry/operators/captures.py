@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.logic import holds, is_filled
 from stewardry.operators.keyed import latest, lookup, named, stack
 from stewardry.operators.ordered import with_batch_no
+from stewardry.operators.skew import is_small
 
 QUESTION_KEYS = ("response_id", "question")
 CAPTURE_ORDER = ("captured_at", "capture_id")
@@ -54,10 +55,14 @@ def captured_answers(answers: DataFrame, winners: DataFrame) -> DataFrame:
 def overlay_captured(answers: DataFrame, winners: DataFrame) -> DataFrame:
     """All answers, with the winning capture in place of the stored value, and ``changed``.
 
-    Answers to questions that no browser fills are passed on without being shuffled.
+    Where the captures are too many to broadcast, answers to questions that no browser fills are
+    passed on without being shuffled.
     """
+    values = winners.drop(*CAPTURE_ORDER)
+    if is_small(values):
+        return _overlaid(lookup(answers, values, QUESTION_KEYS))
     candidate = _may_be_captured(winners)
-    matched = lookup(answers.where(candidate), winners.drop(*CAPTURE_ORDER), QUESTION_KEYS)
+    matched = lookup(answers.where(candidate), values, QUESTION_KEYS)
     return _overlaid(stack(matched, answers.where(~holds(candidate))))
 
 

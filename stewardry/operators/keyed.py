@@ -11,6 +11,8 @@ from stewardry.operators.skew import find_hot_keys, is_small
 
 Keys = str | Sequence[str]
 
+_SALT_TYPES = ("bigint", "timestamp_ntz")
+
 
 def as_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -83,8 +85,7 @@ def _join_in_lanes(
     left, right = rows.withColumn("_lane", fingerprint), table.withColumn("_lane", fingerprint)
     if probe and (hot := find_hot_keys(rows, fingerprint)):
         lanes = F.when(hot.include("_lane"), hot.most_draws).otherwise(1)
-        # A row's partition separates even exact copies, and is the same when a task is repeated.
-        left = left.withColumn("_lane", F.col("_lane").bitwiseXOR(F.spark_partition_id() % lanes))
+        left = left.withColumn("_lane", F.col("_lane").bitwiseXOR(F.pmod(_salt(rows, keys), lanes)))
         right = (
             right.withColumn("_offset", F.explode(F.sequence(F.lit(0), lanes - 1)))
             .withColumn("_lane", F.col("_lane").bitwiseXOR(F.col("_offset")))
@@ -93,6 +94,15 @@ def _join_in_lanes(
     return left.join(right, ["_lane", *keys], how).drop("_lane")
 
 
+def _salt(rows: DataFrame, keys: list[str]) -> Column:
+    """A number that varies among the rows of a key, and is the same when a task is repeated.
+
+    A row's first other id or time usually does. Its partition separates even exact copies.
+    """
+    varied = [name for name, kind in rows.dtypes if kind in _SALT_TYPES and name not in keys]
+    return F.hash(F.spark_partition_id(), *varied[:1])
+
+
 def mark(
     rows: DataFrame, members: DataFrame, keys: Keys, flag: str, *, probe: bool = True
 ) -> DataFrame:

@@ -1,23 +1,33 @@
 """Handing a changed table back to the platform's relational database."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteOutput
+from stewardry.schemas import TIME
 from stewardry.sources.database import ROW_COUNT, Database
 
 
 def write_staging_table(rows: DataFrame, database: Database, target: str, connections: int) -> int:
     """Fill the new database table ``target`` with ``rows``, and return their number.
 
-    An existing table is never touched. A task that is repeated after it committed would insert
-    its rows twice, so the table is counted afterwards.
+    An existing table is never touched. The new one is checked afterwards: a task that is repeated
+    after it committed inserts its rows twice, and JDBC can shift times on a machine not set to UTC.
     """
     options = {"batchsize": "10000", "numPartitions": str(connections), **database.options}
     rows.write.jdbc(database.url, target, mode="errorifexists", properties=options)
-    counted = database.read(
-        rows.sparkSession, f"(SELECT {ROW_COUNT} AS total FROM {target}) staged"
-    )
-    found, expected = int(counted.first()[0] or 0), rows.count()
-    if found != expected:
-        raise IncompleteOutput(f"{target} got {found} rows instead of {expected}; do not use it")
-    return found
+
+    times = [column.name for column in rows.schema if column.dataType == TIME]
+    sent = rows.agg(F.count("*"), *map(F.min, times)).first()
+    measures = [
+        f"COALESCE({ROW_COUNT}, 0) AS total",
+        *(f'MIN("{name}") AS "{name}"' for name in times),
+    ]
+    summary = f"(SELECT {', '.join(measures)} FROM {target}) staged"
+    arrived = database.read(rows.sparkSession, summary, times=times).first()
+    if tuple(arrived) != tuple(sent):
+        raise IncompleteOutput(
+            f"do not use {target}: its row count and earliest times are {tuple(arrived)}"
+            f" instead of {tuple(sent)}"
+        )
+    return sent[0]

@@ -73,9 +73,15 @@ class Feed:
         self._run(rows.writeStream.format("parquet").option("path", folder))
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def fold(self, rows: DataFrame, absorb: Callable[[DataFrame, Store], None]) -> Store:
-        """Have ``absorb`` change the stored tables for each batch of ``rows``, exactly once."""
+    def fold(
+        self, rows: DataFrame, absorb: Callable[[DataFrame, Store], None], **settings: object
+    ) -> Store:
+        """Have ``absorb`` change the stored tables for each batch of ``rows``, exactly once.
+
+        ``settings`` are those of the job's that shape the stored rows. A restart must repeat them.
+        """
         store = Store(self._spark, self._folder)
+        store.require_settings({name: str(value) for name, value in settings.items()})
         if store.last_batch is not None and not storage.exists(self._spark, self._progress):
             raise PublishConflict(
                 f"{self._folder} has tables but no record of the files behind them"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stewardry import policy
 from stewardry.functions.dates import is_after, is_before
 from stewardry.functions.logic import holds
-from stewardry.functions.names import is_among
+from stewardry.functions.names import is_among, keys_of
 from stewardry.functions.text import distinct_addresses
 from stewardry.operators import activity, captures, invitations, leaks, listings, roles
 from stewardry.operators.keyed import latest, lookup, mark, stack
@@ -104,7 +104,7 @@ def stream_response_pages(
         store.upsert(QUARANTINE, unusable(replies))
 
     pages = feed.rows.where(F.col("resource") == "responses")
-    return feed.fold(pages, absorb).read(LISTED_RESPONSES).drop("reply_id")
+    return feed.fold(pages, absorb, cutoff=cutoff).read(LISTED_RESPONSES).drop("reply_id")
 
 
 def stream_capture_overlay(
@@ -157,7 +157,7 @@ def stream_answer_cascade(
             JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True))
         )
 
-    answers = feed.fold(feed.rows, absorb).read(JUDGED_ANSWERS)
+    answers = feed.fold(feed.rows, absorb, cutoff=cutoff).read(JUDGED_ANSWERS)
     return answers.select("answer_id", "response_id", "outcome", "deleted")
 
 
@@ -181,7 +181,8 @@ def stream_qualified_admins(
         qualifies = F.col("acted") & is_after("last_login", login_cutoff)
         store.upsert(LAST_LOGINS, people.withColumn("qualifies", qualifies).drop("acted"))
 
-    return feed.fold(feed.rows, absorb).read(LAST_LOGINS)
+    store = feed.fold(feed.rows, absorb, login_cutoff=login_cutoff, protected=keys_of(protected))
+    return store.read(LAST_LOGINS)
 
 
 def stream_daily_logins(

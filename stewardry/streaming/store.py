@@ -9,7 +9,7 @@ Folders are combined like the digits of a binary counter: after ``n`` batches a
 ``log2(n) + 1`` of them, and no row was rewritten more often than that.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.concurrency import together
+from stewardry.errors import PublishConflict
 from stewardry.sinks.snapshots import Draft, open_snapshot
 
 
@@ -41,6 +42,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._snapshot = open_snapshot(spark, root)
+        self._settings = self._snapshot.notes.get("settings")
         self._changes: dict[StoredTable, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
@@ -49,6 +51,15 @@ class Store:
         """The id of the last batch that the tables contain."""
         return self._snapshot.notes.get("batch_id")
 
+    def require_settings(self, settings: Mapping[str, str]) -> None:
+        """Refuse to go on with other settings than those by which the stored rows were judged."""
+        if self._settings not in (None, settings):
+            raise PublishConflict(
+                f"{self._snapshot.root} was built with the settings {self._settings};"
+                " repeat them to resume it, or choose a new output folder"
+            )
+        self._settings = settings
+
     def read(self, table: StoredTable) -> DataFrame:
         """The table as of the last batch."""
         rows = self._snapshot.read(table.name)
@@ -64,7 +75,7 @@ class Store:
             draft = Draft(self._snapshot)
             writes = [partial(self._write, draft, *change) for change in self._changes.items()]
             together(self._snapshot.spark, writes)
-            self._snapshot = draft.commit({"batch_id": batch_id})
+            self._snapshot = draft.commit({"batch_id": batch_id, "settings": self._settings})
         finally:
             self._changes.clear()
             while self._cached:

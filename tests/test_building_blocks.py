@@ -54,6 +54,11 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(hot_rows):
     assert largest_share(keyed.lookup(copies, totals, "key", "inner")) < 1 / 8
 
 
+def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(hot_rows):
+    joined = keyed.lookup(hot_rows.coalesce(1), hot_rows.groupBy("key").count(), "key", "inner")
+    assert largest_share(joined) < 1 / 8
+
+
 def test_without_a_probe_adaptive_execution_splits_a_key_with_many_distinct_rows(spark, hot_rows):
     totals = hot_rows.groupBy("key").count()
     eager = {
@@ -128,10 +133,10 @@ def test_as_of_join_finds_the_nearest_event(table, forward):
         times = sorted(time for other, time in events if key and other == key and time is not None)
         if moment is None:
             nearest = []
+        elif forward:
+            nearest = times[bisect_left(times, moment) :][:1]
         else:
-            nearest = times[bisect_left(times, moment) :][:1] if forward else times[
-                : bisect_right(times, moment)
-            ][-1:]
+            nearest = times[: bisect_right(times, moment)][-1:]
         expected.append((key, moment, number, *(nearest or [None])))
     joined = ordered.as_of_join(
         table(rows, "k string, t int, n int"),

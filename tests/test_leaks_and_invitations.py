@@ -145,7 +145,9 @@ def test_only_exactly_valid_recipients_raise_no_warning(spark, data, out):
 
 
 @pytest.mark.parametrize("listed_questions", [100, 0])
-def test_only_a_filled_capture_replaces_an_answer(spark, data, out, monkeypatch, listed_questions):
+def test_only_a_filled_capture_replaces_an_answer(
+    spark, large_data_plans, data, out, monkeypatch, listed_questions
+):
     monkeypatch.setattr(captures, "MAX_LISTED_QUESTIONS", listed_questions)
     cases = [
         (None, "UA", "UA", True),

@@ -74,8 +74,10 @@ def test_a_stream_survives_crashes_before_and_after_storing_a_batch(
     assert open_snapshot(spark, f"{out}/{job.__name__}").notes["batch_id"] == 3
 
 
-def test_tables_without_their_progress_are_not_silently_continued(spark, messy_dir, tmp_path, out):
+def test_a_stream_resumes_only_with_its_own_settings_and_progress(spark, messy_dir, tmp_path, out):
     jobs.stream_qualified_admins(spark, messy_dir, output_dir=out)
+    with pytest.raises(PublishConflict, match="settings"):
+        jobs.stream_qualified_admins(spark, messy_dir, output_dir=out, protected=["root"])
     copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
     with pytest.raises(PublishConflict):
         jobs.stream_qualified_admins(spark, messy_dir, output_dir=str(copy))
