@@ -37,11 +37,9 @@ def admin_status_report(
     is_admin = F.arrays_overlap("role_keys", F.lit(keys_of(policy.ADMIN_ROLES))).alias("is_admin")
     with Run(spark, "admin_status_report", output_dir) as run:
         replies = run.read_replies(tables["api_replies"], "contacts", "contact_roles")
-        contacts = run.reuse(
-            activity.people(listings.identified_items(replies, "contacts"), "id")
-            .join(listings.reported_roles(replies), "identity_key", "left")
-            .select("identity_key", "user_name", is_admin)
-        )
+        listed = activity.people(listings.identified_items(replies, "contacts"), "id")
+        classified = listed.join(listings.reported_roles(replies), "identity_key", "left")
+        contacts = run.record("contacts", classified.select("identity_key", "user_name", is_admin))
         unknown = F.col("is_admin").isNull()
         run.set_aside("failed_lookups", contacts.where(unknown).drop("is_admin"))
 
@@ -49,7 +47,7 @@ def admin_status_report(
             contacts.where(~unknown), tables["login_activity"], login_cutoff
         )
         recent = run.record("recent_logins", recent)
-        run.export("lists", run.reuse(roles.names_by_status(recent)), write_id_lists)
+        run.export("lists", roles.names_by_status(recent), write_id_lists)
     return recent
 
 

@@ -52,7 +52,8 @@ def write_id_lists(
     """Write the names of ``recent_contacts_by_status`` as two text lists; return what they hold."""
     recent = recent_contacts_by_status(spark, data_dir, login_cutoff=login_cutoff)
     with Run(spark, "write_id_lists", output_dir) as run:
-        run.export("lists", run.reuse(roles.names_by_status(recent)), files.write_id_lists)
+        names = run.record("names", roles.names_by_status(recent))
+        run.export("lists", names, files.write_id_lists)
     return files.read_id_lists(spark, run.folder("lists"))
 
 

@@ -67,7 +67,7 @@ def recipient_rejection_model(
     replies = parse_replies(load_table(spark, data_dir, "api_replies"), "recipient_results")
     earlier = is_before("received_at", learn_before)
     with Run(spark, "recipient_rejection_model", output_dir) as run:
-        examples = run.reuse(invitations.judged_addresses(replies))
+        examples = run.record("examples", invitations.judged_addresses(replies))
         run.export("model", rejection.train(examples.where(earlier)), rejection.save)
         model = rejection.load(spark, run.folder("model"))
         scored = run.record(

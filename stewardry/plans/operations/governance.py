@@ -99,7 +99,7 @@ def _stages(
 
     def reassign(tables: TableSet) -> Rewrite:
         rebuilt = roles.reassign_roles(tables, login_cutoff, protected, keep_existing_admins=True)
-        return roles.as_role_rewrite(run.reuse(rebuilt))
+        return roles.as_role_rewrite(run.record("assignments", rebuilt))
 
     def sums(*names: str) -> dict[str, Column]:
         return {name: F.col(name) for name in names}

@@ -56,11 +56,8 @@ def response_bulk_delete(
     api_replies = load_table(spark, data_dir, "api_replies")
     with Run(spark, "response_bulk_delete", output_dir, preview=preview) as run:
         replies = run.read_replies(api_replies, "surveys", "responses", strict=strict)
-        responses = run.reuse(
-            listings.listed_responses(replies)
-            .groupBy("survey_id", "response_id")
-            .agg(F.min("last_edit").alias("last_edit"))
-        )
+        copies = listings.listed_responses(replies).groupBy("survey_id", "response_id")
+        responses = run.record("responses", copies.agg(F.min("last_edit").alias("last_edit")))
         total, old = responses.agg(F.count("*"), F.count_if(is_before("last_edit", cutoff))).first()
         run.report(
             surveys=listings.listed_surveys(replies).count(), responses=total, old_responses=old

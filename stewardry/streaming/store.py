@@ -5,8 +5,8 @@ therefore lives in Parquet, where it costs no executor memory and a hot key is p
 in any batch job.
 
 A batch does not rewrite a table. It adds a folder of changes, and reading merges the folders.
-Folders are combined like the digits of a binary counter: after ``n`` batches a table has at most
-``log2(n) + 1`` of them, and no row was rewritten more often than that.
+Whenever FAN_IN folders stand for equally many batches, they are combined into one. Both the number
+of folders and the number of times that a row is rewritten thus grow only logarithmically.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +20,12 @@ from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
 from stewardry.sinks.snapshots import Draft, open_snapshot
 
+FAN_IN = 16
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def _by_day(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("day")
@@ -27,14 +33,13 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table and the ``merge`` that reduces its rows to one per key.
+    """A table and the ``merge`` that reduces its rows to one per key; by default rows pile up.
 
-    ``merge`` must keep the columns, and must not care how rows were split or ordered. A table
-    without one is only appended to, and its folders are never combined.
+    ``merge`` must keep the columns, and must not care how rows were split or ordered.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[[DataFrame], DataFrame] = _unchanged
 
 
 class Store:
@@ -63,8 +68,7 @@ class Store:
     def read(self, table: StoredTable) -> DataFrame:
         """The table as of the last batch."""
         rows = self._snapshot.read(table.name)
-        is_merged = table.merge is None or len(self._snapshot.folders[table.name]) == 1
-        return rows if is_merged else table.merge(rows)
+        return rows if len(self._snapshot.folders[table.name]) == 1 else table.merge(rows)
 
     def apply(self, batch_id: int, make_changes: Callable[[], None]) -> None:
         """Publish the changes of one batch, unless it is a replay of one that is already in."""
@@ -107,13 +111,11 @@ class Store:
         return fresh
 
     def _write(self, draft: Draft, table: StoredTable, rows: DataFrame) -> None:
-        kept = list(self._snapshot.folders.get(table.name, []))
-        if table.merge:
-            combined, version = [], self._snapshot.version + 1
-            while kept and version % 2 == 0:
-                combined.append(kept.pop())
-                version //= 2
-            if combined:
-                rows = rows.unionByName(rows.sparkSession.read.parquet(*combined))
-            rows = table.merge(rows)
-        draft.write(table.name, rows, keep=kept)
+        folders = list(self._snapshot.folders.get(table.name, []))
+        # The folders mirror the digits of the version, and a carry combines them.
+        version, kept = self._snapshot.version + 1, len(folders)
+        while version % FAN_IN == 0:
+            version, kept = version // FAN_IN, max(0, kept - (FAN_IN - 1))
+        if combined := folders[kept:]:
+            rows = rows.unionByName(rows.sparkSession.read.parquet(*combined))
+        draft.write(table.name, table.merge(rows), keep=folders[:kept])

@@ -28,6 +28,11 @@ FEEDS = {
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def combine_folders_early(monkeypatch):
+    monkeypatch.setattr("stewardry.streaming.store.FAN_IN", 2)
+
+
 class Landing:
     """A copy of a data folder in which one table arrives, shuffled, in four files."""
 
@@ -132,11 +137,17 @@ def test_an_alert_is_raised_once_and_names_an_export_that_has_the_address(
     assert bag(alert[:2] for alert in alerts.elements()) == bag({row[:2] for row in sightings})
 
 
-def test_a_stored_table_keeps_few_folders_and_ignores_replays(spark, out):
+@pytest.mark.parametrize(
+    ("fan_in", "expected"), [(2, [1, 1, 2, 2, 1, 2, 2, 3, 1]), (3, [1, 2, 1, 1, 2, 3, 2, 3, 4])]
+)
+def test_a_stored_table_keeps_few_folders_and_ignores_replays(
+    spark, out, monkeypatch, fan_in, expected
+):
+    monkeypatch.setattr("stewardry.streaming.store.FAN_IN", fan_in)
     total = StoredTable("total", lambda rows: rows.agg(F.sum("id").alias("id")))
     store, folders = Store(spark, out), []
     for batch_id in (0, 1, 2, 2, 3, 4, 5, 6, 7):
         store.apply(batch_id, lambda: store.upsert(total, spark.range(1, 2)))
         folders.append(len(open_snapshot(spark, out).folders["total"]))
-    assert folders == [1, 1, 2, 2, 1, 2, 2, 3, 1]
+    assert folders == expected
     assert bag(store.read(total)) == bag([(8,)])
