@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import lookup, named, stack
 from stewardry.functions.logic import holds
-from stewardry.operators.keyed import lookup, named, stack
 from stewardry.storage import materialize
 
 

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.skew import find_hot_keys, is_small
 from stewardry.functions.logic import holds
-from stewardry.operators.skew import find_hot_keys, is_small
 
 Keys = str | Sequence[str]
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stewardry.errors import InvalidSetting
+from stewardry.frames.keyed import Keys, as_list, named, stack
+from stewardry.frames.skew import find_hot_keys
 from stewardry.functions.json_text import EXACT_OPTIONS
 from stewardry.functions.logic import let
-from stewardry.operators.keyed import Keys, as_list, named, stack
-from stewardry.operators.skew import find_hot_keys
 
 
 class _Slices:

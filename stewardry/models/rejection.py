@@ -9,9 +9,9 @@ well-formed addresses. Training takes one pass, and the table may be as large as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import lookup
 from stewardry.functions.logic import each_named
 from stewardry.functions.text import is_address
-from stewardry.operators.keyed import lookup
 from stewardry.schemas import ID, TEXT, record
 
 MODEL = record(level=TEXT, feature=TEXT, examples=ID, rejections=ID)

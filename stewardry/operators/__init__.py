@@ -1,5 +1 @@
-"""Functions from DataFrames to DataFrames.
-
-``keyed``, ``ordered`` and ``graph`` hold general steps that stay balanced when one key owns a
-large share of the rows. The other modules state the governance rules in terms of them.
-"""
+"""The governance rules, as functions from DataFrames to DataFrames."""

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import named, stack
 from stewardry.functions.dates import is_after
 from stewardry.functions.logic import any_of
 from stewardry.functions.names import identity_key
-from stewardry.operators.keyed import named, stack
 from stewardry.schemas import TableSet
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import latest, lookup, named, stack
+from stewardry.frames.ordered import with_batch_no
+from stewardry.frames.skew import is_small
 from stewardry.functions.logic import holds, is_filled
-from stewardry.operators.keyed import latest, lookup, named, stack
-from stewardry.operators.ordered import with_batch_no
-from stewardry.operators.skew import is_small
 
 QUESTION_KEYS = ("response_id", "question")
 CAPTURE_ORDER = ("captured_at", "capture_id")

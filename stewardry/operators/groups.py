@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import mark, not_in, one_row, only_in, stack
 from stewardry.functions.json_text import compact_json, json_object
 from stewardry.functions.logic import holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.operators import requests
 from stewardry.operators.content import of_kind
-from stewardry.operators.keyed import mark, not_in, one_row, only_in, stack
 from stewardry.operators.listings import receipts
 from stewardry.operators.roles import held_roles, keyed_roles, role_members
 from stewardry.schemas import TableSet

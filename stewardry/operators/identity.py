@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.graph import connected_components
+from stewardry.frames.keyed import lookup, stack
 from stewardry.functions.logic import holds, is_filled
 from stewardry.functions.names import address_key, has_domain, identity_key, name_key, strip_domain
-from stewardry.operators.graph import connected_components
-from stewardry.operators.keyed import lookup, stack
 from stewardry.operators.rewrites import Rewrite, update
 from stewardry.schemas import TableSet
 from stewardry.storage import materialize

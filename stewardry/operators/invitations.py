@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import named
+from stewardry.frames.ordered import require_batch_size
 from stewardry.functions.dates import api_time
 from stewardry.functions.json_text import compact_json, json_object
 from stewardry.operators import requests
-from stewardry.operators.keyed import named
-from stewardry.operators.ordered import require_batch_size
 from stewardry.sources.replies import reply_items
 
 CHANNEL = "Email"

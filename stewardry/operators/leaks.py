@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
+from stewardry.frames.keyed import latest, named, with_costly
+from stewardry.frames.ordered import as_of_join, number_rows
+from stewardry.frames.skew import use_idle_cores
 from stewardry.functions.json_text import decoded_strings, is_well_formed
 from stewardry.functions.logic import each_named, is_filled
 from stewardry.functions.text import (
@@ -15,10 +18,7 @@ from stewardry.functions.text import (
     matches,
     phrase_pattern,
 )
-from stewardry.operators.keyed import latest, named, with_costly
-from stewardry.operators.ordered import as_of_join, number_rows
 from stewardry.operators.requests import edit_url
-from stewardry.operators.skew import use_idle_cores
 from stewardry.storage import materialize
 
 _EXPORT_ORDER = ("exported_at", "export_id")

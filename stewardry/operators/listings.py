@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteInput
+from stewardry.frames.keyed import latest, lookup, mark, only_in, stack
 from stewardry.functions.logic import any_of, holds
 from stewardry.functions.names import identity_key, name_key
-from stewardry.operators.keyed import latest, lookup, mark, only_in, stack
 from stewardry.sources.replies import is_success, reply_items, usable
 
 CONTENT_RESOURCES = ("surveys", "invitations", "dashboards", "unused_styles")

@@ -9,11 +9,11 @@ name's best few, and keeping just those loses no suggestion.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import latest, lookup, only_in, stack
+from stewardry.frames.skew import use_idle_cores
 from stewardry.functions.logic import each_named, holds, is_filled
 from stewardry.functions.names import address_key, name_key, strip_domain
 from stewardry.operators.content import of_kind
-from stewardry.operators.keyed import latest, lookup, only_in, stack
-from stewardry.operators.skew import use_idle_cores
 from stewardry.schemas import TableSet
 from stewardry.storage import materialize
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import latest, lookup, named, stack
 from stewardry.functions.logic import any_of, holds, is_filled
 from stewardry.functions.names import identity_key
-from stewardry.operators.keyed import latest, lookup, named, stack
 from stewardry.operators.listings import CONTACT_DETAILS, identified_items
 from stewardry.operators.rewrites import update
 

@@ -5,8 +5,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import named
 from stewardry.functions.json_text import compact_json
-from stewardry.operators.keyed import named
 
 # Routes of the API. A name in braces is a column; a doubled brace stays in the path, for the
 # sender to fill with the id that the server gave to the object created by step 1.

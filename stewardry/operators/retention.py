@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import mark, stack
+from stewardry.frames.ordered import cut_batches
+from stewardry.frames.skew import has_group_over
 from stewardry.functions.dates import is_before, time_literal
 from stewardry.functions.json_text import json_object
 from stewardry.functions.logic import holds, is_live
 from stewardry.operators import requests
-from stewardry.operators.keyed import mark, stack
-from stewardry.operators.ordered import cut_batches
 from stewardry.operators.rewrites import (
     Rewrite,
     cascade_soft_delete,
@@ -18,7 +19,6 @@ from stewardry.operators.rewrites import (
     soft_delete,
     update,
 )
-from stewardry.operators.skew import has_group_over
 from stewardry.schemas import TableSet
 
 # A body with this many ids has a few hundred megabytes, which is as much as a row should hold.

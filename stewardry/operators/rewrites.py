@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import Keys, mark, not_in
 from stewardry.functions.dates import time_literal
 from stewardry.functions.logic import is_live
-from stewardry.operators.keyed import Keys, mark, not_in
 
 
 class Rewrite(NamedTuple):

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from stewardry import policy
 from stewardry.errors import UnknownRole
+from stewardry.frames.keyed import lookup, mark, not_in, one_row, stack
 from stewardry.functions.logic import each_label
 from stewardry.functions.names import identity_key, is_among, keys_of, name_key
 from stewardry.operators import requests
 from stewardry.operators.activity import ANY_WORK, WORK_TABLES, actions, people, recent_logins
-from stewardry.operators.keyed import lookup, mark, not_in, one_row, stack
 from stewardry.operators.rewrites import Rewrite
 from stewardry.schemas import TableSet
 

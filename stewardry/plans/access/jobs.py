@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import mark
 from stewardry.functions.names import identity_key, keys_of
 from stewardry.operators import activity, groups, listings, roles
 from stewardry.operators.activity import WORK_TABLES
-from stewardry.operators.keyed import mark
 from stewardry.operators.roles import REBUILD_TABLES, ROLE_TABLES
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_id_lists

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import membership
 from stewardry.functions.dates import is_after
 from stewardry.functions.logic import each_named, holds
 from stewardry.functions.names import identity_key
 from stewardry.operators import activity, listings, roles
 from stewardry.operators.activity import WORK_TABLES
-from stewardry.operators.keyed import membership
 from stewardry.operators.roles import REBUILD_TABLES, ROLE_TABLES
 from stewardry.sources.replies import parse_replies
 from stewardry.sources.tables import load_tables

@@ -4,11 +4,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardry.frames.keyed import mark
 from stewardry.functions.dates import is_before
 from stewardry.models import profiles, returning
 from stewardry.models.quality import binary_quality
 from stewardry.operators import activity
-from stewardry.operators.keyed import mark
 from stewardry.plans.run import Run
 from stewardry.sources.tables import load_table, load_tables
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.ordered import as_of_join
 from stewardry.functions.dates import is_after
 from stewardry.functions.logic import holds
 from stewardry.functions.names import is_among
 from stewardry.functions.sketches import sketch_of_names
 from stewardry.operators import activity, roles
 from stewardry.operators.activity import WORK_TABLES
-from stewardry.operators.ordered import as_of_join
 from stewardry.operators.roles import ROLE_TABLES
 from stewardry.sources.tables import load_tables
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.graph import roll_up
+from stewardry.frames.keyed import lookup, membership, stack
 from stewardry.functions.dates import is_after, is_before
 from stewardry.functions.logic import holds, is_live
 from stewardry.functions.names import identity_key
 from stewardry.operators.activity import keyed_logins
 from stewardry.operators.content import expired_content, is_custom_style, live_surveys, of_kind
-from stewardry.operators.graph import roll_up
-from stewardry.operators.keyed import lookup, membership, stack
 from stewardry.operators.listings import CONTENT_RESOURCES, listed_content
 from stewardry.operators.retention import with_answer_count
 from stewardry.sources.replies import parse_replies

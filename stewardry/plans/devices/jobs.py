@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.skew import has_group_over
 from stewardry.functions.logic import is_live
 from stewardry.operators.captures import nest_answers, overlay_captured, winning_captures
-from stewardry.operators.skew import has_group_over
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_records
 from stewardry.sources.tables import load_tables

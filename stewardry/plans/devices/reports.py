@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.keyed import latest, lookup
 from stewardry.functions.logic import is_live
 from stewardry.operators.captures import CAPTURE_ORDER, platform_of, user_agents
-from stewardry.operators.keyed import latest, lookup
 from stewardry.sources.tables import load_table, load_tables
 
 

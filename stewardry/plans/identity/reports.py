@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.frames.graph import find_roots
+from stewardry.frames.keyed import lookup, mark, stack
+from stewardry.frames.ordered import cut_batches
 from stewardry.functions.names import has_domain
 from stewardry.operators import identity, matching, roles
-from stewardry.operators.graph import find_roots
 from stewardry.operators.identity import (
     ACCOUNT_NAMES,
     LEFT_BEHIND,
@@ -15,8 +17,6 @@ from stewardry.operators.identity import (
     NameColumn,
     plain_key,
 )
-from stewardry.operators.keyed import lookup, mark, stack
-from stewardry.operators.ordered import cut_batches
 from stewardry.operators.roles import ROLE_TABLES
 from stewardry.sources.tables import load_table, load_tables
 from stewardry.storage import materialize

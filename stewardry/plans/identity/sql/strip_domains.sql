@@ -1 +1,2 @@
-SELECT * REPLACE (string_split(identifier, '\')[-1] AS identifier) FROM identity_links
+SELECT source, new_value AS user_name, count(*) AS row_count
+FROM migrated_columns GROUP BY source, new_value

@@ -1,21 +1,18 @@
 """The single steps of the migration, for inspection. None of them writes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stewardry.errors import InvalidSetting
 from stewardry.operators import identity
 from stewardry.operators.identity import MIGRATED, MIGRATED_TABLES
 from stewardry.sources.tables import load_tables
 
 
-def strip_domains(
-    spark: SparkSession, data_dir: str, *, table: str = "identity_links"
-) -> DataFrame:
-    """Show one whole table as the migration would leave it."""
-    if table not in MIGRATED_TABLES:
-        raise InvalidSetting(f"the migration rewrites only {', '.join(MIGRATED_TABLES)}")
-    places = [place for place in MIGRATED if place.table == table]
-    return identity.strip_domains(load_tables(spark, data_dir, table), places).tables[table]
+def strip_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each user name, by source, as the migration would leave the tables."""
+    migrated = identity.strip_domains(load_tables(spark, data_dir, *MIGRATED_TABLES)).tables
+    names = identity.names_in(migrated, MIGRATED)
+    return names.groupBy("source", "user_name").agg(F.count("*").alias("row_count"))
 
 
 def migrated_usernames(spark: SparkSession, data_dir: str) -> DataFrame:

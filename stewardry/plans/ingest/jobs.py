@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import stack
 from stewardry.functions.logic import is_filled
 from stewardry.operators import leaks, listings, merges
-from stewardry.operators.keyed import stack
 from stewardry.plans.ingest.loaders import load_export_files
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_documents

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import latest, lookup, stack
+from stewardry.frames.ordered import as_of_join, cut_batches
 from stewardry.functions.logic import holds, is_live
 from stewardry.functions.names import address_key, identity_key
 from stewardry.operators import invitations
 from stewardry.operators.content import of_kind
 from stewardry.operators.groups import group_members
 from stewardry.operators.identity import account_addresses
-from stewardry.operators.keyed import latest, lookup, stack
-from stewardry.operators.ordered import as_of_join, cut_batches
 from stewardry.sources.replies import parse_replies, usable
 from stewardry.sources.tables import load_table, load_tables
 from stewardry.storage import materialize

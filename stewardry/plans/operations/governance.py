@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from stewardry import policy
 from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
+from stewardry.frames.keyed import named, one_row
 from stewardry.functions.dates import as_utc
 from stewardry.operators import content, identity, retention, roles
-from stewardry.operators.keyed import named, one_row
 from stewardry.operators.rewrites import Rewrite
 from stewardry.plans.run import Run
 from stewardry.schemas import TableSet
-from stewardry.sinks.snapshots import Draft, Snapshot, open_snapshot
+from stewardry.snapshots import Draft, Snapshot, open_snapshot
 from stewardry.sources.tables import Tables, load_tables
 
 INPUTS = (*roles.REBUILD_TABLES, "identity_links", "responses", "response_answers")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from stewardry import policy, storage
 from stewardry.errors import InvalidSetting
+from stewardry.frames.keyed import stack
 from stewardry.operators import activity, listings, retention, roles
-from stewardry.operators.keyed import stack
 from stewardry.operators.rewrites import soft_delete
 from stewardry.plans.retention.jobs import response_retention
 from stewardry.plans.run import Run
 from stewardry.sinks.outbox import read_outbox
-from stewardry.sinks.snapshots import Draft
+from stewardry.snapshots import Draft
 from stewardry.sources.tables import Tables, load_tables
 
 _RETAINED = ("responses", "response_answers")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import stack
 from stewardry.operators import content
-from stewardry.operators.keyed import stack
 from stewardry.plans.run import Run
 from stewardry.schemas import TABLES
 from stewardry.sinks.outbox import read_outbox

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import by_survey_and_total, lookup, named, one_row, stack
 from stewardry.functions.dates import as_utc, is_before
 from stewardry.functions.logic import any_of, each_label, is_live
 from stewardry.functions.names import identity_key
 from stewardry.functions.sketches import sketch_of_names
 from stewardry.operators.content import of_kind
-from stewardry.operators.keyed import by_survey_and_total, lookup, named, one_row, stack
 from stewardry.operators.retention import expired_responses, is_expired, with_answer_count
 from stewardry.sources.tables import load_table, load_tables
 

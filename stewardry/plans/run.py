@@ -21,7 +21,7 @@ from stewardry import storage
 from stewardry.operators.listings import require_whole_pull
 from stewardry.schemas import TableSet
 from stewardry.sinks.outbox import write_outbox
-from stewardry.sinks.snapshots import Snapshot, write_snapshot
+from stewardry.snapshots import Snapshot, write_snapshot
 from stewardry.sources.replies import parse_replies, unusable
 
 log = logging.getLogger("stewardry")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import storage
+from stewardry.frames.keyed import stack
 from stewardry.functions.json_text import EXACT_OPTIONS
-from stewardry.operators.keyed import stack
 
 ID_LISTS = {"admins": True, "non_admins": False}
 

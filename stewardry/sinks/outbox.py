@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import storage
+from stewardry.frames.keyed import stack
 from stewardry.functions.json_text import READ_OPTIONS, compact_json
-from stewardry.operators.keyed import stack
 from stewardry.schemas import NUMBER, TEXT, record
 
 REQUEST = record(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardry.errors import IncompleteInput
+from stewardry.frames.keyed import only_in, with_costly
 from stewardry.functions.json_text import READ_OPTIONS, page_entries
-from stewardry.operators.keyed import only_in, with_costly
 from stewardry.schemas import ID, TEXT, record
 from stewardry.sources.replies import body_fault, flatten_items, unusable
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stewardry.frames.keyed import with_costly
+from stewardry.frames.skew import use_idle_cores
 from stewardry.functions.dates import parse_utc
 from stewardry.functions.json_text import READ_OPTIONS, array_entries, is_well_formed, page_entries
-from stewardry.operators.keyed import with_costly
-from stewardry.operators.skew import use_idle_cores
 from stewardry.schemas import FLAG, ID, TEXT, TIME, record
 
 # The fields that are read from the items of each resource. Others are ignored.

@@ -8,7 +8,7 @@ from stewardry import storage
 from stewardry.concurrency import together
 from stewardry.errors import MissingTable
 from stewardry.schemas import TABLES, conform
-from stewardry.sinks.snapshots import Snapshot, open_snapshot
+from stewardry.snapshots import Snapshot, open_snapshot
 
 
 class Tables(dict[str, DataFrame]):

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.frames.keyed import latest, lookup, mark, stack
 from stewardry.functions.dates import is_after, is_before
 from stewardry.functions.logic import holds
 from stewardry.functions.names import is_among, keys_of
 from stewardry.functions.text import distinct_addresses
 from stewardry.operators import activity, captures, invitations, leaks, listings, roles
-from stewardry.operators.keyed import latest, lookup, mark, stack
 from stewardry.operators.requests import edit_url
 from stewardry.operators.rewrites import update
 from stewardry.sources.replies import parse_replies, unusable, usable

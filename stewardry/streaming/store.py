@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
-from stewardry.sinks.snapshots import Draft, open_snapshot
+from stewardry.snapshots import Draft, open_snapshot
 
 FAN_IN = 16
 

@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from stewardry.operators import skew
+from stewardry.frames import skew
 from stewardry.session import build_session
 from tests.messy import messy_tables
 from tests.support import LIKE_A_CLUSTER, settings, write_tables

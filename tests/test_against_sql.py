@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stewardry.catalog import all_jobs, expected_sql
-from stewardry.operators import skew
+from stewardry.frames import skew
 from tests.support import LIKE_A_CLUSTER, assert_equals_sql, plan_of, sample_dir, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if not job.__module__.endswith("loaders")}

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stewardry.operators import graph, keyed, ordered, skew
+from stewardry.frames import graph, keyed, ordered, skew
 from stewardry.storage import materialize
 from tests.support import LIKE_A_CLUSTER, bag, plan_of, settings
 

@@ -14,7 +14,7 @@ from stewardry.errors import InvalidSetting, NoSharedFolder, PublishConflict, Sc
 from stewardry.plans.operations.governance import INPUTS, governance_run
 from stewardry.plans.operations.recovery import outbox_resume, snapshot_restart
 from stewardry.plans.retention.jobs import delete_batches, response_retention
-from stewardry.sinks.snapshots import Draft, open_snapshot, superseded_folders, write_snapshot
+from stewardry.snapshots import Draft, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
 from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, reply
 

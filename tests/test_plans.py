@@ -5,9 +5,9 @@ import re
 import pytest
 
 from stewardry.catalog import all_jobs
-from stewardry.operators import listings
+from stewardry.operators import identity, listings
 from stewardry.sources.replies import parse_replies
-from stewardry.sources.tables import load_table
+from stewardry.sources.tables import load_table, load_tables
 from tests.support import plan_of, sample_dir
 
 
@@ -45,7 +45,6 @@ def test_the_audit_reads_each_table_once_and_shuffles_once(spark):
     "job",
     [
         "soft_delete",
-        "strip_domains",
         "content_purge",
         "recipient_batches",
         "campaign_requests",
@@ -56,6 +55,12 @@ def test_row_by_row_work_needs_no_shuffle(spark, job):
     assert nodes(plan(spark, job), "Exchange") == 0
 
 
+def test_the_migration_rewrites_its_tables_without_a_shuffle(spark):
+    tables = load_tables(spark, sample_dir("sf0.001"), *identity.MIGRATED_TABLES)
+    rewritten = identity.strip_domains(tables).tables
+    assert [nodes(plan_of(rows), "Exchange") for rows in rewritten.values()] == [0] * 4
+
+
 @pytest.mark.parametrize(
     "job", ["retention_counts", "survey_purge_impact", "deletion_integrity_audit"]
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stewardry.catalog import expected_sql
 from stewardry.errors import MissingTable, PublishConflict, SchemaMismatch
-from stewardry.sinks.snapshots import Draft, open_snapshot
+from stewardry.snapshots import Draft, open_snapshot
 from stewardry.streaming import jobs
 from stewardry.streaming.feeds import Pace
 from stewardry.streaming.store import Store, StoredTable
