@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from stewardry import policy
 from stewardry.errors import UnknownRole
 from stewardry.frames.keyed import lookup, mark, not_in, one_row, stack
+from stewardry.frames.skew import is_small
 from stewardry.functions.logic import each_label
 from stewardry.functions.names import identity_key, is_among, keys_of, name_key
 from stewardry.operators import requests
 from stewardry.operators.activity import ANY_WORK, WORK_TABLES, actions, people, recent_logins
 from stewardry.operators.rewrites import Rewrite
 from stewardry.schemas import TableSet
+from stewardry.storage import materialize
 
 ROLE_TABLES = ("identity_roles", "app_roles")
 REBUILD_TABLES = (*ROLE_TABLES, *WORK_TABLES, "login_activity")
@@ -77,7 +79,11 @@ def respondents_only(tables: TableSet) -> DataFrame:
 
 def classify_admins(rows: DataFrame, tables: TableSet) -> DataFrame:
     """Add ``is_admin``: whether the row's ``identity_key`` holds an administrator role."""
-    return mark(rows, held_roles(tables).where(is_admin_role()), "identity_key", "is_admin")
+    admins = held_roles(tables).where(is_admin_role()).select("identity_key").distinct()
+    if not is_small(rows):
+        # Once Spark has measured the admins, it can usually spare the rows their shuffle.
+        admins = materialize(admins)
+    return mark(rows, admins, "identity_key", "is_admin")
 
 
 def recent_contacts_by_status(

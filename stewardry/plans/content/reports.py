@@ -17,6 +17,7 @@ from stewardry.operators.listings import CONTENT_RESOURCES, listed_content
 from stewardry.operators.retention import with_answer_count
 from stewardry.sources.replies import parse_replies
 from stewardry.sources.tables import load_table, load_tables
+from stewardry.storage import materialize
 
 # The access levels that let somebody look after an object.
 KEEPER_RIGHTS = ("edit", "manage")
@@ -68,10 +69,10 @@ def content_plan_drift(
     so that ``content_retention`` and ``content_purge`` would not delete the same things.
     """
     tables = load_tables(spark, data_dir, "api_replies", "content_objects")
-    listed = listed_content(parse_replies(tables["api_replies"], *CONTENT_RESOURCES))
+    replies = materialize(parse_replies(tables["api_replies"], *CONTENT_RESOURCES).drop("body"))
     due = membership(
         ["object_id", "kind"],
-        api=expired_content(listed, cutoff),
+        api=expired_content(listed_content(replies), cutoff),
         database=expired_content(tables["content_objects"], cutoff),
     )
     only_in = F.when(F.col("api"), "api").otherwise("database").alias("only_in")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
+from stewardry.errors import InvalidSetting
 from stewardry.functions.dates import is_before
 from stewardry.operators import listings, retention
 from stewardry.plans.run import Run
@@ -106,6 +107,8 @@ def soft_delete_purge(
     A survey takes all its responses along, and a response all its answers. A row without a
     deletion stamp is never due. Returns what was removed, why, and with how many answers.
     """
+    if grace_days < 0:
+        raise InvalidSetting("the grace period cannot be negative")
     tables = load_tables(spark, data_dir, "content_objects", "responses", "response_answers")
     due = retention.due_removals(tables, run_time - timedelta(days=grace_days))
     with Run(spark, "soft_delete_purge", output_dir, preview=preview) as run:

@@ -75,23 +75,25 @@ def retention_cutoff_sweep(
 
 def _first_losses(responses: DataFrame, answers: DataFrame) -> DataFrame:
     """What each response, survey and respondent adds to the sweep's counts, and ``since`` when."""
-    one, first_hit = F.lit(1), F.min("since").alias("since")
+    one, none, first_hit = F.lit(1), F.lit(0), F.min("since").alias("since")
     per_response = with_answer_count(responses, answers, "expired_answers")
     all_expire = F.count("since") == F.count("*")
     per_survey = (
         responses.where(F.col("survey_id").isNotNull())
         .groupBy("survey_id")
-        .agg(first_hit, F.when(all_expire, F.max("since")).alias("emptied_since"))
+        .agg(first_hit, F.when(all_expire, F.max("since")).alias("emptied"))
     )
     per_respondent = (
         responses.where(F.col("unique_identifier").isNotNull())
         .groupBy(identity_key("unique_identifier"))
         .agg(first_hit)
     )
+    # Both of a survey's moments come from one generator, so that surveys are grouped only once.
+    hit = F.struct(named(since=F.col("since"), surveys_affected=one, surveys_emptied=none))
+    emptied = F.struct(named(since=F.col("emptied"), surveys_affected=none, surveys_emptied=one))
     return stack(
         per_response.select("since", one.alias("expired_responses"), "expired_answers"),
-        per_survey.select("since", one.alias("surveys_affected")),
-        per_survey.select(F.col("emptied_since").alias("since"), one.alias("surveys_emptied")),
+        per_survey.select(F.inline(F.array(hit, emptied))),
         per_respondent.select("since", one.alias("respondents_affected")),
     )
 
