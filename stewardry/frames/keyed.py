@@ -100,7 +100,8 @@ def _salt(rows: DataFrame, keys: list[str]) -> Column:
     A row's first other id or time usually does. Its partition separates even exact copies.
     """
     varied = [name for name, kind in rows.dtypes if kind in _SALT_TYPES and name not in keys]
-    return F.hash(F.spark_partition_id(), *varied[:1])
+    partition = F.spark_partition_id().cast("long")
+    return partition + F.hash(varied[0]) if varied else partition
 
 
 def mark(

@@ -82,7 +82,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, fingerprint: Column, detail: Column | None = None) -> HotKeys:
     """Sample ``rows`` in one pass. ``fingerprint`` is a hash of the key; ``detail`` is kept too."""
     draws = (
-        rows.sample(1 / ROWS_PER_DRAW, seed=0)
+        rows.sample(fraction=1 / ROWS_PER_DRAW, seed=0)
         .select(fingerprint.alias("fingerprint"), F.lit(detail).alias("detail"))
         .repartition(_COLLECTING_TASKS)
         .orderBy(F.rand(0))

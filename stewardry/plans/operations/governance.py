@@ -129,7 +129,7 @@ def _begin_or_resume(
     snapshot = open_snapshot(source.spark, output_dir)
     if "finished" not in snapshot.notes:
         notes = {"settings": settings, "run_time": as_utc(run_time).isoformat(), "finished": {}}
-        return Draft(source, output_dir).commit(notes)
+        return Draft(source, output_dir, "governance_run").commit(notes)
     if snapshot.notes["settings"] != settings:
         raise PublishConflict(
             f"{output_dir} holds a run with the settings {snapshot.notes['settings']};"

@@ -85,7 +85,7 @@ class Run:
         """Publish ``base`` with ``tables`` replaced, all or none; return them as stored."""
         if self.preview:
             return tables
-        snapshot = write_snapshot(tables, base, self.output_dir)
+        snapshot = write_snapshot(tables, base, self.output_dir, self.job)
         self.report(snapshot=snapshot.version)
         return {name: snapshot.read(name, rows.schema) for name, rows in tables.items()}
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from stewardry import storage
 from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
-from stewardry.schemas import TABLES
+from stewardry.schemas import TABLES, TableSet
 
 _MANIFESTS = "_snapshots"
 
@@ -62,14 +62,21 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
 class Draft:
     """The next version under ``root``, which no reader sees until it is committed.
 
-    Tables that the draft does not write stay as they are in ``base``, without being copied.
+    Tables that the draft does not write stay as they are in ``base``, without being copied. A
+    ``base`` from another folder hides what ``root`` held before, which only a rerun of the same
+    ``job`` may do.
     """
 
-    def __init__(self, base: Snapshot, root: str | None = None) -> None:
-        self._spark = base.spark
+    def __init__(self, base: Snapshot, root: str | None = None, job: str | None = None) -> None:
+        self._spark, self._job = base.spark, job
         self._root = base.root if root is None else storage.absolute(base.spark, root)
-        in_place = self._root == base.root
-        self._version = 1 + (base.version if in_place else _newest_version(base.spark, self._root))
+        current = base if self._root == base.root else open_snapshot(base.spark, self._root)
+        if current is not base and current.version and current.notes.get("job") != job:
+            raise PublishConflict(
+                f"this would hide what another job published in {self._root};"
+                " read from that folder to build on it, or choose a new output folder"
+            )
+        self._version = current.version + 1
         self._folders = dict(base.folders)
         self._name = storage.unique_name()
 
@@ -79,7 +86,7 @@ class Draft:
         rows.write.parquet(folder)
         self._folders[table] = [*keep, folder]
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def write_all(self, tables: TableSet) -> None:
         """Replace several tables, writing them side by side."""
         together(self._spark, [partial(self.write, name, rows) for name, rows in tables.items()])
 
@@ -90,7 +97,7 @@ class Draft:
             table: [folder.removeprefix(f"{self._root}/") for folder in folders]
             for table, folders in self._folders.items()
         }
-        manifest = {"tables": relative, "notes": notes or {}}
+        manifest = {"tables": relative, "notes": {"job": self._job, **(notes or {})}}
         path = _manifest_path(self._root, self._version)
         try:
             storage.create_text(self._spark, path, json.dumps(manifest, indent=2))
@@ -100,10 +107,10 @@ class Draft:
 
 
 def write_snapshot(
-    tables: Mapping[str, DataFrame], base: Snapshot, root: str | None = None
+    tables: TableSet, base: Snapshot, root: str | None = None, job: str | None = None
 ) -> Snapshot:
     """Publish ``base`` with ``tables`` replaced, under ``root`` or else next to ``base``."""
-    draft = Draft(base, root)
+    draft = Draft(base, root, job)
     draft.write_all(tables)
     return draft.commit()
 

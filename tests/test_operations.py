@@ -67,6 +67,16 @@ def test_of_two_changes_to_the_same_version_only_the_first_is_published(spark, d
     assert bag(load_table(spark, base.root, "app_roles"), "role_id") == bag([(1,)])
 
 
+def test_only_a_rerun_may_replace_what_an_output_folder_shows(spark, data, out):
+    folder, jobs = data(), all_jobs()
+    for _ in range(2):
+        jobs["content_purge"](spark, folder, output_dir=out)
+    for other in ("identity_migration", "governance_run"):
+        with pytest.raises(PublishConflict, match="another job"):
+            jobs[other](spark, folder, output_dir=out)
+    assert open_snapshot(spark, out).version == 2
+
+
 def test_a_copied_output_folder_reads_its_own_tables(spark, data, out, tmp_path):
     base = open_snapshot(spark, data())
     write_snapshot({"app_roles": base.read("app_roles")}, base, out)
@@ -271,3 +281,8 @@ def test_every_job_has_a_command_with_help(name, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([name, "--help"])
     assert stop.value.code == 0 and "--save" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
