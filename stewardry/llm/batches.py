@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches and NumPy arrays inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -33,13 +33,30 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def words_at(content: np.ndarray) -> np.ndarray:
+    """For each position of some bytes, and for their end, the eight from there on as one number."""
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    return np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+
+
 def binary_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of :func:`flat_bytes`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def substrings(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Parts of some bytes, which may overlap, as a binary array."""
+    whole, ends = content.tobytes(), (starts + lengths).tolist()
+    return pa.array([whole[start:end] for start, end in zip(starts.tolist(), ends)], pa.binary())
+
+
+def single_batch(table: pa.Table) -> pa.RecordBatch:
+    """A table's rows as one batch, even if there are none."""
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+
+
+def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes and one more value in each."""
     for batch in batches:
         _, bounds = flat_bytes(batch[column])

@@ -1,15 +1,33 @@
 """Each operator applied to its whole table of a data folder, with the settings for production."""
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import storage
 from stewardry.frames.keyed import named
 from stewardry.frames.skew import use_idle_cores
-from stewardry.llm import exact, mixing, sharding, simhash, warc
+from stewardry.llm import (
+    exact,
+    language,
+    mixing,
+    packing,
+    repeats,
+    search,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from stewardry.llm.rows import text_bytes, whole_text
 from stewardry.policy import RUN_TIME
 
+NEIGHBOURS = 10
+QUERY_ID_STEP = 100
+VECTOR_SCALE = 1024
+TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
 # What a stored record takes besides its text.
@@ -26,6 +44,31 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def expected_sql(query: Callable[..., DataFrame]) -> str | None:
+    """DuckDB SQL for what ``query`` returns; None if SQL cannot state it."""
+    statement = resources.files(__package__) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", search.quantize(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    )
+    return search.top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays among the texts equal to it but for ASCII case."""
     digest = F.sha2(exact.fold_ascii_case(whole_text()), 256)
@@ -33,6 +76,20 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.find_exact_copies(docs, carry={"text_sha256": digest})
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the tokens of all documents in as few sequences of 2,048 as best fit finds."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model of the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.learn_toxicity(docs, labels.where(~is_held_out()))
+    scored = docs.select("doc_id", *named(held_out=is_held_out(), score=model.score()))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a shard and a slot, in a reproducible shuffle with equal row counts."""
     size = F.length(text_bytes()).cast("long") + RECORD_OVERHEAD_BYTES
@@ -50,6 +107,19 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's language, with dictionaries from the documents not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    verdict = language.learn_languages(docs.where(~is_held_out())).identify()
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        F.col("verdict.margin").alias("score"),
+        "verdict.rejected",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix takes that weighs the sources 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")

@@ -94,8 +94,7 @@ def write_archives(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each ``.warc.gz`` file in or below ``folder``."""
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    escaped = F.replace("path", F.lit("+"), F.lit("%2B"))
-    return reader.load(folder, format="binaryFile").select(F.url_decode(escaped).alias("path"))
+    return reader.load(folder, format="binaryFile").select("path")
 
 
 def read_archives(files: DataFrame, *, strict: bool = True) -> DataFrame:
