@@ -20,7 +20,7 @@ _JOB_MODULES = {
     "plans.invitations": ("jobs", "reports", "steps"),
     "plans.devices": ("jobs", "reports", "steps"),
     "plans.ingest": ("loaders", "jobs", "reports"),
-    "plans.operations": ("governance", "recovery", "steps"),
+    "plans.operations": ("governance", "recovery", "erasure", "steps"),
     "streaming": ("jobs",),
 }
 

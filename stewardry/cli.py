@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import shlex
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass
@@ -25,10 +26,11 @@ _MEANINGS = {
     "protected": "user names whose roles stay as they are",
     "remaining_roles": "the roles that demoted people are left with",
     "credit_style_editors": "credit the edit of a style to its editor, not its creator",
+    "case_sensitive": "compare user names as a database with a case-sensitive collation does",
     "kinds": "the kinds of content to delete",
     "language": "the language code of the exports to read",
     "server": "the platform's address, for links",
-    "strict": "stop before any write if a page is missing or unusable",
+    "strict": "stop before any write if a list or one of its pages is missing or unusable",
     "output_dir": "where to write; give the same folder again to resume",
     "preview": "show what would happen and write nothing",
     "files_per_batch": "the most files that one batch takes in",
@@ -60,14 +62,15 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     if kind is bool:
         how: dict[str, Any] = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
-        how = {"nargs": "+", "type": get_args(kind)[0]}
+        (member,) = get_args(kind)
+        how = {"nargs": "+", "type": _PARSERS.get(member, member)}
     elif get_origin(kind) is Mapping:
         how = {"nargs": "+", "action": _Pairs, "metavar": "KEY=VALUE"}
     else:
         how = {"type": _PARSERS.get(kind, kind)}
     if default is inspect.Parameter.empty:
         how["required"], default = True, None
-    shown = " ".join(map(repr, default)) if isinstance(default, tuple) else default
+    shown = shlex.join(map(str, default)) if isinstance(default, tuple) else default
     if setting.name == "run_time":
         default, shown = datetime.now(UTC), "now"
     meaning = _MEANINGS.get(setting.name, "") + (f" (default: {shown})" if shown else "")

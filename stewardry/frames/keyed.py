@@ -11,6 +11,9 @@ from stewardry.functions.logic import holds
 
 Keys = str | Sequence[str]
 
+# The size of the bitmap in which a set of keys is broadcast, however many they are.
+SIEVE_BITS = 2**26
+
 _SALT_TYPES = ("bigint", "timestamp_ntz")
 
 
@@ -55,14 +58,20 @@ def latest(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", *, probe: bool = True
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    how: str = "left",
+    *,
+    probe: bool | DataFrame = True,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
 
     If either side is small, this is a plain join. Otherwise the hot keys of ``rows`` are spread
-    over many tasks. Finding them takes a pass over ``rows``. Where that would repeat a grouping,
-    turn ``probe`` off and leave them to adaptive execution. It judges partitions by compressed
-    size, which reveals many distinct rows under one key, though not many copies of one row.
+    over many tasks. Finding them takes a pass over ``rows``, or over a cheaper ``probe`` with the
+    same keys. Where it would repeat a grouping, turn ``probe`` off and leave them to adaptive
+    execution. It judges partitions by compressed size, which reveals many distinct rows under one
+    key, though not many copies of one row.
     """
     keys = as_list(keys)
     if is_small(table) or is_small(rows):
@@ -74,7 +83,7 @@ def lookup(
 
 
 def _join_in_lanes(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: bool
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: bool | DataFrame
 ) -> DataFrame:
     """Join on the keys and a ``_lane``, of which a hot key has many and any other key one.
 
@@ -83,7 +92,7 @@ def _join_in_lanes(
     """
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     left, right = rows.withColumn("_lane", fingerprint), table.withColumn("_lane", fingerprint)
-    if probe and (hot := find_hot_keys(rows, fingerprint)):
+    if probe and (hot := find_hot_keys(rows if probe is True else probe, fingerprint)):
         lanes = F.when(hot.include("_lane"), hot.most_draws).otherwise(1)
         left = left.withColumn("_lane", F.col("_lane").bitwiseXOR(F.pmod(_salt(rows, keys), lanes)))
         right = (
@@ -122,6 +131,31 @@ def not_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = Tru
     return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_anti", probe=probe)
 
 
+def mark_possible(
+    rows: DataFrame, members: DataFrame, key: str, flag: str, bits: int = SIEVE_BITS
+) -> DataFrame:
+    """Like :func:`mark` without shuffling ``rows``, but ``flag`` may hold for other keys as well.
+
+    The members are broadcast as a bitmap of their hashes, in at most ``bits / 64`` rows. The share
+    of other keys that slip through is about the number of members divided by ``bits``.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
+    word = F.shiftright(slot, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = members.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn(flag, holds(F.col("_bits").bitwiseAND(bit) != 0))
+        .drop("_word", "_bits")
+    )
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A large ``table`` without most rows that a join with the few ``wanted`` cannot need."""
+    return mark_possible(table, wanted, key, "_possible").where("_possible").drop("_possible")
+
+
 def membership(keys: Keys, **sets: DataFrame) -> DataFrame:
     """One row per key found in any of ``sets``, with a boolean column for each of them.
 

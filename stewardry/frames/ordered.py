@@ -28,6 +28,11 @@ class _Slices:
         self._place_type = rows.select(self._place).schema[0].dataType
         self.hot = find_hot_keys(rows, self._fingerprint, F.to_json(self._place, EXACT_OPTIONS))
 
+    def divide(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which grows along the order of a hot group and is null in any other."""
+        number = F.when(self.hot.include("_fingerprint"), let(self._place, self._cuts_passed))
+        return rows.select("*", self._fingerprint).withColumn("_slice", number)
+
     def running(
         self,
         rows: DataFrame,
@@ -51,8 +56,7 @@ class _Slices:
             return rows.withColumn("_running", up_to(0, self._group, self._order, value))
 
         is_hot, piece = self.hot.include("_fingerprint"), [*self._group, "_slice"]
-        slice_number = F.when(is_hot, let(self._place, self._cuts_passed))
-        sliced = rows.select("*", self._fingerprint).withColumn("_slice", slice_number)
+        sliced = self.divide(rows)
         # A struct matches null groups too.
         piece_key = F.struct(*piece).alias("_piece")
         carried = (
@@ -63,7 +67,7 @@ class _Slices:
         )
         within, before = F.col("_within"), F.col("_before")
         running = F.when(before.isNull(), within).otherwise(combine(before, within))
-        # `carried` has at most one row per cut and one per hot group: under twice MAX_DRAWS.
+        # `carried` has at most one row per cut and one per hot group: under twice the sample.
         return (
             sliced.select("*", piece_key, up_to(0, piece, self._order, value).alias("_within"))
             .join(F.broadcast(carried), "_piece", "left")
@@ -89,9 +93,33 @@ def number_rows(rows: DataFrame, group: Keys, order: Keys, name: str) -> DataFra
     ``order`` should be unique within a group, since equal rows cannot be spread over slices.
     ``rows`` is read up to three times, so materialize it first if it is costly.
     """
+    return running_sum(rows, group, order, F.lit(1), name)
+
+
+def running_sum(rows: DataFrame, group: Keys, order: Keys, amount: Column, name: str) -> DataFrame:
+    """Like :func:`number_rows`, with each row counting as its ``amount``."""
     slices = _Slices(rows, as_list(group), as_list(order))
-    counted = slices.running(rows, F.lit(1), F.sum, lambda before, within: before + within)
-    return counted.withColumnRenamed("_running", name)
+    summed = slices.running(rows, amount, F.sum, lambda before, within: before + within)
+    return summed.withColumnRenamed("_running", name)
+
+
+def sorted_lists(
+    rows: DataFrame, group: Keys, order: str, name: str, *, probe: DataFrame | None = None
+) -> DataFrame:
+    """Per group, the array ``name`` of its rows' other columns, by rising ``order``.
+
+    Many tasks sort the slices of a hot group, so the task that holds its one result row only lines
+    them up. ``probe`` has the same groups and order as ``rows``, and is cheaper to sample.
+    """
+    group = as_list(group)
+    others = [column for column in rows.columns if column not in (*group, order)]
+    in_order = F.sort_array(F.collect_list(F.struct(order, *others))).alias(name)
+    slices = _Slices(rows if probe is None else probe, group, [order])
+    if not slices.hot:
+        return rows.groupBy(*group).agg(in_order)
+    lined_up = F.flatten(F.sort_array(F.collect_list(F.struct("_slice", name)))[name])
+    runs = slices.divide(rows).groupBy(*group, "_slice").agg(in_order)
+    return runs.groupBy(*group).agg(lined_up.alias(name))
 
 
 def with_batch_no(rows: DataFrame, group: Keys, order: Keys, size: int) -> DataFrame:

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# One row in ROWS_PER_DRAW is drawn, and fewer once that would exceed MAX_DRAWS.
+# One row in ROWS_PER_DRAW is drawn, and fewer once that would exceed both MAX_DRAWS in all and
+# DRAWS_PER_TASK for each shuffle partition.
 ROWS_PER_DRAW = 2_000
 MAX_DRAWS = 10_000
+DRAWS_PER_TASK = 8
 # A key is hot if it is drawn this often, and would fill this much of an average task by itself.
 HOT_DRAWS = 4
 HOT_SHARE_OF_TASK = 0.5
@@ -33,11 +35,9 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def has_group_over(rows: DataFrame, key: str, limit: int) -> bool:
-    """Whether some key has more rows than the ``limit``, of millions, that one row can hold."""
-    if is_small(rows):
-        return False
-    return not rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return rows.sparkSession._jconf.numShufflePartitions()
 
 
 def use_idle_cores(rows: DataFrame) -> DataFrame:
@@ -81,15 +81,15 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, fingerprint: Column, detail: Column | None = None) -> HotKeys:
     """Sample ``rows`` in one pass. ``fingerprint`` is a hash of the key; ``detail`` is kept too."""
+    tasks = shuffle_partitions(rows)
     draws = (
         rows.sample(fraction=1 / ROWS_PER_DRAW, seed=0)
         .select(fingerprint.alias("fingerprint"), F.lit(detail).alias("detail"))
         .repartition(_COLLECTING_TASKS)
         .orderBy(F.rand(0))
-        .limit(MAX_DRAWS)
+        .limit(max(MAX_DRAWS, DRAWS_PER_TASK * tasks))
         .collect()
     )
     times = Counter(draw.fingerprint for draw in draws)
-    draws_per_task = len(draws) / rows.sparkSession._jconf.numShufflePartitions()
-    enough = max(HOT_DRAWS, HOT_SHARE_OF_TASK * draws_per_task)
+    enough = max(HOT_DRAWS, HOT_SHARE_OF_TASK * len(draws) / tasks)
     return HotKeys([draw for draw in draws if times[draw.fingerprint] >= enough])

@@ -5,6 +5,8 @@ The readers here parse ``[text, marker]`` instead: the text is exactly one well-
 the parser finds the marker, a hash of the text, right behind it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,21 @@ def page_entries(text: Column) -> Column:
     return _first_if_marked(pages["items"], text)
 
 
+def object_entries(read_entries: Callable[[Column], Column], text: Column) -> Column:
+    """``read_entries(text)``, with null for any string that could pass for an object with fields.
+
+    Such a string holds escaped quotes. A text that has any is read a second time with those blanked
+    out, and then only its objects and arrays still show a quote.
+    """
+    has_escaped_quote = text.contains(r"\"") | text.contains(r"\u0022")
+    blanked = read_entries(F.regexp_replace(text, r'\\(?:["\\]|u0022)', "_"))
+    return F.zip_with(
+        read_entries(text),
+        F.coalesce(F.when(has_escaped_quote, blanked), F.array()),
+        lambda entry, twin: F.when(twin.isNull() | twin.contains('"'), entry),
+    )
+
+
 def decoded_strings(well_formed: Column) -> Column:
     """Every key and string value of a well-formed JSON text, at any depth, with escapes decoded."""
     tokens = F.regexp_extract_all(well_formed, F.lit(_STRING_TOKEN), 0)

@@ -13,16 +13,20 @@ def name_key(name: Column | str) -> Column:
     return F.lower(F.rtrim(name))
 
 
-def identity_key(name: Column | str) -> Column:
-    """The key of a user name, as the column ``identity_key`` on which people are joined."""
-    return name_key(name).alias("identity_key")
+def identity_key(name: Column | str, case_sensitive: bool = False) -> Column:
+    """The key of a user name, as the column ``identity_key`` on which people are joined.
 
+    A database whose collation is ``case_sensitive`` still ignores trailing spaces.
+    """
+    return (F.rtrim(name) if case_sensitive else name_key(name)).alias("identity_key")
 
-def keys_of(names: Iterable[str | None]) -> list[str]:
+
+def keys_of(names: Iterable[str | None], case_sensitive: bool = False) -> list[str]:
     """The distinct keys of names given as parameters. Nulls are ignored."""
     if isinstance(names, str):
         raise TypeError(f"expected a list of names, got the single text {names!r}")
-    return sorted({name.rstrip(" ").lower() for name in names if name is not None})
+    trimmed = (name.rstrip(" ") for name in names if name is not None)
+    return sorted({name if case_sensitive else name.lower() for name in trimmed})
 
 
 def is_among(key: str, names: Iterable[str | None]) -> Column:

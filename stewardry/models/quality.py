@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities are compared on a grid, which bounds the histogram whatever the number of rows.
-GRID = 10_000
+from stewardry.frames.keyed import named
+from stewardry.frames.ordered import running_sum
+from stewardry.storage import materialize
 
 
 def binary_quality(rows: DataFrame, probability: str, outcome: str) -> dict[str, float | None]:
@@ -12,24 +13,20 @@ def binary_quality(rows: DataFrame, probability: str, outcome: str) -> dict[str,
 
     A figure that the rows cannot give, such as the area when all outcomes are equal, is null.
     """
-    cells = (
-        rows.groupBy(F.floor(F.col(probability) * GRID).alias("cell"))
-        .agg(
-            F.count_if(outcome).alias("hits"),
-            F.count_if(~F.col(outcome)).alias("misses"),
-            F.sum(probability).alias("expected"),
-        )
-        .collect()
+    counts = named(hits=F.count_if(outcome), misses=F.count_if(~F.col(outcome)), all=F.lit(True))
+    levels = materialize(rows.groupBy(F.col(probability).alias("level")).agg(*counts))
+    ranked = running_sum(levels, "all", "level", F.col("misses"), "misses_so_far")
+    sums = ranked.agg(
+        F.sum("hits"),
+        F.sum("misses"),
+        F.sum(F.col("level") * (F.col("hits") + F.col("misses"))),
+        F.sum(F.col("hits") * (F.col("misses_so_far") - F.col("misses") / 2)),
     )
-    hits = misses = ordered_pairs = 0
-    for cell in sorted(cells):
-        ordered_pairs += cell.hits * (misses + cell.misses / 2)
-        hits += cell.hits
-        misses += cell.misses
+    hits, misses, expected, ordered_pairs = (value or 0 for value in sums.first())
     total = hits + misses
     return {
         "rows": total,
         "observed_share": hits / total if total else None,
-        "predicted_share": sum(cell.expected for cell in cells) / total if total else None,
+        "predicted_share": expected / total if total else None,
         "area_under_roc": ordered_pairs / (hits * misses) if hits and misses else None,
     }

@@ -20,6 +20,8 @@ MODEL = record(level=TEXT, feature=TEXT, examples=ID, rejections=ID)
 SMOOTHING = {"form": 2.0, "family": 10.0, "address": 20.0}
 UNINFORMED_RISK = 0.5
 
+_FORMS = {True: "well-formed", False: "broken"}
+
 
 def _features(email: str) -> dict[str, Column]:
     """A well-formed address's family is its domain; a broken one's is its pattern of signs."""
@@ -28,7 +30,7 @@ def _features(email: str) -> dict[str, Column]:
     domain = F.concat(F.lit("domain "), F.substring_index(address, "@", -1))
     shape = F.concat(F.lit("shape "), F.regexp_replace(address, r"[a-z0-9]+", "a"))
     return {
-        "form": F.when(well_formed, "well-formed").otherwise("broken"),
+        "form": F.when(well_formed, _FORMS[True]).otherwise(_FORMS[False]),
         "family": F.when(well_formed, domain).otherwise(shape),
         "address": address,
     }
@@ -58,9 +60,12 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     scored = rows.withColumn("risk", F.lit(UNINFORMED_RISK))
     for level, feature in _features("email").items():
         counts = model.where(F.col("level") == level).select("feature", "examples", "rejections")
+        if level == "form":
+            # The limit cuts nothing. It tells Spark that this level is small enough to broadcast.
+            counts = counts.limit(len(_FORMS))
         weight = SMOOTHING[level]
         refined = (F.col("rejections") + weight * F.col("risk")) / (F.col("examples") + weight)
-        scored = lookup(scored.withColumn("feature", feature), counts, "feature").select(
-            *rows.columns, F.coalesce(refined, "risk").alias("risk")
-        )
+        probe = rows.select(feature.alias("feature"))
+        scored = lookup(scored.withColumn("feature", feature), counts, "feature", probe=probe)
+        scored = scored.select(*rows.columns, F.coalesce(refined, "risk").alias("risk"))
     return scored

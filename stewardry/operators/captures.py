@@ -1,10 +1,13 @@
 """Values that browsers captured, and their way into the answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import latest, lookup, named, stack
-from stewardry.frames.ordered import with_batch_no
+from stewardry.frames.keyed import latest, lookup, narrowed, stack
+from stewardry.frames.ordered import sorted_lists, with_batch_no
+from stewardry.frames.ranges import near_ids
 from stewardry.frames.skew import is_small
 from stewardry.functions.logic import holds, is_filled
 
@@ -31,57 +34,62 @@ def _overlaid(matched: DataFrame) -> DataFrame:
     return matched.withColumns(overlay).drop("captured")
 
 
-def _may_be_captured(winners: DataFrame) -> Column:
-    """A test that Parquet can apply and that lets most answers skip the join.
-
-    Browsers fill only a few questions, and one batch of captures concerns mostly recent responses.
-    """
-    span = named(first=F.min("response_id"), last=F.max("response_id"))
-    questions = winners.groupBy("question").agg(*span).take(MAX_LISTED_QUESTIONS + 1)
+def _is_captured_question(winners: DataFrame) -> Column:
+    """A test that lets most answers skip the join, since browsers fill only a few questions."""
+    questions = winners.select("question").distinct().take(MAX_LISTED_QUESTIONS + 1)
     if len(questions) > MAX_LISTED_QUESTIONS:
         return F.lit(True)
-    first = min((row.first for row in questions), default=0)
-    last = max((row.last for row in questions), default=0)
-    is_listed = F.col("question").isin([row.question for row in questions])
-    return is_listed & F.col("response_id").between(first, last)
+    return F.col("question").isin([row.question for row in questions])
 
 
 def captured_answers(answers: DataFrame, winners: DataFrame) -> DataFrame:
-    """Only the answers that have a winning capture, overlaid and with the capture's id and time."""
-    candidates = answers.where(_may_be_captured(winners))
+    """Only the answers that a batch of winning captures overlays, with the capture's id and time.
+
+    Answers to other responses are mostly not read, and hardly ever shuffled.
+    """
+    nearby = answers.where(_is_captured_question(winners) & near_ids(winners, "response_id"))
+    candidates = narrowed(nearby, winners, "response_id")
     return _overlaid(lookup(candidates, winners, QUESTION_KEYS, "inner"))
 
 
-def overlay_captured(answers: DataFrame, winners: DataFrame) -> DataFrame:
+def overlay_captured(
+    answers: DataFrame,
+    winners: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+) -> DataFrame:
     """All answers, with the winning capture in place of the stored value, and ``changed``.
 
     Where the captures are too many to broadcast, answers to questions that no browser fills are
-    passed on without being shuffled.
+    passed on without being shuffled. A caller that reads the result twice can ``keep`` the others
+    as they come out of their join.
     """
     values = winners.drop(*CAPTURE_ORDER)
     if is_small(values):
         return _overlaid(lookup(answers, values, QUESTION_KEYS))
-    candidate = _may_be_captured(winners)
-    matched = lookup(answers.where(candidate), values, QUESTION_KEYS)
-    return _overlaid(stack(matched, answers.where(~holds(candidate))))
-
-
-def nest_answers(responses: DataFrame, answers: DataFrame, max_answers: int | None) -> DataFrame:
-    """Each response with its ``answers`` by ascending id, whole or in several ``part`` rows."""
-    parts = {}
-    if max_answers is not None:
-        answers = with_batch_no(answers, "response_id", "answer_id", max_answers)
-        parts = {"part": F.col("batch_no")}
-    in_order = F.sort_array(F.collect_list(F.struct("answer_id", "question", "answer")))
-    nested = answers.groupBy("response_id", *named(**parts)).agg(
-        F.transform(in_order, lambda answer: answer.dropFields("answer_id")).alias("answers")
-    )
-    return (
-        responses.select("response_id", "survey_id", "unique_identifier", "last_edit")
-        .join(nested, "response_id", "left")
-        .withColumn("answers", F.coalesce("answers", F.array()))
-        .fillna(dict.fromkeys(parts, 1))
-    )
+    candidate = _is_captured_question(winners)
+    overlaid = keep(_overlaid(lookup(answers.where(candidate), values, QUESTION_KEYS)))
+    return stack(overlaid, answers.where(~holds(candidate)).withColumn("changed", F.lit(False)))
+
+
+def nest_answers(
+    responses: DataFrame, answers: DataFrame, winners: DataFrame, max_answers: int | None = None
+) -> DataFrame:
+    """Each response with its overlaid ``answers`` by rising id; with ``max_answers``, in parts."""
+    overlaid = overlay_captured(answers, winners).select(*QUESTION_KEYS, "answer_id", "answer")
+    records = responses.select("response_id", "survey_id", "unique_identifier", "last_edit")
+    if max_answers is None:
+        nested = sorted_lists(overlaid, "response_id", "answer_id", "answers", probe=answers)
+        records = records.join(nested, "response_id", "left")
+    else:
+        in_order = F.sort_array(F.collect_list(F.struct("answer_id", "question", "answer")))
+        parts = (
+            with_batch_no(overlaid, "response_id", "answer_id", max_answers)
+            .groupBy("response_id", F.col("batch_no").alias("part"))
+            .agg(in_order.alias("answers"))
+        )
+        records = records.join(parts, "response_id", "left").fillna({"part": 1})
+    listed = F.transform("answers", lambda answer: answer.dropFields("answer_id"))
+    return records.withColumn("answers", F.coalesce(listed, F.array()))
 
 
 def user_agents(captures: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.functions.dates import is_before
-from stewardry.functions.logic import any_of, is_live
+from stewardry.functions.logic import any_of, holds, is_live
 from stewardry.operators import requests
 from stewardry.operators.rewrites import Rewrite, soft_delete
 
@@ -85,20 +85,30 @@ def content_purge_plan(
     """What to delete, in which step, by which path and whether for good.
 
     All rules judge the same input, so a style that this plan frees waits for the next one.
+    ``survey_id`` is the survey of an invitation, through which the API addresses it.
     """
     return expired_content(content, cutoff, kinds).select(
         _by_rule(lambda rule: requests.path_of(rule.route)).alias("path"),
         _by_rule(lambda rule: rule.step).alias("step"),
         "kind",
         "object_id",
+        F.when(F.col("kind") == "invitation", F.col("parent_id")).alias("survey_id"),
         _by_rule(lambda rule: rule.delete_mode).alias("delete_mode"),
     )
 
 
-def delete_requests(plan: DataFrame) -> DataFrame:
-    """Outbox rows for the result of :func:`content_purge_plan`."""
+def delete_requests(plan: DataFrame, kinds: Sequence[str]) -> requests.Plan:
+    """The outbox plan for :func:`content_purge_plan`. Requests for other ``kinds`` stay pending."""
     entity, path, step = F.col("object_id"), F.col("path"), F.col("step")
-    return plan.select(requests.request("content_delete", entity, "DELETE", path, step=step))
+    rows = plan.select(requests.request("content_delete", entity, "DELETE", path, step=step))
+    is_planned = step.isin([rule.step for rule in rules_for(kinds)])
+    return requests.Plan(rows, supersedes=requests.is_for("content_delete") & is_planned)
+
+
+def without_hard_deleted(content: DataFrame, cutoff: datetime) -> DataFrame:
+    """The content table without the rows that the rules delete for good."""
+    kinds = [rule.kind for rule in RULES if rule.delete_mode == "hard"]
+    return content.where(~holds(expires(cutoff, kinds)))
 
 
 def purge_content(

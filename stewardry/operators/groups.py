@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import mark, not_in, one_row, only_in, stack
-from stewardry.functions.json_text import compact_json, json_object
+from stewardry.functions.json_text import json_object
 from stewardry.functions.logic import holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.operators import requests
@@ -34,11 +34,10 @@ def group_from_role(
     return marked.select(*candidates.columns, (~F.col("refused")).alias("accepted"))
 
 
-def group_requests(spark: SparkSession, group_name: str, members: DataFrame | str) -> DataFrame:
-    """The two outbox rows that create a group and then set its whole member list.
-
-    ``members`` is either a short list of ``member_id`` rows or the folder of a long list's body.
-    """
+def group_requests(
+    spark: SparkSession, group_name: str, body_folder: str, body_digest: str
+) -> requests.Plan:
+    """The outbox plan that creates a group and then sets the member list in ``body_folder``."""
 
     def call(step: int, method: str, route: str, **body: Column | str) -> list[Column]:
         path = requests.path_of(route)
@@ -46,12 +45,10 @@ def group_requests(spark: SparkSession, group_name: str, members: DataFrame | st
 
     description = json_object(name=F.lit(group_name), description=F.lit(""))
     create = one_row(spark).select(call(1, "POST", requests.GROUPS, body=description))
-    if isinstance(members, str):
-        fill = one_row(spark).select(call(2, "PUT", requests.GROUP_MEMBERS, body_folder=members))
-    else:
-        names = compact_json(F.sort_array(F.collect_list("member_id")))
-        fill = members.select(call(2, "PUT", requests.GROUP_MEMBERS, body=names))
-    return stack(create, fill)
+    members = {"body_folder": body_folder, "body_digest": body_digest}
+    fill = one_row(spark).select(call(2, "PUT", requests.GROUP_MEMBERS, **members))
+    same_group = requests.is_for("contact_group") & (F.col("entity_key") == group_name)
+    return requests.Plan(stack(create, fill), supersedes=same_group)
 
 
 def group_members(identity_links: DataFrame, groups: DataFrame) -> DataFrame:

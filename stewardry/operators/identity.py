@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.graph import connected_components
-from stewardry.frames.keyed import lookup, stack
+from stewardry.frames.keyed import lookup, membership, only_in, stack
 from stewardry.functions.logic import holds, is_filled
 from stewardry.functions.names import address_key, has_domain, identity_key, name_key, strip_domain
 from stewardry.operators.rewrites import Rewrite, update
@@ -162,6 +162,56 @@ def import_candidates(tables: TableSet) -> DataFrame:
     )
 
 
+def import_accounts(credentials: DataFrame, imported: DataFrame) -> DataFrame:
+    """The credentials with a new one for each ``plain_key`` and ``email`` of an import file."""
+    return stack(credentials, imported.withColumnRenamed("plain_key", "unique_identifier"))
+
+
+def cutover_outcomes(before: TableSet, after: TableSet, imported: DataFrame) -> DataFrame:
+    """Per prefixed ``old_key``: where its rows went, and what says that this is the same person."""
+    addresses = account_addresses(after["credentials"]).select("*", plain_key())
+    prefixed = addresses.where(has_domain("identity_key"))
+    plain = addresses.where(~has_domain("identity_key"))
+    old_accounts = membership(
+        "identity_key",
+        had_account=prefixed,
+        same_address=only_in(prefixed.dropna(), plain, ["plain_key", "email"]),
+    )
+    moved = materialize(
+        prefixed_names(before)
+        .groupBy("identity_key")
+        .agg(plain_key(), F.count("*").alias("moved_rows"))
+        .join(old_accounts, "identity_key", "left")
+    )
+
+    one = F.lit(1)
+    owners = names_in(after, MIGRATED).select(F.col("identity_key").alias("plain_key"))
+    counted = {"account_rows": owners, "credentials": plain, "imports": imported}
+    new_accounts = (
+        stack(*[rows.select("plain_key", one.alias(name)) for name, rows in counted.items()])
+        .groupBy("plain_key")
+        .agg(*[F.count(name).alias(name) for name in counted])
+    )
+    outcome = (
+        F.when(~is_filled("plain_key") | (F.col("credentials") == 0), "no_account")
+        .when(F.col("imports") > 0, "imported")
+        .when(F.col("same_address"), "same_address")
+        .otherwise("unconfirmed")
+    )
+    return (
+        lookup(moved, new_accounts, "plain_key")
+        .fillna(0)
+        .select(
+            F.col("identity_key").alias("old_key"),
+            "plain_key",
+            "moved_rows",
+            "account_rows",
+            outcome.alias("outcome"),
+            holds("had_account").alias("had_account"),
+        )
+    )
+
+
 def account_clusters(credentials: DataFrame) -> DataFrame:
     """Per account, the cluster that shared plain names, addresses and phone numbers put it in."""
     keyed = credentials.withColumn("node", name_key("unique_identifier")).where(is_filled("node"))

@@ -91,11 +91,11 @@ def campaign_requests(campaigns: DataFrame, send_at: datetime) -> DataFrame:
     return campaigns.fillna(CAMPAIGN_DEFAULTS).select("campaign_key", F.inline(calls))
 
 
-def invitation_outbox_rows(calls: DataFrame) -> DataFrame:
-    """Outbox rows for :func:`campaign_requests`. A later run does not schedule a campaign again."""
+def invitation_plan(calls: DataFrame) -> requests.Plan:
+    """The outbox plan for :func:`campaign_requests`. No later run repeats or recalls a campaign."""
     call = map(F.col, ("campaign_key", "method", "path", "body"))
     row = requests.request("invitation", *call, step=F.col("step"), once_per_entity=True)
-    return calls.select(row)
+    return requests.Plan(calls.select(row), supersedes=F.lit(False))
 
 
 def recipient_results(replies: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """What the parsed replies of an API pull say, and whether the pull is whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteInput
-from stewardry.frames.keyed import latest, lookup, mark, only_in, stack
+from stewardry.frames.keyed import latest, lookup, mark, one_row, only_in, stack
 from stewardry.functions.logic import any_of, holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.sources.replies import is_success, reply_items, usable
@@ -12,6 +14,19 @@ from stewardry.sources.replies import is_success, reply_items, usable
 CONTENT_RESOURCES = ("surveys", "invitations", "dashboards", "unused_styles")
 CONTACT_DETAILS = ("email", "phone_sms", "status", "is_email_verified")
 
+# The API's lists, and the jobs that cannot be trusted without each.
+NEEDED_BY = {
+    "contacts": ("admin_status_report", "least_privilege"),
+    "dashboards": ("content_retention",),
+    "invitations": ("content_retention",),
+    "responses": ("response_bulk_delete",),
+    "survey_list": ("email_leak_audit",),
+    "surveys": ("content_retention", "response_bulk_delete"),
+    "unused_styles": ("content_retention",),
+}
+_LISTS_PER_SURVEY = ("invitations", "responses")
+_UNPAGED_LIST = "survey_list"
+
 # Together with the resource, these tell which call a reply answers.
 _CALL_PARAMETERS = ("listing_id", "page_num", "survey_id", "campaign_key", "contact_id")
 
@@ -168,17 +183,46 @@ def listing_progress(replies: DataFrame) -> DataFrame:
     )
 
 
-def require_whole_pull(replies: DataFrame) -> None:
-    """Raise :class:`IncompleteInput` unless every page has a usable reply.
+def list_states(replies: DataFrame, lists: Sequence[str] = tuple(NEEDED_BY)) -> DataFrame:
+    """Whether each of the ``lists`` is ``complete``, ``broken`` or ``absent``, as its ``state``.
 
-    That includes pages that left no trace, within a listing or at its end.
+    Invitations and responses are lists of their own for every listed ``survey_id``.
     """
-    unrecovered = failed_calls(replies).where(~F.col("recovered"))
-    lost = unrecovered.select("reply_id", "resource", "reason").first()
-    if lost:
+    resource, key = F.col("resource"), ["resource", "survey_id"]
+
+    def each(per_survey: bool) -> Column:
+        names = [name for name in lists if (name in _LISTS_PER_SURVEY) == per_survey]
+        return F.explode(F.lit(names).cast("array<string>")).alias("resource")
+
+    needed = stack(
+        one_row(replies.sparkSession).select(each(per_survey=False)),
+        listed_surveys(replies).select("survey_id", each(per_survey=True)),
+    )
+    survey = F.when(resource.isin(*_LISTS_PER_SURVEY), F.col("survey_id")).alias("survey_id")
+    passes = replies.groupBy("resource", survey, "listing_id").agg(
+        F.bool_and(F.col("entries").isNotNull()).alias("usable")
+    )
+    judged = lookup(passes, listing_progress(replies), ["resource", "listing_id"], probe=False)
+    is_whole = F.when(resource == _UNPAGED_LIST, F.col("usable")).otherwise(F.col("complete"))
+    state = F.when(F.count("usable") == 0, "absent").when(F.bool_and(is_whole), "complete")
+    return (
+        stack(needed.withColumn("needed", F.lit(True)), judged)
+        .groupBy(*key)
+        .agg(state.otherwise("broken").alias("state"), F.bool_or("needed").alias("needed"))
+        .where("needed")
+        .drop("needed")
+    )
+
+
+def require_whole_pull(replies: DataFrame, resources: Sequence[str]) -> None:
+    """Raise :class:`IncompleteInput` unless the lists among ``resources`` have all their pages.
+
+    That includes pages and whole lists that left no trace.
+    """
+    lists = [resource for resource in resources if resource in NEEDED_BY]
+    pages = replies.where(F.col("resource").isin(lists))
+    unrecovered = failed_calls(pages).where(~F.col("recovered"))
+    if lost := unrecovered.select("reply_id", "resource", "reason").first():
         raise IncompleteInput(f"no usable reply makes up for this one: {lost.asDict()}")
-    broken = listing_progress(replies).where(~F.col("complete")).first()
-    if broken:
-        raise IncompleteInput(
-            f"{broken.resource} listing {broken.listing_id} lacks page {broken.resume_page}"
-        )
+    if blocking := list_states(pages, lists).where(F.col("state") != "complete").first():
+        raise IncompleteInput(f"this list must be pulled again: {blocking.asDict()}")

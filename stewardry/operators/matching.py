@@ -29,9 +29,6 @@ EVIDENCE = {
     "same_surname": 0.1,
 }
 
-# Shorter texts lie too close to each other for a slip to mean anything.
-MIN_LENGTH_FOR_SLIPS = 6
-
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 _SHARED = ["signature", "evidence"]
@@ -137,5 +134,4 @@ def _slips(text: Column) -> Column:
     def without(place: Column) -> Column:
         return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
-    variants = F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)
-    return F.when(F.length(text) >= MIN_LENGTH_FOR_SLIPS, variants)
+    return F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)

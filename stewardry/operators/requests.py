@@ -1,8 +1,9 @@
 """The platform's API routes, and the rows by which jobs ask for calls to them."""
 
 from string import Formatter
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import named
@@ -27,6 +28,18 @@ INVITATION_SCHEDULE = INVITATIONS + "/{{id}}/schedules"
 SURVEY_EDITOR = "/admin/surveys/{survey_id}"
 
 
+class Plan(NamedTuple):
+    """All that a job wants sent, and a test for the earlier requests whose place that takes."""
+
+    requests: DataFrame
+    supersedes: Column
+
+
+def is_for(*resources: str) -> Column:
+    """Whether a request concerns one of ``resources``."""
+    return F.col("resource").isin(*resources)
+
+
 def path_of(route: str) -> Column:
     """``route`` with each row's values in place of the column names."""
     pieces = []
@@ -51,12 +64,13 @@ def request(
     *,
     step: Column | int = 1,
     body_folder: str | None = None,
+    body_digest: str | None = None,
     once_per_entity: bool = False,
 ) -> list[Column]:
     """The columns of an outbox row. A sender delivers the rows in ascending ``step``.
 
-    ``body_folder`` stands in for a body that is too large for one row. An outbox takes each
-    ``request_id`` once. That is a hash of the whole request, or with ``once_per_entity`` of all
+    ``body_folder`` stands in for a body that may be too large for one row, and ``body_digest`` for
+    its content. ``request_id`` is a hash of the whole request, or with ``once_per_entity`` of all
     but its body, for calls that must not be repeated even if a rerun words them differently.
     """
     call = named(
@@ -66,6 +80,10 @@ def request(
         method=F.lit(method),
         path=path,
     )
-    content = named(body=F.lit(body).cast("string"), body_folder=F.lit(body_folder).cast("string"))
-    identity = F.struct(call if once_per_entity else call + content)
-    return [F.sha2(compact_json(identity), 256).alias("request_id"), *call, *content]
+    text, folder, digest = named(
+        body=F.lit(body).cast("string"),
+        body_folder=F.lit(body_folder).cast("string"),
+        body_digest=F.lit(body_digest).cast("string"),
+    )
+    identity = F.struct(call if once_per_entity else [*call, text, digest])
+    return [F.sha2(compact_json(identity), 256).alias("request_id"), *call, text, folder]

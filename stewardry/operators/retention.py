@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import mark, stack
+from stewardry.frames.keyed import mark, narrowed, stack
 from stewardry.frames.ordered import cut_batches
-from stewardry.frames.skew import has_group_over
 from stewardry.functions.dates import is_before, time_literal
 from stewardry.functions.json_text import json_object
 from stewardry.functions.logic import holds, is_live
@@ -21,9 +20,6 @@ from stewardry.operators.rewrites import (
 )
 from stewardry.schemas import TableSet
 
-# A body with this many ids has a few hundred megabytes, which is as much as a row should hold.
-MAX_IDS_PER_CALL = 20_000_000
-
 # Ids are gathered in runs of at most 2**12 neighbours before a survey's runs are put together.
 _ID_RUN_BITS = 12
 
@@ -80,7 +76,7 @@ def deleted_at(tables: TableSet, stamp: datetime) -> DataFrame:
     responses = tables["responses"].where(_is_stamped(stamp))
     answers = tables["response_answers"].where(F.col("deleted"))
     listed = responses.select("response_id", "survey_id", "last_edit")
-    return with_answer_count(listed, answers, "answers_restored")
+    return with_answer_count(listed, narrowed(answers, listed, "response_id"), "answers_restored")
 
 
 def restore_responses(tables: TableSet, ids: DataFrame, stamp: datetime) -> dict[str, DataFrame]:
@@ -105,7 +101,8 @@ def due_removals(tables: TableSet, deleted_before: datetime) -> DataFrame:
     doomed = mark(tables["responses"], surveys, "survey_id", "survey_due").where(
         is_due | F.col("survey_due")
     )
-    responses = with_answer_count(doomed, tables["response_answers"], "answers_removed")
+    answers = narrowed(tables["response_answers"], doomed, "response_id")
+    responses = with_answer_count(doomed, answers, "answers_removed")
     per_survey = responses.groupBy("survey_id").agg(
         F.sum("answers_removed").alias("answers_removed")
     )
@@ -142,15 +139,34 @@ def delete_batches(expired: DataFrame, max_ids: int | None = None) -> DataFrame:
     """Bulk-delete calls for the responses of each survey, with their ids ascending.
 
     With ``max_ids``, distinct responses of any number are cut into calls of that many ids. Without
-    it repeats are dropped, and a survey gets one call unless that would exceed MAX_IDS_PER_CALL.
+    it repeats are dropped, and a survey gets one call whatever its size.
     """
     ids = expired.select("survey_id", "response_id").dropna()
+    if max_ids is None:
+        return batches_of_runs(id_runs(ids, F.lit(True)))
+    return _as_calls(cut_batches(ids, "survey_id", "response_id", max_ids))
+
+
+def id_runs(responses: DataFrame, is_old: Column) -> DataFrame:
+    """Per survey and bounded run of ids: how many distinct ``responses``, and the old ``ids``."""
+    run = F.shiftright("response_id", _ID_RUN_BITS).alias("run")
+    return responses.groupBy("survey_id", run).agg(
+        F.size(F.collect_set("response_id")).alias("responses"),
+        F.sort_array(F.collect_set(F.when(is_old, F.col("response_id")))).alias("ids"),
+    )
+
+
+def batches_of_runs(runs: DataFrame, max_ids: int | None = None) -> DataFrame:
+    """:func:`delete_batches` from :func:`id_runs`, which a survey's last task only lines up."""
     if max_ids is not None:
-        batches = cut_batches(ids, "survey_id", "response_id", max_ids)
-    elif has_group_over(ids, "survey_id", MAX_IDS_PER_CALL):
-        batches = cut_batches(ids.distinct(), "survey_id", "response_id", MAX_IDS_PER_CALL)
-    else:
-        batches = _whole_surveys(ids)
+        ids = runs.select("survey_id", F.explode("ids").alias("response_id"))
+        return delete_batches(ids, max_ids)
+    batch = F.flatten(F.sort_array(F.collect_list(F.struct("run", "ids")))["ids"])
+    whole = runs.where(F.size("ids") > 0).groupBy("survey_id").agg(batch.alias("batch"))
+    return _as_calls(whole.withColumn("batch_no", F.lit(1).cast("long")))
+
+
+def _as_calls(batches: DataFrame) -> DataFrame:
     body = json_object(survey_id=F.col("survey_id").cast("string"), response_ids=F.col("batch"))
     return batches.select(
         "survey_id",
@@ -161,20 +177,8 @@ def delete_batches(expired: DataFrame, max_ids: int | None = None) -> DataFrame:
     )
 
 
-def _whole_surveys(ids: DataFrame) -> DataFrame:
-    """Deduplicate and sort in bounded runs, so that a survey's last task only lines the runs up."""
-    run = F.shiftright("response_id", _ID_RUN_BITS).alias("run")
-    runs = ids.groupBy("survey_id", run).agg(
-        F.sort_array(F.collect_set("response_id")).alias("ids")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("run", "ids")))
-    return runs.groupBy("survey_id").agg(
-        F.lit(1).cast("long").alias("batch_no"), F.flatten(in_order["ids"]).alias("batch")
-    )
-
-
-def bulk_delete_requests(batches: DataFrame) -> DataFrame:
-    """Outbox rows for the result of :func:`delete_batches`."""
-    return batches.select(
-        requests.request("bulk_delete", F.col("survey_id"), "POST", F.col("path"), F.col("body"))
-    )
+def bulk_delete_requests(batches: DataFrame) -> requests.Plan:
+    """The outbox plan for the result of :func:`delete_batches`."""
+    call = F.col("survey_id"), "POST", F.col("path"), F.col("body")
+    rows = batches.select(requests.request("bulk_delete", *call))
+    return requests.Plan(rows, supersedes=requests.is_for("bulk_delete"))

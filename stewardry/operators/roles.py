@@ -44,10 +44,11 @@ def is_admin_role() -> Column:
     return is_among("role_key", policy.ADMIN_ROLES)
 
 
-def held_roles(tables: TableSet) -> DataFrame:
+def held_roles(tables: TableSet, case_sensitive: bool = False) -> DataFrame:
     """The role rows that have a name and a known role, with ``identity_key`` and ``role_key``."""
     held = tables["identity_roles"].where(F.col("unique_identifier").isNotNull())
-    keyed = held.select("unique_identifier", identity_key("unique_identifier"), "role_id")
+    key = identity_key("unique_identifier", case_sensitive)
+    keyed = held.select("unique_identifier", key, "role_id")
     return lookup(keyed, keyed_roles(tables["app_roles"]), "role_id", "inner")
 
 
@@ -56,7 +57,7 @@ def role_members(tables: TableSet, names: Sequence[str] = policy.ADMIN_ROLES) ->
     return people(held_roles(tables).where(is_among("role_key", names)), "unique_identifier")
 
 
-def current_standing(tables: TableSet) -> DataFrame:
+def current_standing(tables: TableSet, case_sensitive: bool = False) -> DataFrame:
     """Per role holder: the sorted ``role_names`` and the ``access_level`` that they amount to."""
     level = (
         F.when(F.bool_or(is_admin_role()), "admin")
@@ -65,7 +66,7 @@ def current_standing(tables: TableSet) -> DataFrame:
     )
     names = F.sort_array(F.collect_set("role_name"))
     return (
-        held_roles(tables)
+        held_roles(tables, case_sensitive)
         .groupBy("identity_key")
         .agg(names.alias("role_names"), level.alias("access_level"))
     )
@@ -124,11 +125,11 @@ def role_updates(contacts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def role_update_requests(updates: DataFrame) -> DataFrame:
-    """Outbox rows for the result of :func:`role_updates`."""
-    return updates.select(
-        requests.request("role_update", F.col("identity_key"), "PUT", F.col("path"), F.col("body"))
-    )
+def role_update_requests(updates: DataFrame) -> requests.Plan:
+    """The outbox plan for the result of :func:`role_updates`."""
+    call = F.col("identity_key"), "PUT", F.col("path"), F.col("body")
+    rows = updates.select(requests.request("role_update", *call))
+    return requests.Plan(rows, supersedes=requests.is_for("role_update"))
 
 
 def _role_keys(names: Sequence[str]) -> Column:
@@ -154,7 +155,7 @@ def replace_roles(tables: TableSet, chosen: DataFrame, names: Sequence[str]) ->
 
 
 def target_standing(
-    tables: TableSet, login_cutoff: datetime, protected: Sequence[str]
+    tables: TableSet, login_cutoff: datetime, protected: Sequence[str], case_sensitive: bool = False
 ) -> DataFrame:
     """The people to whom a rebuild gives roles, and whether each ``qualifies`` as administrator.
 
@@ -175,15 +176,16 @@ def target_standing(
         evidence(logins, "unique_identifier", "login"),
     )
     account_spelling = F.min(F.when(F.col("source") == "account", F.col("user_name")))
+    is_protected = F.col("identity_key").isin(keys_of(protected, case_sensitive))
     return (
         seen.where(F.col("user_name").isNotNull())
-        .groupBy(identity_key("user_name"))
+        .groupBy(identity_key("user_name", case_sensitive))
         .agg(
             F.coalesce(account_spelling, F.min("user_name")).alias("user_name"),
             has("account").alias("has_account"),
             (has("work") & has("login")).alias("qualifies"),
         )
-        .where((F.col("qualifies") | F.col("has_account")) & ~is_among("identity_key", protected))
+        .where((F.col("qualifies") | F.col("has_account")) & ~is_protected)
         .drop("has_account")
     )
 
@@ -198,40 +200,77 @@ def remaining_respondents(targets: DataFrame) -> DataFrame:
     return targets.where(~F.col("qualifies")).drop("qualifies")
 
 
-def target_grants(tables: TableSet, login_cutoff: datetime, protected: Sequence[str]) -> DataFrame:
+def target_grants(
+    tables: TableSet, login_cutoff: datetime, protected: Sequence[str], case_sensitive: bool = False
+) -> DataFrame:
     """The role rows that a rebuild hands out, after checking that those roles exist."""
-    app_roles, targets = tables["app_roles"], target_standing(tables, login_cutoff, protected)
+    app_roles = tables["app_roles"]
+    targets = target_standing(tables, login_cutoff, protected, case_sensitive)
     require_roles(app_roles, policy.REBUILD_ROLES)
     admin, respondent = _role_keys(policy.GRANTED_ADMIN_ROLES), _role_keys(policy.RESPONDENT_ROLES)
     return _grant(targets, app_roles, F.when(F.col("qualifies"), admin).otherwise(respondent))
 
 
 def protected_identities(
-    tables: TableSet, protected: Sequence[str], keep_existing_admins: bool
+    tables: TableSet,
+    protected: Sequence[str],
+    keep_existing_admins: bool,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """The keys of the people from whom a rebuild takes no role."""
     spark = tables["identity_roles"].sparkSession
-    explicit = one_row(spark).select(F.explode(_role_keys(protected)).alias("identity_key"))
+    keys = F.lit(keys_of(protected, case_sensitive)).cast("array<string>")
+    explicit = one_row(spark).select(F.explode(keys).alias("identity_key"))
     if not keep_existing_admins:
         return explicit
-    admins = held_roles(tables).where(is_admin_role()).select("identity_key")
+    admins = held_roles(tables, case_sensitive).where(is_admin_role()).select("identity_key")
     return stack(explicit, admins).distinct()
 
 
-def role_cohorts(tables: TableSet, login_cutoff: datetime, protected: Sequence[str]) -> DataFrame:
+def role_cohorts(
+    tables: TableSet, login_cutoff: datetime, protected: Sequence[str], case_sensitive: bool = False
+) -> DataFrame:
     """``cohort`` and ``identity_key`` of the five lists that show what a rebuild would do."""
     level, qualifies = F.col("access_level"), F.col("qualifies")
     before = {"admin_before": level == "admin", "respondent_before": level == "respondent"}
     after = {"admin_after": qualifies, "respondent_after": ~qualifies}
+    named_only = protected_identities(tables, protected, False, case_sensitive)
     cohorts = [
-        (current_standing(tables), each_label(before)),
-        (protected_identities(tables, protected, keep_existing_admins=False), F.lit("protected")),
-        (target_standing(tables, login_cutoff, protected), each_label(after)),
+        (current_standing(tables, case_sensitive), each_label(before)),
+        (named_only, F.lit("protected")),
+        (target_standing(tables, login_cutoff, protected, case_sensitive), each_label(after)),
     ]
     return stack(*[rows.select(cohort.alias("cohort"), "identity_key") for rows, cohort in cohorts])
 
 
-def compare_roles(identity_roles: DataFrame, grants: DataFrame) -> DataFrame:
+def collation_gap(tables: TableSet, login_cutoff: datetime, protected: Sequence[str]) -> DataFrame:
+    """The accounts whose :func:`role_cohorts` depend on whether names compare with their case."""
+
+    def standing(prefix: str, case_sensitive: bool) -> DataFrame:
+        cohort, is_before = F.col("cohort"), F.col("cohort").endswith("_before")
+        before = F.coalesce(F.max(F.when(is_before, cohort)), F.lit("none"))
+        after = F.max(F.when(~is_before, cohort))
+        return (
+            role_cohorts(tables, login_cutoff, protected, case_sensitive)
+            .groupBy("identity_key")
+            .agg(before.alias(f"{prefix}_before"), after.alias(f"{prefix}_after"))
+        )
+
+    accounts = tables["credentials"].select(identity_key("unique_identifier", case_sensitive=True))
+    cased = standing("cased", True).join(accounts.distinct(), "identity_key")
+    both = (
+        cased.withColumnRenamed("identity_key", "user_name")
+        .select("*", identity_key("user_name"))
+        .join(standing("folded", False), "identity_key")
+    )
+    return both.where("folded_before != cased_before OR folded_after != cased_after").select(
+        "user_name", "folded_before", "cased_before", "folded_after", "cased_after"
+    )
+
+
+def compare_roles(
+    identity_roles: DataFrame, grants: DataFrame, case_sensitive: bool = False
+) -> DataFrame:
     """One role row per distinct ``identity_key`` and role, flagged as ``held`` and ``granted``.
 
     A pair that is held keeps the spelling and the other columns of one of its stored rows.
@@ -242,7 +281,7 @@ def compare_roles(identity_roles: DataFrame, grants: DataFrame) -> DataFrame:
         identity_roles.withColumn("_is_grant", F.lit(False)),
         grants.withColumn("_is_grant", F.lit(True)),
     )
-    pairs = both.groupBy(identity_key("unique_identifier"), "role_id").agg(
+    pairs = both.groupBy(identity_key("unique_identifier", case_sensitive), "role_id").agg(
         F.min(F.struct(is_grant, *others)).alias("_row"),
         F.bool_or(~is_grant).alias("held"),
         F.bool_or(is_grant).alias("granted"),
@@ -252,12 +291,14 @@ def compare_roles(identity_roles: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_roles(identity_roles: DataFrame, protected: DataFrame, grants: DataFrame) -> DataFrame:
+def rebuild_roles(
+    identity_roles: DataFrame, protected: DataFrame, grants: DataFrame, case_sensitive: bool = False
+) -> DataFrame:
     """The role table after a rebuild, without repeats, plus ``identity_key`` and ``is_new``.
 
     It holds the grants, the rows of protected people and the rows that name nobody.
     """
-    pairs = compare_roles(identity_roles, grants)
+    pairs = compare_roles(identity_roles, grants, case_sensitive)
     pairs = mark(pairs, protected, "identity_key", "protected", probe=False)
     stays = F.col("granted") | F.col("protected") | F.col("identity_key").isNull()
     is_new = (~F.col("held")).alias("is_new")
@@ -265,13 +306,18 @@ def rebuild_roles(identity_roles: DataFrame, protected: DataFrame, grants: DataF
 
 
 def reassign_roles(
-    tables: TableSet, login_cutoff: datetime, protected: Sequence[str], keep_existing_admins: bool
+    tables: TableSet,
+    login_cutoff: datetime,
+    protected: Sequence[str],
+    keep_existing_admins: bool,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """:func:`rebuild_roles` with the grants and the protection that the tables call for."""
     return rebuild_roles(
         tables["identity_roles"],
-        protected_identities(tables, protected, keep_existing_admins),
-        target_grants(tables, login_cutoff, protected),
+        protected_identities(tables, protected, keep_existing_admins, case_sensitive),
+        target_grants(tables, login_cutoff, protected, case_sensitive),
+        case_sensitive,
     )
 
 

@@ -6,37 +6,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry import policy
+from stewardry import policy, storage
 from stewardry.frames.keyed import mark
 from stewardry.functions.names import identity_key, keys_of
 from stewardry.operators import activity, groups, listings, roles
 from stewardry.operators.activity import WORK_TABLES
 from stewardry.operators.roles import REBUILD_TABLES, ROLE_TABLES
+from stewardry.plans.access.lists import export_name_lists
 from stewardry.plans.run import Run
-from stewardry.sinks.files import write_id_lists
 from stewardry.sinks.outbox import write_array_body
 from stewardry.sources.tables import load_tables
 
-# The longest member list that is put into a request's own row.
-MAX_INLINE_MEMBERS = 100_000
-
 
 def admin_status_report(
     spark: SparkSession,
     data_dir: str,
     *,
     login_cutoff: datetime = policy.LOGIN_CUTOFF,
+    strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Split the contacts who logged in after the cutoff into admins and others, by the API's roles.
 
     Writes the two name lists and returns the login rows behind them. A contact whose roles could
-    not be fetched is in neither list, and is kept in the run's ``failed_lookups`` folder.
+    not be fetched is in neither list, and is kept in the run's ``failed_lookups`` folder. With
+    ``strict``, an incomplete contact list stops the job.
     """
     tables = load_tables(spark, data_dir, "api_replies", "login_activity")
     is_admin = F.arrays_overlap("role_keys", F.lit(keys_of(policy.ADMIN_ROLES))).alias("is_admin")
     with Run(spark, "admin_status_report", output_dir) as run:
-        replies = run.read_replies(tables["api_replies"], "contacts", "contact_roles")
+        api_replies = tables["api_replies"]
+        replies = run.read_replies(api_replies, "contacts", "contact_roles", strict=strict)
         listed = activity.people(listings.identified_items(replies, "contacts"), "id")
         classified = listed.join(listings.reported_roles(replies), "identity_key", "left")
         contacts = run.record("contacts", classified.select("identity_key", "user_name", is_admin))
@@ -47,7 +47,7 @@ def admin_status_report(
             contacts.where(~unknown), tables["login_activity"], login_cutoff
         )
         recent = run.record("recent_logins", recent)
-        run.export("lists", roles.names_by_status(recent), write_id_lists)
+        export_name_lists(run, recent)
     return recent
 
 
@@ -114,6 +114,7 @@ def role_reassignment(
     login_cutoff: datetime = policy.ADMIN_LOGIN_CUTOFF,
     protected: Sequence[str] = policy.PROTECTED_NAMES,
     keep_existing_admins: bool = True,
+    case_sensitive: bool = False,
     output_dir: str | None = None,
     preview: bool = False,
 ) -> DataFrame:
@@ -125,7 +126,9 @@ def role_reassignment(
     person and role afterwards, and whether it is new.
     """
     tables = load_tables(spark, data_dir, *REBUILD_TABLES)
-    rebuilt = roles.reassign_roles(tables, login_cutoff, protected, keep_existing_admins)
+    rebuilt = roles.reassign_roles(
+        tables, login_cutoff, protected, keep_existing_admins, case_sensitive
+    )
     with Run(spark, "role_reassignment", output_dir, preview=preview) as run:
         rewrite = roles.as_role_rewrite(run.record("assignments", rebuilt))
         run.publish(rewrite.tables, tables.snapshot)
@@ -159,16 +162,15 @@ def role_group(
     *,
     role: str = policy.GROUP_ROLE,
     group_name: str = policy.GROUP_NAME,
-    max_inline_members: int = MAX_INLINE_MEMBERS,
     output_dir: str | None = None,
     preview: bool = False,
 ) -> DataFrame:
     """Ask the API for a contact group that consists of the holders of one role.
 
     One refused name would fail the whole list, so people whom the server last refused are left
-    out. The list replaces a group's members and cannot be split into several calls; beyond
-    ``max_inline_members`` it is written as part files that the request points to. Returns the
-    candidates and whether each was accepted.
+    out. The list replaces a group's members and cannot be split into several calls, so it is
+    written as part files that the request points to. Returns the candidates and whether each was
+    accepted.
     """
     tables = load_tables(spark, data_dir, *ROLE_TABLES, "api_replies")
     refused = groups.refused_members(tables["api_replies"])
@@ -177,13 +179,11 @@ def role_group(
             "candidates", groups.group_from_role(tables, role, group_name, refused)
         )
         members = run.record("members", candidates.where(F.col("accepted")).drop("accepted"))
-        size = members.count()
-        run.report(members=size)
-        if size <= max_inline_members:
-            run.enqueue(groups.group_requests(spark, group_name, members))
-        elif not preview:
-            run.export("members_body", members.select("member_id"), write_array_body)
-            run.enqueue(groups.group_requests(spark, group_name, run.folder("members_body")))
+        run.report(members=members.count())
+        if not preview:
+            folder = storage.absolute(spark, run.folder("members_body"))
+            digest = write_array_body(members.select("member_id"), folder)
+            run.enqueue(groups.group_requests(spark, group_name, folder, digest))
     return candidates
 
 

@@ -43,6 +43,7 @@ def role_change_preview(
     *,
     login_cutoff: datetime = policy.ADMIN_LOGIN_CUTOFF,
     protected: Sequence[str] = policy.PROTECTED_NAMES,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """List the admins and respondents before and after a role rebuild, and the protected names.
 
@@ -50,6 +51,23 @@ def role_change_preview(
     existing admins keep their roles, so not every demotion shown here takes place.
     """
     return roles.role_cohorts(
+        load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected, case_sensitive
+    )
+
+
+def role_collation_gap(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    login_cutoff: datetime = policy.ADMIN_LOGIN_CUTOFF,
+    protected: Sequence[str] = policy.PROTECTED_NAMES,
+) -> DataFrame:
+    """Find the accounts that a role rebuild would treat differently if names compared with case.
+
+    Each comes with its lists of ``role_change_preview`` both ways, ``folded`` and ``cased``.
+    Without such accounts, ``case_sensitive`` makes no difference to any account's access.
+    """
+    return roles.collation_gap(
         load_tables(spark, data_dir, *REBUILD_TABLES), login_cutoff, protected
     )
 

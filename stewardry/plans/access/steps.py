@@ -9,6 +9,7 @@ from stewardry import policy
 from stewardry.operators import activity, groups, listings, roles
 from stewardry.operators.activity import WORK_TABLES
 from stewardry.operators.roles import REBUILD_TABLES, ROLE_TABLES
+from stewardry.plans.access.lists import export_name_lists
 from stewardry.plans.run import Run
 from stewardry.sinks import files
 from stewardry.sources.replies import parse_replies
@@ -52,8 +53,7 @@ def write_id_lists(
     """Write the names of ``recent_contacts_by_status`` as two text lists; return what they hold."""
     recent = recent_contacts_by_status(spark, data_dir, login_cutoff=login_cutoff)
     with Run(spark, "write_id_lists", output_dir) as run:
-        names = run.record("names", roles.names_by_status(recent))
-        run.export("lists", names, files.write_id_lists)
+        export_name_lists(run, recent)
     return files.read_id_lists(spark, run.folder("lists"))
 
 

@@ -32,9 +32,9 @@ def content_retention(
     with Run(spark, "content_retention", output_dir, preview=preview) as run:
         replies = run.read_replies(api_replies, *listings.CONTENT_RESOURCES, strict=strict)
         plan = content.content_purge_plan(listings.listed_content(replies), cutoff, kinds)
-        plan = run.record("deletions", plan.distinct())
+        plan = run.record("deletions", plan.drop("survey_id").distinct())
         run.report(items=none_found | dict(plan.groupBy("kind").count().collect()))
-        run.enqueue(content.delete_requests(plan))
+        run.enqueue(content.delete_requests(plan, kinds))
     return plan
 
 

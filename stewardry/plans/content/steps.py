@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stewardry import policy
-from stewardry.operators import content, rewrites
+from stewardry.operators import content
 from stewardry.sources.tables import load_table
 
 
@@ -65,6 +64,4 @@ def hard_delete(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = policy.CONTENT_CUTOFF
 ) -> DataFrame:
     """Show the whole content table without the rows that retention would delete for good."""
-    objects = load_table(spark, data_dir, "content_objects")
-    doomed = content.content_purge_plan(objects, cutoff).where(F.col("delete_mode") == "hard")
-    return rewrites.hard_delete(objects, doomed, "object_id")
+    return content.without_hard_deleted(load_table(spark, data_dir, "content_objects"), cutoff)

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.frames.skew import has_group_over
 from stewardry.functions.logic import is_live
 from stewardry.operators.captures import nest_answers, overlay_captured, winning_captures
 from stewardry.plans.run import Run
 from stewardry.sinks.files import write_records
 from stewardry.sources.tables import load_tables
 
-# Beyond this many answers, a response no longer fits in one row.
-MAX_ANSWERS_PER_RECORD = 10_000_000
-
 
 def device_capture_overlay(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, preview: bool = False
@@ -25,7 +21,7 @@ def device_capture_overlay(
     tables = load_tables(spark, data_dir, "response_answers", "device_captures")
     with Run(spark, "device_capture_overlay", output_dir, preview=preview) as run:
         winners = run.record("captures", winning_captures(tables["device_captures"]))
-        answers = overlay_captured(tables["response_answers"], winners)
+        answers = overlay_captured(tables["response_answers"], winners, keep=run.once)
         run.publish({"response_answers": answers.drop("changed")}, tables.snapshot)
     return answers.select("answer_id", "answer", "changed")
 
@@ -39,16 +35,14 @@ def response_export(
 ) -> DataFrame:
     """Export each live response as one JSON record with its live answers, captures included.
 
-    Answers are listed by ascending id. A response with more than ``max_answers``, or more than
-    fit in one row, continues in further records; all records then carry their ``part``. Returns
-    the records as read from the run's ``records`` folder.
+    Answers are listed by ascending id. If ``max_answers`` is given, all records carry their
+    ``part``, and a response with more answers continues in further ones. Returns the records as
+    read from the run's ``records`` folder.
     """
     tables = load_tables(spark, data_dir, "responses", "response_answers", "device_captures")
     answers = tables["response_answers"].where(is_live() & F.col("response_id").isNotNull())
-    if max_answers is None and has_group_over(answers, "response_id", MAX_ANSWERS_PER_RECORD):
-        max_answers = MAX_ANSWERS_PER_RECORD
     with Run(spark, "response_export", output_dir) as run:
         winners = run.record("captures", winning_captures(tables["device_captures"]))
         responses = tables["responses"].where(is_live())
-        records = nest_answers(responses, overlay_captured(answers, winners), max_answers)
+        records = nest_answers(responses, answers, winners, max_answers)
         return write_records(records, run.folder("records"))

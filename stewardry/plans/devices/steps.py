@@ -1,13 +1,14 @@
-"""The overlay of captured values, for inspection. Nothing is written."""
+"""The overlay of captured values, for inspection. Nothing is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.operators import captures
 from stewardry.sources.tables import load_tables
+from stewardry.storage import materialize
 
 
 def overlay_captured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the whole answer table as the overlay would leave it, with the rows that ``changed``."""
     tables = load_tables(spark, data_dir, "response_answers", "device_captures")
-    winners = captures.winning_captures(tables["device_captures"])
+    winners = materialize(captures.winning_captures(tables["device_captures"]))
     return captures.overlay_captured(tables["response_answers"], winners)

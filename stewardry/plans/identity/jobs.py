@@ -45,9 +45,34 @@ def contact_import_file(
     to ``needs_attention``, and those that already are an account to neither. Returns them all.
     """
     tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
-    status = F.col("status")
     with Run(spark, "contact_import_file", output_dir) as run:
         names = run.record("candidates", identity.import_candidates(tables))
-        run.export("import", names.where(status == "ready").select("plain_key", "email"), write_csv)
-        run.export("needs_attention", names.where(status.isin("ambiguous", "no_email")), write_csv)
+        _write_import(run, names)
     return names
+
+
+def migration_cutover(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Strip the names, import the new accounts, and check which account got each old name's data.
+
+    The migrated tables and the credentials are published together, and the result is read from
+    them. Its ``outcome`` is ``no_account``, ``imported``, ``same_address`` where an existing
+    account shares an address with the old one, or else ``unconfirmed``: perhaps somebody else's
+    account.
+    """
+    tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
+    with Run(spark, "migration_cutover", output_dir) as run:
+        imported = _write_import(run, run.record("candidates", identity.import_candidates(tables)))
+        credentials = identity.import_accounts(tables["credentials"], imported)
+        rewritten = {**identity.strip_domains(tables).tables, "credentials": credentials}
+        published = run.publish(rewritten, tables.snapshot)
+        return run.record("outcomes", identity.cutover_outcomes(tables, published, imported))
+
+
+def _write_import(run: Run, candidates: DataFrame) -> DataFrame:
+    """Write the import file and the names that need attention; return what the former holds."""
+    status = F.col("status")
+    run.export("needs_attention", candidates.where(status.isin("ambiguous", "no_email")), write_csv)
+    ready = candidates.where(status == "ready").select("plain_key", "email")
+    return write_csv(ready, run.folder("import"))

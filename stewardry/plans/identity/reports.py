@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stewardry.frames.graph import find_roots
 from stewardry.frames.keyed import lookup, mark, stack
-from stewardry.frames.ordered import cut_batches
+from stewardry.frames.ordered import cut_batches, sorted_lists
 from stewardry.functions.names import has_domain
 from stewardry.operators import identity, matching, roles
 from stewardry.operators.identity import (
@@ -23,12 +23,12 @@ from stewardry.storage import materialize
 
 
 def identity_collisions(
-    spark: SparkSession, data_dir: str, *, max_keys: int = 10_000_000
+    spark: SparkSession, data_dir: str, *, max_keys: int | None = None
 ) -> DataFrame:
     """Find the different user names that the migration would merge into one.
 
-    ``hits_plain_account`` warns that the merged name is somebody's account already. A list of
-    more than ``max_keys`` names continues in further rows.
+    ``hits_plain_account`` warns that the merged name is somebody's account already. If
+    ``max_keys`` is given, a longer list of names continues in further rows.
     """
     tables = load_tables(spark, data_dir, *MIGRATED_TABLES, "credentials")
     is_plain_account = (F.col("place") == str(ACCOUNT_NAMES)) & ~has_domain("identity_key")
@@ -42,9 +42,14 @@ def identity_collisions(
         F.bool_or("is_plain_account").alias("hits_plain_account"),
     )
     colliding = lookup(names, merges.where(F.col("key_count") > 1), "plain_key", "inner")
-    lists = cut_batches(colliding, merges.columns, "identity_key", max_keys)
-    old_keys = F.col("batch").alias("old_keys")
-    return lists.select("plain_key", old_keys, "key_count", "hits_plain_account")
+    colliding = materialize(colliding.drop("is_plain_account"))
+    if max_keys is None:
+        lists = sorted_lists(colliding, merges.columns, "identity_key", "batch")
+        old_keys = F.col("batch.identity_key")
+    else:
+        lists = cut_batches(colliding, merges.columns, "identity_key", max_keys)
+        old_keys = F.col("batch")
+    return lists.select("plain_key", old_keys.alias("old_keys"), "key_count", "hits_plain_account")
 
 
 def migration_role_gains(spark: SparkSession, data_dir: str) -> DataFrame:

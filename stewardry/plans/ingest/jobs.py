@@ -72,7 +72,7 @@ def response_page_upsert(
     with Run(spark, "response_page_upsert", output_dir, preview=preview) as run:
         replies = run.read_replies(tables["api_replies"], "responses")
         pulled = run.record("pulled", merges.pulled_responses(replies))
-        merged = merges.merge_responses(tables["responses"], pulled)
+        merged = run.once(merges.merge_responses(tables["responses"], pulled))
         run.publish({"responses": merged.drop("action")}, tables.snapshot)
     return merged.select("response_id", "survey_id", "last_edit", "deleted", "action")
 
@@ -88,7 +88,7 @@ def contact_page_upsert(
     with Run(spark, "contact_page_upsert", output_dir, preview=preview) as run:
         replies = run.read_replies(tables["api_replies"], "contacts")
         pulled = run.record("pulled", listings.listed_contacts(replies))
-        merged = merges.merge_contacts(tables["credentials"], pulled)
+        merged = run.once(merges.merge_contacts(tables["credentials"], pulled))
         run.publish({"credentials": merged.drop("action")}, tables.snapshot)
     return merged.select("unique_identifier", *listings.CONTACT_DETAILS, "created", "action")
 

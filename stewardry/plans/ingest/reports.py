@@ -1,8 +1,10 @@
 """Whether an API pull can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stewardry.operators.listings import listing_progress
+from stewardry.operators.listings import NEEDED_BY, list_states, listing_progress
+from stewardry.plans.run import Run
 from stewardry.sources.replies import parse_pages
 from stewardry.sources.tables import load_table
 
@@ -13,3 +15,21 @@ def listing_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it before a job deletes by what was listed. ``resume_page`` is where to go on fetching.
     """
     return listing_progress(parse_pages(load_table(spark, data_dir, "api_replies")))
+
+
+def pull_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Say of every list that the jobs need whether it is complete, and which jobs it ``blocks``.
+
+    A blocked job refuses to run if it is ``strict``. The lists that are ``absent`` or ``broken``
+    are kept in the run's ``pull_again`` folder.
+    """
+    api_replies = load_table(spark, data_dir, "api_replies")
+    is_complete = F.col("state") == "complete"
+    blocks = F.when(is_complete, F.array())
+    for resource, jobs in NEEDED_BY.items():
+        blocks = blocks.when(F.col("resource") == resource, F.lit(sorted(jobs)))
+    with Run(spark, "pull_gate", output_dir) as run:
+        states = list_states(run.read_replies(api_replies, *NEEDED_BY))
+        lists = run.record("lists", states.withColumn("blocks", blocks))
+        run.set_aside("pull_again", lists.where(~is_complete))
+    return lists

@@ -35,7 +35,7 @@ def invitation_campaigns(
     calls = invitations.campaign_requests(campaigns.where(has_survey), run_time)
     with Run(spark, "invitation_campaigns", output_dir, preview=preview) as run:
         run.set_aside("without_survey", campaigns.where(~has_survey))
-        run.enqueue(invitations.invitation_outbox_rows(calls))
+        run.enqueue(invitations.invitation_plan(calls))
     return calls
 
 

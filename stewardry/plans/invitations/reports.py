@@ -34,13 +34,13 @@ def group_recipient_lists(
     groups = of_kind(tables["content_objects"], "group").select(
         F.col("object_id").alias("group_id")
     )
-    members = (
+    members = materialize(
         group_members(tables["identity_links"], groups)
         .select("group_id", "identity_key")
         .distinct()
     )
     addresses = account_addresses(tables["credentials"]).dropna().distinct()
-    reachable = lookup(members, addresses, "identity_key", "inner", probe=False)
+    reachable = lookup(members, addresses, "identity_key", "inner")
     recipients = materialize(reachable.select("group_id", "email").distinct())
     return cut_batches(recipients, "group_id", "email", batch_size).select(
         "group_id",

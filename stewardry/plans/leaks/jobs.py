@@ -15,17 +15,19 @@ def email_leak_audit(
     *,
     server: str = policy.SERVER,
     language: str = policy.EXPORT_LANGUAGE,
+    strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Scan the latest export of every listed survey for addresses, and link those that leak.
 
     Clean surveys are returned too. Surveys without an export could not be checked: they have a
     null ``export_id`` and are kept in the run's ``without_export`` folder. The export is scanned
-    as stored; ``decoded_email_scan`` shows what that misses.
+    as stored; ``decoded_email_scan`` shows what that misses. With ``strict``, a survey list that
+    failed or was never pulled stops the job, instead of giving an audit that looks clean.
     """
     tables = load_tables(spark, data_dir, "api_replies", "survey_exports")
     with Run(spark, "email_leak_audit", output_dir) as run:
-        replies = run.read_replies(tables["api_replies"], "survey_list")
+        replies = run.read_replies(tables["api_replies"], "survey_list", strict=strict)
         items = listings.items_of_type(listings.identified_items(replies, "survey_list"))
         surveys = items.select(F.col("id").alias("survey_id")).distinct()
         scanned = surveys.join(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stewardry import policy
 from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
-from stewardry.frames.keyed import named, one_row
+from stewardry.frames.keyed import named, one_row, only_in, stack
 from stewardry.functions.dates import as_utc
+from stewardry.functions.logic import is_live
 from stewardry.operators import content, identity, retention, roles
 from stewardry.operators.rewrites import Rewrite
 from stewardry.plans.run import Run
@@ -92,7 +93,12 @@ def _stages(
 ) -> list[Stage]:
     def expire(tables: TableSet) -> Rewrite:
         expired = run.record("expired", retention.expired_ids(tables["responses"], response_cutoff))
-        return retention.expire_responses(tables, expired, response_cutoff, run_time)
+        flagged = only_in(tables["response_answers"].where(is_live()), expired, "response_id")
+        counted = {"expired": expired, "answers_flagged": flagged}
+        return Rewrite(
+            stack(*[rows.select(F.lit(1).alias(name)) for name, rows in counted.items()]),
+            retention.expire_responses(tables, expired, response_cutoff, run_time).tables,
+        )
 
     def purge(tables: TableSet) -> Rewrite:
         return content.purge_content(tables["content_objects"], content_cutoff, run_time)

@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 
 from stewardry import policy, storage
 from stewardry.errors import InvalidSetting
-from stewardry.frames.keyed import stack
+from stewardry.frames.keyed import named, stack
 from stewardry.operators import activity, listings, retention, roles
+from stewardry.operators.requests import Plan
 from stewardry.operators.rewrites import soft_delete
-from stewardry.plans.retention.jobs import response_retention
+from stewardry.plans.retention.jobs import delete_batches, response_retention
 from stewardry.plans.run import Run
 from stewardry.sinks.outbox import read_outbox
 from stewardry.snapshots import Draft
 from stewardry.sources.tables import Tables, load_tables
 
 _RETAINED = ("responses", "response_answers")
+# A plan, a wider one, the first one again, and a plain rerun.
+_CHANGES_OF_MIND = (
+    policy.RESPONSE_CUTOFF,
+    policy.LISTED_RESPONSE_CUTOFF,
+    policy.RESPONSE_CUTOFF,
+    policy.RESPONSE_CUTOFF,
+)
 
 
 def snapshot_restart(
@@ -79,7 +87,7 @@ def outbox_resume(
 
     ``outbox_dir`` is the outbox whose delivery broke off. Without it, the requests of both
     ``response_bulk_delete`` and ``least_privilege`` are planned anew, into the output's outbox.
-    Those without a successful receipt are returned and added, once, to the ``retry`` outbox.
+    Those without a successful receipt are returned, and become the ``retry`` outbox's plan.
     """
     tables = load_tables(spark, data_dir, "api_replies", *activity.WORK_TABLES)
     with Run(spark, "outbox_resume", output_dir) as run:
@@ -87,15 +95,64 @@ def outbox_resume(
             replies = run.read_replies(tables["api_replies"], "surveys", "responses", "contacts")
             listed = listings.listed_responses(replies)
             expired = retention.expired_responses(listed, response_cutoff, live_only=False)
-            deletions = retention.delete_batches(run.record("expired", expired))
+            deletions = retention.delete_batches(expired)
             actors = activity.actors_since(tables, activity_cutoff)
             inactive = roles.inactive_contacts(listings.listed_contacts(replies), actors, protected)
             demotions = roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)
-            requests = retention.bulk_delete_requests(deletions)
-            run.enqueue(stack(requests, roles.role_update_requests(demotions)))
+            run.enqueue(retention.bulk_delete_requests(run.once(deletions)))
+            run.enqueue(roles.role_update_requests(run.once(demotions)))
             outbox_dir = f"{run.output_dir}/outbox"
 
         unconfirmed = listings.open_requests(read_outbox(spark, outbox_dir), tables["api_replies"])
         pending = run.record("pending", unconfirmed)
-        run.enqueue(pending, outbox="retry")
+        run.enqueue(Plan(pending, supersedes=F.lit(True)), outbox="retry")
     return pending.select("resource", "entity_key", "path", "attempts", "last_status")
+
+
+def outbox_replan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[datetime] = _CHANGES_OF_MIND,
+    batch_size: int = policy.BATCH_SIZE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Queue ``delete_batches`` with one cutoff after another, and show what a sender would find.
+
+    Returns, per run and survey, whether its requests are ``new``, ``withdrawn``, ``unchanged`` or
+    ``replaced``, and how many requests and ids are pending afterwards. The outbox must be new.
+    """
+    with Run(spark, "outbox_replan", output_dir) as run:
+        folder = run.output_dir
+        if not cutoffs or storage.exists(spark, f"{folder}/outbox"):
+            raise InvalidSetting("give at least one cutoff, and an output folder without an outbox")
+        seen = []
+        for run_no, cutoff in enumerate(cutoffs, 1):
+            delete_batches(spark, data_dir, cutoff=cutoff, batch_size=batch_size, output_dir=folder)
+            seen.append(read_outbox(spark, f"{folder}/outbox").withColumn("after", F.lit(run_no)))
+        return run.record("changes", _changes(stack(*seen)).where(F.col("run_no") <= len(cutoffs)))
+
+
+def _changes(seen: DataFrame) -> DataFrame:
+    """Compare the bulk deletions that were pending ``after`` each run with those before it."""
+    is_after = F.col("after") == F.col("run_no")
+    ids = F.json_array_length(F.get_json_object("body", "$.response_ids"))
+    bodies = (
+        seen.withColumn("run_no", F.explode(F.array("after", F.col("after") + 1)))
+        .groupBy("run_no", F.col("entity_key").cast("long").alias("survey_id"), F.sha2("body", 256))
+        .agg(
+            F.bool_or(~is_after).alias("before"),
+            F.count_if(is_after).alias("requests"),
+            F.sum(F.when(is_after, ids).otherwise(0)).alias("ids"),
+        )
+    )
+    before, after = F.col("before"), F.col("requests") > 0
+    change = (
+        F.when(~F.bool_or(before), "new")
+        .when(~F.bool_or(after), "withdrawn")
+        .when(F.bool_and(before & after), "unchanged")
+        .otherwise("replaced")
+    )
+    return bodies.groupBy("run_no", "survey_id").agg(
+        *named(change=change, pending_requests=F.sum("requests"), pending_ids=F.sum("ids"))
+    )

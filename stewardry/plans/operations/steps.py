@@ -54,7 +54,7 @@ def write_outbox(
     plan = content.content_purge_plan(load_table(spark, data_dir, "content_objects"), cutoff, kinds)
     with Run(spark, "write_outbox", output_dir) as run:
         run.set_aside("without_survey", plan.where(F.col("path").isNull()))
-        run.enqueue(content.delete_requests(plan.where(F.col("path").isNotNull())))
+        run.enqueue(content.delete_requests(plan.where(F.col("path").isNotNull()), kinds))
     return read_outbox(spark, f"{run.output_dir}/outbox").select(
         "resource", "entity_key", "step", "method", "path"
     )

@@ -57,15 +57,13 @@ def response_bulk_delete(
     api_replies = load_table(spark, data_dir, "api_replies")
     with Run(spark, "response_bulk_delete", output_dir, preview=preview) as run:
         replies = run.read_replies(api_replies, "surveys", "responses", strict=strict)
-        copies = listings.listed_responses(replies).groupBy("survey_id", "response_id")
-        responses = run.record("responses", copies.agg(F.min("last_edit").alias("last_edit")))
-        total, old = responses.agg(F.count("*"), F.count_if(is_before("last_edit", cutoff))).first()
-        run.report(
-            surveys=listings.listed_surveys(replies).count(), responses=total, old_responses=old
-        )
-
-        expired = retention.expired_responses(responses, cutoff, live_only=False)
-        batches = run.record("deletions", retention.delete_batches(expired, max_ids))
+        listed = listings.listed_responses(replies)
+        runs = run.record("old_ids", retention.id_runs(listed, is_before("last_edit", cutoff)))
+        total, old = runs.agg(F.sum("responses"), F.sum(F.size("ids"))).first()
+        surveys = listings.listed_surveys(replies).count()
+        run.report(surveys=surveys, responses=total or 0, old_responses=old or 0)
+
+        batches = run.record("deletions", retention.batches_of_runs(runs, max_ids))
         run.enqueue(retention.bulk_delete_requests(batches))
     return batches.select(
         "survey_id", "response_count", F.lit("POST").alias("method"), "path", "body"

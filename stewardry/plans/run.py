@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stewardry import storage
 from stewardry.operators.listings import require_whole_pull
+from stewardry.operators.requests import Plan
 from stewardry.schemas import TableSet
 from stewardry.sinks.outbox import write_outbox
 from stewardry.snapshots import Snapshot, write_snapshot
@@ -66,6 +67,10 @@ class Run:
         self._cached.append(rows.persist())
         return rows
 
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Compute costly ``rows`` into a scratch table, from which several outputs are derived."""
+        return rows if self.preview else storage.materialize(rows)
+
     def record(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Keep ``rows`` as evidence, and go on from the kept copy so that all outputs agree."""
         if self.preview:
@@ -89,10 +94,10 @@ class Run:
         self.report(snapshot=snapshot.version)
         return {name: snapshot.read(name, rows.schema) for name, rows in tables.items()}
 
-    def enqueue(self, requests: DataFrame, outbox: str = "outbox") -> None:
-        """Add ``requests`` to the output folder's outbox, unless they are there already."""
+    def enqueue(self, plan: Plan, outbox: str = "outbox") -> None:
+        """Make the plan's requests pending in the outbox, in place of those it supersedes."""
         if not self.preview:
-            write_outbox(requests, f"{self.output_dir}/{outbox}")
+            write_outbox(plan.requests, plan.supersedes, f"{self.output_dir}/{outbox}")
 
     def report(self, **figures: Any) -> None:
         """Log ``figures`` and keep them for the run's report."""
@@ -108,12 +113,12 @@ class Run:
     ) -> DataFrame:
         """Parse the replies of ``resources`` once for this run, and quarantine the unusable ones.
 
-        With ``strict``, a page without any usable reply stops the run before it writes.
+        With ``strict``, a list that is absent or lacks a page stops the run before it writes.
         """
         parsed = parse_replies(api_replies, *resources, once=once)
         body_if_unusable = F.when(F.col("entries").isNull(), F.col("body"))
         replies = self.reuse(parsed.withColumn("body", body_if_unusable))
         if strict:
-            require_whole_pull(replies)
+            require_whole_pull(replies, resources)
         self.quarantine(replies)
         return replies

@@ -4,14 +4,16 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import storage
+from stewardry.concurrency import together
 from stewardry.frames.keyed import stack
 from stewardry.functions.json_text import EXACT_OPTIONS
 
@@ -29,11 +31,23 @@ CSV_OPTIONS = {
 }
 
 
+def fits_one_line(text: str) -> Column:
+    """Whether the column ``text`` is free of line breaks of any kind."""
+    return ~F.col(text).rlike(r"\R")
+
+
 def write_id_lists(names: DataFrame, folder: str) -> None:
-    """Write each ``user_name`` as a line of the list that its ``is_admin`` calls for."""
-    for list_name, is_admin in ID_LISTS.items():
-        listed = names.where(F.col("is_admin") == is_admin).select("user_name")
-        listed.write.text(f"{folder}/{list_name}")
+    """Write each ``user_name`` as a line of the list that its ``is_admin`` calls for.
+
+    A name with a line break fails the write.
+    """
+    refusal = F.raise_error("a name with a line break would read as two people")
+    line = F.when(fits_one_line("user_name"), F.col("user_name")).otherwise(refusal)
+
+    def write(list_name: str, is_admin: bool) -> None:
+        names.where(F.col("is_admin") == is_admin).select(line).write.text(f"{folder}/{list_name}")
+
+    together(names.sparkSession, [partial(write, *each) for each in ID_LISTS.items()])
 
 
 def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +59,11 @@ def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     return stack(*lists).withColumnRenamed("value", "user_name")
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with a header, quoted so that they read back unchanged."""
+def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write quoted CSV files with a header, and return the rows as read from there."""
     rows.write.options(**CSV_OPTIONS).csv(folder)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS)
+    return reader.csv(folder, mode="FAILFAST")
 
 
 def write_records(rows: DataFrame, folder: str) -> DataFrame:

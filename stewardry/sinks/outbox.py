@@ -1,17 +1,21 @@
 """The outbox: API requests, as JSON lines, for a sender to deliver.
 
-Jobs never call the platform themselves, because Spark may run a task more than once.
+Jobs never call the platform themselves, because Spark may run a task more than once. Each run hands
+in its whole plan, and the outbox publishes the difference as a snapshot: folders of ``requests``
+that are new, and folders that name the ``withdrawn`` ones by ``plan`` and ``request_id``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry import storage
+from stewardry.errors import MissingTable
 from stewardry.frames.keyed import stack
 from stewardry.functions.json_text import READ_OPTIONS, compact_json
 from stewardry.schemas import NUMBER, TEXT, record
+from stewardry.snapshots import Draft, Snapshot, open_snapshot
 
 REQUEST = record(
+    plan=NUMBER,
     request_id=TEXT,
     resource=TEXT,
     entity_key=TEXT,
@@ -23,32 +27,61 @@ REQUEST = record(
 )
 
 
-def write_outbox(requests: DataFrame, folder: str) -> None:
-    """Add those of the distinct ``requests`` that the outbox does not hold yet.
+def write_outbox(requests: DataFrame, supersedes: Column, folder: str) -> None:
+    """Make the distinct ``requests`` pending, in place of those that meet ``supersedes``.
 
-    A job that is run again after a stop thus fills in what is missing and repeats nothing.
+    A request that is pending already keeps its ``plan`` number, so a rerun adds nothing. One that
+    comes back after it was withdrawn gets a new number, and is thus sent again. A sender sees all
+    of a change or none of it.
     """
-    spark, new = requests.sparkSession, requests.select(*REQUEST.names)
-    if storage.exists(spark, folder):
-        new = new.join(read_outbox(spark, folder).select("request_id"), "request_id", "left_anti")
-    new.write.json(f"{folder}/{storage.unique_name()}")
+    before = open_snapshot(requests.sparkSession, folder)
+    draft = Draft(before)
+
+    def append(name: str, file_format: str, rows: DataFrame) -> None:
+        draft.write(name, rows, before.folders.get(name, []), file_format)
+
+    new = requests.withColumn("plan", F.lit(before.version + 1)).select(*REQUEST.names)
+    if before.version:
+        pending = _pending(before)
+        stale = pending.where(supersedes).join(requests, "request_id", "left_anti")
+        append("withdrawn", "text", stale.select(_label()))
+        new = new.join(pending, "request_id", "left_anti")
+    append("requests", "json", new)
+    draft.commit()
 
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """All requests in an outbox. A damaged line is an error."""
-    reader = spark.read.schema(REQUEST).options(**READ_OPTIONS)
-    return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    """The requests that are pending in an outbox now. A damaged line is an error."""
+    outbox = open_snapshot(spark, folder)
+    if "requests" not in outbox.folders:
+        raise MissingTable(f"there is no outbox at {folder}")
+    return _pending(outbox)
+
+
+def _label() -> Column:
+    return F.concat_ws(" ", "plan", "request_id")
+
+
+def _pending(outbox: Snapshot) -> DataFrame:
+    reader = outbox.spark.read.schema(REQUEST).options(**READ_OPTIONS)
+    requests = reader.json(list(outbox.folders["requests"]), mode="FAILFAST")
+    if "withdrawn" not in outbox.folders:
+        return requests
+    withdrawn = outbox.spark.read.text(list(outbox.folders["withdrawn"]))
+    return requests.join(withdrawn, _label() == F.col("value"), "left_anti")
 
 
-def write_array_body(values: DataFrame, folder: str) -> None:
-    """Write a column of distinct texts as one JSON array that is too large for a row.
+def write_array_body(values: DataFrame, folder: str) -> str:
+    """Write a column of distinct texts as one JSON array of any size; return a digest of the texts.
 
     The part files, joined in the order of their names, are the body. No task holds all of it.
     """
     values = values.toDF("value")
-    first = values.agg(F.min("value")).first()[0]
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "value")) for seed in range(2)]
+    first, *digest = values.agg(F.min("value"), *digest).first()
     quoted = F.regexp_extract(compact_json(F.array("value")), r"(?s)\[(.*)\]", 1)
     line = F.when(F.col("value") == F.lit(first), quoted).otherwise(F.concat(F.lit(","), quoted))
     brackets = values.sparkSession.sql("VALUES (0, '['), (2, ']') AS brackets (section, line)")
     lines = stack(brackets, values.select(F.lit(1).alias("section"), "value", line.alias("line")))
     lines.orderBy("section", "value").select("line").write.text(folder)
+    return " ".join(map(str, digest))

@@ -12,9 +12,10 @@ A folder without manifests is version 0, in which each table is ``<root>/<table>
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from stewardry.schemas import TABLES, TableSet
 
 _MANIFESTS = "_snapshots"
 
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -79,11 +82,15 @@ class Draft:
         self._version = current.version + 1
         self._folders = dict(base.folders)
         self._name = storage.unique_name()
+        self._own_folders = _own_folders.get([])
 
-    def write(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+    def write(
+        self, table: str, rows: DataFrame, keep: Sequence[str] = (), file_format: str = "parquet"
+    ) -> None:
         """Make ``table`` consist of ``rows``, after the earlier folders in ``keep``."""
         folder = f"{self._root}/tables/{self._name}/{table}"
-        rows.write.parquet(folder)
+        rows.write.save(folder, file_format)
+        self._own_folders.append(folder)
         self._folders[table] = [*keep, folder]
 
     def write_all(self, tables: TableSet) -> None:
@@ -125,13 +132,45 @@ def superseded_folders(spark: SparkSession, root: str, keep_versions: int = 1) -
     older = range(max(1, newest.version - keep_versions + 1), newest.version)
     kept = [newest, *(open_snapshot(spark, root, version) for version in older)]
     in_use = {folder for each in kept for folders in each.folders.values() for folder in folders}
-    tables = f"{newest.root}/tables"
-    written = {
+    return sorted(set(table_folders(spark, root)) - in_use)
+
+
+def table_folders(spark: SparkSession, root: str) -> list[str]:
+    """Every folder in which a draft under ``root`` stored a table, published or not."""
+    tables = f"{storage.absolute(spark, root)}/tables"
+    return [
         f"{tables}/{draft}/{table}"
         for draft in storage.list_names(spark, tables)
         for table in storage.list_names(spark, f"{tables}/{draft}")
-    }
-    return sorted(written - in_use)
+    ]
+
+
+class Eraser:
+    """Notes the table folders that are written inside its ``with`` block, and can erase only those.
+
+    Input and the output of other runs are thus out of its reach.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
+        self._written: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._token = _own_folders.set(self._written)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _own_folders.reset(self._token)
+
+    def erasable(self) -> list[str]:
+        """The noted folders under the root that its newest version does not use."""
+        superseded = superseded_folders(self._spark, self._root)
+        return [folder for folder in self._written if folder in superseded]
+
+    def erase(self) -> None:
+        """Remove :meth:`erasable` for good. The newest version is whole at every moment."""
+        for folder in self.erasable():
+            storage.remove_own(self._spark, folder)
 
 
 def _manifest_path(root: str, version: int) -> str:

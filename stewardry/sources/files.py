@@ -1,35 +1,56 @@
 """Folders of landed API pages and survey exports."""
 
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardry.errors import IncompleteInput
-from stewardry.frames.keyed import only_in, with_costly
-from stewardry.functions.json_text import READ_OPTIONS, page_entries
+from stewardry.frames.keyed import only_in, stack, with_costly
+from stewardry.functions.json_text import READ_OPTIONS, object_entries, page_entries
 from stewardry.schemas import ID, TEXT, record
 from stewardry.sources.replies import body_fault, flatten_items, unusable
+from stewardry.storage import materialize
 
 # One line of a page log. Logs suit large pulls, for which a file per page is too many files.
 LOGGED_PAGE = record(reply_id=ID, body=TEXT)
 
 
+class PageScan(NamedTuple):
+    """The typed ``items`` of a list, and the ``unusable`` pages that gave none."""
+
+    items: DataFrame
+    unusable: DataFrame
+
+
 def _whole_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Each file as one UTF-8 text. Spark's listing leaves files of zero bytes out."""
+    """Each file as one UTF-8 text, even a file of zero bytes, which Spark lists but never reads."""
     # This source opens a file many times faster than the text source does in its whole-text mode.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.col("path").alias("file"), F.col("content").cast("string").alias(name))
+    texts = files.select(F.col("path").alias("file"), F.col("content").cast("string").alias(name))
+    listed = files._jdf.inputFiles()
+    if len(listed) == files.count():
+        return texts
+    # One call fetches the whole listing. Its entries are URIs, which hold no spaces.
+    uris = spark._jvm.java.util.Arrays.deepToString(listed)[1:-1].split(", ")
+    paths = pyarrow.table({"file": [unquote(uri.replace(":///", ":/", 1)) for uri in uris]})
+    empty = spark.createDataFrame(paths).join(texts, "file", "left_anti")
+    return stack(texts, empty.withColumn(name, F.lit("")))
 
 
 def _id_in_path(key: str) -> Column:
     """The number in the last ``<key>=<number>`` of a file's path, be it a folder or file name."""
-    return F.regexp_extract("file", rf"\A.*/{key}=(-?\d+)", 1).try_cast("long").alias(key)
+    return F.regexp_extract("file", rf"\A.*[/,]{key}=(-?\d+)", 1).try_cast("long").alias(key)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     reason = F.when(F.col("entries").isNull(), body_fault(body))
-    return with_costly(pages, entries=page_entries(body)).withColumn("reason", reason)
+    entries = object_entries(page_entries, body)
+    return with_costly(pages, entries=entries).withColumn("reason", reason)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,15 +80,16 @@ def require_usable(pages: DataFrame) -> None:
 
 def scan_pages(
     spark: SparkSession, folder: str, item_schema: StructType, *, strict: bool = True
-) -> DataFrame:
-    """The typed items of a list that was landed with one file per page.
+) -> PageScan:
+    """Read, once, a list that was landed with one file per page.
 
-    An unusable page fails the read, or is skipped if ``strict`` is off.
+    An unusable page fails the read if ``strict``, and is otherwise returned beside the items.
     """
-    pages = read_page_files(spark, folder)
+    body_if_unusable = F.when(F.col("entries").isNull(), F.col("body"))
+    pages = materialize(read_page_files(spark, folder).withColumn("body", body_if_unusable))
     if strict:
         require_usable(pages)
-    return flatten_items(pages, item_schema)
+    return PageScan(flatten_items(pages, item_schema), unusable(pages))
 
 
 def scan_child_pages(
@@ -78,15 +100,23 @@ def scan_child_pages(
     parent_key: str = "survey_id",
     *,
     strict: bool = True,
-) -> DataFrame:
+) -> PageScan:
     """Like :func:`scan_pages`, for one list per parent, in folders named ``<parent_key>=<id>``.
 
     Items are tagged with their parent. Lists of parents that are not in ``parents`` are left out.
     """
-    items = scan_pages(spark, folder, item_schema, strict=strict)
-    return only_in(items.withColumn(parent_key, _id_in_path(parent_key)), parents, parent_key)
+    scan = scan_pages(spark, folder, item_schema, strict=strict)
+    items, failed = (rows.withColumn(parent_key, _id_in_path(parent_key)) for rows in scan)
+    return PageScan(only_in(items, parents, parent_key), failed)
+
 
+def scan_exports(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
+    """Each file as one ``content`` text, with its path's ``survey_id=<id>`` and ``export_id=<id>``.
 
-def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file as one ``content`` text, with the ``survey_id=<id>`` from its path."""
-    return _whole_files(spark, folder, "content").select(_id_in_path("survey_id"), "content")
+    Pairs of these ids that are ``expected`` but have no file are returned too, with null content.
+    """
+    ids = ["survey_id", "export_id"]
+    found = _whole_files(spark, folder, "content").select(*map(_id_in_path, ids), "content")
+    if expected is None:
+        return found
+    return stack(found, expected.select(*ids).join(found, ids, "left_anti"))

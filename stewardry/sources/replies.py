@@ -5,6 +5,7 @@ shape. An unusable reply gives no items, not even the leading ones of a page tha
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from pyspark.sql.types import StructType
 from stewardry.frames.keyed import with_costly
 from stewardry.frames.skew import use_idle_cores
 from stewardry.functions.dates import parse_utc
-from stewardry.functions.json_text import READ_OPTIONS, array_entries, is_well_formed, page_entries
+from stewardry.functions.json_text import (
+    READ_OPTIONS,
+    array_entries,
+    is_well_formed,
+    object_entries,
+    page_entries,
+)
 from stewardry.schemas import FLAG, ID, TEXT, TIME, record
 
 # The fields that are read from the items of each resource. Others are ignored.
@@ -29,7 +36,10 @@ ITEMS = {
 }
 
 # Resources whose body is a bare array instead of a page, and receipts, which have no body.
-ARRAY_RESOURCES = ("contact_roles", "recipient_results")
+_ARRAY_READERS = {
+    "contact_roles": array_entries,
+    "recipient_results": partial(object_entries, array_entries),
+}
 RECEIPT_RESOURCES = ("bulk_delete", "role_update", "group_member")
 
 
@@ -60,11 +70,14 @@ def parse_pages(api_replies: DataFrame) -> DataFrame:
 
 
 def _entries(body: Column, resources: Sequence[str]) -> Column:
-    shapes = {resource in ARRAY_RESOURCES for resource in resources}
-    if len(shapes) == 1:
-        return array_entries(body) if shapes.pop() else page_entries(body)
-    is_array = F.col("resource").isin(*ARRAY_RESOURCES)
-    return F.when(is_array, array_entries(body)).otherwise(page_entries(body))
+    """Each body read in the shape that its resource has. Only shapes that can occur are planned."""
+    entries = F.lit(None)
+    if not resources or set(resources) - set(_ARRAY_READERS):
+        entries = object_entries(page_entries, body)
+    for resource, read in _ARRAY_READERS.items():
+        if not resources or resource in resources:
+            entries = F.when(F.col("resource") == resource, read(body)).otherwise(entries)
+    return entries
 
 
 def body_fault(body: Column) -> Column:

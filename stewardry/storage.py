@@ -57,6 +57,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller named and wrote itself, in this very run."""
+    files, target = _locate(spark, folder)
+    files.delete(target, True)
+
+
 def unique_name() -> str:
     """A folder name that no other run takes, and that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -114,5 +120,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(token)
         for folder in made:
-            files, target = _locate(spark, folder)
-            files.delete(target, True)
+            remove_own(spark, folder)

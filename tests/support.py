@@ -141,15 +141,30 @@ def figures(output_dir: str) -> dict:
     return json.loads(run_output(output_dir, "report.json").read_text())
 
 
+def joined_parts(folder: Path | str) -> str:
+    """The text of a folder's part files, in the order of their names."""
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_text() for part in parts)
+
+
 def json_lines(folder: Path | str) -> list[dict]:
     """The records of all JSON part files under a folder, read without Spark."""
     parts = sorted(Path(folder).rglob("part-*.json"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-def queued(output_dir: str, *fields: str) -> list[tuple]:
-    """Some fields of the requests in a folder's outbox, sorted."""
-    return sorted(tuple(row[name] for name in fields) for row in json_lines(f"{output_dir}/outbox"))
+def queued(output_dir: str, *fields: str, outbox: str = "outbox") -> list[tuple]:
+    """Some fields of the pending requests, sorted, as a sender without Spark would find them."""
+    root = Path(output_dir, outbox)
+    folders = json.loads(max(root.glob("_snapshots/*.json")).read_text())["tables"]
+    parts = [part for name in folders.get("withdrawn", []) for part in root.glob(f"{name}/part-*")]
+    withdrawn = {line for part in parts for line in part.read_text().splitlines()}
+    return sorted(
+        tuple(row[name] for name in fields)
+        for folder in folders["requests"]
+        for row in json_lines(root / folder)
+        if f"{row['plan']} {row['request_id']}" not in withdrawn
+    )
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stewardry.frames import graph, keyed, ordered, skew
+from stewardry.frames import graph, keyed, ordered, ranges, skew
 from stewardry.storage import materialize
 from tests.support import LIKE_A_CLUSTER, bag, plan_of, settings
 
@@ -80,6 +80,39 @@ def test_the_sample_of_hot_keys_is_bounded(hot_rows, monkeypatch):
     assert 0 < len(skew.find_hot_keys(hot_rows, F.col("key")).draws) <= skew.MAX_DRAWS
 
 
+def test_the_sample_grows_with_the_tasks_so_that_a_key_worth_a_few_is_found(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_DRAW", 1)
+    key = F.when(F.col("id") < 3000, F.col("id") % 50).otherwise(F.col("id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = skew.find_hot_keys(spark.range(400_000), key)
+    assert {draw.fingerprint for draw in hot.draws} == set(range(50))
+
+
+def test_narrowing_keeps_every_wanted_row_and_hardly_any_other(spark):
+    wanted = spark.range(0, 500_000, 1000).select(F.col("id").cast("int"))
+    left = {row.id for row in keyed.narrowed(spark.range(500_000), wanted, "id").collect()}
+    assert left >= set(range(0, 500_000, 1000)) and len(left) < 520
+
+
+@pytest.mark.parametrize(
+    ("ids", "most_covered"),
+    [([7, *range(90_000, 90_100), None], 101), (range(0, 100_000, 50), 100_000), ([None], 0)],
+    ids=["one stray", "scattered", "none"],
+)
+def test_id_ranges_cover_all_ids_but_not_the_wide_gaps(spark, ids, most_covered):
+    is_near = ranges.near_ids(spark.createDataFrame([(key,) for key in ids], "id long"), "id")
+    covered = set(spark.range(100_000).where(is_near).toArrow()["id"].to_pylist())
+    assert covered >= set(ids) - {None} and len(covered) <= most_covered
+
+
+def test_a_hot_group_is_sorted_in_slices_and_comes_out_whole(hot_rows):
+    lists = ordered.sorted_lists(hot_rows, "key", "id", "members")
+    assert "_slice" in plan_of(lists)
+    assert bag(lists.where("key < 2"), "key", "members.id") == bag(
+        [(0, list(range(0, 600_000, 3))), (1, [1])]
+    )
+
+
 def test_latest_prefers_any_value_to_null_and_keeps_null_payloads(table):
     rows = table(
         [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), (None, 5, 5, "z")],

@@ -84,6 +84,11 @@ def test_the_area_under_the_curve_counts_ordered_pairs(spark):
     assert quality["observed_share"] == len(hits) / 200
 
 
+def test_the_area_under_the_curve_tells_the_closest_probabilities_apart(spark, large_data_plans):
+    rows = spark.range(400).selectExpr("0.5 + id * 1e-12 AS p", "id >= 300 AS y")
+    assert binary_quality(rows, "p", "y")["area_under_roc"] == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_return_forecast_ranks_well_and_is_calibrated(spark, out, scale):
     forecast = login_return_model(spark, sample_dir(scale), output_dir=out)

@@ -8,22 +8,36 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from stewardry.catalog import all_jobs
 from stewardry.errors import IncompleteInput, SchemaMismatch
 from stewardry.plans.ingest.jobs import contact_page_upsert, reply_quarantine, response_page_upsert
 from stewardry.plans.ingest.loaders import (
     extract_table,
     load_contact_pages,
     load_export_files,
+    load_page_files,
     stage_table,
 )
+from stewardry.plans.ingest.reports import pull_gate
 from stewardry.plans.retention.jobs import response_retention
 from stewardry.schemas import TABLES, conform
 from stewardry.sinks.files import write_documents
 from stewardry.sources.database import Database, scan_table
-from stewardry.sources.files import scan_child_pages, scan_pages
+from stewardry.sources.files import scan_child_pages, scan_exports
 from stewardry.sources.replies import ITEMS
 from stewardry.sources.tables import load_table
-from tests.support import ask, at, bag, figures, run_output, sample_dir, settings, values
+from tests.support import (
+    ask,
+    at,
+    bag,
+    figures,
+    page,
+    reply,
+    run_output,
+    sample_dir,
+    settings,
+    values,
+)
 
 
 def test_a_schema_check_names_every_problem(spark):
@@ -151,15 +165,86 @@ PAGES = {
 
 def test_child_pages_are_tagged_with_their_listed_parent(spark, tmp_path):
     parents = spark.createDataFrame([(10,), (20,), (20,)], "survey_id long")
-    items = scan_child_pages(spark, land(tmp_path, PAGES), ITEMS["responses"], parents)
+    folder = land(tmp_path, {**PAGES, "survey_id=20/page-2.json": "[]"})
+    items, unusable = scan_child_pages(spark, folder, ITEMS["responses"], parents)
+    assert bag(unusable, "survey_id", "reason") == bag([(20, "wrong_shape")])
     assert bag(items, "survey_id", "id") == bag([(10, 1), (10, 2), (20, 3)])
 
 
-def test_a_page_that_was_cut_off_fails_a_strict_read_and_otherwise_gives_nothing(spark, tmp_path):
-    folder = land(tmp_path, {**PAGES, "cut.json": '{"items":[{"id":5},{"id'})
+# Deliberately corrupted: a page that was cut off, and one of which nothing arrived.
+@pytest.mark.parametrize("body", ['{"items":[{"id":5},{"id', ""], ids=["cut off", "zero bytes"])
+def test_an_unusable_page_stops_a_strict_load_or_is_quarantined(spark, tmp_path, out, body):
+    folder = land(tmp_path / "pull 100%", {**PAGES, "cut.json": body})
     with pytest.raises(IncompleteInput, match="cut.json"):
-        scan_pages(spark, folder, ITEMS["responses"])
-    assert values(scan_pages(spark, folder, ITEMS["responses"], strict=False), "id") == [1, 2, 3, 4]
+        load_page_files(spark, folder, resource="responses", strict=True, output_dir=out)
+    assert not Path(out).exists()
+    items = load_page_files(spark, folder, resource="responses", output_dir=out)
+    assert values(items, "id") == [1, 2, 3, 4] and figures(out)["quarantine"] == 1
+    assert values(spark.read.parquet(str(run_output(out, "quarantine"))), "body") == [body]
+
+
+def test_every_version_of_an_export_is_returned_even_if_empty_or_without_a_file(spark, tmp_path):
+    folder = land(tmp_path, {"survey_id=1/export_id=1.json": "{}", "survey_id=1,export_id=2": ""})
+    expected = spark.createDataFrame([(1, 1), (1, 3)], "survey_id long, export_id long")
+    exports = scan_exports(spark, folder, expected)
+    assert bag(exports) == bag([(1, 1, "{}"), (1, 2, ""), (1, 3, None)])
+
+
+def whole_pull():
+    """One listed survey, and every list closed by its empty page."""
+    lists = {name: None for name in ("dashboards", "unused_styles", "contacts")}
+    lists |= {"invitations": 7, "responses": 7}
+    return [
+        page(1, "surveys", {"id": 7}, {"id": None}, listing_id=1, page_num=1),
+        page(2, "surveys", listing_id=1, page_num=2),
+        page(3, "survey_list"),
+        *[
+            page(number, name, listing_id=number, page_num=1, survey_id=survey)
+            for number, (name, survey) in enumerate(lists.items(), 4)
+        ],
+    ]
+
+
+def test_the_gate_tells_absent_lists_from_broken_ones(spark, data, out):
+    replies = [row for row in whole_pull() if row["resource"] not in ("contacts", "invitations")]
+    replies += [
+        reply(20, "survey_list", None, 500),
+        page(21, "dashboards", {"id": 1}, listing_id=21, page_num=1),
+        page(22, "contacts"),
+        page(23, "invitations", listing_id=23, page_num=1, survey_id=404),
+        reply(24, "surveys", None, 500, listing_id=1, page_num=2),
+    ]
+    assert bag(pull_gate(spark, data(api_replies=replies * 2), output_dir=out)) == bag(
+        [
+            ("surveys", None, "complete", []),
+            ("unused_styles", None, "complete", []),
+            ("responses", 7, "complete", []),
+            ("invitations", 7, "absent", ["content_retention"]),
+            ("dashboards", None, "broken", ["content_retention"]),
+            ("contacts", None, "broken", ["admin_status_report", "least_privilege"]),
+            ("survey_list", None, "broken", ["email_leak_audit"]),
+        ]
+    )
+    assert figures(out)["pull_again"] == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "needed"),
+    [
+        ("admin_status_report", "contacts"),
+        ("least_privilege", "contacts"),
+        ("content_retention", "invitations"),
+        ("email_leak_audit", "survey_list"),
+        ("response_bulk_delete", "responses"),
+    ],
+)
+def test_a_strict_job_stops_exactly_if_a_list_was_never_pulled(spark, data, out, job, needed):
+    replies = [*whole_pull(), reply(30, "contact_roles", None, 500, contact_id="ann")]
+    lacking = data(api_replies=[row for row in replies if row["resource"] != needed])
+    with pytest.raises(IncompleteInput, match=f"{needed}.*absent"):
+        all_jobs()[job](spark, lacking, strict=True, output_dir=out)
+    assert not Path(out).exists()
+    all_jobs()[job](spark, data(api_replies=replies), strict=True, output_dir=out)
 
 
 def test_contact_logs_count_a_page_once_and_quarantine_what_is_damaged(spark, tmp_path, out):

@@ -204,10 +204,8 @@ def test_the_parts_of_a_long_response_add_up_to_its_whole_record(
     assert bag(joined.items()) == bag(response_export(spark, messy_dir), "response_id", "answers")
 
 
-def test_a_response_too_large_for_one_row_is_cut_unasked(
-    spark, large_data_plans, data, monkeypatch
-):
-    monkeypatch.setattr("stewardry.plans.devices.jobs.MAX_ANSWERS_PER_RECORD", 2)
-    folder = data(responses=[(1,), (2,)], response_answers=[(key, 1) for key in range(3)])
-    records = response_export(spark, folder).selectExpr("response_id", "part", "size(answers)")
-    assert bag(records) == bag([(1, 1, 2), (1, 2, 1), (2, 1, 0)])
+def test_a_response_of_any_size_is_one_record(spark, large_data_plans, data):
+    answers = [(key, 1, None, "q", str(key)) for key in range(2000)]
+    records = response_export(spark, data(responses=[(1,), (2,)], response_answers=answers[::-1]))
+    assert "part" not in records.columns
+    assert bag(records, "response_id", "answers") == bag([(1, [a[3:] for a in answers]), (2, [])])

@@ -1,20 +1,23 @@
 """Publishing, restarts, previews and the command line."""
 
 import inspect
+import json
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stewardry import cli, storage
 from stewardry.catalog import all_jobs, expected_sql
 from stewardry.errors import InvalidSetting, NoSharedFolder, PublishConflict, SchemaMismatch
+from stewardry.plans.operations.erasure import snapshot_erasure
 from stewardry.plans.operations.governance import INPUTS, governance_run
 from stewardry.plans.operations.recovery import outbox_resume, snapshot_restart
 from stewardry.plans.retention.jobs import delete_batches, response_retention
-from stewardry.snapshots import Draft, open_snapshot, superseded_folders, write_snapshot
+from stewardry.snapshots import Draft, Eraser, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
 from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, reply
 
@@ -97,9 +100,41 @@ def test_superseded_folders_are_those_of_older_versions_and_abandoned_drafts(spa
     assert len(superseded_folders(spark, base.root, keep_versions=9)) == 1
 
 
+@pytest.mark.parametrize("list_only", [False, True])
+def test_an_erasure_leaves_no_purged_row_in_any_file(spark, data, out, list_only):
+    folder = data(
+        responses=[{"response_id": 1, "deleted": True, "deleted_date": at("2020-01-01")}, (2,)],
+        response_answers=[(10, 1, None, "q", "purged"), (20, 2, None, "q", "kept")],
+    )
+    stock = snapshot_erasure(spark, folder, list_only=list_only, output_dir=out)
+    assert bag(stock.where("table_name = 'response_answers'").drop("table_name")) == bag(
+        [("before_erasure", 1, 1, 1), ("after_erasure", 1, 1, int(list_only))]
+    )
+    files = [pq.read_table(file).to_pydict() for file in Path(out).rglob("*.parquet")]
+    assert any("purged" in columns.get("answer", []) for columns in files) == list_only
+    report = json.loads(next(Path(out).glob("runs/*erasure/report.json")).read_text())
+    assert (len(report["erasable"]), len(report["not_erased"])) == (4, 4 * list_only)
+    assert bag(load_table(spark, out, "response_answers"), "answer") == bag([("kept",)])
+    assert load_table(spark, folder, "response_answers").count() == 2
+    with pytest.raises(InvalidSetting):
+        snapshot_erasure(spark, folder, output_dir=folder)
+
+
+def test_an_eraser_reaches_only_what_it_saw_written_and_can_be_repeated(spark, data):
+    base = open_snapshot(spark, data())
+    roles = {"app_roles": base.read("app_roles")}
+    earlier = write_snapshot(roles, base)
+    with Eraser(spark, base.root) as eraser:
+        write_snapshot(roles, write_snapshot(roles, earlier))
+    for _ in range(2):
+        eraser.erase()
+        assert superseded_folders(spark, base.root) == earlier.folders["app_roles"]
+    assert bag(load_table(spark, base.root, "app_roles")) == bag(roles["app_roles"])
+
+
 def test_a_rerun_completes_an_outbox_without_repeating_a_request(spark, messy_dir, out):
     planned = delete_batches(spark, messy_dir, batch_size=5, output_dir=out).count()
-    part = max(Path(out).glob("outbox/*/part-*.json"), key=lambda path: path.stat().st_size)
+    part = max(Path(out).glob("outbox/**/part-*.json"), key=lambda path: path.stat().st_size)
     part.unlink()
     assert len(json_lines(f"{out}/outbox")) < planned
     for _ in range(2):
@@ -113,7 +148,8 @@ def test_open_requests_reach_the_retry_folder_once(spark, messy_dir, out):
     retries = json_lines(f"{out}/retry")
     assert first == second == bag([row["path"]] for row in retries)
     assert {row["method"] for row in retries} == {"POST", "PUT"}
-    assert all(row in json_lines(f"{out}/outbox") for row in retries)
+    fields = ("request_id", "resource", "entity_key", "step", "method", "path", "body")
+    assert set(queued(out, *fields, outbox="retry")) <= set(queued(out, *fields))
 
 
 def test_one_receipt_does_not_confirm_a_survey_of_several_batches(spark, data, out):

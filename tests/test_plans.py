@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stewardry.catalog import all_jobs
 from stewardry.operators import identity, listings
@@ -45,6 +46,7 @@ def test_the_audit_reads_each_table_once_and_shuffles_once(spark):
     "job",
     [
         "soft_delete",
+        "hard_delete",
         "content_purge",
         "recipient_batches",
         "campaign_requests",
@@ -77,20 +79,39 @@ def test_export_content_is_never_shuffled(spark, job):
 def test_a_page_and_its_items_are_parsed_once_each(spark):
     replies = parse_replies(load_table(spark, sample_dir("sf0.001"), "api_replies"), "responses")
     items = listings.identified_items(replies, "responses").where("last_edit IS NOT NULL")
-    assert plan_of(items.select("id", "last_edit")).count("from_json(") == 2
+    text = plan_of(items.select("id", "last_edit"))
+    only_if_quoted = re.findall(r"CASE WHEN \(Contains\(body.*? THEN \S*from_json\(", text)
+    assert len(only_if_quoted) == 1 and text.count("from_json(") == 2 + 1
 
 
-def test_only_input_of_few_files_is_dealt_over_the_cores(spark, tmp_path):
-    one_file = load_table(spark, sample_dir("sf0.1"), "api_replies")
-    one_file.repartition(64).write.parquet(str(tmp_path / "many"))
-    many_files = spark.read.parquet(str(tmp_path / "many"))
-    assert nodes(plan_of(parse_replies(many_files)), "Exchange") == 0
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert nodes(plan_of(parse_replies(one_file)), "Exchange") == has_idle_cores
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every write, as it is just before the write."""
+    plans = []
 
+    def noting(write):
+        return lambda writer, *more, **options: (
+            plans.append(plan_of(writer._df)) or write(writer, *more, **options)
+        )
 
-def test_a_shortlist_is_cut_in_every_task_before_the_shuffle(spark):
-    limits = re.findall(
-        r"Arguments: .*row_number\(\), 3, (\w+)", plan(spark, "account_match_suggestions")
-    )
-    assert limits.count("Partial") == limits.count("Final") == 2
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans", "joins", "shuffles"),
+    [
+        ("device_capture_overlay", "response_answers", 3, 1, 3),
+        ("overlay_captured", "device_captures", 1, 1, 3),
+        ("response_page_upsert", "responses", 2, 2, 6),
+        ("contact_page_upsert", "credentials", 2, 2, 6),
+        ("hard_delete", "content_objects", 1, 0, 0),
+    ],
+)
+def test_a_rewrite_is_computed_once(
+    spark, large_data_plans, written_plans, job, table, scans, joins, shuffles
+):
+    text = "\n".join([plan(spark, job), *written_plans])
+    assert len(re.findall(rf"Location: .*/{table}.parquet", text)) == scans
+    assert (nodes(text, "SortMergeJoin"), nodes(text, "Exchange")) == (joins, shuffles)

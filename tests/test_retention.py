@@ -1,5 +1,6 @@
 """Retention of responses and content: boundaries, published tables and second runs."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -196,10 +197,19 @@ def test_a_bulk_delete_can_be_cut_into_bounded_calls(spark, data):
     ]
 
 
-def test_a_survey_too_large_for_one_row_is_cut_unasked(spark, large_data_plans, data, monkeypatch):
-    monkeypatch.setattr("stewardry.operators.retention.MAX_IDS_PER_CALL", 1)
-    calls = response_bulk_delete(spark, data(api_replies=WHOLE_PULL), preview=True)
-    assert values(calls, "response_count") == [1, 1]
+def test_a_survey_of_any_size_gets_one_request(spark, large_data_plans, data):
+    ids = list(range(-9000, 900_000, 300))
+    pages = [page(10 + n, "responses", *map(listed, ids[n::300]), survey_id=7) for n in range(300)]
+    calls = response_bulk_delete(spark, data(api_replies=WHOLE_PULL[:2] + pages), preview=True)
+    assert [json.loads(body)["response_ids"] for body in values(calls, "body")] == [ids]
+
+
+def test_a_string_that_spells_an_item_is_no_item(spark, data):
+    item = {"id": 5, "modified_date": "2020-01-01T00:00:00"}
+    entries = [json.dumps(item), [item], {**item, "id": 6, "name": 'say "hi" \\'}]
+    in_hex = json.dumps({"items": entries[:1]}).replace('\\"', "\\u0022")
+    folder = data(api_replies=[page(1, "dashboards", *entries), reply(2, "dashboards", in_hex)])
+    assert values(content_retention(spark, folder, preview=True), "object_id") == [6]
 
 
 def test_only_the_confirmed_kinds_are_queued_in_their_order(spark, data, out):
