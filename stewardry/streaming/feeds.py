@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stewardry import storage
 from stewardry.errors import MissingTable, PublishConflict
 from stewardry.schemas import TABLES, conform
+from stewardry.snapshots import open_snapshot
 from stewardry.streaming.store import Store
 
 
@@ -39,7 +40,7 @@ def _check_landed(spark: SparkSession, path: str, table: str) -> None:
 
 
 class Feed:
-    """The files of ``<data_dir>/<table>.parquet`` as they land, for one job.
+    """A table's files as they land in the folder that the newest snapshot names, for one job.
 
     The job's tables and progress are kept in ``<output_dir>/<job>``, so starting it again with the
     same folder resumes where it stopped.
@@ -58,13 +59,15 @@ class Feed:
         self._progress = f"{self._folder}/_progress"
         self._spark = spark
         self._pace = pace
-        _check_landed(spark, f"{data_dir}/{table}.parquet", table)
+        (self._source,) = open_snapshot(spark, data_dir).folders[table]
+        _check_landed(spark, self._source, table)
+        parent, _, name = self._source.rpartition("/")
         # The braces make a pattern, which matches the table whether it is a folder or one file.
         # No file is skipped for its age, because late deliveries may keep their old time.
         self.rows: DataFrame = (
             spark.readStream.schema(TABLES[table])
             .options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
-            .parquet(f"{data_dir}/{{{table}.parquet}}")
+            .parquet(f"{parent}/{{{name}}}")
         )
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
@@ -78,9 +81,11 @@ class Feed:
     ) -> Store:
         """Have ``absorb`` change the stored tables for each batch of ``rows``, exactly once.
 
-        ``settings`` are those of the job's that shape the stored rows. A restart must repeat them.
+        ``settings`` are those of the job's that shape the stored rows. A restart must repeat them,
+        and is refused once the table was published anew, since all its rows would arrive again.
         """
         store = Store(self._spark, self._folder)
+        settings["source"] = self._source
         store.require_settings({name: str(value) for name, value in settings.items()})
         if store.last_batch is not None and not storage.exists(self._spark, self._progress):
             raise PublishConflict(

@@ -2,7 +2,8 @@
 
 Each can be stopped at any moment and started again with the same ``output_dir``. Neither that,
 nor the order of arrival, nor the division into batches changes what it ends up with. What a job
-needs from the tables that do not stream is worked out once, when it starts.
+needs from the tables that do not stream is worked out once, when it starts. A batch narrows that to
+its own keys before any join, so only the batch's share of it is ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import policy
-from stewardry.frames.keyed import latest, lookup, mark, stack
+from stewardry.frames.keyed import latest, lookup, mark, narrowed, stack
+from stewardry.frames.ranges import near_ids
 from stewardry.functions.dates import is_after, is_before
 from stewardry.functions.logic import holds
 from stewardry.functions.names import is_among, keys_of
@@ -152,7 +154,9 @@ def stream_answer_cascade(
     )
 
     def absorb(batch: DataFrame, store: Store) -> None:
-        judged = lookup(batch, parents, "response_id").withColumn("outcome", outcome).drop("gone")
+        batch = store.reuse(batch)
+        own = narrowed(parents.where(near_ids(batch, "response_id")), batch, "response_id")
+        judged = lookup(batch, own, "response_id").withColumn("outcome", outcome).drop("gone")
         store.upsert(
             JUDGED_ANSWERS, update(judged, F.col("outcome") == "flagged", deleted=F.lit(True))
         )
@@ -177,7 +181,8 @@ def stream_qualified_admins(
     feed = Feed(spark, data_dir, "login_activity", "stream_qualified_admins", output_dir, pace)
 
     def absorb(batch: DataFrame, store: Store) -> None:
-        people = mark(activity.last_logins(batch), actors, "identity_key", "acted")
+        logins = store.reuse(activity.last_logins(batch))
+        people = mark(logins, narrowed(actors, logins, "identity_key"), "identity_key", "acted")
         qualifies = F.col("acted") & is_after("last_login", login_cutoff)
         store.upsert(LAST_LOGINS, people.withColumn("qualifies", qualifies).drop("acted"))
 
@@ -201,7 +206,8 @@ def stream_daily_logins(
         visits = store.first_seen("seen_visits", logins.drop("last_login"), ["identity_key"])
         one = F.lit(1)
         news = stack(logins.withColumn("logins", one), visits.withColumn("identities", one))
-        counts = mark(news, admins, "identity_key", "is_admin").select(
+        visiting_admins = narrowed(admins, logins, "identity_key")
+        counts = mark(news, visiting_admins, "identity_key", "is_admin").select(
             F.col("day").alias("login_day"), "is_admin", "logins", "identities"
         )
         store.upsert(DAILY_LOGINS, counts.fillna(0))

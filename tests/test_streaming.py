@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 
 from stewardry.catalog import expected_sql
 from stewardry.errors import MissingTable, PublishConflict, SchemaMismatch
+from stewardry.plans.retention.jobs import soft_delete_purge
 from stewardry.snapshots import Draft, open_snapshot
 from stewardry.streaming import jobs
 from stewardry.streaming.feeds import Pace
 from stewardry.streaming.store import Store, StoredTable
-from tests.support import ask, assert_equals_sql, bag
+from tests.support import (
+    LIKE_A_CLUSTER,
+    arrow_table,
+    ask,
+    assert_equals_sql,
+    at,
+    bag,
+    settings,
+    values,
+    write_tables,
+)
 
 FEEDS = {
     jobs.stream_response_pages: "api_replies",
@@ -88,6 +99,61 @@ def test_a_stream_resumes_only_with_its_own_settings_and_progress(spark, messy_d
         jobs.stream_qualified_admins(spark, messy_dir, output_dir=str(copy))
 
 
+def test_a_purged_answer_does_not_come_back_through_a_stream(spark, data, out, tmp_path):
+    folder = data(
+        responses=[{"response_id": 1, "deleted": True, "deleted_date": at("2020-01-01")}, (2,)],
+        response_answers=[(10, 1), (20, 2)],
+    )
+    jobs.stream_answer_cascade(spark, folder, output_dir=out)
+    for purged in (str(tmp_path / "elsewhere"), folder):
+        soft_delete_purge(spark, folder, output_dir=purged)
+        assert values(jobs.stream_answer_cascade(spark, purged), "answer_id") == [20]
+    with pytest.raises(PublishConflict, match="source"):
+        jobs.stream_answer_cascade(spark, folder, output_dir=out)
+
+
+def shuffled_bytes(spark):
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    """Large tables that stand still. The logins and captures are few, and one capture is late."""
+    keys, now = range(60_000), at("2024-05-30")
+    return write_tables(
+        tmp_path_factory.mktemp("lopsided"),
+        responses=[(key,) for key in keys],
+        response_answers=[(key, key, 1, "userAgent") for key in keys],
+        credentials=[{"created_by": f"user{key}"} for key in keys],
+        identity_roles=[(f"user{key}", 1) for key in keys],
+        login_activity=[("user1", now), ("user2", now)],
+        device_captures=[(key, key, "userAgent", "seen", now) for key in (1, 59_999)],
+    )
+
+
+@pytest.mark.parametrize("job", [job for job, table in FEEDS.items() if table != "api_replies"])
+def test_a_small_batch_does_not_shuffle_the_large_static_side(
+    spark, lopsided_dir, tmp_path, monkeypatch, job
+):
+    folder, apply, shuffled = shutil.copytree(lopsided_dir, tmp_path / "data"), Store.apply, []
+    if job is jobs.stream_answer_cascade:
+        answers = arrow_table("response_answers", [(1, 1), (2, 59_999)])
+        pq.write_table(answers, folder / "response_answers.parquet")
+
+    def measured(store, *arguments):
+        before = shuffled_bytes(spark)
+        apply(store, *arguments)
+        shuffled.append(shuffled_bytes(spark) - before)
+
+    monkeypatch.setattr(Store, "apply", measured)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert_equals_sql(job(spark, str(folder)), str(folder), expected_sql(job))
+    assert 0 < max(shuffled) < 20_000
+
+
 def test_a_stream_refuses_a_missing_or_mismatched_table(spark, data, tmp_path):
     with pytest.raises(MissingTable):
         jobs.stream_email_alerts(spark, str(tmp_path))
