@@ -61,7 +61,7 @@ def find_stretches(
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each ``width`` neighbouring hashes, the position of the first with the least upper half."""
+    """For each ``width`` neighbouring hashes, where the first with the least upper half is."""
     least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)

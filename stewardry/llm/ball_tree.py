@@ -52,7 +52,9 @@ class ShardIndex:
         self._ids, self._vectors, self.scored = ids, vectors, 0
         self._root = build_tree(vectors, _LEAF_VECTORS)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> np.ndarray:
         """Each query's ``k`` best hits that reach its floor and do not have its own id.
 
         Returns three rows: the query's position, the id of the hit and its score. Similar queries
@@ -90,7 +92,7 @@ class ShardIndex:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products of two sets of integer vectors: exact, or else the nearest 64-bit value."""
+    """All inner products of two sets of integer vectors: exact, or the nearest 64-bit value."""
     floats = left.astype(np.float64), right.astype(np.float64)
     if np.prod([np.linalg.norm(side, axis=1).max() for side in floats]) < 2**52:
         return (floats[0] @ floats[1].T).astype(np.int64)

@@ -11,8 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import lookup, named, stack
-from stewardry.functions.logic import holds
+from stewardry.frames.keyed import SIEVE_BITS, lookup, mark_possible, named, stack
 from stewardry.llm.rows import keep_rows, require_positive, row_key, whole_text
 from stewardry.storage import materialize
 
@@ -30,7 +29,7 @@ def find_exact_copies(
     *,
     carry: Mapping[str, Column] | None = None,
     prefix_chars: int = 128,
-    sieve_bits: int = 2**26,
+    sieve_bits: int = SIEVE_BITS,
 ) -> DataFrame:
     """Group the texts that are equal but for the case of A-Z; the largest id of a group stays.
 
@@ -86,16 +85,7 @@ def drop_exact_copies(docs: DataFrame, **settings: int) -> DataFrame:
 def _mark_contested(rows: DataFrame, outline: DataFrame, key: str, bits: int) -> DataFrame:
     """Add ``contested``, which is true wherever ``key`` occurs more than once in ``outline``.
 
-    The repeated keys are broadcast as a bitmap of at most ``bits / 64`` rows, so ``rows`` stay where
-    they are. A key that shares its bit with a repeated one merely goes on to the next, finer test.
+    A key that is marked in error merely goes on to the next, finer test.
     """
-    slot = F.pmod(F.col(key).cast("long"), F.lit(bits))
-    word = F.shiftright(slot, 6).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     repeated = outline.groupBy(key).count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    return (
-        rows.select("*", word)
-        .join(F.broadcast(bitmap), "word", "left")
-        .select(*rows.columns, holds(F.col("bits").bitwiseAND(bit) != 0).alias("contested"))
-    )
+    return mark_possible(rows, repeated, key, "contested", bits)

@@ -1,7 +1,7 @@
 """Fuzzy keys from the binary Golay code: fingerprints within three bits always share one.
 
-The code is perfect, so every 23-bit word decodes to exactly one of 4,096 codewords. A fingerprint is
-cut into three segments. Three differing bits either fall one into each segment, or leave one
+The code is perfect, so every 23-bit word decodes to exactly one of 4,096 codewords. A fingerprint
+is cut into three segments. Three differing bits either fall one into each segment, or leave one
 segment equal and another within one bit. Each case has its keys:
 
 - the codeword indices of all three segments;
@@ -76,8 +76,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _nearby_indices(words: np.ndarray, width: int) -> np.ndarray:
     """Per word a padded row of indices, such that words within one bit have an index in common.
 
-    Of two words one bit apart, one has an even number of ones. It gives its own index alone, and the
-    odd one gives the indices of all its neighbours.
+    Of two words one bit apart, one has an even number of ones. It gives its own index alone, and
+    the odd one gives the indices of all its neighbours.
     """
     is_odd = np.bitwise_count(words).astype(np.int64) & 1
     indices = np.sort(decode(words[:, None] ^ (is_odd[:, None] << np.arange(width))), axis=1)

@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-Each language has a zstandard raw-content dictionary made of its most common words. A text belongs to
-the language whose dictionary packs it smallest, and is rejected if another comes too close.
+Each language has a zstandard raw-content dictionary made of its most common words. A text belongs
+to the language whose dictionary packs it smallest, and is rejected if another comes too close.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -117,7 +117,7 @@ class _Judge:
         if not (self._languages and any(map(str.isalpha, text.decode(errors="replace")))):
             return UNDETERMINED, 0.0, True
         plain = b" %s " % b" ".join(split_words(text))
-        chunks = [plain[start : start + _CHUNK_BYTES] for start in range(0, len(plain), _CHUNK_BYTES)]
+        chunks = [plain[at : at + _CHUNK_BYTES] for at in range(0, len(plain), _CHUNK_BYTES)]
         best, margin = _compare(self._quick, chunks)
         if margin < max(_CLEAR_MARGIN, self._min_margin):
             best, margin = _compare(self._thorough, chunks)

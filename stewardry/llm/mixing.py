@@ -85,9 +85,9 @@ def plan_mix(
 ) -> Mix:
     """Decide how often to take each document so that every ``source`` gets its share of words.
 
-    A budget is a multiple of the words in ``docs``. It is shared by weight, except that no source is
-    taken more than ``max_epochs`` times; what it cannot supply is shared among the others. Documents
-    are taken whole, so a source misses its target by at most half a document.
+    A budget is a multiple of the words in ``docs``. It is shared by weight, except that no source
+    is taken more than ``max_epochs`` times; what it cannot supply is shared among the others.
+    Documents are taken whole, so a source misses its target by at most half a document.
 
     Null is a source like any other. Null and blank texts have no words, and a source without words
     is left out. Rows with the same id and text each count, and are taken or left together. Ids may

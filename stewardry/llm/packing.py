@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.frames.keyed import named
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.batches import binary_array, bounds_of, by_size, ranges
 from stewardry.llm.bins import Placement, plan_bins
-from stewardry.llm.rows import (
-    number_by_hash,
-    quotient,
-    require_positive,
-    shuffle_partitions,
-    text_bytes,
-)
+from stewardry.llm.rows import number_by_hash, quotient, require_positive, text_bytes
 from stewardry.llm.tokens import ID_TYPE, Encoder
 from stewardry.storage import materialize
 
@@ -62,8 +57,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
     Pieces above a third of ``capacity`` are paired greedily, longest first, and the shorter ones
-    fill the tightest gaps. Pieces that agree in ``doc_id``, ``piece`` and ``length`` each get a place,
-    which they may swap between runs. Other columns pass through.
+    fill the tightest gaps. Pieces that agree in ``doc_id``, ``piece`` and ``length`` each get a
+    place, which they may swap between runs. Other columns pass through.
     """
     pieces = materialize(pieces)
     counts = dict(pieces.groupBy("length").count().take(capacity + 1))
@@ -91,7 +86,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

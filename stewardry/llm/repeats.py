@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.frames.keyed import lookup, named, stack
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.anchors import MIN_ANCHOR_BYTES, Stretches, find_stretches
 from stewardry.llm.batches import by_size, flat_bytes, opens_run, single_batch, substrings
-from stewardry.llm.rows import require_positive, row_key, shuffle_partitions, text_bytes
+from stewardry.llm.rows import require_positive, row_key, text_bytes
 from stewardry.llm.run_index import RunLengthIndex
 from stewardry.storage import materialize
 

@@ -15,11 +15,6 @@ def require_positive(**settings: float) -> None:
             raise InvalidSetting(f"{name} must be above 0, not {value}")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -122,7 +122,7 @@ class RunLengthIndex:
     def _common_bytes(
         self, samples: np.ndarray, words: np.ndarray, places: np.ndarray, limits: np.ndarray
     ) -> np.ndarray:
-        """How far, up to ``limits``, the indexed text at ``samples`` equals a query at ``places``."""
+        """How far, up to ``limits``, the text at ``samples`` equals a query at ``places``."""
         common, going, offset = np.zeros_like(limits), np.flatnonzero(limits > 0), 0
         while len(going):
             unequal = self._words[samples[going] + offset] ^ words[places[going] + offset]

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import named, stack
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.ball_tree import LOWEST, ShardIndex
-from stewardry.llm.rows import require_positive, shuffle_partitions
+from stewardry.llm.rows import require_positive
 from stewardry.storage import materialize
 
 _WAVE_GROWTH = 8
@@ -36,7 +37,8 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer array ``vector``; other columns are ignored. A task
-    holds one shard of about ``shard_rows`` candidates and one block of about ``block_rows`` queries.
+    holds one shard of about ``shard_rows`` candidates and one block of about ``block_rows``
+    queries.
 
     Ties go to the smaller id, and candidates with the query's own id are passed over. Rows with a
     null id or vector take no part. Repeated rows each count, as queries and as candidates. A short

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import Keys, as_list
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.functions.logic import let
-from stewardry.llm.rows import number_by_hash, quotient, require_positive, shuffle_partitions
+from stewardry.llm.rows import number_by_hash, quotient, require_positive
 
 _FEISTEL_STEPS = 8
 _LANES_PER_TASK = 16
@@ -20,9 +21,9 @@ _LANES_PER_TASK = 16
 def permute(number: Column, count: int, seed: int) -> Column:
     """Map the numbers below ``count`` one to one onto themselves, in an order set by ``seed``.
 
-    The network permutes a rectangle that has fewer than ``sqrt(count) + 1`` cells too many. A number
-    that lands on a spare cell walks on along its cycle. It can pass each spare cell only once, which
-    bounds the walk exactly.
+    The network permutes a rectangle that has fewer than ``sqrt(count) + 1`` cells too many. A
+    number that lands on a spare cell walks on along its cycle. It can pass each spare cell only
+    once, which bounds the walk exactly.
     """
     height = isqrt(max(count, 1) - 1) + 1
     width = -(-max(count, 1) // height)
@@ -49,11 +50,11 @@ def permute(number: Column, count: int, seed: int) -> Column:
 def assign_shards(rows: DataFrame, key: Keys, shards: int, *, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``: shard sizes differ by one row at most, and slots have no gaps.
 
-    The result depends only on the values of ``key`` and on ``seed``, not on how the input is ordered
-    or partitioned. Every row gets a place of its own, also with a null or repeated key; rows with
-    equal keys may swap places between runs. Columns named ``shard`` or ``slot`` are replaced, all
-    others pass through, and an empty table stays empty. ``rows`` is read three times, twice for its
-    key alone, so materialize it first if that is costly.
+    The result depends only on the values of ``key`` and on ``seed``, not on how the input is
+    ordered or partitioned. Every row gets a place of its own, also with a null or repeated key;
+    rows with equal keys may swap places between runs. Columns named ``shard`` or ``slot`` are
+    replaced, all others pass through, and an empty table stays empty. ``rows`` is read three times,
+    twice for its key alone, so materialize it first if that is costly.
     """
     require_positive(shards=shards)
     lanes = F.lit(_LANES_PER_TASK * shuffle_partitions(rows))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from stewardry.errors import InvalidSetting
 from stewardry.frames.graph import connected_components
 from stewardry.frames.keyed import lookup, named
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.batches import whole_groups
 from stewardry.llm.golay import MAX_DISTANCE, fuzzy_keys
-from stewardry.llm.rows import keep_rows, require_positive, row_key, shuffle_partitions, text_bytes
+from stewardry.llm.rows import keep_rows, require_positive, row_key, text_bytes
 from stewardry.storage import materialize
 
 _HASH_SEED = 42
@@ -90,7 +91,7 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row, with the smallest id, of each group that :func:`find_near_copies` finds."""
+    """One unchanged row, with the smallest id, of each group of :func:`find_near_copies`."""
     _, leaders = _components(docs, shingle_words, max_distance)
     return keep_rows(docs, leaders)
 

@@ -1,7 +1,8 @@
 """Toxicity scores from a factorization machine over hashed words and word stems.
 
 Besides a weight per term, the machine learns what pairs of terms mean together. It can thus tell an
-insult next to the name of a group from either of them alone, which no sum of weights can in general.
+insult next to the name of a group from either of them alone, which no sum of weights can in
+general.
 """
 
 from collections.abc import Iterator
@@ -85,10 +86,12 @@ def learn_toxicity(
         )
     )
     sample = (
-        examples.withColumn("filled", F.sum(F.size("terms")).over(Window.orderBy("draw")))
+        examples.orderBy("draw")
+        .limit(2 * sample_docs)
+        .withColumn("filled", F.sum(F.size("terms")).over(Window.orderBy("draw")))
         .where(F.col("filled") <= sample_terms)
-        .orderBy("draw")
         .toArrow()
+        .sort_by("draw")
     )
     machine = fit_machine(*_flatten(sample["terms"]), sample["toxic"].to_numpy(), rank, epochs)
 

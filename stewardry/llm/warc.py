@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stewardry import storage
 from stewardry.frames.keyed import lookup, named
-from stewardry.llm.rows import shuffle_partitions
+from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.warc_records import (
     DamagedRecord,
     Record,

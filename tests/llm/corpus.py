@@ -75,5 +75,6 @@ def assert_equals_its_sql(spark: SparkSession, query, table: str, folder: str) -
         connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         expected = pa.table(connection.sql(expected_sql(query)).arrow())
     found = query(spark, folder).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert bag(found.to_pylist()) == bag(expected.to_pylist())

@@ -46,7 +46,7 @@ def test_awkward_and_empty_tables(spark, docs):
     assert bag(find_exact_copies(rows, carry={"text": F.col("text")})) == bag(expected)
     left = drop_exact_copies(rows)
     assert left.columns == rows.columns
-    assert bag(left) == bag((doc_id, text, *CLASHING) for doc_id, *_, kept, text in expected if kept)
+    assert bag(left) == bag((key, text, *CLASHING) for key, *_, kept, text in expected if kept)
 
 
 def test_a_hot_text_and_a_full_sieve_change_nothing(spark, large_data_plans):

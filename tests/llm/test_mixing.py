@@ -53,8 +53,8 @@ def test_what_a_small_source_cannot_supply_goes_to_the_others(spark):
 
 def test_budgets_are_nested_and_exact_for_a_hot_source(spark, large_data_plans):
     docs = [(n, "word", "hot" if n % 6 else "rare") for n in range(12_000)] + [(-1, "x", "unnamed")]
-    budgets = (0.1, 0.5, 1.5)
-    mix = plan_mix(frame(spark, docs, SOURCED), fixed_weights({"hot": 3, "rare": 1}), budgets=budgets)
+    budgets, weights = (0.1, 0.5, 1.5), fixed_weights({"hot": 3, "rare": 1})
+    mix = plan_mix(frame(spark, docs, SOURCED), weights, budgets=budgets)
     draws, before = dict(mix.measured.select("doc_id", "draw").collect()), Counter()
     for budget in budgets:
         expected = Counter()

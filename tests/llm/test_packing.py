@@ -82,8 +82,9 @@ def test_the_plan_equals_packing_item_by_item(counts):
         (length, number) for length in counts for number in range(counts[length])
     )
     places = [
-        (step.first_bin + n // step.per_bin, step.offset + n % step.per_bin * step.length, step.length)
-        for step, n in turns
+        (step.first_bin + later, step.offset + seat * step.length, step.length)
+        for step, turn in turns
+        for later, seat in [divmod(turn, step.per_bin)]
     ]
     assert gapless_loads(places) == plain_loads(lengths, 30)
 

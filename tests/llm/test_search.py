@@ -27,9 +27,8 @@ def brute_force(queries, candidates, k):
 def test_many_shards_blocks_and_ties_give_the_exact_result(spark):
     rows = list(enumerate(np.random.default_rng(0).integers(-2, 3, (3000, 4)).tolist()))
     rows += [(vec_id, [2, 2, 2, 2]) for vec_id in range(3000, 4500)]
-    found = top_k(
-        frame(spark, rows[::90], VECTORS), frame(spark, rows, VECTORS), 7, shard_rows=400, block_rows=20
-    )
+    queries, candidates = frame(spark, rows[::90], VECTORS), frame(spark, rows, VECTORS)
+    found = top_k(queries, candidates, 7, shard_rows=400, block_rows=20)
     assert bag(found) == bag(brute_force(rows[::90], rows, 7))
 
 

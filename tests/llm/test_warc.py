@@ -13,7 +13,7 @@ from stewardry.llm.queries import archived_pages
 from stewardry.llm.warc import list_archives, read_archives, write_archives
 from stewardry.llm.warc_records import encode_record, read_records
 from tests.llm.corpus import assert_equals_its_sql, frame, prose, with_clashing_columns
-from tests.support import bag, sample_dir
+from tests.support import bag, sample_dir, values
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2024, 1, 2, 12)
@@ -21,7 +21,8 @@ GOOD = encode_record({"WARC-Type": "resource"}, b"sound")
 
 
 def outcomes(*members):
-    return [record.problem or record.payload for record in read_records(io.BytesIO(b"".join(members)))]
+    records = read_records(io.BytesIO(b"".join(members)))
+    return [record.problem or record.payload for record in records]
 
 
 def altered(old, new):
@@ -61,7 +62,9 @@ def test_a_damaged_record_is_reported_and_the_next_is_read(member, problem):
     assert before == after == b"sound" and problem in damaged
 
 
-@pytest.mark.parametrize("end", [GOOD[:-3], GOOD[:-8] + bytes(8), b"junk"], ids=["cut", "crc", "junk"])
+@pytest.mark.parametrize(
+    "end", [GOOD[:-3], GOOD[:-8] + bytes(8), b"junk"], ids=["cut", "checksum", "junk"]
+)
 def test_broken_compression_ends_the_file_with_a_problem(end):
     before, damaged = outcomes(GOOD, end)
     assert before == b"sound" and "unreadable" in damaged
@@ -85,7 +88,8 @@ def test_pages_come_back_with_revisits_for_long_copies_only(spark, tmp_path, lar
     files = write_archives(with_clashing_columns(frame(spark, pages, PAGES)), f"{tmp_path}/w", NOON)
     records = read_archives(files).collect()
 
-    assert bag((row.page_id, row.record_type, row.refers_to, row.payload) for row in records) == bag(
+    found = bag((row.page_id, row.record_type, row.refers_to, row.payload) for row in records)
+    assert found == bag(
         (n, "revisit", 99, b"") if html == long and n != 99 else (n, "response", None, payload)
         for n, _, html in pages
         for payload in [(html or "").encode()]
@@ -96,7 +100,7 @@ def test_pages_come_back_with_revisits_for_long_copies_only(spark, tmp_path, lar
     assert by_id[0].payload_digest == hashlib.sha1(long.encode()).hexdigest()
     assert by_id[200].url == "about:blank" and by_id[201].url.endswith("/a%20b%0D%0AX:%20%C3%A9")
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("w/*.warc.gz"))
-    assert stored.count(b"WARC/1.1\r\n") == len(pages) == sum(row.records for row in files.collect())
+    assert stored.count(b"WARC/1.1\r\n") == len(pages) == sum(values(files, "records"))
     with pytest.raises(FileExistsError):
         write_archives(frame(spark, pages, PAGES), f"{tmp_path}/w", NOON)
 
