@@ -31,13 +31,10 @@ def _whole_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # This source opens a file many times faster than the text source does in its whole-text mode.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     texts = files.select(F.col("path").alias("file"), F.col("content").cast("string").alias(name))
-    listed = files._jdf.inputFiles()
-    if len(listed) == files.count():
+    if len(files._jdf.inputFiles()) == files.count():
         return texts
-    # One call fetches the whole listing. Its entries are URIs, which hold no spaces.
-    uris = spark._jvm.java.util.Arrays.deepToString(listed)[1:-1].split(", ")
-    paths = pyarrow.table({"file": [unquote(uri.replace(":///", ":/", 1)) for uri in uris]})
-    empty = spark.createDataFrame(paths).join(texts, "file", "left_anti")
+    listed = [unquote(uri.replace(":///", ":/", 1)) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(pyarrow.table({"file": listed})).join(texts, "file", "left_anti")
     return stack(texts, empty.withColumn(name, F.lit("")))
 
 

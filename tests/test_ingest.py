@@ -166,7 +166,7 @@ PAGES = {
 def test_child_pages_are_tagged_with_their_listed_parent(spark, tmp_path):
     parents = spark.createDataFrame([(10,), (20,), (20,)], "survey_id long")
     folder = land(tmp_path, {**PAGES, "survey_id=20/page-2.json": "[]"})
-    items, unusable = scan_child_pages(spark, folder, ITEMS["responses"], parents)
+    items, unusable = scan_child_pages(spark, folder, ITEMS["responses"], parents, strict=False)
     assert bag(unusable, "survey_id", "reason") == bag([(20, "wrong_shape")])
     assert bag(items, "survey_id", "id") == bag([(10, 1), (10, 2), (20, 3)])
 

@@ -19,7 +19,7 @@ from stewardry.plans.operations.recovery import outbox_resume, snapshot_restart
 from stewardry.plans.retention.jobs import delete_batches, response_retention
 from stewardry.snapshots import Draft, Eraser, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
-from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, reply
+from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, queued, reply
 
 
 class Stop(Exception):
