@@ -51,8 +51,14 @@ def with_shared_terms(query: str) -> str:
     return f"{terms}\nSELECT * FROM (\n{query}\n)"
 
 
+def own_sql(job: Job) -> str | None:
+    """The statement that lies under the name of ``job`` in its package's ``sql`` folder, if any."""
+    package = sys.modules[job.__module__].__package__
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql" if package else None
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None
+
+
 def expected_sql(job: Job) -> str | None:
     """DuckDB SQL for what ``job`` returns by default; None if it has no fixed result."""
-    package = sys.modules[job.__module__].__package__
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return with_shared_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    statement = own_sql(job)
+    return statement and with_shared_terms(statement)
