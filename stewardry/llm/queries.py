@@ -1,8 +1,5 @@
 """Each operator applied to its whole table of a data folder, with the settings for production."""
 
-from collections.abc import Callable
-from importlib import resources
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +41,6 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def expected_sql(query: Callable[..., DataFrame]) -> str | None:
-    """DuckDB SQL for what ``query`` returns; None if SQL cannot state it."""
-    statement = resources.files(__package__) / "sql" / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stewardry.llm.queries import expected_sql
+from stewardry.catalog import own_sql
 from tests.support import bag, sample_dir
 
 # Names that the operators use for their own working columns, and one that needs quoting.
@@ -73,7 +73,7 @@ def assert_equals_its_sql(spark: SparkSession, query, table: str, folder: str) -
     """Assert that a query over one table gives the columns, types and rows of its SQL."""
     with duckdb.connect() as connection:
         connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
-        expected = pa.table(connection.sql(expected_sql(query)).arrow())
+        expected = pa.table(connection.sql(own_sql(query)).arrow())
     found = query(spark, folder).toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
