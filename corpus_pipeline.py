@@ -5,11 +5,14 @@ the last return the columns of their input unchanged, whatever those are called.
 empty, null ids and sources are allowed, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.llm import exact, language, mixing, packing, simhash
 from stewardry.llm.queries import SOURCE_WEIGHTS, is_held_out, read_table
-from stewardry.storage import materialize
+from stewardry.session import build_session
+from stewardry.storage import exists, materialize, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn a folder's documents.parquet into a Parquet table of packed token sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    if exists(spark, arguments.output_dir):
+        parser.error(f"{arguments.output_dir} exists already")
+    with scratch_scope(spark):
+        sequences = packing.assemble_sequences(run(spark, arguments.data_dir))
+        sequences.write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
