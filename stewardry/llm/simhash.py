@@ -18,13 +18,15 @@ from stewardry.errors import InvalidSetting
 from stewardry.frames.graph import connected_components
 from stewardry.frames.keyed import lookup, named
 from stewardry.frames.skew import shuffle_partitions
-from stewardry.llm.batches import whole_groups
+from stewardry.llm.batches import opens_run, whole_groups
 from stewardry.llm.golay import MAX_DISTANCE, fuzzy_keys
-from stewardry.llm.rows import keep_rows, require_positive, row_key, text_bytes
+from stewardry.llm.rows import keep_rows, require_positive, row_key, text_bytes, uniform
 from stewardry.storage import materialize
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+# Crowded keys are found in a sample that draws this many fingerprints for each full part.
+_DRAWS_PER_PART = 16
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -46,25 +48,31 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links ``(node, other)`` that connect what is reachable in steps of ``max_distance`` bits.
 
-    Each task returns a spanning forest instead of all pairs. A key with over ``part_size`` distinct
-    values of ``fingerprint`` is split into parts, and each two parts meet in a cell of their own.
+    Each task returns a spanning forest instead of all pairs. A key with more than about
+    ``part_size`` distinct values of ``fingerprint`` is split into parts, and each two parts meet in
+    a cell of their own, so the sample that finds such keys never changes a result.
     """
     require_positive(part_size=part_size)
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise InvalidSetting(f"the bit distance must be 0 to {MAX_DISTANCE}, not {max_distance}")
     # A fixed number of tasks, because this narrow table is about to grow fifty-fold.
     distinct = prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints))
-    keyed = distinct.mapInArrow(_with_keys, "key long, fingerprint long")
-    shared = materialize(
-        keyed.groupBy("key")
-        .count()
-        .where(F.col("count") > 1)
-        .select("key", F.ceil(F.col("count") / part_size).alias("parts"))
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(_with_keys, "key long, fingerprint long")
+
+    draws = min(_DRAWS_PER_PART, part_size)
+    crowded = materialize(
+        with_keys(distinct.where(uniform("fingerprint") < draws / part_size))
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") / draws).alias("parts"))
+        .where(F.col("parts") > 1)
     )
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("other")
     cell = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
     return (
-        keyed.join(shared, "key")
+        lookup(with_keys(distinct), crowded, "key")
+        .fillna({"parts": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(cell.alias("cell"), "fingerprint")
         .repartition("cell")
@@ -135,7 +143,9 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the fingerprints within each cell, for all cells of a batch at once."""
     for batch in whole_groups(batches, "cell"):
-        cells, prints = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()
+        opens = opens_run(batch["cell"].to_numpy())
+        shared = batch.filter(~(opens & np.append(opens[1:], True)))
+        cells, prints = shared["cell"].to_numpy(), shared["fingerprint"].to_numpy()
         cell_ends, bits = np.searchsorted(cells, cells, "right"), prints.view(np.uint64)
         nodes, node_of = np.unique(prints, return_inverse=True)
         roots, rows = np.arange(len(nodes)), np.arange(len(cells))
