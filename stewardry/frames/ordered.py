@@ -21,12 +21,15 @@ from stewardry.functions.logic import let
 class _Slices:
     """A division of the hot groups in some rows along their order."""
 
-    def __init__(self, rows: DataFrame, group: list[str], order: list[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, group: list[str], order: list[str], total: int | None = None
+    ) -> None:
         self._group, self._order = group, order
         self._fingerprint = F.xxhash64(*group).alias("_fingerprint")
         self._place = F.struct(self._fingerprint, *order)
         self._place_type = rows.select(self._place).schema[0].dataType
-        self.hot = find_hot_keys(rows, self._fingerprint, F.to_json(self._place, EXACT_OPTIONS))
+        place_as_text = F.to_json(self._place, EXACT_OPTIONS)
+        self.hot = find_hot_keys(rows, self._fingerprint, place_as_text, total)
 
     def divide(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which grows along the order of a hot group and is null in any other."""
@@ -87,18 +90,23 @@ class _Slices:
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
-def number_rows(rows: DataFrame, group: Keys, order: Keys, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Keys, order: Keys, name: str, total: int | None = None
+) -> DataFrame:
     """Add the column ``name``, which counts each group's rows from 1 in the given order.
 
     ``order`` should be unique within a group, since equal rows cannot be spread over slices.
-    ``rows`` is read up to three times, so materialize it first if it is costly.
+    ``rows`` is read up to three times, so materialize it first if it is costly. Its ``total``
+    number of rows, if known, makes for more even slices.
     """
-    return running_sum(rows, group, order, F.lit(1), name)
+    return running_sum(rows, group, order, F.lit(1), name, total)
 
 
-def running_sum(rows: DataFrame, group: Keys, order: Keys, amount: Column, name: str) -> DataFrame:
+def running_sum(
+    rows: DataFrame, group: Keys, order: Keys, amount: Column, name: str, total: int | None = None
+) -> DataFrame:
     """Like :func:`number_rows`, with each row counting as its ``amount``."""
-    slices = _Slices(rows, as_list(group), as_list(order))
+    slices = _Slices(rows, as_list(group), as_list(order), total)
     summed = slices.running(rows, amount, F.sum, lambda before, within: before + within)
     return summed.withColumnRenamed("_running", name)
 

@@ -79,11 +79,17 @@ class HotKeys:
         return F.expr(f"{fingerprint} IN ({listed})")
 
 
-def find_hot_keys(rows: DataFrame, fingerprint: Column, detail: Column | None = None) -> HotKeys:
-    """Sample ``rows`` in one pass. ``fingerprint`` is a hash of the key; ``detail`` is kept too."""
+def find_hot_keys(
+    rows: DataFrame, fingerprint: Column, detail: Column | None = None, total: int | None = None
+) -> HotKeys:
+    """Sample ``rows`` in one pass. ``fingerprint`` is a hash of the key; ``detail`` is kept too.
+
+    If the ``total`` number of rows is known, even a small table gives enough draws for all tasks.
+    """
     tasks = shuffle_partitions(rows)
+    needed = min(1.0, DRAWS_PER_TASK * tasks / total) if total else 0.0
     draws = (
-        rows.sample(fraction=1 / ROWS_PER_DRAW, seed=0)
+        rows.sample(fraction=max(1 / ROWS_PER_DRAW, needed), seed=0)
         .select(fingerprint.alias("fingerprint"), F.lit(detail).alias("detail"))
         .repartition(_COLLECTING_TASKS)
         .orderBy(F.rand(0))
