@@ -75,7 +75,7 @@ def least_privilege(
         active = run.record("active_names", actors.dropna())
         inactive = roles.inactive_contacts(listings.listed_contacts(replies), active, protected)
         demotions = run.record("demotions", roles.role_updates(inactive, remaining_roles))
-        run.report(active_names=active.count(), demoted=demotions.count())
+        run.count(active_names=active, demoted=demotions)
         run.enqueue(roles.role_update_requests(demotions))
     return demotions
 
@@ -179,7 +179,7 @@ def role_group(
             "candidates", groups.group_from_role(tables, role, group_name, refused)
         )
         members = run.record("members", candidates.where(F.col("accepted")).drop("accepted"))
-        run.report(members=members.count())
+        run.count(members=members)
         if not preview:
             folder = storage.absolute(spark, run.folder("members_body"))
             digest = write_array_body(members.select("member_id"), folder)

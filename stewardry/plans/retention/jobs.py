@@ -60,8 +60,8 @@ def response_bulk_delete(
         listed = listings.listed_responses(replies)
         runs = run.record("old_ids", retention.id_runs(listed, is_before("last_edit", cutoff)))
         total, old = runs.agg(F.sum("responses"), F.sum(F.size("ids"))).first()
-        surveys = listings.listed_surveys(replies).count()
-        run.report(surveys=surveys, responses=total or 0, old_responses=old or 0)
+        run.count(surveys=listings.listed_surveys(replies))
+        run.report(responses=total or 0, old_responses=old or 0)
 
         batches = run.record("deletions", retention.batches_of_runs(runs, max_ids))
         run.enqueue(retention.bulk_delete_requests(batches))

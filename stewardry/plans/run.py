@@ -11,9 +11,11 @@ An output folder is laid out like this, and is itself a data folder for the next
 import json
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,11 @@ log = logging.getLogger("stewardry")
 
 
 class Run:
-    """The outputs of one job. In a ``preview``, figures are logged and nothing is written."""
+    """The outputs of one job. In a ``preview``, figures are logged and nothing is written.
+
+    Counts and rows that are set aside hold nothing up: they are worked out beside the job's main
+    steps, and the run waits for them when it ends.
+    """
 
     def __init__(
         self, spark: SparkSession, job: str, output_dir: str | None, *, preview: bool = False
@@ -41,13 +47,18 @@ class Run:
         self._chosen_dir = output_dir
         self._name = f"{storage.unique_name()}-{job}"
         self._cached: list[DataFrame] = []
+        self._side_work = ThreadPoolExecutor()
+        self._counts: dict[str, Future[int]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        self._side_work.shutdown()
         for rows in reversed(self._cached):
             rows.unpersist()
+        if error_type is None and self._counts:
+            self.report(**{name: count.result() for name, count in self._counts.items()})
         if error_type is None and not self.preview:
             report = json.dumps({"job": self.job, **self.figures}, indent=2)
             storage.create_text(self.spark, self.folder("report.json"), report)
@@ -79,7 +90,19 @@ class Run:
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep rows that the job cannot handle for someone to look at, and report their number."""
-        self.report(**{name: self.record(name, rows).count()})
+        if self.preview:
+            self.count(**{name: rows})
+        else:
+            folder = self.folder(name)
+            self._count_beside(name, lambda: storage.write_and_read(rows, folder).count())
+
+    def count(self, **tables: DataFrame) -> None:
+        """Report the number of rows in each of ``tables``."""
+        for name, rows in tables.items():
+            self._count_beside(name, rows.count)
+
+    def _count_beside(self, name: str, count: Callable[[], int]) -> None:
+        self._counts[name] = self._side_work.submit(inheritable_thread_target(self.spark)(count))
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], Any]) -> None:
         """Write ``rows`` in another format, by calling ``write(rows, folder)``."""
