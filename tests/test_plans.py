@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stewardry.catalog import all_jobs
-from stewardry.operators import identity, listings
+from stewardry.operators import captures, identity, listings
+from stewardry.plans.operations.governance import Stage
 from stewardry.sources.replies import parse_replies
 from stewardry.sources.tables import load_table, load_tables
-from tests.support import plan_of, sample_dir
+from tests.support import plan_of, sample_dir, settings
 
 
 def plan(spark, job):
@@ -84,6 +85,22 @@ def test_a_page_and_its_items_are_parsed_once_each(spark):
     assert len(only_if_quoted) == 1 and text.count("from_json(") == 2 + 1
 
 
+def test_only_input_of_few_files_is_dealt_over_the_cores(spark, tmp_path):
+    one_file = load_table(spark, sample_dir("sf0.1"), "api_replies")
+    one_file.repartition(64).write.parquet(str(tmp_path / "many"))
+    many_files = spark.read.parquet(str(tmp_path / "many"))
+    assert nodes(plan_of(parse_replies(many_files)), "Exchange") == 0
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert nodes(plan_of(parse_replies(one_file)), "Exchange") == has_idle_cores
+
+
+def test_a_shortlist_is_cut_in_every_task_before_the_shuffle(spark):
+    limits = re.findall(
+        r"Arguments: .*row_number\(\), 3, (\w+)", plan(spark, "account_match_suggestions")
+    )
+    assert limits.count("Partial") == limits.count("Final") == 2
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plan of every write, as it is just before the write."""
@@ -115,3 +132,37 @@ def test_a_rewrite_is_computed_once(
     text = "\n".join([plan(spark, job), *written_plans])
     assert len(re.findall(rf"Location: .*/{table}.parquet", text)) == scans
     assert (nodes(text, "SortMergeJoin"), nodes(text, "Exchange")) == (joins, shuffles)
+
+
+def test_a_member_of_very_many_groups_is_joined_in_lanes(
+    spark, large_data_plans, written_plans, data
+):
+    folder = data(
+        content_objects=[(key, "group") for key in range(600)],
+        identity_links=[("group_member", key, "kiosk") for key in range(600)],
+        credentials=[("kiosk", "kiosk@example.org")],
+    )
+    assert all_jobs()["group_recipient_lists"](spark, folder).count() == 600
+    assert any("email#" in text and "_offset#" in text for text in written_plans)
+
+
+def test_one_late_capture_does_not_widen_the_scan_of_the_answers(spark, data):
+    rows = [(key, key, "userAgent", "seen") for key in (5, 900_000, 900_001)]
+    tables = load_tables(spark, data(device_captures=rows), "response_answers", "device_captures")
+    winners = captures.winning_captures(tables["device_captures"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan_of(captures.captured_answers(tables["response_answers"], winners))
+    assert re.findall(r"ThanOrEqual\(response_id,(\d+)", text)[:4] == ["5", "5", "900000", "900001"]
+
+
+def test_the_whole_run_counts_flagged_answers_without_grouping_them(spark, data, monkeypatch):
+    summaries = {}
+
+    def note(stage, rewrite):
+        summaries[stage.job] = plan_of(rewrite.summary)
+        return {"rows": 0}
+
+    monkeypatch.setattr(Stage, "totals", note)
+    all_jobs()["governance_run"](spark, data(), preview=True)
+    text = summaries["response_retention"]
+    assert "LeftSemi" in text and "count(" not in text
