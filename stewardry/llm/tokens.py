@@ -6,6 +6,8 @@ kind of tokenizer is given whole texts.
 """
 
 import re
+import struct
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,14 @@ _REMEMBERED_WORDS = 2**19
 _CODES = np.arange(256)
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _IS_OTHER_ASCII = (_CODES < 128) & ~_IS_LETTER
+_OTHER_ASCII = bytes(_CODES[_IS_OTHER_ASCII].tolist())
 # White space beyond ASCII begins with one of these four bytes in UTF-8.
 _OPENS_VISIBLE = (_CODES > 32) & ~np.isin(_CODES, [0xC2, 0xE1, 0xE2, 0xE3])
 # Byte-level vocabularies spell unprintable bytes and the space with the characters from U+0100 on.
 _HIDDEN_BYTES = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
-_SPELLING = {code: 256 + number for number, code in enumerate(_HIDDEN_BYTES)}
+_SPELLING = "".join(
+    chr(256 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256)
+)
 
 
 class Encoder:
@@ -40,8 +45,10 @@ class Encoder:
             and splitter.use_regex
             and not (splitter.add_prefix_space or tokenizer.normalizer)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and all(token.content[0] in "<[" for token in added)
         )
         self._added = [re.compile(re.escape(token.content.encode())) for token in added]
+        self._merge = tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +77,15 @@ class Encoder:
         return is_cut
 
     def _learn(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        is_plain = self._is_byte_level and text.removeprefix(" ").isalpha()
-        if is_plain and not any(token.search(word) for token in self._added):
-            tokens = self._tokenizer.model.tokenize(word.decode("latin-1").translate(_SPELLING))
-            ids = [token.id for token in tokens]
-        else:
+        """Encode a cut. Letters, with or without a space before them, go straight to the model."""
+        stem = word.rstrip(_OTHER_ASCII)
+        if not (self._is_byte_level and stem.decode(errors="replace").removeprefix(" ").isalpha()):
+            text = word.decode(errors="replace")
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._known[word] = encoded = np.array(ids, ID_TYPE).tobytes()
+        elif stem == word:
+            ids = [token.id for token in self._merge(charmap_decode(word, None, _SPELLING)[0])]
+        else:
+            parts = stem, word[len(stem) :]
+            return b"".join([self._known.get(part) or self._learn(part) for part in parts])
+        self._known[word] = encoded = struct.pack(f"<{len(ids)}I", *ids)
         return encoded
