@@ -47,9 +47,9 @@ class LanguageModel:
 
         @F.arrow_udf(from_arrow_type(_VERDICT))
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            judge = _Judge(dictionaries, min_margin)
+            classify = _Classifier(dictionaries, min_margin)
             for texts in batches:
-                yield pa.array([judge(text.as_py()) for text in texts], _VERDICT)
+                yield pa.array([classify(text.as_py()) for text in texts], _VERDICT)
 
         return identify(text_bytes())
 
@@ -103,7 +103,7 @@ def learn_languages(
     return LanguageModel({lang: b" %s " % content[lang] for lang in sizes if content.get(lang)})
 
 
-class _Judge:
+class _Classifier:
     """Compresses a text with every dictionary: quickly, and thoroughly too if the call is close."""
 
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:

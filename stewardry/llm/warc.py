@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stewardry import storage
 from stewardry.frames.keyed import lookup, named
 from stewardry.frames.skew import shuffle_partitions
+from stewardry.functions.dates import as_utc
 from stewardry.llm.warc_records import (
     DamagedRecord,
     Record,
@@ -85,7 +86,7 @@ def write_archives(
     records = lookup(rows, originals, "digest").withColumn(
         "original", F.when(~is_original, F.col("original"))
     )
-    write = partial(_write_file, storage.absolute(spark, folder), f"{captured_at:%FT%TZ}")
+    write = partial(_write_file, storage.absolute(spark, folder), f"{as_utc(captured_at):%FT%TZ}")
     files = storage.materialize(records.mapInArrow(write, "path string, records long"))
     storage.create_text(spark, f"{folder}/_SUCCESS", "")
     return files
@@ -158,7 +159,7 @@ def _encode_page(
     ).encode()
     if not original:
         return encode_record(fields, http_head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": uri(original),
@@ -166,7 +167,7 @@ def _encode_page(
         "WARC-Truncated": "length",
         "Refers-To-Page-ID": original["page_id"],
     }
-    return encode_record(fields | reference, http_head)
+    return encode_record(fields | pointer, http_head)
 
 
 def _read_files(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
