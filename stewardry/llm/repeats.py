@@ -11,30 +11,25 @@ text: every match is found by an index, on the bytes themselves.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.frames.keyed import lookup, named, stack
 from stewardry.frames.skew import shuffle_partitions
-from stewardry.llm.anchors import MIN_ANCHOR_BYTES, Stretches, find_stretches
-from stewardry.llm.batches import by_size, flat_bytes, opens_run, single_batch, substrings
+from stewardry.llm.anchors import MIN_ANCHOR_BYTES
+from stewardry.llm.passages import KEY, REGION_BYTES, Search, elect_homes
 from stewardry.llm.rows import require_positive, row_key, text_bytes
-from stewardry.llm.run_index import RunLengthIndex
 from stewardry.storage import materialize
 
 # A part of a document: the document's row key, the part's offset in it, and its bytes.
 _PART = "doc_id long, text_hash long, start long, text binary"
-_KEY = ["doc_id", "text_hash"]
+# Per anchor, the id of the earliest document that has it and the region of that document.
+_HOMES = "anchors array<long>, homes array<long>, regions array<short>"
 _SPANS = "array<struct<start: long, end: long>>"
-# An index takes about a hundred times its text in memory while it is built.
+# Indexing a text takes far more memory than listing its anchors.
 _SHARDS_PER_BLOCK = 32
-_MAX_INDEX_BYTES = 2**20
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 50, block_bytes: int = 8 * 2**20) -> DataFrame:
@@ -48,19 +43,22 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, block_bytes: int = 8 *
     the same answer. A row with a null id is neither earlier nor later than any other, and stays
     whole. Other columns are ignored, and an empty table gives an empty result.
 
-    A task holds about ``block_bytes`` of text at a time, or one document if that is longer.
+    The search holds about ``block_bytes`` of text in a task, however long a document is.
     """
     require_positive(block_bytes=block_bytes)
     if window < 2 * MIN_ANCHOR_BYTES:
         raise InvalidSetting(f"the window must be {2 * MIN_ANCHOR_BYTES} bytes or more")
     texts = docs.select(*named(key=row_key(), text=text_bytes())).select("key.*", "text")
-    parts = texts.dropna(subset="doc_id").withColumns(
-        {"doc_id": F.col("doc_id").cast("long"), "start": F.lit(0).cast("long")}
+    starts = F.sequence(F.lit(0), F.length("text").cast("long") - window, F.lit(REGION_BYTES))
+    parts = (
+        texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
+        .withColumns({"doc_id": F.col("doc_id").cast("long"), "start": F.explode(starts)})
+        .withColumn("text", F.substring("text", F.col("start") + 1, REGION_BYTES + window - 1))
     )
     with _shuffles_released(docs.sparkSession):
         removed = _merge_spans(stack(*_find_matches(parts, window, block_bytes)))
     return (
-        texts.join(removed, _KEY, "left")
+        texts.join(removed, KEY, "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
         .select(
             "doc_id",
@@ -85,7 +83,7 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 def _find_matches(parts: DataFrame, window: int, block_bytes: int) -> Iterator[DataFrame]:
     """Pass by pass, the ``(start, end)`` of the runs of windows that an earlier document holds."""
-    search = _Search(window, anchor_bytes=window // 2)
+    search = Search(window, anchor_bytes=window // 2)
     size = _total(parts, F.length("text"))
     while True:
         blocks = max(shuffle_partitions(parts), -(-size // block_bytes))
@@ -93,7 +91,7 @@ def _find_matches(parts: DataFrame, window: int, block_bytes: int) -> Iterator[D
         outcome = materialize(_match(passages, search, block_bytes))
         yield outcome.where(F.col("text").isNull()).drop("text")
 
-        search = _Search(window, anchor_bytes=window)
+        search = Search(window, anchor_bytes=window)
         parts = outcome.dropna(subset="text").drop("end")
         # A window that is its own anchor weighs as much as a whole stretch did.
         size = _total(parts, (F.length("text") - window + 1).cast("long") * (window // 4))
@@ -105,33 +103,35 @@ def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _route(parts: DataFrame, search: "_Search", blocks: int) -> DataFrame:
+def _route(parts: DataFrame, search: Search, blocks: int) -> DataFrame:
     """The passages whose anchors occur in several documents, each with the id of its ``home``.
 
     A block of documents names each of its anchors once, so a frequent anchor overloads no task.
     """
     by_block = (
-        parts.withColumn("block", F.pmod(F.xxhash64(*_KEY, "start"), F.lit(blocks)))
+        parts.withColumn("block", F.pmod(F.xxhash64(*KEY, "start"), F.lit(blocks)))
         .repartition(shuffle_partitions(parts), "block")
         .distinct()
     )
     homes = (
         by_block.groupBy("block")
         .applyInArrow(
-            lambda block: search.list_anchors(block, blocks),
-            "bucket long, anchors array<long>, homes array<long>, block long",
+            lambda block: search.list_anchors(block, blocks), f"bucket long, {_HOMES}, block long"
         )
         .groupBy("bucket")
-        .applyInArrow(_elect_homes, "block long, anchors array<long>, homes array<long>")
+        .applyInArrow(elect_homes, f"block long, {_HOMES}")
     )
     return (
         by_block.groupBy("block")
         .cogroup(homes.groupBy("block"))
-        .applyInArrow(lambda block, known: search.cut_passages(block, known), f"{_PART}, home long")
+        .applyInArrow(
+            lambda block, known: search.cut_passages(block, known),
+            f"{_PART}, home long, region short",
+        )
     )
 
 
-def _match(passages: DataFrame, search: "_Search", block_bytes: int) -> DataFrame:
+def _match(passages: DataFrame, search: Search, block_bytes: int) -> DataFrame:
     """Bring each passage to an index of its home. A much-copied home is indexed in many lanes."""
     is_indexed, size = F.col("doc_id") == F.col("home"), F.length("text")
     streamed_size = F.sum(F.when(~is_indexed, size))
@@ -139,10 +139,10 @@ def _match(passages: DataFrame, search: "_Search", block_bytes: int) -> DataFram
     shards = max(shuffle_partitions(passages), (indexed or 0) * _SHARDS_PER_BLOCK // block_bytes)
     lane_bytes = min(block_bytes, 2 * (streamed or 0) // shards + 1)
 
-    sharded = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
+    sharded = passages.withColumn("shard", F.pmod(F.xxhash64("home", "region"), F.lit(shards)))
     lanes = sharded.groupBy("shard").agg(F.ceil(streamed_size / lane_bytes).alias("lanes"))
     every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
-    one_lane = F.array(F.pmod(F.xxhash64(*_KEY, "start"), F.col("lanes")))
+    one_lane = F.array(F.pmod(F.xxhash64(*KEY, "start"), F.col("lanes")))
     return (
         lookup(sharded, materialize(lanes.hint("rebalance")), "shard")
         .withColumn("lane", F.explode(F.when(is_indexed, every_lane).otherwise(one_lane)))
@@ -153,14 +153,14 @@ def _match(passages: DataFrame, search: "_Search", block_bytes: int) -> DataFram
 
 def _merge_spans(matches: DataFrame) -> DataFrame:
     """Per document, the sorted ``spans`` that its overlapping or touching matches add up to."""
-    in_order = Window.partitionBy(*_KEY).orderBy("start")
+    in_order = Window.partitionBy(*KEY).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return materialize(
         matches.withColumn("after_gap", F.col("start") > reach)
         .withColumn("span", F.count_if("after_gap").over(in_order))
-        .groupBy(*_KEY, "span")
+        .groupBy(*KEY, "span")
         .agg(*named(start=F.min("start"), end=F.max("end")))
-        .groupBy(*_KEY)
+        .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
@@ -172,118 +172,3 @@ def _without(text: Column, spans: Column) -> Column:
         return F.substring(text, start + 1, end - start).cast("string")
 
     return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.size(spans)), gap)).cast("binary")
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What the tasks of one pass do."""
-
-    window: int
-    anchor_bytes: int
-
-    def list_anchors(self, block: pa.Table, buckets: int) -> pa.Table:
-        """A block's distinct anchors, by bucket, with the least id under which it has each."""
-        parts, stretches = self._stretches(block)
-        order, firsts = _group(stretches.anchor)
-        earliest = np.sort(np.minimum.reduceat(order, firsts))
-        anchors, ids = stretches.anchor[earliest], parts["doc_id"].to_numpy()
-        listed = _as_lists("bucket", anchors % buckets, anchors, ids[stretches.text[earliest]])
-        return listed.append_column("block", pa.repeat(parts["block"][0], len(listed)))
-
-    def cut_passages(self, block: pa.Table, known: pa.Table) -> pa.Table:
-        """Join a block's neighbouring shared stretches that have the same home into passages."""
-        parts, stretches = self._stretches(block)
-        ids = parts["doc_id"].to_numpy()[stretches.text]
-        homes, is_shared = _look_up_homes(stretches.anchor, ids, known)
-        firsts = np.flatnonzero(opens_run(stretches.text) | opens_run(homes) | opens_run(is_shared))
-        lengths = np.add.reduceat(stretches.windows, firsts)[is_shared[firsts]] + self.window - 1
-        firsts = firsts[is_shared[firsts]]
-        passages = _cut(parts, stretches.text[firsts], stretches.start[firsts], lengths)
-        return pa.table(passages | {"home": homes[firsts]})
-
-    def stream_passages(self, lane: pa.Table) -> pa.Table:
-        """Cut later passages into runs of windows that a home holds, without text, and the rest.
-
-        Equal windows have the same home, so whatever matches in the index is an earlier document.
-        """
-        is_indexed = pc.equal(lane["doc_id"], lane["home"])
-        queries = single_batch(lane.filter(pc.invert(is_indexed)))
-        content, bounds = flat_bytes(queries["text"])
-        is_match = np.zeros(len(content), bool)
-        for some in by_size([single_batch(lane.filter(is_indexed))], "text", _MAX_INDEX_BYTES):
-            index = RunLengthIndex(*flat_bytes(some["text"]))
-            is_match |= index.matching_statistics(content, bounds, self.window) == self.window
-
-        window_ends = bounds[1:] - self.window + 1
-        opens = opens_run(is_match)
-        opens[bounds[:-1]] = opens[window_ends] = True
-        firsts = np.flatnonzero(opens)
-        owners = np.searchsorted(bounds, firsts, "right") - 1
-        is_inside = firsts < window_ends[owners]
-        lengths = np.diff(firsts, append=len(content))[is_inside] + self.window - 1
-        firsts, owners = firsts[is_inside], owners[is_inside]
-        runs = _cut(queries, owners, firsts - bounds[owners], lengths)
-        unmatched = pc.if_else(is_match[firsts], None, runs["text"])
-        return pa.table(runs | {"text": unmatched, "end": runs["start"] + lengths})
-
-    def _stretches(self, block: pa.Table) -> tuple[pa.RecordBatch, Stretches]:
-        parts = single_batch(block.sort_by("doc_id"))
-        return parts, find_stretches(*flat_bytes(parts["text"]), self.window, self.anchor_bytes)
-
-
-def _elect_homes(bucket: pa.Table) -> pa.Table:
-    """Tell each block the least id of every anchor that another block has as well."""
-    blocks = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["anchors"]))
-    anchors, ids = _from_lists(bucket)
-    order, firsts = _group(anchors)
-    sizes = np.diff(firsts, append=len(order))
-    homes = np.repeat(np.minimum.reduceat(ids[order], firsts), sizes)
-    is_shared = np.repeat(sizes > 1, sizes)
-    return _as_lists("block", blocks[order[is_shared]], anchors[order[is_shared]], homes[is_shared])
-
-
-def _look_up_homes(
-    anchors: np.ndarray, ids: np.ndarray, known: pa.Table
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each anchor's home, and whether a second document has it, in this block or in another."""
-    order, firsts = _group(anchors)
-    homes = np.minimum.reduceat(ids[order], firsts)
-    is_shared = homes < np.maximum.reduceat(ids[order], firsts)
-    known_anchors, known_homes = _from_lists(known)
-    groups = np.searchsorted(anchors[order[firsts]], known_anchors)
-    homes[groups], is_shared[groups] = known_homes, True
-    group_of = np.empty_like(order)
-    group_of[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
-    return homes[group_of], is_shared[group_of]
-
-
-def _group(values: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal values together, and where each group begins in it."""
-    order = np.argsort(values, kind=kind)
-    return order, np.flatnonzero(opens_run(values[order]))
-
-
-def _as_lists(name: str, keys: np.ndarray, anchors: np.ndarray, homes: np.ndarray) -> pa.Table:
-    """One row per key. Lists keep their order, in which ids repeat and so compress well."""
-    order, firsts = _group(keys.astype(np.min_scalar_type(keys.max(initial=0))), "stable")
-    offsets = pa.array(np.append(firsts, len(keys)), pa.int32())
-    return pa.table(
-        {
-            name: keys[order[firsts]],
-            "anchors": pa.ListArray.from_arrays(offsets, anchors[order]),
-            "homes": pa.ListArray.from_arrays(offsets, homes[order]),
-        }
-    )
-
-
-def _from_lists(rows: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(rows[name]).to_numpy() for name in ("anchors", "homes")]
-
-
-def _cut(parts: pa.RecordBatch, owners: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> dict:
-    """The columns of smaller parts, each at an offset in one of ``parts``."""
-    content, bounds = flat_bytes(parts["text"])
-    return {name: parts[name].take(owners) for name in _KEY} | {
-        "start": parts["start"].to_numpy()[owners] + offsets,
-        "text": substrings(content, bounds[owners] + offsets, sizes),
-    }

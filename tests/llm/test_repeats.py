@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from stewardry.errors import InvalidSetting
 from stewardry.llm.anchors import find_stretches
 from stewardry.llm.batches import flat_bytes
+from stewardry.llm.passages import REGION_BYTES
 from stewardry.llm.queries import repeated_passages
 from stewardry.llm.repeats import remove_repeats
 from stewardry.llm.run_index import RunLengthIndex, suffix_array
@@ -110,6 +111,13 @@ def test_awkward_and_empty_tables(spark, docs):
     assert bag(found) == bag(brute_force(docs, 50))
 
 
+def test_matches_across_the_regions_of_a_long_document_are_found(spark):
+    long = prose(5, 50_000, "abcdefgh")
+    around = [long[edge - 30 : edge + 20] for edge in (REGION_BYTES, 2 * REGION_BYTES + 29)]
+    docs = [(1, around[0]), (2, long + long[:900]), (3, around[1]), (4, long[:99] + long[-950:])]
+    assert bag(remove_repeats(frame(spark, docs))) == bag(brute_force(docs, 50))
+
+
 def test_a_window_too_short_for_an_anchor_is_refused(spark):
     with pytest.raises(InvalidSetting):
         remove_repeats(frame(spark, []), window=15)
