@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.frames.keyed import named
-from stewardry.frames.skew import shuffle_partitions
+from stewardry.frames.ordered import number_rows
 from stewardry.llm.batches import binary_array, bounds_of, by_size, ranges
 from stewardry.llm.bins import Placement, plan_bins
-from stewardry.llm.rows import number_by_hash, quotient, require_positive, text_bytes
+from stewardry.llm.rows import quotient, require_positive, text_bytes
 from stewardry.llm.tokens import ID_TYPE, Encoder
 from stewardry.storage import materialize
 
 SEQUENCE_TOKENS = 2048
 
-_LANES_PER_TASK = 8
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
@@ -67,17 +66,17 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     placements = np.array(plan_bins(counts, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(placements.T), Placement._fields))
 
-    lane_rows = sum(counts.values()) // (_LANES_PER_TASK * shuffle_partitions(pieces)) + 1
-    lanes = [counts.get(length, 0) // lane_rows + 1 for length in range(capacity + 1)]
-    own_lanes = F.from_json(F.lit(str(lanes)), "array<int>")[F.col("length")]
-    turn = F.col("number") - F.col("first_item")
+    # Numbering by hash keeps neighbouring documents from sharing a sequence.
+    order = F.struct(F.xxhash64("doc_id", "piece").alias("draw"), "doc_id", "piece")
+    keyed = pieces.select("length", *named(order=order, row=F.struct("*")))
+    turn = F.col("number") - 1 - F.col("first_item")
     placed = (
         F.col("row")
         .withField("sequence_id", F.col("first_bin") + quotient(turn, F.col("per_bin")))
         .withField("offset", F.col("offset") + turn % F.col("per_bin") * F.col("length"))
     )
     return (
-        number_by_hash(pieces, ["doc_id", "piece"], own_lanes, group=["length"])
+        number_rows(keyed, "length", "order", "number", total=sum(counts.values()))
         .join(F.broadcast(plan), "length")
         .where((turn >= 0) & (turn < F.col("items")))
         .select(placed.alias("row"))

@@ -1,7 +1,5 @@
 """Steps on rows that several operators share. All of them stay inside the JVM."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,29 +55,3 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .join(keys.select("key"), "key", "left_semi")
         .select("row.*")
     )
-
-
-def number_by_hash(
-    rows: DataFrame, key: Sequence[str], lanes: Column, group: Sequence[str] = ()
-) -> DataFrame:
-    """Number each group's rows from 0, in the order of a hash of ``key``.
-
-    A group is cut into ``lanes`` equal ranges of the hash. Each range is numbered by a task of its
-    own and shifted by the sizes of the ranges before it, so ``lanes`` never changes a number. Those
-    sizes are broadcast: the caller bounds the sum of ``lanes`` over all groups. ``rows`` is read
-    twice. Returns the group columns, ``number`` and the input's columns as the struct ``row``.
-    """
-    place = [*group, "lane"]
-    drawn = rows.select(
-        *group,
-        F.floor(uniform(*key) * lanes).alias("lane"),
-        uniform(*key).alias("draw"),
-        F.struct(*key).alias("key"),
-        F.struct("*").alias("row"),
-    )
-    through = F.sum("count").over(Window.partitionBy(*group).orderBy("lane"))
-    starts = drawn.groupBy(*place).count().select(*place, (through - F.col("count")).alias("start"))
-    within = F.row_number().over(Window.partitionBy(*place).orderBy("draw", "key"))
-    return drawn.join(F.broadcast(starts), place).select(
-        *group, (F.col("start") + within - 1).alias("number"), "row"
-    )

@@ -1,7 +1,8 @@
 """A reproducible shuffle into shards of equal row counts, in DataFrame functions only.
 
-Rows get global numbers, a keyed Feistel network permutes those, and shard and slot follow from the
-permuted number by division (Black and Rogaway, "Ciphers with arbitrary finite domains", 2002).
+Rows are numbered in the order of their keys, and a seeded Feistel network permutes the numbers
+(Black and Rogaway, "Ciphers with arbitrary finite domains", 2002). Shard and slot are the remainder
+and the quotient of the result, so anyone who knows a row's number can compute where it lies.
 """
 
 from math import isqrt
@@ -9,13 +10,12 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import Keys, as_list
-from stewardry.frames.skew import shuffle_partitions
+from stewardry.frames.keyed import Keys, as_list, named
+from stewardry.frames.ordered import number_rows
 from stewardry.functions.logic import let
-from stewardry.llm.rows import number_by_hash, quotient, require_positive
+from stewardry.llm.rows import quotient, require_positive
 
 _FEISTEL_STEPS = 8
-_LANES_PER_TASK = 16
 
 
 def permute(number: Column, count: int, seed: int) -> Column:
@@ -53,20 +53,20 @@ def assign_shards(rows: DataFrame, key: Keys, shards: int, *, seed: int = 0) ->
     The result depends only on the values of ``key`` and on ``seed``, not on how the input is
     ordered or partitioned. Every row gets a place of its own, also with a null or repeated key;
     rows with equal keys may swap places between runs. Columns named ``shard`` or ``slot`` are
-    replaced, all others pass through, and an empty table stays empty. ``rows`` is read three times,
-    twice for its key alone, so materialize it first if that is costly.
+    replaced, all others pass through, and an empty table stays empty. ``rows`` is read four times,
+    thrice for its key alone, so materialize it first if that is costly.
     """
     require_positive(shards=shards)
-    lanes = F.lit(_LANES_PER_TASK * shuffle_partitions(rows))
-    place = F.col("place")
+    count, place = rows.count(), F.col("place")
+    keyed = rows.select(*named(all=F.lit(True), key=F.struct(*as_list(key)), row=F.struct("*")))
     placed = (
         F.col("row")
         .withField("shard", (place % shards).cast("int"))
         .withField("slot", quotient(place, shards))
     )
     return (
-        number_by_hash(rows, as_list(key), lanes)
-        .withColumn("place", permute(F.col("number"), rows.count(), seed))
+        number_rows(keyed, "all", "key", "number", total=count)
+        .withColumn("place", permute(F.col("number") - 1, count, seed))
         .select(placed.alias("row"))
         .select("row.*")
     )

@@ -43,6 +43,12 @@ def test_places_follow_from_keys_and_seed_but_not_from_the_layout(spark):
     assert (bag(assign_shards(frame(spark, docs), key, 7, seed=1)) & first).total() < 10
 
 
+def test_a_place_can_be_computed_from_the_rank_of_the_key_alone(spark):
+    placed = assign_shards(spark.range(0, 9000, 3), "id", 7, seed=4)
+    computed = permute(F.col("id") / 3, 3000, seed=4)
+    assert placed.where(F.col("slot") * 7 + F.col("shard") == computed).count() == 3000
+
+
 @pytest.mark.parametrize("docs", [awkward_docs(), []], ids=["awkward", "empty"])
 def test_awkward_and_empty_tables(spark, docs):
     rows = with_clashing_columns(frame(spark, docs))
