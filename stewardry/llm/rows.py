@@ -42,16 +42,18 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :func:`row_key` in the column ``key``.
+    """One row of ``docs``, with all its columns, for each of the distinct row keys in ``key``.
 
     Rows with the same id and text are cut to one in each task before they are shuffled. Their other
     columns decide which stays, so that every run picks the same.
     """
     twins = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    # With keys of exactly the same type, the window's shuffle serves the join as well.
+    key = row_key().cast(keys.schema["key"].dataType)
     return (
-        docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("turn", F.row_number().over(twins))
         .where(F.col("turn") == 1)
-        .join(keys.select("key"), "key", "left_semi")
+        .join(keys.select("key"), "key")
         .select("row.*")
     )

@@ -1,5 +1,6 @@
 """Exact deduplication against a grouping of whole texts."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -55,5 +56,11 @@ def test_a_hot_text_and_a_full_sieve_change_nothing(spark, large_data_plans):
     assert bag(found) == bag(row[:4] for row in brute_force(docs))
 
 
+def test_dropping_shuffles_the_texts_once(spark, large_data_plans):
+    docs = spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")
+    plan = plan_of(drop_exact_copies(docs))
+    assert len(re.findall(r"Exchange\nInput .*\b(?:text|row)#", plan)) == 1
+
+
 def test_the_query_equals_its_sql(spark):
     assert_equals_its_sql(spark, exact_copies, "documents", sample_dir("sf0.01"))
