@@ -25,7 +25,7 @@ from stewardry.storage import materialize
 
 SEQUENCE_TOKENS = 2048
 
-_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 
 def cut_pieces(

@@ -6,7 +6,6 @@ kind of tokenizer is given whole texts.
 """
 
 import re
-import struct
 from codecs import charmap_decode
 
 import numpy as np
@@ -19,10 +18,14 @@ from stewardry.llm.batches import binary_array, flat_bytes
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**19
+_WORDS_PER_CALL = 32
+# No UTF-8 text has this byte, so no merge involves it. Four of it are no id either.
+_DIVIDER = b"\xff"
 _CODES = np.arange(256)
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _IS_OTHER_ASCII = (_CODES < 128) & ~_IS_LETTER
-_OTHER_ASCII = bytes(_CODES[_IS_OTHER_ASCII].tolist())
+# The second bytes that make a letter with the first byte 0xC3.
+_ENDS_LATIN_LETTER = np.array([code >= 128 and chr(code + 64).isalpha() for code in range(256)])
 # White space beyond ASCII begins with one of these four bytes in UTF-8.
 _OPENS_VISIBLE = (_CODES > 32) & ~np.isin(_CODES, [0xC2, 0xE1, 0xE2, 0xE3])
 # Byte-level vocabularies spell unprintable bytes and the space with the characters from U+0100 on.
@@ -48,7 +51,6 @@ class Encoder:
             and all(token.content[0] in "<[" for token in added)
         )
         self._added = [re.compile(re.escape(token.content.encode())) for token in added]
-        self._merge = tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,34 +60,48 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(content, cuts).dictionary_encode()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        recall = self._known.get
-        encoded = [recall(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
+        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _find_cuts(self, content: np.ndarray) -> np.ndarray:
-        """Mark the ends of ASCII words, and the last space before something visible."""
+        """Mark where an ASCII or Latin-1 word ends, and the last space before something visible."""
         is_cut = np.zeros(len(content) + 1, bool)
         if self._is_byte_level and len(content):
-            is_cut[1:-1] = _IS_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
+            signs = np.flatnonzero(_IS_OTHER_ASCII.take(content[2:-1])) + 2
+            last = content[signs - 1]
+            is_accented = (content[signs - 2] == 0xC3) & _ENDS_LATIN_LETTER[last]
+            is_cut[signs] = _IS_LETTER[last] | is_accented
+            spaces = signs[content[signs] == ord(" ")]
             is_cut[spaces[_OPENS_VISIBLE[content[spaces + 1]]]] = True
             for match in (match for token in self._added for match in token.finditer(content)):
                 is_cut[max(match.start() - 1, 0) : match.end()] = False
         return is_cut
 
-    def _learn(self, word: bytes) -> bytes:
-        """Encode a cut. Letters, with or without a space before them, go straight to the model."""
-        stem = word.rstrip(_OTHER_ASCII)
-        if not (self._is_byte_level and stem.decode(errors="replace").removeprefix(" ").isalpha()):
-            text = word.decode(errors="replace")
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        elif stem == word:
-            ids = [token.id for token in self._merge(charmap_decode(word, None, _SPELLING)[0])]
-        else:
-            parts = stem, word[len(stem) :]
-            return b"".join([self._known.get(part) or self._learn(part) for part in parts])
-        self._known[word] = encoded = struct.pack(f"<{len(ids)}I", *ids)
+    def _recall(self, words: np.ndarray) -> np.ndarray:
+        """The ids of each distinct cut, as bytes. Those that are new are encoded and remembered."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        encoded = np.fromiter(map(self._known.get, words), object)
+        new = np.flatnonzero(np.equal(encoded, None))
+        texts = [word.decode(errors="replace") for word in words[new]]
+        is_plain = np.array([text.removeprefix(" ").isalpha() for text in texts], bool)
+        is_plain &= self._is_byte_level
+        if is_plain.any():
+            encoded[new[is_plain]] = self._merge(words[new[is_plain]].tolist())
+        for other in np.flatnonzero(~is_plain):
+            ids = self._tokenizer.encode(texts[other], add_special_tokens=False).ids
+            encoded[new[other]] = np.array(ids, ID_TYPE).tobytes()
+        self._known.update(zip(words[new], encoded[new]))
         return encoded
+
+    def _merge(self, words: list[bytes]) -> np.ndarray:
+        """Encode words of letters alone. They need no splitting, and go straight to the model."""
+        model, ids = self._tokenizer.model, []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = _DIVIDER.join(words[start : start + _WORDS_PER_CALL]) + _DIVIDER
+            spelled, _ = charmap_decode(joined, None, _SPELLING)
+            ids += [token.id for token in model.tokenize(spelled)]
+        ids = np.array(ids, ID_TYPE)
+        ids[ids == model.token_to_id(_SPELLING[ord(_DIVIDER)])] = np.iinfo(ID_TYPE).max
+        return np.fromiter(ids.tobytes().split(_DIVIDER * ID_TYPE.itemsize)[:-1], object)

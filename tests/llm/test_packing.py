@@ -21,7 +21,7 @@ from stewardry.llm.tokens import Encoder
 from tests.llm.corpus import awkward_docs, frame, sample_rows, with_clashing_columns
 from tests.support import bag, sample_dir
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0'.1é漢", "\N{EM SPACE}", "s", "ll", "The", "<|endoftext|>", "  "]
+TRICKY = [*" \n\t\r\x1c\x85\xa0'.1é×ÿ漢", "\N{EM SPACE}", "s", "ll", "The", "<|endoftext|>", "  "]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), max_size=4)
 
 
