@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Each language has a zstandard raw-content dictionary made of its most common words. A text belongs
-to the language whose dictionary packs it smallest, and is rejected if another comes too close.
+to the language whose dictionary packs it smallest. It is rejected if another comes too close, both
+on the whole text and line by line.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ _CHUNK_BYTES = 1024
 _FILLER = bytes(32)
 _QUICK_LEVEL, _THOROUGH_LEVEL = 5, 19
 _CLEAR_MARGIN = 0.1
+# Single lines need this many times the margin of a whole text, because chance sways them more.
+_LINE_CAUTION = 2
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,22 @@ class LanguageModel:
 
     dictionaries: Mapping[str, bytes]
 
-    def identify(self, *, min_margin: float = 0.02) -> Column:
+    def identify(self, *, min_margin: float = 0.02, keep_mixed: bool = True) -> Column:
         """The struct ``(lang, margin, rejected)`` for the column ``text``.
 
         ``margin``, from 0 to 1, is the share of bytes saved against the next best language. A text
         below ``min_margin`` is ``rejected`` but still gets the best guess; ties go to the more
         common language. Null texts and texts without a letter are ``und`` and rejected, as are all
         texts if no language was learned.
+
+        A long quotation in another language narrows the margin too. With ``keep_mixed``, a text is
+        not rejected if its lines, each taken alone, are clearly in one language or another.
         """
         dictionaries = dict(self.dictionaries)
 
         @F.arrow_udf(from_arrow_type(_VERDICT))
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            classify = _Classifier(dictionaries, min_margin)
+            classify = _Classifier(dictionaries, min_margin, keep_mixed)
             for texts in batches:
                 yield pa.array([classify(text.as_py()) for text in texts], _VERDICT)
 
@@ -106,8 +112,11 @@ def learn_languages(
 class _Classifier:
     """Compresses a text with every dictionary: quickly, and thoroughly too if the call is close."""
 
-    def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
-        self._languages, self._min_margin = list(dictionaries), min_margin
+    def __init__(
+        self, dictionaries: Mapping[str, bytes], min_margin: float, keep_mixed: bool
+    ) -> None:
+        self._languages = list(dictionaries)
+        self._min_margin, self._keep_mixed = min_margin, keep_mixed
         self._quick, self._thorough = (
             [_compressor(content, level) for content in dictionaries.values()]
             for level in (_QUICK_LEVEL, _THOROUGH_LEVEL)
@@ -116,12 +125,26 @@ class _Classifier:
     def __call__(self, text: bytes) -> tuple[str, float, bool]:
         if not (self._languages and any(map(str.isalpha, text.decode(errors="replace")))):
             return UNDETERMINED, 0.0, True
-        plain = b" %s " % b" ".join(split_words(text))
-        chunks = [plain[at : at + _CHUNK_BYTES] for at in range(0, len(plain), _CHUNK_BYTES)]
+        chunks = _chunks(split_words(text))
         best, margin = _compare(self._quick, chunks)
         if margin < max(_CLEAR_MARGIN, self._min_margin):
             best, margin = _compare(self._thorough, chunks)
-        return self._languages[best], margin, margin < self._min_margin
+        is_rejected = margin < self._min_margin
+        if is_rejected and self._keep_mixed:
+            is_rejected = self._line_margin(text) < _LINE_CAUTION * self._min_margin
+        return self._languages[best], margin, is_rejected
+
+    def _line_margin(self, text: bytes) -> float:
+        """The mean margin, by length, if every line may be in a language of its own."""
+        lines = filter(None, map(split_words, text.splitlines()))
+        chunks = [chunk for words in lines for chunk in _chunks(words)]
+        saved = sum(len(chunk) * _compare(self._thorough, [chunk])[1] for chunk in chunks)
+        return saved / max(sum(map(len, chunks)), 1)
+
+
+def _chunks(words: Sequence[bytes]) -> list[bytes]:
+    plain = b" %s " % b" ".join(words)
+    return [plain[at : at + _CHUNK_BYTES] for at in range(0, len(plain), _CHUNK_BYTES)]
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:

@@ -18,8 +18,8 @@ def say(lang, words, seed=0):
     return " ".join(random.Random(seed).choices(VOCABULARY[lang], k=words))
 
 
-def verdicts(spark, model, texts):
-    judged = frame(spark, enumerate(texts)).select("doc_id", model.identify())
+def verdicts(spark, model, texts, **settings):
+    judged = frame(spark, enumerate(texts)).select("doc_id", model.identify(**settings))
     return [(verdict.lang, verdict.rejected) for _, verdict in sorted(judged.collect())]
 
 
@@ -56,6 +56,19 @@ def test_a_tie_is_rejected_and_a_single_language_is_not(spark, model):
     assert verdicts(spark, single, [say("hi", 40)]) == [("hi", False)]
 
 
+def test_a_quotation_in_a_known_language_rejects_a_text_only_on_request(spark, model):
+    quoting = [f"{say('hi', 150)}\n\n{say('lo', words)}" for words in range(50, 400, 5)]
+    strict = verdicts(spark, model, quoting, keep_mixed=False)
+    assert (strict[0], strict[-1]) == (("hi", False), ("lo", False))
+    assert any(rejected for _, rejected in strict)
+    assert verdicts(spark, model, quoting) == [(lang, False) for lang, _ in strict]
+
+
+def test_lines_in_no_known_language_do_not_save_a_text(spark, model):
+    texts = ["\n".join(prose(seed, 8) for seed in range(50)), "ª\n\n"]
+    assert [rejected for _, rejected in verdicts(spark, model, texts)] == [True, True]
+
+
 def test_dropping_keeps_repeated_rows_and_all_columns(spark, model):
     good = [(1, say("hi", 30)), (1, say("hi", 30)), (None, say("lo", 30))]
     rows = with_clashing_columns(frame(spark, [*good, (2, None), (3, "...")]))
