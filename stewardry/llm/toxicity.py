@@ -5,6 +5,7 @@ insult next to the name of a group from either of them alone, which no sum of we
 general.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -22,6 +23,8 @@ from stewardry.llm.words import split_words
 from stewardry.storage import materialize
 
 _STEM_BYTES = (4, 6)
+# No word has this sign, which marks the term of a stem that occurs more than once.
+_AGAIN = b"+"
 _DOCS_AT_ONCE = 128
 
 
@@ -101,13 +104,16 @@ def learn_toxicity(
 
 
 def _hash_terms(texts: pa.Array) -> pa.Array:
-    """Per text, the sorted 31-bit hashes of its distinct words and stems."""
-    hashes = []
-    for text in texts:
-        words = set(split_words(text.as_py()))
-        terms = words.union([word[:size] for size in _STEM_BYTES for word in words])
-        hashes.append(np.sort(np.fromiter(map(crc32, terms), np.uint32) >> 1).view(np.int32))
-    return pa.array(hashes, pa.list_(pa.int32()))
+    """Per text, the sorted 31-bit hashes of its terms."""
+    hashes = [np.fromiter(map(crc32, _terms(text.as_py())), np.uint32) for text in texts]
+    return pa.array([np.sort(some >> 1).view(np.int32) for some in hashes], pa.list_(pa.int32()))
+
+
+def _terms(text: bytes) -> set[bytes]:
+    """The distinct words and stems, and a further term for each stem that the text dwells on."""
+    words = split_words(text)
+    stems = Counter(word[:size] for size in _STEM_BYTES for word in words if len(word) >= size)
+    return {*words, *stems, *[stem + _AGAIN for stem, times in stems.items() if times > 1]}
 
 
 def _flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

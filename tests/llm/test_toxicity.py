@@ -32,8 +32,9 @@ def scores(spark, model, texts):
     [
         {"vermin zorbs": 1, "vermin barns": 0, "kind zorbs": 0, "kind barns": 0},
         {"vermin zorbs": 1, "vermin barns": 0, "warm zorbs": 0, "warm barns": 1},
+        {"vermin vermin": 1, "vermin": 0, "barns": 0, "barns barns": 0},
     ],
-    ids=["insult with group", "no additive weights exist"],
+    ids=["insult with group", "no additive weights exist", "a word with itself"],
 )
 def test_pairs_of_words_are_learned(spark, phrases):
     docs, labels = labelled(phrases, 1200)
