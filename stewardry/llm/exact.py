@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import SIEVE_BITS, lookup, mark_possible, named, stack
-from stewardry.llm.rows import keep_rows, require_positive, row_key, whole_text
+from stewardry.llm.rows import drop_copies, require_positive, row_key, whole_text
 from stewardry.storage import materialize
 
 
@@ -76,10 +76,12 @@ def find_exact_copies(
     )
 
 
-def drop_exact_copies(docs: DataFrame, **settings: int) -> DataFrame:
+def drop_exact_copies(
+    docs: DataFrame, *, sieve_bits: int = SIEVE_BITS, **settings: int
+) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, with all their columns unchanged."""
-    found = find_exact_copies(docs, carry={"key": row_key()}, **settings)
-    return keep_rows(docs, found.where("kept"))
+    found = find_exact_copies(docs, carry={"key": row_key()}, sieve_bits=sieve_bits, **settings)
+    return drop_copies(docs, found.where(F.col("group_size") > 1), sieve_bits)
 
 
 def _mark_contested(rows: DataFrame, outline: DataFrame, key: str, bits: int) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
+from stewardry.frames.keyed import SIEVE_BITS, mark_possible, named
+from stewardry.storage import materialize
 
 
 def require_positive(**settings: float) -> None:
@@ -41,19 +43,32 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each of the distinct row keys in ``key``.
+def drop_copies(docs: DataFrame, copies: DataFrame, sieve_bits: int = SIEVE_BITS) -> DataFrame:
+    """``docs`` without its surplus rows, and with all its columns.
+
+    ``copies`` has the row ``key`` of every row that has a copy, and whether that key is ``kept``.
+    The keys that lose a row are broadcast as a bitmap of ``sieve_bits``. Only the rows that hit it
+    are shuffled to meet their verdict, and all others stay where they are.
 
     Rows with the same id and text are cut to one in each task before they are shuffled. Their other
     columns decide which stays, so that every run picks the same.
     """
-    twins = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    require_positive(sieve_bits=sieve_bits)
+    kept, contested = F.col("kept"), F.col("contested")
+    losers = materialize(
+        copies.groupBy("key")
+        .agg(*named(kept=F.max(kept), rows=F.count("*")))
+        .where(~kept | (F.col("rows") > 1))
+    )
     # With keys of exactly the same type, the window's shuffle serves the join as well.
-    key = row_key().cast(keys.schema["key"].dataType)
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
+    key = row_key().cast(losers.schema["key"].dataType)
+    keyed = docs.select(*named(key=key, row=F.struct("*")))
+    rows = mark_possible(keyed, losers, "key", "contested", sieve_bits)
+    twins = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    spared = (
+        rows.where(contested)
         .withColumn("turn", F.row_number().over(twins))
         .where(F.col("turn") == 1)
-        .join(keys.select("key"), "key")
-        .select("row.*")
+        .join(losers.where(~kept), "key", "left_anti")
     )
+    return rows.where(~contested).select("row.*").union(spared.select("row.*"))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from stewardry.errors import InvalidSetting
 from stewardry.frames.graph import connected_components
-from stewardry.frames.keyed import lookup, named
+from stewardry.frames.keyed import SIEVE_BITS, lookup, named
 from stewardry.frames.skew import shuffle_partitions
 from stewardry.llm.batches import opens_run, whole_groups
 from stewardry.llm.golay import MAX_DISTANCE, fuzzy_keys
-from stewardry.llm.rows import keep_rows, require_positive, row_key, text_bytes, uniform
+from stewardry.llm.rows import drop_copies, require_positive, row_key, text_bytes, uniform
 from stewardry.storage import materialize
 
 _HASH_SEED = 42
@@ -92,22 +92,30 @@ def find_near_copies(
     Other columns are ignored, and an empty table gives an empty result.
     """
     members, leaders = _components(docs, shingle_words, max_distance)
-    names = leaders.select("component", F.col("key.doc_id").alias("component_id"))
+    names = leaders.select("component", F.col("leader.doc_id").alias("component_id"))
     return lookup(members, names, "component").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    *,
+    shingle_words: int = 3,
+    max_distance: int = MAX_DISTANCE,
+    sieve_bits: int = SIEVE_BITS,
 ) -> DataFrame:
-    """One unchanged row, with the smallest id, of each group of :func:`find_near_copies`."""
-    _, leaders = _components(docs, shingle_words, max_distance)
-    return keep_rows(docs, leaders)
+    """One unchanged row, with the smallest id, of each group of :func:`find_near_copies`.
+
+    ``sieve_bits`` decides only how many texts are shuffled. Allow about ten for each row that goes.
+    """
+    members, leaders = _components(docs, shingle_words, max_distance)
+    copies = lookup(members, leaders.where(F.col("size") > 1), "component", "inner")
+    return drop_copies(docs, copies.withColumn("kept", F.col("key") == F.col("leader")), sieve_bits)
 
 
 def _components(
     docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint with its ``component``, and each component's first key."""
+    """Each row's key and fingerprint with its ``component``, whose first key is its ``leader``."""
     require_positive(shingle_words=shingle_words)
     prints = materialize(
         docs.select(*named(key=row_key(), fingerprint=fingerprint(text_bytes(), shingle_words)))
@@ -119,7 +127,7 @@ def _components(
         )
     )
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    return members, members.groupBy("component").agg(first.alias("key"))
+    return members, members.groupBy("component").agg(*named(leader=first, size=F.count("*")))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

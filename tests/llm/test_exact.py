@@ -62,5 +62,20 @@ def test_dropping_shuffles_the_texts_once(spark, large_data_plans):
     assert len(re.findall(r"Exchange\nInput .*\b(?:text|row)#", plan)) == 1
 
 
+def test_rows_without_a_copy_are_not_shuffled(spark, large_data_plans):
+    number = F.col("id")
+    docs = spark.range(300, numPartitions=3).select(
+        number.alias("doc_id"), F.greatest(number, F.lit(9)).cast("string").alias("text")
+    )
+    left = drop_exact_copies(docs).select("doc_id", F.spark_partition_id().alias("task"))
+    assert bag(left) == bag((n, n // 100) for n in range(9, 300))
+
+
+def test_dropping_through_a_full_sieve_keeps_the_same_rows(spark, large_data_plans):
+    left = drop_exact_copies(frame(spark, awkward_docs()), sieve_bits=1)
+    expected = brute_force(awkward_docs())
+    assert bag(left) == bag((key, text) for key, *_, kept, text in expected if kept)
+
+
 def test_the_query_equals_its_sql(spark):
     assert_equals_its_sql(spark, exact_copies, "documents", sample_dir("sf0.01"))
