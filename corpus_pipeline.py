@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of their input unchanged, whatever those are called. Null texts count as
 empty, null ids and sources are allowed, and an empty table passes through every stage.
+
+The stages that hand texts to Python set a size for the session's Arrow batches, if it has none.
 """
 
 import argparse
@@ -14,9 +16,22 @@ from stewardry.llm.queries import SOURCE_WEIGHTS, is_held_out, read_table
 from stewardry.session import build_session
 from stewardry.storage import exists, materialize, scratch_scope
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches, of which every task holds several copies outside the JVM's heap.
+
+    A text that is longer than a batch still travels whole, and no result depends on the size.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose language is too close to call."""
+    use_small_batches(spark)
     return language.learn_languages(docs.where(~is_held_out())).drop_rejected(docs)
 
 
@@ -27,6 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents whose SimHashes are linked, keep one row, with the smallest id."""
+    use_small_batches(spark)
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
@@ -37,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's pieces with their token ids, their sequence and their offset in it."""
+    use_small_batches(spark)
     return packing.pack_pieces(packing.cut_pieces(docs))
 
 
