@@ -2,11 +2,13 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+import pyarrow as pa
+
+from corpus_pipeline import BATCH_BYTES, BATCH_SIZE_SETTING, STAGES, run, use_small_batches
 from stewardry.storage import materialize
 from tests.llm.corpus import CLASHING, frame, sample_rows, with_clashing_columns
 from tests.llm.test_packing import gapless_loads, plain_pieces
-from tests.support import bag
+from tests.support import bag, settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -42,3 +44,24 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     packed = run(spark, str(tmp_path))
     assert packed.isEmpty() and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_batches_are_bounded_by_bytes_and_a_longer_text_stays_whole(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"lengths": [[len(text.as_py()) for text in batch["text"]]]})
+
+    spark.conf.unset(BATCH_SIZE_SETTING)
+    use_small_batches(spark)
+    limit = BATCH_BYTES
+    lengths = [limit // 4] * 10 + [2 * limit]
+    docs = frame(spark, [(n, "a" * length) for n, length in enumerate(lengths)]).coalesce(1)
+    batches = [row.lengths for row in docs.mapInArrow(measure, "lengths array<long>").collect()]
+    assert sorted(length for batch in batches for length in batch) == lengths
+    assert all(sum(batch[:-1]) < limit for batch in batches)
+
+
+def test_a_batch_size_that_the_user_chose_stays(spark):
+    with settings(spark, {BATCH_SIZE_SETTING: "1m"}):
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_SIZE_SETTING) == "1m"
