@@ -1,11 +1,9 @@
 """Plain files for people and for other programs: lists, CSV, JSON records and whole documents."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow
 from pyarrow.fs import FileSystem
@@ -82,11 +80,11 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     spark = documents.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
-    location = re.sub(r"^s3[an]:", "s3:", storage.absolute(spark, folder))
+    uri = storage.arrow_uri(spark, folder)
 
     # This function uses nothing from the library, so executors need not have it installed.
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        files, root = FileSystem.from_uri(quote(location, safe=":/@"))
+        files, root = FileSystem.from_uri(uri)
         files.create_dir(root)
         made = {root}
         for batch in batches:

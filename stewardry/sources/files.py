@@ -1,9 +1,7 @@
 """Folders of landed API pages and survey exports."""
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +10,7 @@ from stewardry.errors import IncompleteInput
 from stewardry.frames.keyed import only_in, stack, with_costly
 from stewardry.functions.json_text import READ_OPTIONS, object_entries, page_entries
 from stewardry.schemas import ID, TEXT, record
+from stewardry.sources.folders import read_whole_files
 from stewardry.sources.replies import body_fault, flatten_items, unusable
 from stewardry.storage import materialize
 
@@ -26,18 +25,6 @@ class PageScan(NamedTuple):
     unusable: DataFrame
 
 
-def _whole_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Each file as one UTF-8 text, even a file of zero bytes, which Spark lists but never reads."""
-    # This source opens a file many times faster than the text source does in its whole-text mode.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    texts = files.select(F.col("path").alias("file"), F.col("content").cast("string").alias(name))
-    if len(files._jdf.inputFiles()) == files.count():
-        return texts
-    listed = [unquote(uri.replace(":///", ":/", 1)) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(pyarrow.table({"file": listed})).join(texts, "file", "left_anti")
-    return stack(texts, empty.withColumn(name, F.lit("")))
-
-
 def _id_in_path(key: str) -> Column:
     """The number in the last ``<key>=<number>`` of a file's path, be it a folder or file name."""
     return F.regexp_extract("file", rf"\A.*[/,]{key}=(-?\d+)", 1).try_cast("long").alias(key)
@@ -52,7 +39,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """One page per file at any depth, as ``file``, ``body``, ``entries`` and ``reason``."""
-    return _parsed(_whole_files(spark, folder, "body"))
+    return _parsed(read_whole_files(spark, folder).texts.withColumnRenamed("content", "body"))
 
 
 def read_page_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +100,9 @@ def scan_exports(spark: SparkSession, folder: str, expected: DataFrame | None =
     Pairs of these ids that are ``expected`` but have no file are returned too, with null content.
     """
     ids = ["survey_id", "export_id"]
-    found = _whole_files(spark, folder, "content").select(*map(_id_in_path, ids), "content")
+    paths, texts = read_whole_files(spark, folder)
+    found = texts.select(*map(_id_in_path, ids), "content")
     if expected is None:
         return found
-    return stack(found, expected.select(*ids).join(found, ids, "left_anti"))
+    landed = paths.select(*map(_id_in_path, ids))
+    return stack(found, expected.select(*ids).join(landed, ids, "left_anti"))

@@ -24,6 +24,7 @@ from stewardry.schemas import TABLES, conform
 from stewardry.sinks.files import write_documents
 from stewardry.sources.database import Database, scan_table
 from stewardry.sources.files import scan_child_pages, scan_exports
+from stewardry.sources.folders import read_whole_files
 from stewardry.sources.replies import ITEMS
 from stewardry.sources.tables import load_table
 from tests.support import (
@@ -190,6 +191,26 @@ def test_every_version_of_an_export_is_returned_even_if_empty_or_without_a_file(
     assert bag(exports) == bag([(1, 1, "{}"), (1, 2, ""), (1, 3, None)])
 
 
+def test_many_exports_are_read_in_few_tasks_and_without_a_listing_in_the_plan(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = {key: "x" * (key % 5) for key in range(100 * cores)}
+    folder = land(tmp_path, {f"{key % 7}/survey_id=1,export_id={key}": texts[key] for key in texts})
+    exports = scan_exports(spark, folder)
+    assert bag(exports) == bag((1, key, text) for key, text in texts.items())
+    assert not any("export_id=" in name for name in exports.inputFiles())
+    assert exports.rdd.getNumPartitions() == cores
+
+
+def test_a_folder_and_a_pattern_give_the_same_files_without_the_hidden_ones(spark, tmp_path):
+    shown = {"a/b/c/deep.gz": "é", "_key=1/none": "", "50% off_.json": "\n"}
+    hidden = ["_SUCCESS", "a/.staged", "_temporary/part", ".trash/part", "a/part._COPYING_"]
+    folder = land(tmp_path / "pull", shown | dict.fromkeys(hidden, "hidden"))
+    for place in (folder, f"{folder}/", f"{tmp_path}/pul*"):
+        paths, texts = read_whole_files(spark, place)
+        assert bag(texts) == bag((f"file:{folder}/{name}", text) for name, text in shown.items())
+        assert bag(paths) == bag(texts, "file")
+
+
 def whole_pull():
     """One listed survey, and every list closed by its empty page."""
     lists = {name: None for name in ("dashboards", "unused_styles", "contacts")}
