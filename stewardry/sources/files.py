@@ -104,5 +104,6 @@ def scan_exports(spark: SparkSession, folder: str, expected: DataFrame | None =
     found = texts.select(*map(_id_in_path, ids), "content")
     if expected is None:
         return found
-    landed = paths.select(*map(_id_in_path, ids))
+    # A listing compresses so well that Spark would take it for small, and broadcast all of it.
+    landed = paths.select(*map(_id_in_path, ids)).hint("merge")
     return stack(found, expected.select(*ids).join(landed, ids, "left_anti"))

@@ -33,6 +33,7 @@ from tests.support import (
     bag,
     figures,
     page,
+    plan_of,
     reply,
     run_output,
     sample_dir,
@@ -201,6 +202,14 @@ def test_many_exports_are_read_in_few_tasks_and_without_a_listing_in_the_plan(sp
     assert exports.rdd.getNumPartitions() == cores
 
 
+def test_missing_exports_are_found_without_broadcasting_the_listing(spark, tmp_path):
+    folder = land(tmp_path, {"survey_id=1,export_id=1.json": "{}"})
+    expected = spark.createDataFrame([(1, 1), (1, 2)], "survey_id long, export_id long")
+    exports = scan_exports(spark, folder, expected)
+    assert bag(exports) == bag([(1, 1, "{}"), (1, 2, None)])
+    assert "BroadcastExchange" not in plan_of(exports)
+
+
 def test_a_folder_and_a_pattern_give_the_same_files_without_the_hidden_ones(spark, tmp_path):
     shown = {"a/b/c/deep.gz": "é", "_key=1/none": "", "50% off_.json": "\n"}
     hidden = ["_SUCCESS", "a/.staged", "_temporary/part", ".trash/part", "a/part._COPYING_"]
