@@ -132,28 +132,42 @@ def not_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = Tru
 
 
 def mark_possible(
-    rows: DataFrame, members: DataFrame, key: str, flag: str, bits: int = SIEVE_BITS
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    flag: str,
+    bits: int = SIEVE_BITS,
+    *,
+    bits_per_key: int = 1,
 ) -> DataFrame:
     """Like :func:`mark` without shuffling ``rows``, but ``flag`` may hold for other keys as well.
 
     The members are broadcast as a bitmap of their hashes, in at most ``bits / 64`` rows. The share
-    of other keys that slip through is about the number of members divided by ``bits``.
+    of other keys that slip through is about the number of members divided by ``bits``. A few more
+    ``bits_per_key`` make it far smaller, as long as most of the bitmap stays empty.
     """
-    slot = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    slot = F.pmod(hashed, F.lit(bits))
     word = F.shiftright(slot, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    bitmap = members.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    places = [slot, *(F.shiftrightunsigned(hashed, 64 - 6 * n) for n in range(1, bits_per_key))]
+    one = F.lit(1).cast("long")
+    mask = reduce(
+        lambda some, bit: some.bitwiseOR(bit),
+        [F.call_function("shiftleft", one, (place % 64).cast("int")) for place in places],
+    )
+    bitmap = members.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
     return (
         rows.select("*", word)
         .join(F.broadcast(bitmap), "_word", "left")
-        .withColumn(flag, holds(F.col("_bits").bitwiseAND(bit) != 0))
+        .withColumn(flag, holds(F.col("_bits").bitwiseAND(mask) == mask))
         .drop("_word", "_bits")
     )
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrowed(table: DataFrame, wanted: DataFrame, key: str, *, bits_per_key: int = 1) -> DataFrame:
     """A large ``table`` without most rows that a join with the few ``wanted`` cannot need."""
-    return mark_possible(table, wanted, key, "_possible").where("_possible").drop("_possible")
+    marked = mark_possible(table, wanted, key, "_possible", bits_per_key=bits_per_key)
+    return marked.where("_possible").drop("_possible")
 
 
 def membership(keys: Keys, **sets: DataFrame) -> DataFrame:

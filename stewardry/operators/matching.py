@@ -9,7 +9,7 @@ name's best few, and keeping just those loses no suggestion.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import latest, lookup, only_in, stack
+from stewardry.frames.keyed import latest, lookup, narrowed, only_in, stack
 from stewardry.frames.skew import use_idle_cores
 from stewardry.functions.logic import each_named, holds, is_filled
 from stewardry.functions.names import address_key, name_key, strip_domain
@@ -32,12 +32,13 @@ EVIDENCE = {
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 _SHARED = ["signature", "evidence"]
+_BITS_PER_SIGNATURE = 4
 
 
 def suggest_accounts(names: DataFrame, tables: TableSet, top: int) -> DataFrame:
     """Per ``plain_key`` in ``names``, the ``top`` likeliest accounts with an address, ranked."""
     wanted = materialize(_stray_signatures(names.select("plain_key"), tables))
-    matching = only_in(_account_signatures(tables["credentials"]), wanted, _SHARED)
+    matching = _among(_account_signatures(tables["credentials"]), wanted)
     offered = materialize(latest(matching, [*_SHARED, "account_key"], ["trust", "email"]))
 
     preference = [F.desc("trust"), F.asc("account_key")]
@@ -52,6 +53,18 @@ def suggest_accounts(names: DataFrame, tables: TableSet, top: int) -> DataFrame:
     return ranked.select("plain_key", "rank", "account_key", "email", "evidence", "score")
 
 
+def _among(signatures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``signatures`` that are ``wanted``.
+
+    An account has dozens, of which hardly any is wanted. A bitmap drops nearly all others in the
+    task that makes them, so only the rest is stored and shuffled for the exact comparison.
+    """
+    hashed = F.xxhash64(*_SHARED).alias("_hash")
+    filled = signatures.where(is_filled("signature")).select("*", hashed)
+    possible = narrowed(filled, wanted.select(hashed), "_hash", bits_per_key=_BITS_PER_SIGNATURE)
+    return only_in(materialize(possible.drop("_hash")), wanted, _SHARED)
+
+
 def _best(rows: DataFrame, group: list[str], order: list[Column], top: int) -> DataFrame:
     """Each group's first rows. Spark applies the limit in every task before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
