@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.frames.skew import find_hot_keys, is_small
+from stewardry.frames.skew import dealt_by, find_hot_keys, is_small
 from stewardry.functions.logic import holds
 
 Keys = str | Sequence[str]
@@ -64,6 +64,7 @@ def lookup(
     how: str = "left",
     *,
     probe: bool | DataFrame = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``, which has few rows per key.
 
@@ -71,19 +72,24 @@ def lookup(
     over many tasks. Finding them takes a pass over ``rows``, or over a cheaper ``probe`` with the
     same keys. Where it would repeat a grouping, turn ``probe`` off and leave them to adaptive
     execution. It judges partitions by compressed size, which reveals many distinct rows under one
-    key, though not many copies of one row.
+    key, though not many copies of one row. A shuffled join takes at least ``tasks``, if given.
     """
     keys = as_list(keys)
     if is_small(table) or is_small(rows):
         joined = rows.join(table, keys, how)
     else:
-        joined = _join_in_lanes(rows, table, keys, how, probe)
+        joined = _join_in_lanes(rows, table, keys, how, probe, tasks)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 
 
 def _join_in_lanes(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, probe: bool | DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    probe: bool | DataFrame,
+    tasks: int | None,
 ) -> DataFrame:
     """Join on the keys and a ``_lane``, of which a hot key has many and any other key one.
 
@@ -100,7 +106,8 @@ def _join_in_lanes(
             .withColumn("_lane", F.col("_lane").bitwiseXOR(F.col("_offset")))
             .drop("_offset")
         )
-    return left.join(right, ["_lane", *keys], how).drop("_lane")
+    on = ["_lane", *keys]
+    return dealt_by(left, on, tasks).join(dealt_by(right, on, tasks), on, how).drop("_lane")
 
 
 def _salt(rows: DataFrame, keys: list[str]) -> Column:

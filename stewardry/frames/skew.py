@@ -3,6 +3,7 @@
 A sample only ever decides how rows are spread over tasks. It never changes a result.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ DRAWS_PER_TASK = 8
 HOT_DRAWS = 4
 HOT_SHARE_OF_TASK = 0.5
 
+# The rows or groups that one task of a whole-table join or grouping should hold.
+ROWS_PER_TASK = 400_000
+
 _COLLECTING_TASKS = 8
 
 # For costly per-row work, the stored bytes that are worth a task, and that fill one.
@@ -40,6 +44,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks it takes to hold the rows of stored ``tables``; none if one task can.
+
+    Adaptive execution only ever merges the session's partitions, and goes by their compressed size.
+    Left to that, what a task holds in memory grows with the tables.
+    """
+    needed = math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK)
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(needed, cores) if needed > 1 else None
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """``rows`` shuffled by ``keys`` over so many ``tasks``, or as they are if none are given."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def use_idle_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few compact files over more tasks, ahead of parsing or scanning them.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import latest, lookup, named, stack
+from stewardry.frames.skew import dealt_by, tasks_for
 from stewardry.functions.logic import any_of, holds, is_filled
 from stewardry.functions.names import identity_key
 from stewardry.operators.listings import CONTACT_DETAILS, identified_items
@@ -24,13 +25,15 @@ def _upsert(
 
     ``pulled`` has one row per key, which ``is_newer`` sees as the struct ``pulled``.
     """
-    matched = lookup(stored, pulled.select(key, F.struct(*columns).alias("pulled")), key)
+    tasks = tasks_for(stored, pulled)
+    offered = pulled.select(key, F.struct(*columns).alias("pulled"))
+    matched = lookup(stored, offered, key, tasks=tasks)
     updates = holds(F.col("pulled").isNotNull() & is_newer)
     judged = matched.withColumn("action", F.when(updates, "updated").otherwise("kept"))
     merged = update(judged, updates, **{name: F.col("pulled")[name] for name in columns})
-    inserted = pulled.join(stored.select(key).distinct(), key, "left_anti").select(
-        key, *columns, *named(**on_insert, action=F.lit("inserted"))
-    )
+    known = dealt_by(stored.select(key).distinct(), [key], tasks)
+    unknown = dealt_by(pulled, [key], tasks).join(known, key, "left_anti")
+    inserted = unknown.select(key, *columns, *named(**on_insert, action=F.lit("inserted")))
     return stack(merged.drop("pulled"), inserted)
 
 

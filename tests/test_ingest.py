@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from stewardry.catalog import all_jobs
 from stewardry.errors import IncompleteInput, SchemaMismatch
+from stewardry.frames import skew
+from stewardry.operators.merges import merge_responses
 from stewardry.plans.ingest.jobs import contact_page_upsert, reply_quarantine, response_page_upsert
 from stewardry.plans.ingest.loaders import (
     extract_table,
@@ -330,3 +332,16 @@ def test_a_merge_is_published_and_merging_again_changes_nothing(spark, messy_dir
     assert published.columns == TABLES[table].names
     assert bag(published, *first.columns[:-1]) == bag(first.drop("action"))
     assert bag(job(spark, out, preview=True)) == bag(first.withColumn("action", F.lit("kept")))
+
+
+def test_a_larger_merge_takes_more_tasks_not_fuller_ones(spark, data, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    edits = [{"response_id": key, "last_edit": at("2024-01-01")} for key in range(1000, 3000)]
+    stored = load_table(spark, data(responses=[(key,) for key in range(2000)]), "responses")
+    pulled = load_table(spark, data(responses=edits), "responses")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = merge_responses(stored, pulled.select("response_id", "survey_id", "last_edit"))
+        assert max(bag(merged.select(F.spark_partition_id())).values()) <= 100
+        assert bag(merged, "response_id", "action") == bag(
+            (key, ("kept", "updated", "inserted")[key // 1000]) for key in range(3000)
+        )
