@@ -133,9 +133,12 @@ def only_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = Tr
     return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_semi", probe=probe)
 
 
-def not_in(rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = True) -> DataFrame:
+def not_in(
+    rows: DataFrame, members: DataFrame, keys: Keys, *, probe: bool = True, tasks: int | None = None
+) -> DataFrame:
     """The rows whose key is null or does not occur in ``members``."""
-    return lookup(rows, members.select(*as_list(keys)).distinct(), keys, "left_anti", probe=probe)
+    distinct = members.select(*as_list(keys)).distinct()
+    return lookup(rows, distinct, keys, "left_anti", probe=probe, tasks=tasks)
 
 
 def mark_possible(
@@ -177,15 +180,17 @@ def narrowed(table: DataFrame, wanted: DataFrame, key: str, *, bits_per_key: int
     return marked.where("_possible").drop("_possible")
 
 
-def membership(keys: Keys, **sets: DataFrame) -> DataFrame:
+def membership(keys: Keys, tasks: int | None = None, /, **sets: DataFrame) -> DataFrame:
     """One row per key found in any of ``sets``, with a boolean column for each of them.
 
     This answers any mix of intersections and differences with one pre-aggregated shuffle.
-    Repeated rows do not matter, and null keys are equal to each other.
+    Repeated rows do not matter, and null keys are equal to each other. Unique ids gain nothing from
+    pre-aggregation, which holds all ids of a file: given ``tasks``, they are shuffled first.
     """
     keys = as_list(keys)
     tagged = [rows.select(*keys, F.lit(True).alias(name)) for name, rows in sets.items()]
-    return stack(*tagged).groupBy(*keys).agg(*[holds(F.max(name)).alias(name) for name in sets])
+    groups = dealt_by(stack(*tagged), keys, tasks).groupBy(*keys)
+    return groups.agg(*[holds(F.max(name)).alias(name) for name in sets])
 
 
 def by_survey_and_total(per_survey: DataFrame, total: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import Keys, mark, not_in
+from stewardry.frames.skew import tasks_for
 from stewardry.functions.dates import time_literal
 from stewardry.functions.logic import is_live
 
@@ -39,4 +40,4 @@ def cascade_soft_delete(children: DataFrame, parents: DataFrame, on: Keys) -> Da
 
 def hard_delete(rows: DataFrame, doomed: DataFrame, on: Keys) -> DataFrame:
     """Drop the rows whose key occurs in ``doomed``."""
-    return not_in(rows, doomed, on)
+    return not_in(rows, doomed, on, tasks=tasks_for(rows))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stewardry import policy, storage
 from stewardry.errors import InvalidSetting
 from stewardry.frames.keyed import membership, named, stack
+from stewardry.frames.skew import tasks_for
 from stewardry.plans.content.jobs import content_purge
 from stewardry.plans.retention.jobs import soft_delete_purge
 from stewardry.plans.run import Run
@@ -63,7 +64,8 @@ def _take_stock(run: Run, source: Tables, moment: str) -> DataFrame:
 
     def counts(table: str, id_column: str) -> DataFrame:
         stored = run.spark.read.parquet(*[name for name in folders if name.endswith(f"/{table}")])
-        ids = membership(id_column, given=source[table], published=published[table], stored=stored)
+        sets = {"given": source[table], "published": published[table], "stored": stored}
+        ids = membership(id_column, tasks_for(source[table]), **sets)
         return ids.agg(
             *named(
                 moment=F.lit(moment),

@@ -9,17 +9,31 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stewardry import cli, storage
 from stewardry.catalog import all_jobs, expected_sql
 from stewardry.errors import InvalidSetting, NoSharedFolder, PublishConflict, SchemaMismatch
+from stewardry.frames import keyed, skew
+from stewardry.operators.rewrites import hard_delete
+from stewardry.plans.operations import erasure
 from stewardry.plans.operations.erasure import snapshot_erasure
 from stewardry.plans.operations.governance import INPUTS, governance_run
 from stewardry.plans.operations.recovery import outbox_resume, snapshot_restart
 from stewardry.plans.retention.jobs import delete_batches, response_retention
 from stewardry.snapshots import Draft, Eraser, open_snapshot, superseded_folders, write_snapshot
 from stewardry.sources.tables import load_table, load_tables
-from tests.support import assert_equals_sql, at, bag, figures, json_lines, page, queued, reply
+from tests.support import (
+    assert_equals_sql,
+    at,
+    bag,
+    figures,
+    json_lines,
+    page,
+    queued,
+    reply,
+    settings,
+)
 
 
 class Stop(Exception):
@@ -120,6 +134,39 @@ def test_an_erasure_leaves_no_purged_row_in_any_file(spark, data, out, list_only
         snapshot_erasure(spark, folder, output_dir=folder)
 
 
+def most_rows_in_a_task(rows):
+    return max(bag(rows.select(F.spark_partition_id())).values(), default=0)
+
+
+def test_an_erasure_takes_stock_in_tasks_of_bounded_size(spark, data, monkeypatch):
+    held = []
+
+    def noting(*arguments, **sets):
+        ids = keyed.membership(*arguments, **sets)
+        held.append(most_rows_in_a_task(ids))
+        return ids
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(erasure, "membership", noting)
+    folder = data(
+        responses=[{"response_id": 1, "deleted": True, "deleted_date": at("2020-01-01")}, (0,)],
+        response_answers=[(key << 40, key % 2) for key in range(2000)],
+    )
+    stock = snapshot_erasure(spark, folder).where("table_name = 'response_answers'")
+    assert bag(stock.drop("table_name")) == bag(
+        [("before_erasure", 1000, 1000, 1000), ("after_erasure", 1000, 1000, 0)]
+    )
+    assert max(held) < 150
+
+
+def test_a_large_deletion_is_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left = hard_delete(spark.range(2000), spark.range(100), "id")
+        assert bag(left) == bag([key] for key in range(100, 2000))
+        assert most_rows_in_a_task(left) < 150
+
+
 def test_an_eraser_reaches_only_what_it_saw_written_and_can_be_repeated(spark, data):
     base = open_snapshot(spark, data())
     roles = {"app_roles": base.read("app_roles")}
