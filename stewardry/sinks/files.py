@@ -86,7 +86,7 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         files.create_dir(root)
-        made = {root}
+        made, hidden = {root}, f".{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 path = f"{root}/{name}"
@@ -94,7 +94,7 @@ def write_documents(documents: DataFrame, folder: str) -> int:
                 if parent not in made:
                     files.create_dir(parent)
                     made.add(parent)
-                staged = f"{parent}/.{uuid.uuid4().hex}"
+                staged = f"{parent}/{hidden}"
                 with files.open_output_stream(staged, compression=None) as stream:
                     stream.write(content.as_buffer())
                 files.move(staged, path)

@@ -1,5 +1,6 @@
 """Folders of landed API pages and survey exports."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,17 +64,23 @@ def require_usable(pages: DataFrame) -> None:
 
 
 def scan_pages(
-    spark: SparkSession, folder: str, item_schema: StructType, *, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    item_schema: StructType,
+    *,
+    strict: bool = True,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> PageScan:
     """Read, once, a list that was landed with one file per page.
 
     An unusable page fails the read if ``strict``, and is otherwise returned beside the items.
+    ``narrow`` picks the pages whose items are wanted, before the fields of any item are parsed.
     """
     body_if_unusable = F.when(F.col("entries").isNull(), F.col("body"))
     pages = materialize(read_page_files(spark, folder).withColumn("body", body_if_unusable))
     if strict:
         require_usable(pages)
-    return PageScan(flatten_items(pages, item_schema), unusable(pages))
+    return PageScan(flatten_items(narrow(pages) if narrow else pages, item_schema), unusable(pages))
 
 
 def scan_child_pages(
@@ -89,9 +96,15 @@ def scan_child_pages(
 
     Items are tagged with their parent. Lists of parents that are not in ``parents`` are left out.
     """
-    scan = scan_pages(spark, folder, item_schema, strict=strict)
-    items, failed = (rows.withColumn(parent_key, _id_in_path(parent_key)) for rows in scan)
-    return PageScan(only_in(items, parents, parent_key), failed)
+    parent = _id_in_path(parent_key)
+
+    # A large join first samples its rows for hot keys, so joining items would parse them twice.
+    def of_parents(pages: DataFrame) -> DataFrame:
+        filled = pages.where(F.size("entries") > 0).withColumn(parent_key, parent)
+        return only_in(filled, parents, parent_key).drop(parent_key)
+
+    scan = scan_pages(spark, folder, item_schema, strict=strict, narrow=of_parents)
+    return PageScan(*(rows.withColumn(parent_key, parent) for rows in scan))
 
 
 def scan_exports(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:

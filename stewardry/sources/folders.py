@@ -6,8 +6,10 @@ files. Here the listing is a table: tasks list the subfolders, and other tasks r
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
+from zlib import crc32
 
 import pyarrow
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -22,6 +24,10 @@ _TASK_BYTES = 128 * 2**20
 _BATCH_BYTES = 8 * 2**20
 _OPENING_BYTES = 16 * 2**10
 _NAMES_PER_BATCH = 10_000
+# Neighbours in a folder tend to be neighbours on disk, so they are read in runs of this many bytes.
+_RUN_BYTES = 2 * 2**20
+
+_ENTRY = "name string, size long, run long, is_folder boolean"
 
 # The files and folders that Spark's own readers pass over: markers and unfinished copies.
 _HIDDEN = r"(/\.[^/]*|/_[^/=]*|\._COPYING_)\z"
@@ -59,19 +65,24 @@ def _opens_as_folder(uri: str) -> bool:
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The ``size`` of each file, and its ``name`` below ``uri``, found one depth at a time."""
+    """Each file's ``size``, ``run`` and ``name`` below ``uri``, found one depth at a time."""
 
     # Like ``read`` below, this uses nothing from the library, so executors need not have it.
     def list_entries(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for folder in (name for batch in batches for name in batch["name"].to_pylist()):
             found = files.get_file_info(FileSelector(root + folder))
+            found.sort(key=lambda each: each.path)
+            ends = accumulate((each.size or 0) + _OPENING_BYTES for each in found)
+            first_run = crc32(folder.encode())
+            runs = [first_run + end // _RUN_BYTES for end in ends]
             for start in range(0, len(found), _NAMES_PER_BATCH):
                 some = found[start : start + _NAMES_PER_BATCH]
                 yield pyarrow.record_batch(
                     {
                         "name": [f"{folder}/{each.base_name}" for each in some],
                         "size": [each.size or 0 for each in some],
+                        "run": runs[start : start + _NAMES_PER_BATCH],
                         "is_folder": [each.type == FileType.Directory for each in some],
                     }
                 )
@@ -79,9 +90,9 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     depths, folders, pending = [], one_row(spark).select(F.lit("").alias("name")), 1
     while pending:
         dealt = folders.repartition(min(pending, spark.sparkContext.defaultParallelism))
-        entries = dealt.mapInArrow(list_entries, "name string, size long, is_folder boolean")
+        entries = dealt.mapInArrow(list_entries, _ENTRY)
         entries = storage.materialize(entries.where(~F.col("name").rlike(_HIDDEN)))
-        depths.append(entries.where(~F.col("is_folder")).select("name", "size"))
+        depths.append(entries.where(~F.col("is_folder")).drop("is_folder"))
         folders = entries.where("is_folder").select("name")
         pending = folders.count()
     return stack(*depths)
@@ -106,7 +117,7 @@ def _read_files(listing: DataFrame, uri: str) -> DataFrame:
 
     work = listing.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
-    dealt = listing.select("name").repartition(tasks, "name")
+    dealt = listing.repartition(tasks, "run").select("name")
     return dealt.mapInArrow(read, "name string, content binary")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stewardry.catalog import all_jobs
 from stewardry.errors import IncompleteInput, SchemaMismatch
-from stewardry.frames import skew
+from stewardry.frames import keyed, skew
 from stewardry.operators.merges import merge_responses
 from stewardry.plans.ingest.jobs import contact_page_upsert, reply_quarantine, response_page_upsert
 from stewardry.plans.ingest.loaders import (
@@ -175,6 +176,29 @@ def test_child_pages_are_tagged_with_their_listed_parent(spark, tmp_path):
     assert bag(items, "survey_id", "id") == bag([(10, 1), (10, 2), (20, 3)])
 
 
+def test_child_items_are_not_parsed_to_find_hot_parents(
+    spark, tmp_path, monkeypatch, large_data_plans
+):
+    sampled = []
+
+    def find_hot_keys(rows, fingerprint):
+        sampled.append(plan_of(rows))
+        return skew.find_hot_keys(rows, fingerprint)
+
+    monkeypatch.setattr(keyed, "find_hot_keys", find_hot_keys)
+    hot = {f"survey_id=40/{number}.json": '{"items":[null,{"id":5}]}' for number in range(100)}
+    odd = {"orphan.json": '{"items":[{"id":6}]}', "survey_id=30/page-2.json": "[]"}
+    parents = spark.createDataFrame([(20,), (40,), (40,), (None,)], "survey_id long")
+    folder = land(tmp_path, PAGES | hot | odd)
+    items, unusable = scan_child_pages(spark, folder, ITEMS["responses"], parents, strict=False)
+    assert items.columns == ["file", "item_pos", "id", "last_edit", "survey_id"]
+    assert bag(items, "survey_id", "item_pos", "id") == bag(
+        [(20, 1, 3), *[(40, 1, None), (40, 2, 5)] * 100]
+    )
+    assert bag(unusable, "survey_id", "reason") == bag([(30, "wrong_shape")])
+    assert len(sampled) == 1 and "from_json" not in sampled[0]
+
+
 # Deliberately corrupted: a page that was cut off, and one of which nothing arrived.
 @pytest.mark.parametrize("body", ['{"items":[{"id":5},{"id', ""], ids=["cut off", "zero bytes"])
 def test_an_unusable_page_stops_a_strict_load_or_is_quarantined(spark, tmp_path, out, body):
@@ -204,6 +228,15 @@ def test_many_exports_are_read_in_few_tasks_and_without_a_listing_in_the_plan(sp
     assert exports.rdd.getNumPartitions() == cores
 
 
+def test_a_large_folder_is_shared_among_tasks_in_runs_of_neighbouring_files(spark, tmp_path):
+    folder = land(tmp_path, {f"{number:04}.json": str(number) for number in range(1000)})
+    texts = read_whole_files(spark, folder).texts.withColumn("task", F.spark_partition_id())
+    rows = sorted(texts.collect())
+    assert [row.content for row in rows] == [str(number) for number in range(1000)]
+    runs = [task for task, _ in groupby(row.task for row in rows)]
+    assert len(runs) <= 10 and len(set(runs)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_missing_exports_are_found_without_broadcasting_the_listing(spark, tmp_path):
     folder = land(tmp_path, {"survey_id=1,export_id=1.json": "{}"})
     expected = spark.createDataFrame([(1, 1), (1, 2)], "survey_id long, export_id long")
