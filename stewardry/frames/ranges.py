@@ -7,10 +7,11 @@ MAX_RANGES = 128
 _BUCKET_BITS = 12
 
 
-def near_ids(rows: DataFrame, column: str) -> Column:
+def near_ids(rows: DataFrame, column: str, min_gap: float = 0) -> Column:
     """Whether ``column`` is in one of at most MAX_RANGES ranges around its values in ``rows``.
 
-    The widest gaps between the values are left out, so one stray value adds only itself.
+    The widest gaps between the values are left out, so one stray value adds only itself. A gap
+    must span at least the share ``min_gap`` of the way from the first value to the last.
     """
     span = [F.min(column), F.max(column)]
     first, last = rows.agg(*span).first()
@@ -19,7 +20,8 @@ def near_ids(rows: DataFrame, column: str) -> Column:
     bucket = F.shiftright(column, max(0, (last - first).bit_length() - _BUCKET_BITS))
     _, lows, highs = zip(*sorted(rows.dropna(subset=column).groupBy(bucket).agg(*span).collect()))
     by_gap = sorted(range(1, len(lows)), key=lambda after: highs[after - 1] - lows[after])
-    starts = [0, *sorted(by_gap[: MAX_RANGES - 1])]
+    wide = [after for after in by_gap if lows[after] - highs[after - 1] >= min_gap * (last - first)]
+    starts = [0, *sorted(wide[: MAX_RANGES - 1])]
     ranges = [(lows[start], highs[stop - 1]) for start, stop in zip(starts, [*starts[1:], 0])]
     return F.expr(_in_any(column, ranges))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import mark, narrowed, stack
 from stewardry.frames.ordered import cut_batches
+from stewardry.frames.ranges import near_ids
+from stewardry.frames.skew import is_small
 from stewardry.functions.dates import is_before, time_literal
 from stewardry.functions.json_text import json_object
 from stewardry.functions.logic import holds, is_live
@@ -22,6 +24,8 @@ from stewardry.schemas import TableSet
 
 # Ids are gathered in runs of at most 2**12 neighbours before a survey's runs are put together.
 _ID_RUN_BITS = 12
+# Every answer is tested against each range of expired ids, so only wide gaps are worth a range.
+_MIN_ID_GAP = 1 / 32
 
 
 def is_expired(cutoff: datetime) -> Column:
@@ -45,11 +49,29 @@ def expired_ids(responses: DataFrame, cutoff: datetime) -> DataFrame:
     return expired_responses(responses, cutoff).select("response_id")
 
 
-def expire_responses(tables: TableSet, ids: DataFrame, cutoff: datetime, now: datetime) -> Rewrite:
+def may_be_flagged(ids: DataFrame) -> Column:
+    """A test without a join that every live answer to the responses of :func:`expired_ids` meets.
+
+    It rules out the answers that are deleted already and, unless the ids can be broadcast, those
+    outside their ranges. Where a database numbers responses as they come, that is all recent ones.
+    """
+    if is_small(ids):
+        return is_live()
+    return is_live() & near_ids(ids, "response_id", _MIN_ID_GAP)
+
+
+def expire_responses(
+    tables: TableSet,
+    ids: DataFrame,
+    cutoff: datetime,
+    now: datetime,
+    candidate: Column | None = None,
+) -> Rewrite:
     """Soft-delete the expired responses and their answers; the summary has a row per response.
 
     ``ids`` is the result of :func:`expired_ids`. If it was written down first, Spark knows its
-    size and can spare the answers their shuffle whenever few responses expire.
+    size and can spare the answers their shuffle whenever few responses expire. When many do, a
+    ``candidate`` test from :func:`may_be_flagged` still spares the answers that fail it.
     """
     responses, answers = tables["responses"], tables["response_answers"]
     expired, live_before = F.col("expired"), F.col("live_before")
@@ -63,7 +85,7 @@ def expire_responses(tables: TableSet, ids: DataFrame, cutoff: datetime, now: da
         F.when(expired, live_before).otherwise(0).alias("answers_flagged"),
         F.when(expired, 0).otherwise(live_before).alias("live_answers"),
     )
-    flagged = cascade_soft_delete(answers, ids, "response_id")
+    flagged = cascade_soft_delete(answers, ids, "response_id", candidate)
     return Rewrite(summary, {"responses": after.drop("expired"), "response_answers": flagged})
 
 

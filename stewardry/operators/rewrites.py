@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.frames.keyed import Keys, mark, not_in
-from stewardry.frames.skew import tasks_for
+from stewardry.frames.keyed import Keys, mark, not_in, stack
+from stewardry.frames.skew import is_small, tasks_for
 from stewardry.functions.dates import time_literal
-from stewardry.functions.logic import is_live
+from stewardry.functions.logic import holds, is_live
 
 
 class Rewrite(NamedTuple):
@@ -32,10 +32,22 @@ def soft_delete(rows: DataFrame, condition: Column, now: datetime) -> DataFrame:
     return update(rows, condition & is_live(), deleted=F.lit(True), deleted_date=time_literal(now))
 
 
-def cascade_soft_delete(children: DataFrame, parents: DataFrame, on: Keys) -> DataFrame:
-    """Flag the children of ``parents``. Children carry no stamp."""
-    marked = mark(children, parents, on, "_parent_deleted")
-    return update(marked, F.col("_parent_deleted"), deleted=F.lit(True)).drop("_parent_deleted")
+def cascade_soft_delete(
+    children: DataFrame, parents: DataFrame, on: Keys, candidate: Column | None = None
+) -> DataFrame:
+    """Flag the children of ``parents``. Children carry no stamp.
+
+    ``candidate`` is a test that every live child of ``parents`` meets. Where the parents are too
+    many to broadcast, the rows that fail it are passed on without being shuffled.
+    """
+
+    def flag(rows: DataFrame) -> DataFrame:
+        marked = mark(rows, parents, on, "_parent_deleted")
+        return update(marked, F.col("_parent_deleted"), deleted=F.lit(True)).drop("_parent_deleted")
+
+    if candidate is None or is_small(parents):
+        return flag(children)
+    return stack(flag(children.where(candidate)), children.where(~holds(candidate)))
 
 
 def hard_delete(rows: DataFrame, doomed: DataFrame, on: Keys) -> DataFrame:

@@ -13,7 +13,6 @@ from stewardry.concurrency import together
 from stewardry.errors import PublishConflict
 from stewardry.frames.keyed import named, one_row, only_in, stack
 from stewardry.functions.dates import as_utc
-from stewardry.functions.logic import is_live
 from stewardry.operators import content, identity, retention, roles
 from stewardry.operators.rewrites import Rewrite
 from stewardry.plans.run import Run
@@ -93,11 +92,13 @@ def _stages(
 ) -> list[Stage]:
     def expire(tables: TableSet) -> Rewrite:
         expired = run.record("expired", retention.expired_ids(tables["responses"], response_cutoff))
-        flagged = only_in(tables["response_answers"].where(is_live()), expired, "response_id")
+        candidate = retention.may_be_flagged(expired)
+        flagged = only_in(tables["response_answers"].where(candidate), expired, "response_id")
         counted = {"expired": expired, "answers_flagged": flagged}
+        rewrite = retention.expire_responses(tables, expired, response_cutoff, run_time, candidate)
         return Rewrite(
             stack(*[rows.select(F.lit(1).alias(name)) for name, rows in counted.items()]),
-            retention.expire_responses(tables, expired, response_cutoff, run_time).tables,
+            rewrite.tables,
         )
 
     def purge(tables: TableSet) -> Rewrite:

@@ -105,6 +105,12 @@ def test_id_ranges_cover_all_ids_but_not_the_wide_gaps(spark, ids, most_covered)
     assert covered >= set(ids) - {None} and len(covered) <= most_covered
 
 
+def test_id_ranges_bridge_the_gaps_that_are_too_narrow(spark):
+    ids = spark.createDataFrame([(key,) for key in (0, 5, 9, 95, 100)], "id long")
+    covered = spark.range(200).where(ranges.near_ids(ids, "id", min_gap=0.1))
+    assert bag(covered) == bag((key,) for key in [*range(10), *range(95, 101)])
+
+
 def test_a_hot_group_is_sorted_in_slices_and_comes_out_whole(hot_rows):
     lists = ordered.sorted_lists(hot_rows, "key", "id", "members")
     assert "_slice" in plan_of(lists)

@@ -266,6 +266,44 @@ def test_the_whole_run_equals_its_jobs_in_a_row(spark, messy_dir, out, unbroken)
     assert contents(spark, out, *INPUTS) == unbroken.tables
 
 
+def test_the_run_joins_only_the_answers_that_it_may_flag(
+    spark, large_data_plans, data, out, monkeypatch
+):
+    old, new = at("2020-01-01"), at("2024-01-01")
+    edits = [(1, old), (1, old), (2, new), (3, old), (500, new), (1000, old), (1001, None)]
+    # Per answer: its response, and its flag before and after the run.
+    answers = [
+        (1, None, True),
+        (1, True, True),
+        (2, None, None),
+        (3, False, True),
+        (500, False, False),
+        (1000, False, True),
+        (1001, None, None),
+        (None, None, None),
+        (-7, False, False),
+    ]
+    stored = [(key, row[0], None, "q", "a", row[1]) for key, row in enumerate(answers)]
+    folder = data(
+        responses=[(key, 10, None, None, edit) for key, edit in [*edits, (None, old)]],
+        response_answers=stored * 2,
+    )
+    joined, lookup = [], keyed.lookup
+
+    def noting(rows, *more, **options):
+        if "answer_id" in rows.columns:
+            joined.append({row.answer_id for row in rows.collect()})
+        return lookup(rows, *more, **options)
+
+    monkeypatch.setattr(keyed, "lookup", noting)
+    totals = bag(governance_run(spark, folder, output_dir=out))
+    assert ("response_retention", "answers_flagged", 6) in totals
+    after = load_tables(spark, out, "response_answers")["response_answers"]
+    expected = [(key, row[2]) for key, row in enumerate(answers)]
+    assert bag(after, "answer_id", "deleted") == bag(expected * 2)
+    assert joined == [{0, 2, 3, 5}] * 2
+
+
 def test_the_run_checks_even_its_last_input_before_it_writes(spark, data, out):
     folder = Path(data())
     (folder / "login_activity.parquet").write_bytes((folder / "app_roles.parquet").read_bytes())
