outbox_resume: go over the planned requests only once

Symptom: outbox_resume read 2.35 million rows in 19 scans and 38 stages on 0.05 GB of input.
Evidence: Its own outbox was scanned five times, twice to compare the demotions with the deletions just queued and three times to sample, count and join it; two concurrent steps also parsed some replies twice.
Fix: Parse the replies before planning, queue deletions and demotions as one plan (they now share a plan number), and join that plan straight to the receipts, since it has one request per survey or contact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 464 s, shuffle 1.14 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 5.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 114 -> 142 MB; at 6 GB of input CPU 1541 -> 1131 s, shuffle 6.84 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 46.06 -> 35.80 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 310 -> 289 MB; with hot keys, at 1 GB of input CPU 539 -> 484 s, shuffle 1.13 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 5.91 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 114 -> 142 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.errors import IncompleteInput
-from stewardry.frames.keyed import latest, lookup, mark, one_row, only_in, stack
+from stewardry.frames.keyed import latest, lookup, mark, named, one_row, only_in, stack
 from stewardry.functions.logic import any_of, holds
 from stewardry.functions.names import identity_key, name_key
 from stewardry.sources.replies import is_success, reply_items, usable
@@ -120,22 +120,30 @@ def receipts(api_replies: DataFrame, *resources: str) -> DataFrame:
     )
 
 
-def open_requests(outbox: DataFrame, api_replies: DataFrame) -> DataFrame:
+def open_requests(
+    outbox: DataFrame, api_replies: DataFrame, *, one_per_entity: bool = False
+) -> DataFrame:
     """The bulk deletions and role changes that no receipt confirms, with their ``attempts``.
 
     A receipt names a survey or contact, not a request. Where one has several requests, the
-    receipts confirm none of them, and all stay open; both calls can safely be repeated.
+    receipts confirm none of them, and all stay open; both calls can safely be repeated. An outbox
+    that is known to hold only ``one_per_entity`` needs no counting, and is read just once.
     """
     acknowledged, entity = ("bulk_delete", "role_update"), ["entity_key", "resource"]
     planned = outbox.where(F.col("resource").isin(*acknowledged))
+    sent = receipts(api_replies, *acknowledged)
+    is_open = ~holds("succeeded")
+    history = named(attempts=F.coalesce("attempts", F.lit(0)), last_status=F.col("http_status"))
+    if one_per_entity:
+        return planned.join(sent, entity, "left").where(is_open).select(*planned.columns, *history)
     unconfirmed = (
         planned.groupBy(*entity)
         .agg(F.count("*").alias("requests"))
-        .join(receipts(api_replies, *acknowledged), entity, "left")
-        .where(~holds("succeeded") | (F.col("requests") > 1))
-        .select(*entity, "attempts", F.col("http_status").alias("last_status"))
+        .join(sent, entity, "left")
+        .where(is_open | (F.col("requests") > 1))
+        .select(*entity, *history)
     )
-    return lookup(planned, unconfirmed.fillna({"attempts": 0}), entity, "inner")
+    return lookup(planned, unconfirmed, entity, "inner")
 
 
 def failed_calls(replies: DataFrame) -> DataFrame:

@@ -90,20 +90,28 @@ def outbox_resume(
     Those without a successful receipt are returned, and become the ``retry`` outbox's plan.
     """
     tables = load_tables(spark, data_dir, "api_replies", *activity.WORK_TABLES)
+    plan_anew = outbox_dir is None
     with Run(spark, "outbox_resume", output_dir) as run:
-        if outbox_dir is None:
+        if plan_anew:
             replies = run.read_replies(tables["api_replies"], "surveys", "responses", "contacts")
+            # A step that starts while the quarantine is still parsing the replies parses them too.
+            run.catch_up()
             listed = listings.listed_responses(replies)
             expired = retention.expired_responses(listed, response_cutoff, live_only=False)
             deletions = retention.delete_batches(expired)
             actors = activity.actors_since(tables, activity_cutoff)
             inactive = roles.inactive_contacts(listings.listed_contacts(replies), actors, protected)
             demotions = roles.role_updates(inactive, policy.ROLES_AFTER_DEMOTION)
-            run.enqueue(retention.bulk_delete_requests(run.once(deletions)))
-            run.enqueue(roles.role_update_requests(run.once(demotions)))
+            deleting = retention.bulk_delete_requests(deletions)
+            demoting = roles.role_update_requests(demotions)
+            planned = run.once(stack(deleting.requests, demoting.requests))
+            run.enqueue(Plan(planned, deleting.supersedes | demoting.supersedes))
             outbox_dir = f"{run.output_dir}/outbox"
 
-        unconfirmed = listings.open_requests(read_outbox(spark, outbox_dir), tables["api_replies"])
+        # The plan above has one request per survey and contact, and supersedes all earlier ones.
+        unconfirmed = listings.open_requests(
+            read_outbox(spark, outbox_dir), tables["api_replies"], one_per_entity=plan_anew
+        )
         pending = run.record("pending", unconfirmed)
         run.enqueue(Plan(pending, supersedes=F.lit(True)), outbox="retry")
     return pending.select("resource", "entity_key", "path", "attempts", "last_status")

@@ -11,7 +11,7 @@ An output folder is laid out like this, and is itself a data folder for the next
 import json
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import cached_property
 from typing import Any, Self
 
@@ -104,6 +104,10 @@ class Run:
     def _count_beside(self, name: str, count: Callable[[], int]) -> None:
         self._counts[name] = self._side_work.submit(inheritable_thread_target(self.spark)(count))
 
+    def catch_up(self) -> None:
+        """Wait for the side work so far, so that later steps find the caches that it fills."""
+        wait(self._counts.values())
+
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], Any]) -> None:
         """Write ``rows`` in another format, by calling ``write(rows, folder)``."""
         if not self.preview:

@@ -79,6 +79,42 @@ def test_resuming_gives_the_same_in_a_used_folder_as_in_a_fresh_one(spark, data,
     assert queued(out, "entity_key", outbox="retry") == [("8",)]
 
 
+def test_odd_receipts_count_alike_for_a_new_plan_and_a_given_outbox(spark, data, out):
+    names = ["ann", "Bob", "bob", "cy", "", None]
+    unanswered = reply(3, "role_update", status=None, contact_id="ANN ")
+    replies = [
+        *[page(1, "contacts", *[{"id": name} for name in names])] * 2,
+        reply(2, "role_update", status=500, contact_id="ann"),
+        *[unanswered] * 2,
+        reply(4, "role_update", status=204, contact_id="cy"),
+        reply(5, "role_update", status=500, contact_id="cy"),
+        reply(6, "role_update", contact_id=None),
+        reply(7, "bulk_delete", survey_id=None),
+    ]
+    folder = data(api_replies=replies)
+    for outbox_dir in (None, f"{out}/outbox"):
+        pending = outbox_resume(spark, folder, outbox_dir=outbox_dir, output_dir=out)
+        assert bag(pending, "entity_key", "attempts", "last_status") == bag(
+            [("ann", 2, None), ("bob", 0, None)]
+        )
+
+
+def test_resuming_supersedes_deletions_and_demotions_with_one_plan(spark, data, out):
+    earlier = data(responses=old_responses(1, 2), api_replies=[page(1, "contacts", {"id": "ann"})])
+    delete_batches(spark, earlier, batch_size=1, output_dir=out)
+    least_privilege(spark, earlier, output_dir=out)
+    items = [{"id": key, "last_edit": "2020-01-01T00:00:00"} for key in (1, 2)]
+    replies = [
+        page(1, "surveys", {"id": 10}),
+        page(2, "responses", *items, survey_id=10),
+        page(3, "contacts", {"id": "bob"}),
+        reply(4, "bulk_delete", survey_id=10),
+    ]
+    outbox_resume(spark, data(api_replies=replies), output_dir=out)
+    assert queued(out, "entity_key", outbox="retry") == [("bob",)]
+    assert queued(out, "entity_key", "plan") == [("10", 3), ("bob", 3)]
+
+
 def test_replanning_reports_each_kind_of_change(spark, data, out):
     between = [(3, 20, None, None, at("2023-01-01")), (4, 30, None, None, at("2023-06-23"))]
     never = [(5, 40, None, None, at("2023-06-24")), (6, None, None, None, OLD), (7, 10)]

@@ -134,6 +134,11 @@ def test_a_rewrite_is_computed_once(
     assert (nodes(text, "SortMergeJoin"), nodes(text, "Exchange")) == (joins, shuffles)
 
 
+def test_resuming_reads_its_own_outbox_once(spark, large_data_plans, written_plans):
+    text = "\n".join([plan(spark, "outbox_resume"), *written_plans])
+    assert nodes(text, "Scan json") == 1
+
+
 def test_a_member_of_very_many_groups_is_joined_in_lanes(
     spark, large_data_plans, written_plans, data
 ):
