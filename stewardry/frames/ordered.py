@@ -111,18 +111,23 @@ def running_sum(
     return summed.withColumnRenamed("_running", name)
 
 
+def find_slices(rows: DataFrame, group: Keys, order: str) -> _Slices:
+    """Sample ``rows`` for :func:`sorted_lists`. The result's ``hot`` tells if any group is hot."""
+    return _Slices(rows, as_list(group), [order])
+
+
 def sorted_lists(
-    rows: DataFrame, group: Keys, order: str, name: str, *, probe: DataFrame | None = None
+    rows: DataFrame, group: Keys, order: str, name: str, *, slices: _Slices | None = None
 ) -> DataFrame:
     """Per group, the array ``name`` of its rows' other columns, by rising ``order``.
 
     Many tasks sort the slices of a hot group, so the task that holds its one result row only lines
-    them up. ``probe`` has the same groups and order as ``rows``, and is cheaper to sample.
+    them up. ``slices`` that were found in rows of the same groups and order spare it the sample.
     """
     group = as_list(group)
     others = [column for column in rows.columns if column not in (*group, order)]
     in_order = F.sort_array(F.collect_list(F.struct(order, *others))).alias(name)
-    slices = _Slices(rows if probe is None else probe, group, [order])
+    slices = slices or find_slices(rows, group, order)
     if not slices.hot:
         return rows.groupBy(*group).agg(in_order)
     lined_up = F.flatten(F.sort_array(F.collect_list(F.struct("_slice", name)))[name])

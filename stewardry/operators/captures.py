@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.frames.keyed import latest, lookup, narrowed, stack
-from stewardry.frames.ordered import sorted_lists, with_batch_no
+from stewardry.frames.ordered import find_slices, sorted_lists, with_batch_no
 from stewardry.frames.ranges import near_ids
 from stewardry.frames.skew import is_small
 from stewardry.functions.logic import holds, is_filled
@@ -56,18 +56,21 @@ def overlay_captured(
     answers: DataFrame,
     winners: DataFrame,
     keep: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    *,
+    probe: bool = True,
 ) -> DataFrame:
     """All answers, with the winning capture in place of the stored value, and ``changed``.
 
     Where the captures are too many to broadcast, answers to questions that no browser fills are
     passed on without being shuffled. A caller that reads the result twice can ``keep`` the others
-    as they come out of their join.
+    as they come out of their join. One that knows that no response is hot can turn ``probe`` off,
+    which saves a pass over the answers.
     """
     values = winners.drop(*CAPTURE_ORDER)
     if is_small(values):
         return _overlaid(lookup(answers, values, QUESTION_KEYS))
     candidate = _is_captured_question(winners)
-    overlaid = keep(_overlaid(lookup(answers.where(candidate), values, QUESTION_KEYS)))
+    overlaid = keep(_overlaid(lookup(answers.where(candidate), values, QUESTION_KEYS, probe=probe)))
     return stack(overlaid, answers.where(~holds(candidate)).withColumn("changed", F.lit(False)))
 
 
@@ -75,12 +78,16 @@ def nest_answers(
     responses: DataFrame, answers: DataFrame, winners: DataFrame, max_answers: int | None = None
 ) -> DataFrame:
     """Each response with its overlaid ``answers`` by rising id; with ``max_answers``, in parts."""
-    overlaid = overlay_captured(answers, winners).select(*QUESTION_KEYS, "answer_id", "answer")
+    columns = (*QUESTION_KEYS, "answer_id", "answer")
     records = responses.select("response_id", "survey_id", "unique_identifier", "last_edit")
     if max_answers is None:
-        nested = sorted_lists(overlaid, "response_id", "answer_id", "answers", probe=answers)
+        # One sample serves both steps: a key of the join can only be hot if its response is.
+        slices = find_slices(answers, "response_id", "answer_id")
+        overlaid = overlay_captured(answers, winners, probe=bool(slices.hot)).select(*columns)
+        nested = sorted_lists(overlaid, "response_id", "answer_id", "answers", slices=slices)
         records = records.join(nested, "response_id", "left")
     else:
+        overlaid = overlay_captured(answers, winners).select(*columns)
         in_order = F.sort_array(F.collect_list(F.struct("answer_id", "question", "answer")))
         parts = (
             with_batch_no(overlaid, "response_id", "answer_id", max_answers)

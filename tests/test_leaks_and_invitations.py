@@ -194,6 +194,23 @@ def test_exported_records_spell_out_nulls_and_keep_microseconds(spark, data, out
     ]
 
 
+def test_the_export_keeps_repeats_and_matches_no_null_keys(spark, large_data_plans, data):
+    answer, moment = (1, 1, None, "q", "default"), at("2024-01-01")
+    folder = data(
+        responses=[(1,), (1,), (2,), (None,)],
+        response_answers=[answer, answer, (2, 1, None, None, "kept"), (3, None, None, "q", "lost")],
+        device_captures=[
+            *[(1, 1, "q", "seen", moment)] * 2,
+            (2, 1, "q", "", moment),
+            (3, 1, None, "no question", moment),
+            (4, None, "q", "no response", moment),
+        ],
+    )
+    record = (1, [("q", "seen"), ("q", "seen"), (None, "kept")])
+    records = response_export(spark, folder)
+    assert bag(records, "response_id", "answers") == bag([record, record, (2, []), (None, [])])
+
+
 def test_the_parts_of_a_long_response_add_up_to_its_whole_record(
     spark, large_data_plans, messy_dir
 ):

@@ -1,11 +1,13 @@
 """Properties of physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stewardry.catalog import all_jobs
+from stewardry.frames import keyed, ordered, skew
 from stewardry.operators import captures, identity, listings
 from stewardry.plans.operations.governance import Stage
 from stewardry.sources.replies import parse_replies
@@ -111,7 +113,7 @@ def written_plans(monkeypatch):
             plans.append(plan_of(writer._df)) or write(writer, *more, **options)
         )
 
-    for name in ("parquet", "save"):
+    for name in ("parquet", "json", "save"):
         monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
     return plans
 
@@ -151,6 +153,23 @@ def test_a_member_of_very_many_groups_is_joined_in_lanes(
     assert any("email#" in text and "_offset#" in text for text in written_plans)
 
 
+@pytest.mark.parametrize(("is_hot", "samples"), [(False, 1), (True, 2)])
+def test_the_export_samples_its_answers_again_only_to_spread_a_hot_response(
+    spark, large_data_plans, written_plans, data, monkeypatch, is_hot, samples
+):
+    folder = data(
+        responses=[(0,)],
+        response_answers=[(key, 0 if is_hot else key, None, "userAgent") for key in range(600)],
+        device_captures=[(1, 0, "userAgent", "seen")],
+    )
+    find_hot_keys = Mock(wraps=skew.find_hot_keys)
+    for module in (keyed, ordered):
+        monkeypatch.setattr(module, "find_hot_keys", find_hot_keys)
+    all_jobs()["response_export"](spark, folder)
+    assert find_hot_keys.call_count == samples
+    assert any("_offset#" in text for text in written_plans) == is_hot
+
+
 def test_one_late_capture_does_not_widen_the_scan_of_the_answers(spark, data):
     rows = [(key, key, "userAgent", "seen") for key in (5, 900_000, 900_001)]
     tables = load_tables(spark, data(device_captures=rows), "response_answers", "device_captures")
